@@ -1,0 +1,22 @@
+"""The trips of a folder of input tables at each stage of refinement, as lazy DataFrames."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripcarbon.operators import cleaning, enrichment
+from tripcarbon.sources.inputs import InputTables
+
+
+def raw(spark: SparkSession, tables: str) -> DataFrame:
+    return InputTables(spark, tables).raw_trips()
+
+
+def clean(spark: SparkSession, tables: str, with_zones: bool = False) -> DataFrame:
+    return (cleaning.clean_with if with_zones else cleaning.clean)(raw(spark, tables))
+
+
+def enriched(spark: SparkSession, tables: str, with_zones: bool = False) -> DataFrame:
+    return enrichment.enrich(clean(spark, tables, with_zones), InputTables(spark, tables).factors())
+
+
+def reported(spark: SparkSession, tables: str, with_zones: bool = False) -> DataFrame:
+    return enrichment.reported(enriched(spark, tables, with_zones))
