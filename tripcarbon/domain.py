@@ -46,6 +46,12 @@ class Years:
         if self.first > self.last:
             raise ValueError(f"The first year, {self.first}, is after the last, {self.last}")
 
+    @classmethod
+    def parse(cls, text: str) -> "Years":
+        """Read ``2024`` or ``2015-2024``."""
+        first, _, last = text.partition("-")
+        return cls(int(first), int(last or first))
+
     def __iter__(self) -> Iterator[int]:
         return iter(range(self.first, self.last + 1))
 

@@ -84,7 +84,7 @@ def append_delivery(warehouse: Warehouse, raw: DataFrame, limits: Limits = DEFAU
 
 def quarantine(warehouse: Warehouse, raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Store the raw rows that cleaning rejects, with all their columns and the reason, and return them."""
-    return warehouse.publish("quarantine", rejected_trips(raw, limits), FLEET_YEAR)
+    return warehouse.publish("quarantine", rejected_trips(raw, limits))
 
 
 def judge_stages(

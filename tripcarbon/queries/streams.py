@@ -4,90 +4,67 @@ Rows arrive in three deliveries, and the jobs stop and restart between them. Raw
 of the year, all years at once, so most of them are late by the time they arrive.
 """
 
-from collections.abc import Callable
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tripcarbon.domain import DELIVERY, ENRICHED_COLUMNS, TRIP_VALUES
-from tripcarbon.queries import trips
 from tripcarbon.sources.inputs import InputTables
 from tripcarbon.sources.warehouse import Warehouse
-from tripcarbon.streaming import demand, emissions, intake, monitoring, runner
+from tripcarbon.streaming import demand, intake, jobs, runner
 
 _DELIVERIES = 3
+_NARROW = [*DELIVERY, *TRIP_VALUES]
 
 
-def _replay_trips(raw: DataFrame, *jobs: Callable[[DataFrame], StreamingQuery]) -> None:
-    runner.replay(raw, F.ceil(F.col("source_month") * _DELIVERIES / 12), *jobs)
+def _replay(job: str, inputs: InputTables, history: DataFrame, delivery: Column) -> Warehouse:
+    warehouse = Warehouse.temporary(inputs.spark)
+    runner.replay(history, delivery, lambda rows: jobs.start_job(job, rows, warehouse, inputs))
+    return warehouse
 
 
-def _narrow(spark: SparkSession, tables: str, *extra: str) -> DataFrame:
-    return trips.raw(spark, tables).select(*DELIVERY, *TRIP_VALUES, *extra)
+def _replay_trips(job: str, spark: SparkSession, tables: str, *columns: str) -> DataFrame:
+    inputs, third = InputTables(spark, tables), F.ceil(F.col("source_month") * _DELIVERIES / 12)
+    return _replay(job, inputs, inputs.raw_trips().select(*columns), third).table(job).read()
 
 
 def stream_enrich_trips(spark: SparkSession, tables: str) -> DataFrame:
     """The enriched table, built by appending each trip once as it arrives."""
-    table, factors = Warehouse.temporary(spark).enriched_trips, InputTables(spark, tables).factors()
-    _replay_trips(_narrow(spark, tables), partial(emissions.append_enriched, factors=factors, table=table))
-    return table.read().select(ENRICHED_COLUMNS)
+    return _replay_trips("enriched_trips", spark, tables, *_NARROW).select(ENRICHED_COLUMNS)
 
 
 def stream_monthly_co2_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Monthly trips and CO2, with old months corrected whenever a late trip arrives."""
-    table, factors = Warehouse.temporary(spark).table("monthly_totals"), InputTables(spark, tables).factors()
-    _replay_trips(_narrow(spark, tables), partial(emissions.keep_monthly_totals, factors=factors, table=table))
-    return table.read()
+    return _replay_trips("monthly_totals", spark, tables, *_NARROW)
 
 
 def stream_largest_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Each fleet's record trip of every month, kept current as trips arrive."""
-    table, factors = Warehouse.temporary(spark).table("record_trips"), InputTables(spark, tables).factors()
-    _replay_trips(_narrow(spark, tables), partial(emissions.keep_record_trips, factors=factors, table=table))
-    return table.read()
+    return _replay_trips("record_trips", spark, tables, *_NARROW)
 
 
 def stream_quality_monitor(spark: SparkSession, tables: str) -> DataFrame:
     """Running counts of rule breaches per monthly file and meter vendor, with alerts."""
-    table = Warehouse.temporary(spark).table("breach_counts")
-    _replay_trips(_narrow(spark, tables, "vendor_id"), partial(monitoring.keep_breach_counts, table=table))
-    return table.read()
+    return _replay_trips("breach_counts", spark, tables, *_NARROW, "vendor_id")
 
 
 def stream_daily_late_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Daily totals of on-time rows, with late and future-dated rows counted and set aside."""
-    warehouse = Warehouse.temporary(spark)
-    totals = warehouse.table("daily_totals")
-    _replay_trips(
-        trips.raw(spark, tables),
-        partial(monitoring.keep_daily_totals, table=totals),
-        partial(monitoring.set_aside_untimely, table=warehouse.table("untimely_rows")),
-    )
-    return totals.read()
+    return _replay_trips("daily_totals", spark, tables, "*")
 
 
 def stream_sliding_borough_miles(spark: SparkSession, tables: str) -> DataFrame:
     """Pickups and miles per borough over 24 hours, refreshed every six."""
-    table, zones = Warehouse.temporary(spark).table("borough_windows"), InputTables(spark, tables).zones()
-    job = partial(demand.keep_borough_windows, zones=zones, table=table)
-    _replay_trips(_narrow(spark, tables, "pu_location_id"), job)
-    return table.read()
+    return _replay_trips("borough_windows", spark, tables, "pickup_ts", "trip_distance", "pu_location_id", *DELIVERY)
 
 
 def stream_zone_busy_spells(spark: SparkSession, tables: str) -> DataFrame:
     """Spells of unbroken demand per pickup zone, which late rows extend and unite."""
-    table = Warehouse.temporary(spark).table("zone_spells", demand.SPELL_PARTITIONS)
-    _replay_trips(_narrow(spark, tables, "pu_location_id"), partial(demand.keep_spells, table=table))
-    return demand.busy_spells(table.read())
+    spells = _replay_trips("zone_spells", spark, tables, "pickup_ts", "trip_distance", "pu_location_id", *DELIVERY)
+    return demand.busy_spells(spells)
 
 
 def stream_text_trip_intake(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each uploaded line reached the trip table or, if not, why it became a dead letter."""
-    warehouse = Warehouse.temporary(spark)
-    accepted, refused = warehouse.table("accepted_lines"), warehouse.table("dead_letters")
-    delivery = F.pmod(F.xxhash64("batch_id"), F.lit(_DELIVERIES))
-    job = partial(intake.take_in_lines, trips=accepted, dead_letters=refused)
-    runner.replay(InputTables(spark, tables).text_trips(), delivery, job)
-    return intake.line_outcomes(accepted.read(), refused.read())
+    inputs, delivery = InputTables(spark, tables), F.pmod(F.xxhash64("batch_id"), F.lit(_DELIVERIES))
+    warehouse = _replay("accepted_lines", inputs, inputs.text_trips(), delivery)
+    return intake.line_outcomes(warehouse.table("accepted_lines").read(), warehouse.table("dead_letters").read())

@@ -1,6 +1,4 @@
-"""The tables that the jobs keep, and how each is divided."""
-
-from collections.abc import Sequence
+"""The tables that the jobs keep, and how each is laid out."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,11 +7,20 @@ from tripcarbon.sources.filesystem import FileSystem
 from tripcarbon.sources.scratch import scratch_folder
 from tripcarbon.sources.table import StoredTable
 
-# Reports prune on the pickup year. The source year is a level of its own because its stray pickups
-# reach into every pickup year, and reloading it should not rewrite them all.
-ENRICHED_PARTITIONS = ["vehicle_type", "source_year", "trip_year"]
-
-LOSSLESS_CSV = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+# A table that is not listed is undivided Parquet.
+LAYOUTS = {
+    "raw_trips": {"partition_by": DELIVERY},
+    "clean_trips": {"partition_by": FLEET_YEAR},
+    "quarantine": {"partition_by": FLEET_YEAR},
+    # Reports prune on the pickup year. The source year is a level of its own because its stray pickups
+    # reach into every pickup year, and reloading it should not rewrite them all.
+    "enriched_trips": {"partition_by": ["vehicle_type", "source_year", "trip_year"]},
+    "zone_spells": {"partition_by": ["trip_year"]},
+    "enriched_csv": {
+        "file_format": "csv",
+        "options": {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"},
+    },
+}
 
 
 class Warehouse:
@@ -22,29 +29,27 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self.raw_trips = self.table("raw_trips", DELIVERY)
+        self.raw_trips = self.table("raw_trips")
         self.raw_factors = self.table("raw_factors")
-        self.clean_trips = self.table("clean_trips", FLEET_YEAR)
+        self.clean_trips = self.table("clean_trips")
         self.cleaned_years = self.table("cleaned_years")
         self.factors = self.table("factors")
-        self.enriched_trips = self.table("enriched_trips", ENRICHED_PARTITIONS)
-        self.enriched_csv = StoredTable(
-            spark, f"{self.root}/enriched_csv", file_format="csv", options=LOSSLESS_CSV
-        )
+        self.enriched_trips = self.table("enriched_trips")
+        self.enriched_csv = self.table("enriched_csv")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse on shared storage that lasts as long as the application."""
         return cls(spark, scratch_folder(spark))
 
-    def table(self, name: str, partition_by: Sequence[str] = ()) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/{name}", partition_by)
+    def table(self, name: str) -> StoredTable:
+        return StoredTable(self.spark, f"{self.root}/{name}", **LAYOUTS.get(name, {}))
 
     def table_names(self) -> list[str]:
         return FileSystem(self.spark, self.root).names(self.root)
 
-    def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the named table with ``rows`` and return what is now stored."""
-        table = self.table(name, partition_by)
+        table = self.table(name)
         table.overwrite(rows)
         return table.read()

@@ -13,7 +13,6 @@ from tripcarbon.sources.table import StoredTable
 from tripcarbon.streaming.runner import start, start_upserts
 
 MAX_PAUSE_SECONDS = 600
-SPELL_PARTITIONS = ["trip_year"]
 
 
 def _counted(raw: DataFrame, years: Years) -> DataFrame:
@@ -44,13 +43,13 @@ def keep_borough_windows(
 def keep_spells(
     raw: DataFrame, table: StoredTable, years: Years = REPORT_YEARS, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each zone's spells of unbroken demand in ``table``, which is divided by ``SPELL_PARTITIONS``.
+    """Keep each zone's spells of unbroken demand in ``table``, which is divided by ``trip_year``.
 
     A session window would either drop late rows or emit all spells with every batch, and it would
     sort a busy zone's rows in one task. So the table is the state: each batch is merged into the
     stored spells of the years that it touches. Read the result with ``busy_spells``.
     """
-    keys = ["pu_location_id", *SPELL_PARTITIONS]
+    keys = ["pu_location_id", "trip_year"]
     pickups = _counted(raw, years).where(F.isnotnull("pu_location_id"))
     lone_spells = pickups.select(
         "pu_location_id",
@@ -63,7 +62,7 @@ def keep_spells(
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = checkpoint(_merge_by_slot(batch, keys))
-        touched = arrived.select(SPELL_PARTITIONS).distinct().collect()
+        touched = arrived.select("trip_year").distinct().collect()
         if touched:
             merged = _merge_spells(table.read(touched).unionByName(arrived), keys)
             table.replace(merged, touched, batch_id=batch_id)

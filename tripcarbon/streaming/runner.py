@@ -85,10 +85,10 @@ def start_upserts(
     return start(totals, table, upsert, output_mode="update", interval=interval, settings=settings)
 
 
-def replay(history: DataFrame, delivery: Column, *jobs: Callable[[DataFrame], StreamingQuery]) -> None:
-    """Feed stored rows to streaming jobs, one value of ``delivery`` after the other.
+def replay(history: DataFrame, delivery: Column, job: Callable[[DataFrame], list[StreamingQuery]]) -> None:
+    """Feed stored rows to a streaming job, one value of ``delivery`` after the other.
 
-    The jobs are started for each delivery and stop after it, as they would under a scheduler.
+    The job is started for each delivery and stops after it, as it would under a scheduler.
     """
     spark = history.sparkSession
     folder = scratch_folder(spark)
@@ -99,7 +99,7 @@ def replay(history: DataFrame, delivery: Column, *jobs: Callable[[DataFrame], St
     for name in files.names(waiting) or [None]:
         if name:
             files.move(f"{waiting}/{name}", f"{inbox}/{name}")
-        await_all([job(read_inbox(spark, inbox, history.schema)) for job in jobs])
+        await_all(job(read_inbox(spark, inbox, history.schema)))
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
