@@ -4,10 +4,13 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from tripcarbon.queries import with_shared_relations
+
 
 def run_sql(statement: str, tables: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
@@ -17,6 +20,11 @@ def run_sql(statement: str, tables: str | Path) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def relation(name: str, tables: str | Path) -> pd.DataFrame:
+    """The raw, clean or reported trips as DuckDB derives them, or any subquery on those."""
+    return run_sql(with_shared_relations(f"SELECT * FROM {name}"), tables).to_pandas()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns, types and bags of rows; doubles may differ by the order of summation."""
     actual, expected = (_sorted(t.toArrow() if isinstance(t, DataFrame) else t) for t in (actual, expected))
