@@ -80,7 +80,7 @@ def test_a_lookup_over_the_size_limit_is_joined_by_a_shuffle(spark, small_tables
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
-    files = scratch.scratch_table(spark.range(3)).inputFiles()
+    files = scratch.materialize(spark.range(3)).inputFiles()
     assert files and all(scratch.shared_folder(spark) in file for file in files)
 
 

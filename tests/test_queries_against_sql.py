@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, against DuckDB's answer."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
@@ -22,14 +24,24 @@ CORE_QUERIES = [
 ]
 
 
-@pytest.mark.parametrize("name", STATEMENT_OF)
-def test_on_awkward_tables(spark, awkward_tables, name):
-    assert_same_rows(QUERIES[name](spark, awkward_tables), run_sql(sql_for(STATEMENT_OF[name]), awkward_tables))
+@pytest.fixture(scope="module")
+def answers(request, spark, awkward_tables, small_tables):
+    """The selected queries' results. On so few rows a query mostly waits, so several run at once."""
+    folders = {"awkward": awkward_tables, "ten_years": small_tables}
+    cases = [item.callspec.params for item in request.session.items if "answers" in item.fixturenames]
+
+    def answer(name, tables):
+        return QUERIES[name](spark, folders[tables]).toArrow(), run_sql(sql_for(STATEMENT_OF[name]), folders[tables])
+
+    with ThreadPoolExecutor(4) as pool:
+        return {(case["name"], case["tables"]): pool.submit(answer, **case) for case in cases}
 
 
-@pytest.mark.parametrize("name", CORE_QUERIES)
-def test_on_ten_years_of_trips(spark, small_tables, name):
-    assert_same_rows(QUERIES[name](spark, small_tables), run_sql(sql_for(name), small_tables))
+@pytest.mark.parametrize(
+    ("name", "tables"), [*((name, "awkward") for name in STATEMENT_OF), *((name, "ten_years") for name in CORE_QUERIES)]
+)
+def test_query_equals_its_statement(answers, name, tables):
+    assert_same_rows(*answers[name, tables].result())
 
 
 @pytest.mark.parametrize("name", ["conform_trip_layouts", "stage_text_trips", "monthly_fleet_comparison"])

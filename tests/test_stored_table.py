@@ -64,6 +64,19 @@ def test_rows_that_do_not_belong_are_refused(table, rows):
     assert tuples(table.read()) == FIRST_ROWS
 
 
+def test_a_writer_that_was_overtaken_does_not_publish(spark, table, rows, monkeypatch):
+    write, other = table._write, StoredTable(spark, table.path, table.partition_by)
+
+    def write_while_another_publishes(*arguments):
+        other.append(rows((8, "green", 2024)))
+        return write(*arguments)
+
+    monkeypatch.setattr(table, "_write", write_while_another_publishes)
+    with pytest.raises(FileExistsError):
+        table.append(rows((9, "green", 2024)))
+    assert tuples(table.read()) == [*FIRST_ROWS, (8, "green", 2024)]
+
+
 def test_abandoned_and_replaced_files_are_listed_but_neither_read_nor_removed(table, rows):
     (replaced,) = table.folders()
     rows((8, "green", 2024)).write.partitionBy("fleet", "year").parquet(f"{table.path}/write=abandoned")

@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import arrow, of_fleet, text_line, trip, tuples, values, write_tables
+from tests.builders import arrow, factor_table, of_fleet, raw_trips, text_line, trip, tuples, values, write_tables
 from tripcarbon.domain import FLEETS
+from tripcarbon.plans.enrich import build_from_raw
 from tripcarbon.sources import schemas
 from tripcarbon.sources.inputs import InputTables
 from tripcarbon.sources.table import StoredTable
@@ -55,6 +56,7 @@ def test_a_copy_is_dropped_however_late_and_a_wrong_clock_drops_nothing(deliver)
     [
         ("enriched_trips", "trip_distance_mi", [1.0, 2.0]),
         ("monthly_totals", "trip_count", [2]),
+        ("breach_counts", "row_count", [3]),
         ("zone_spells", "row_count", [3]),
     ],
 )
@@ -89,6 +91,11 @@ def test_untimely_rows_are_counted_and_set_aside(deliver, warehouse):
     assert aside == [("future", 1), ("late", 4), ("undated", 1)]
 
 
+def test_a_stream_can_continue_a_table_that_a_batch_job_built(spark, deliver, warehouse):
+    build_from_raw(warehouse, raw_trips(spark, [trip(miles=1)]), factor_table(spark))
+    assert values(deliver("enriched_trips", [trip(miles=1), trip(miles=2)]), "trip_distance_mi") == [1.0, 2.0]
+
+
 def test_starting_a_job_leaves_the_session_settings_alone(spark, deliver):
     before = dict(spark.conf.getAll)
     assert deliver("monthly_totals").isEmpty()

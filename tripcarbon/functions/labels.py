@@ -42,4 +42,5 @@ def vehicle_type_of(fleet: Column) -> Column:
 def known_vehicle_type(tag: Column) -> Column:
     """A fleet tag in lower case, or null if it is not one of the fleets' vehicle types."""
     lowered = F.lower(tag)
-    return F.when(lowered.isin(VEHICLE_TYPES), lowered)
+    # Lower-casing is slow, and nearly every tag is spelled right already.
+    return F.when(tag.isin(VEHICLE_TYPES), tag).when(lowered.isin(VEHICLE_TYPES), lowered)

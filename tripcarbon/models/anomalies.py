@@ -9,7 +9,7 @@ from tripcarbon.domain import FLEET_YEAR, ROUTE
 from tripcarbon.functions.casts import finite
 from tripcarbon.functions.clock import trip_seconds
 from tripcarbon.operators.lookup import join_lookup
-from tripcarbon.sources.scratch import checkpoint
+from tripcarbon.sources.scratch import materialize
 
 DETAILS = [*ROUTE, "rate_code", "fare_amount"]
 
@@ -44,7 +44,7 @@ def score_trips(trips: DataFrame, threshold: float = 6.0) -> DataFrame:
         "fare": ["length_band", "rate", *FLEET_YEAR],
         "route": ROUTE,
     }
-    readings = checkpoint(trips).withColumns(
+    readings = materialize(trips).withColumns(
         {
             "length_band": F.floor(2 * log_miles),
             "time_of_day": F.floor(F.hour("pickup_ts") / 4),

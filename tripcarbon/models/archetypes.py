@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripcarbon.functions.clock import has_both_times, trip_seconds
 from tripcarbon.models.regression import log_cell
 from tripcarbon.sources.literals import literal_rows
-from tripcarbon.sources.scratch import checkpoint
+from tripcarbon.sources.scratch import materialize
 
 Point = tuple[float, float]
 
@@ -24,13 +24,13 @@ def archetypes(trips: DataFrame, kinds: int = 5, tolerance: float = 0.02) -> Dat
     then held against the trips themselves, as a rule in one pass, so the counts are exact and every
     centre is within ``tolerance`` of the mean of its trips. No step is random.
     """
-    points = checkpoint(
+    points = materialize(
         trips.where(has_both_times())
         .groupBy("trip_distance", trip_seconds().alias("seconds"))
         .agg(F.count("*").alias("trips"), F.sum("trip_distance").alias("miles"))
         .select(F.log("trip_distance").alias("x"), F.log("seconds").alias("y"), "trips", "miles")
     )
-    cells = checkpoint(_merged(points, log_cell("x").alias("column"), log_cell("y").alias("row")))
+    cells = materialize(_merged(points, log_cell("x").alias("column"), log_cell("y").alias("row")))
     centers = _starting_centers(cells, kinds)
     members = {}
     if centers:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcarbon.operators.findings import TIE_DECIMALS
-from tripcarbon.sources.scratch import checkpoint
+from tripcarbon.sources.scratch import materialize
 
 _HOUR = ["vehicle_type", "hour_of_day"]
 _DRAWS_PER_SHARD = 4_000_000
@@ -21,7 +21,7 @@ def bootstrap_hour_means(trips: DataFrame, resamples: int = 200, seed: int = 0)
     result does not depend on how the input is split.
     """
     co2, count = F.col("trip_co2_kgs"), F.col("trips")
-    values = checkpoint(trips.groupBy(co2, *_HOUR).agg(F.count("*").alias("trips")))
+    values = materialize(trips.groupBy(co2, *_HOUR).agg(F.count("*").alias("trips")))
     hours = values.groupBy(_HOUR).agg(
         F.sum(count).alias("trip_count"),
         (F.sum(co2 * count) / F.sum(count)).alias("mean_co2_kgs"),

@@ -11,7 +11,7 @@ from tripcarbon.functions import rules
 from tripcarbon.functions.clock import has_both_times, trip_seconds
 from tripcarbon.models.duration import SHORTEST_MILES
 from tripcarbon.models.regression import clamp, fit_formula, log_cell, with_prediction
-from tripcarbon.sources.scratch import checkpoint
+from tripcarbon.sources.scratch import materialize
 
 MAX_FARE = 500
 
@@ -42,7 +42,7 @@ def lacks_distance() -> Column:
 
 def fit_distance(raw: DataFrame) -> DistanceModel:
     """Learn the logarithm of the miles from the raw rows whose fare, time and distance are all usable."""
-    cells = checkpoint(
+    cells = materialize(
         _with_features(raw.where(has_usable_fare_and_time() & rules.plausible_distance()), F.col("source_year"))
         .withColumn("log_miles", F.log(F.greatest("trip_distance", F.lit(SHORTEST_MILES))))
         .groupBy(*_CATEGORIES, log_cell("log_fare").alias("fare_cell"), log_cell("log_seconds").alias("time_cell"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tripcarbon.domain import DEFAULT_LIMITS
 from tripcarbon.functions.clock import has_both_times, trip_seconds
 from tripcarbon.models.regression import clamp, fit_formula, log_cell, with_prediction
-from tripcarbon.sources.scratch import checkpoint
+from tripcarbon.sources.scratch import materialize
 
 _FORMULA = "log_seconds ~ log_miles + log_miles_squared + fleet + time_of_week"
 
@@ -24,7 +24,7 @@ def fit_duration(trips: DataFrame) -> PipelineModel | None:
         .groupBy("fleet", "time_of_week", log_cell("log_miles").alias("distance_cell"))
         .agg(F.count("*").alias("trips"), *(F.avg(name).alias(name) for name in means))
     )
-    return fit_formula(checkpoint(cells), _FORMULA)
+    return fit_formula(materialize(cells), _FORMULA)
 
 
 def predict_duration(trips: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -2,17 +2,18 @@
 
 import itertools
 import math
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcarbon.domain import DELIVERY, REPORT_YEARS, Years
 from tripcarbon.functions.labels import vehicle_type_of
 from tripcarbon.operators.series import daily_totals
-from tripcarbon.sources.literals import literal_rows
 
 _RESULT_DDL = (
     "vehicle_type string, shift_date date, level_before_kgs double, level_after_kgs double,"
@@ -29,7 +30,7 @@ def level_shifts(
     ``shift_date`` is the first day of the new level. Levels are kilograms on a day of average season,
     and ``z_score`` is the change in standard errors. Days of months for which ``raw`` holds no file
     are left out rather than read as a collapse. Spark reduces the reported trips to one number per
-    fleet and day, a size that the calendar fixes, and those series are segmented in memory.
+    fleet and day, a size that the calendar fixes, and a task segments each fleet's series.
     """
     filed = raw.select(DELIVERY).distinct().withColumn("vehicle_type", vehicle_type_of(F.col("fleet")))
     days = (
@@ -38,11 +39,14 @@ def level_shifts(
         .join(filed, ["vehicle_type", "source_year", "source_month"], "left_semi")
         .select("vehicle_type", "pickup_date", "total_co2_kgs")
     )
-    rows = []
-    for vehicle_type, fleet in days.toArrow().to_pandas().groupby("vehicle_type"):
-        co2 = pd.Series(fleet["total_co2_kgs"].to_numpy(), pd.DatetimeIndex(fleet["pickup_date"])).sort_index()
-        rows += [(vehicle_type, *shift) for shift in _shifts(co2, min_days, min_change)]
-    return literal_rows(trips.sparkSession, rows, _RESULT_DDL)
+
+    def segment(fleet: tuple[str], series: pd.DataFrame) -> pd.DataFrame:
+        co2 = pd.Series(series["total_co2_kgs"].to_numpy(), pd.DatetimeIndex(series["pickup_date"])).sort_index()
+        return pd.DataFrame([(*fleet, *shift) for shift in _shifts(co2, min_days, min_change)])
+
+    # Send the helpers below along with the task, so that executors need not have this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    return days.groupBy("vehicle_type").applyInPandas(segment, _RESULT_DDL)
 
 
 def _shifts(co2: pd.Series, min_days: int, min_change: float) -> Iterator[tuple]:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcarbon.operators.lookup import join_lookup
-from tripcarbon.sources.scratch import scratch_table
+from tripcarbon.sources.scratch import materialize
 
 LONG_TRIP_MILES = 10
 
@@ -26,7 +26,7 @@ def with_long_probability(trips: DataFrame, history: DataFrame) -> DataFrame:
     history the probability is null.
     """
     hour = F.hour("pickup_ts")
-    cells = scratch_table(
+    cells = materialize(
         history.groupBy("pu_location_id", hour.alias("hour_of_day")).agg(
             F.count_if(is_long()).alias("long"), F.count_if(~is_long()).alias("short")
         )

@@ -24,7 +24,7 @@ def log_cell(log_value: Column | str) -> Column:
 def fit_formula(cells: DataFrame, formula: str) -> PipelineModel | None:
     """Fit an R-style formula to cells weighted by their ``trips``; None if there are no cells.
 
-    Fitting reads its input several times, so ``cells`` should be checkpointed.
+    Fitting reads its input several times, so ``cells`` should be materialized.
     """
     if cells.isEmpty():
         return None

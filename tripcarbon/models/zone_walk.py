@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripcarbon.domain import ROUTE
 from tripcarbon.sources.literals import literal_rows
-from tripcarbon.sources.scratch import scratch_table
+from tripcarbon.sources.scratch import materialize
 
 # A city of a thousand zones has at most this many routes, a few megabytes of counts.
 LOCAL_ROUTE_LIMIT = 1_000_000
@@ -23,7 +23,7 @@ def long_run_shares(
     without pickups, it jumps to any zone. Spark reduces the trips to counts per route. Up to
     ``local_route_limit`` of those are iterated in memory, and more than that by joins.
     """
-    routes = scratch_table(
+    routes = materialize(
         trips.dropna(subset=ROUTE).groupBy(ROUTE).agg(F.count("*").alias("trips")).toDF("origin", "target", "trips")
     )
     zones = (
@@ -39,7 +39,7 @@ def long_run_shares(
     if routes.count() <= local_route_limit:
         shares = _walk_in_memory(routes, follow, steps)
     else:
-        shares = _walk_by_joins(routes, scratch_table(zones), follow, steps, tolerance)
+        shares = _walk_by_joins(routes, materialize(zones), follow, steps, tolerance)
     return zones.join(shares, "location_id")
 
 
@@ -69,7 +69,7 @@ def _walk_by_joins(routes: DataFrame, zones: DataFrame, follow: float, steps: in
         )
         updated = F.coalesce("arrived", F.lit(0.0)) + (1 - follow * able_to_follow) / size
         moved = {"long_run_share": updated, "change": F.abs(updated - share)}
-        state = scratch_table(state.join(arrivals, "location_id", "left").withColumns(moved).drop("arrived"))
+        state = materialize(state.join(arrivals, "location_id", "left").withColumns(moved).drop("arrived"))
         change, able_to_follow = state.agg(F.sum("change"), F.sum(F.when(pickups > 0, share))).first()
         if change < tolerance:
             break

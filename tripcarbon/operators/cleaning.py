@@ -26,11 +26,11 @@ def valid_trips(raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
 
 
 def clean(raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """One row per valid trip, fleet and source year. Works on batches and streams.
+    """One row per valid trip, fleet and source year.
 
     The rules read only key columns, so they run first and the one shuffle carries valid rows alone.
     """
-    return valid_trips(raw, limits).dropDuplicates(_GROUPING_KEY)
+    return count_copies(valid_trips(raw, limits)).select(TRIP_KEY)
 
 
 def clean_with(raw: DataFrame, details: Sequence[str] = ROUTE, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -53,6 +53,17 @@ def count_copies(trips: DataFrame, *also: Column) -> DataFrame:
     return trips.groupBy(_GROUPING_KEY).agg(F.count("*").alias("copies"), *also)
 
 
+def fleet_years_of(trips: DataFrame) -> list[tuple[str, int]]:
+    """The fleets and source years that occur, which are the stored partitions that the trips touch."""
+    return [tuple(row) for row in trips.select(FLEET_YEAR).distinct().collect()]
+
+
+def only_new(arrived: DataFrame, stored: DataFrame, key: Sequence[str] = _GROUPING_KEY) -> DataFrame:
+    """The arrived trips that are not stored yet, unknown timestamps counting as equal."""
+    is_same = [F.col(f"arrived.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in key]
+    return arrived.alias("arrived").join(stored.alias("stored"), is_same, "left_anti")
+
+
 def rejected_trips(raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The raw rows that break a rule, unchanged, with the first ``reason`` and ``rules_broken``."""
     broken = sum(breach.cast("int") for breach in rules.breaches(limits).values())

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripcarbon.sources.scratch import scratch_table
+from tripcarbon.sources.scratch import materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -15,13 +15,13 @@ def component_roots(edges: DataFrame) -> DataFrame:
     to its smallest lower neighbour, the resulting trees shrink to their roots, and this repeats on
     the edges between trees. Two passes at least halve the graph, so long chains cost few of them.
     """
-    remaining = scratch_table(_pointing_down(edges))
+    remaining = materialize(_pointing_down(edges))
     forests = []
     while not remaining.isEmpty():
         forest = _flatten(remaining.groupBy("node").agg(F.min("root").alias("root")))
         forests.append(forest)
         between_trees = remaining.toDF("a", "b").transform(replace_by_root, "a", forest)
-        remaining = scratch_table(_pointing_down(replace_by_root(between_trees, "b", forest)))
+        remaining = materialize(_pointing_down(replace_by_root(between_trees, "b", forest)))
     if len(forests) > 1:
         return _flatten(reduce(DataFrame.unionByName, forests))
     return forests[0] if forests else remaining
@@ -40,9 +40,9 @@ def _pointing_down(edges: DataFrame) -> DataFrame:
 
 def _flatten(pointers: DataFrame) -> DataFrame:
     """Point every node at the top of its tree. Each step doubles how far the pointers reach."""
-    pointers = scratch_table(pointers)
+    pointers = materialize(pointers)
     while True:
-        jumped = scratch_table(replace_by_root(pointers.withColumn("was", F.col("root")), "root", pointers))
+        jumped = materialize(replace_by_root(pointers.withColumn("was", F.col("root")), "root", pointers))
         pointers = jumped.drop("was")
         if jumped.where(F.col("root") != F.col("was")).isEmpty():
             return pointers

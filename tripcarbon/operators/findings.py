@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripcarbon.domain import ENRICHED_COLUMNS, PICKUP_YEAR
 from tripcarbon.functions.labels import month_label, weekday_label, weekday_order
-from tripcarbon.operators.enrichment import co2_totals
+from tripcarbon.operators.enrichment import co2_totals, with_calendar, with_speed
 from tripcarbon.operators.profiles import LAST_COMMON_WEEK
 
 QUESTION_COLUMNS = {
@@ -34,12 +34,15 @@ def _largest_first() -> list[Column]:
     ]
 
 
-def largest_trips(
-    trips: DataFrame, by: Sequence[str] = ("vehicle_type",), columns: Sequence[str] = ENRICHED_COLUMNS
-) -> DataFrame:
-    """The ``columns`` of each group's largest-emitting trip. Works on batches and streams."""
-    record = F.min_by(F.struct(*columns), F.struct(*_largest_first()))
-    return trips.groupBy(*by).agg(record.alias("record")).select("record.*")
+def record_trips(trips: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``TRIP_FACTS`` of each group's largest-emitting trip. Works on batches and streams."""
+    ranked = trips.select(*by, F.struct(*_largest_first(), "trip_distance_mi", "trip_co2_kgs").alias("trip"))
+    return ranked.groupBy(*by).agg(F.min("trip").alias("trip")).select(*by, *(f"trip.{name}" for name in TRIP_FACTS))
+
+
+def largest_trips(trips: DataFrame) -> DataFrame:
+    """Each fleet's largest-emitting trip. Its features are derived anew, to keep them out of the scan."""
+    return with_calendar(with_speed(record_trips(trips, ["vehicle_type"]))).select(ENRICHED_COLUMNS)
 
 
 def top_trips_per_year(trips: DataFrame, count: int = 10) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripcarbon.sources.scratch import scratch_table
+from tripcarbon.sources.scratch import materialize
 
 BROADCAST_BYTES = 16 * 2**20
 
@@ -24,7 +24,7 @@ def join_lookup(
     shuffle, in which adaptive execution splits the hot keys.
     """
     if _estimated_bytes(lookup) > broadcast_bytes:
-        lookup = scratch_table(lookup)
+        lookup = materialize(lookup)
     if _estimated_bytes(lookup) > broadcast_bytes:
         return rows.join(lookup.hint("merge"), list(on), how)
     return rows.join(F.broadcast(lookup), list(on), how)

@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from tripcarbon.functions.clock import epoch_seconds, from_epoch_seconds, has_both_times
 from tripcarbon.operators.components import component_roots, replace_by_root
 from tripcarbon.operators.lookup import join_lookup
-from tripcarbon.sources.scratch import checkpoint, scratch_table
+from tripcarbon.sources.scratch import materialize
 
 _ALIKE = ["fleet", "passenger_count", "trip_distance"]
 
 # Steps to the touching squares, in columns (pickup) and rows (dropoff); the other four mirror these.
 _NEIGHBOURS = [(0, 1), (1, 0), (1, 1), (1, -1)]
-_COLUMNS_PER_WINDOW = 100_000
 
 
 def near_duplicate_clusters(trips: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
@@ -26,16 +25,14 @@ def near_duplicate_clusters(trips: DataFrame, tolerance_seconds: int = 60) -> Da
     Trips are linked if fleet, passengers and miles are equal and both timestamps are within the
     tolerance. A cluster is everything that chains of such links connect.
     """
-    points = checkpoint(
-        trips.where(has_both_times()).select(
-            *_ALIKE,
-            "pickup_ts",
-            "dropoff_ts",
-            F.floor(epoch_seconds(F.col("pickup_ts")) / tolerance_seconds).alias("x"),
-            F.floor(epoch_seconds(F.col("dropoff_ts")) / tolerance_seconds).alias("y"),
-        )
+    timed = materialize(trips.where(has_both_times()).select(*_ALIKE, "pickup_ts", "dropoff_ts"))
+    points = timed.withColumns(
+        {
+            "x": F.floor(epoch_seconds(F.col("pickup_ts")) / tolerance_seconds),
+            "y": F.floor(epoch_seconds(F.col("dropoff_ts")) / tolerance_seconds),
+        }
     )
-    suspects = scratch_table(join_lookup(points, _crowded_columns(points), ["x", *_ALIKE], "left_semi"))
+    suspects = materialize(_with_company(points))
     roots = component_roots(_linked_squares(suspects, tolerance_seconds))
     return (
         replace_by_root(suspects.withColumn("cluster", _square(F.col("x"), F.col("y"))), "cluster", roots)
@@ -62,19 +59,21 @@ def _square(x: Column, y: Column) -> Column:
     return F.struct(x.alias("x"), y.alias("y"), *_ALIKE)
 
 
-def _crowded_columns(points: DataFrame) -> DataFrame:
-    """The grid columns that can hold a linked trip. Most trips are alone in theirs and drop out."""
-    x = F.col("x")
-    in_order = Window.partitionBy(*reversed(_ALIKE), F.floor(x / _COLUMNS_PER_WINDOW)).orderBy(x)
-    at_window_edge = F.pmod(x, F.lit(_COLUMNS_PER_WINDOW)).isin(0, _COLUMNS_PER_WINDOW - 1)
-    has_neighbour = (F.lag(x).over(in_order) == x - 1) | (F.lead(x).over(in_order) == x + 1)
-    return (
-        points.groupBy(x, *_ALIKE)
-        .agg(F.count("*").alias("trips"))
-        .withColumn("crowded", (F.col("trips") > 1) | at_window_edge | has_neighbour)
-        .where("crowded")
-        .select(x, *_ALIKE)
+def _with_company(points: DataFrame) -> DataFrame:
+    """The points with a like one in the same or the next column. Most trips have none and drop out.
+
+    A column is named by one number, of which a hash is part. A collision only keeps a point too many.
+    """
+    column, border = F.col("column"), F.col("border")
+    numbered = points.withColumn("column", F.shiftright(F.xxhash64(*_ALIKE), 1) + F.col("x"))
+    crowded = (
+        numbered.select(F.explode(F.array(column, column + 1)).alias("border"))
+        .groupBy(border)
+        .count()
+        .where(F.col("count") > 1)
+        .select(F.explode(F.array(border - 1, border)).alias("column"))
     )
+    return join_lookup(numbered, crowded, ["column"], "left_semi").drop("column")
 
 
 def _linked_squares(points: DataFrame, tolerance_seconds: int) -> DataFrame:

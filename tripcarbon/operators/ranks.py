@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripcarbon.sources.scratch import checkpoint
+from tripcarbon.sources.scratch import materialize
 
 
 def running_totals(rows: DataFrame, groups: Sequence[str], order: str, amounts: Sequence[str]) -> DataFrame:
@@ -20,7 +20,7 @@ def running_totals(rows: DataFrame, groups: Sequence[str], order: str, amounts:
     must hold each ``order`` value once: aggregate equal values first, which also disarms hot ones.
     """
     # Slice borders come from a sample, so they are fixed on disk before two branches rely on them.
-    sliced = checkpoint(rows.repartitionByRange(*groups, order).withColumn("_slice", F.spark_partition_id()))
+    sliced = materialize(rows.repartitionByRange(*groups, order).withColumn("_slice", F.spark_partition_id()))
     slice_key = [*groups, "_slice"]
 
     def sum_before(amount: str, keys: Sequence[str], by: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripcarbon.domain import FLEET_YEAR, TRIP_KEY, TRIP_VALUES
 from tripcarbon.operators.lookup import join_lookup
-from tripcarbon.sources.scratch import checkpoint
+from tripcarbon.sources.scratch import materialize
 
 _LOTS = 2**20
 
@@ -23,7 +23,7 @@ def stratified_sample(trips: DataFrame, one_in: int = 100, seed: int = 0) -> Dat
     # lots count as one. A stratum that does reach them is small.
     last_lot = math.ceil(2 * _LOTS / one_in)
     tickets = (
-        checkpoint(trips)
+        materialize(trips)
         .withColumn("ticket", F.xxhash64(F.lit(seed), *TRIP_KEY))
         .withColumn("lot", F.least(F.pmod("ticket", F.lit(_LOTS)), F.lit(last_lot)))
     )

@@ -9,7 +9,7 @@ from tripcarbon.domain import TRIP_KEY
 from tripcarbon.functions.clock import has_both_times, miles_per_hour, trip_seconds
 from tripcarbon.operators.ranks import exact_percentiles
 from tripcarbon.sources.literals import literal_rows
-from tripcarbon.sources.scratch import checkpoint
+from tripcarbon.sources.scratch import materialize
 
 # There are 24 such groups per fleet, which bounds everything that this module broadcasts or collects.
 _GROUP = ["fleet", "hour_of_day"]
@@ -30,7 +30,7 @@ def _with_speed(trips: DataFrame) -> DataFrame:
 
 def speed_outliers(trips: DataFrame, ranges: float = 3) -> DataFrame:
     """Trips faster than their group's third quartile by more than ``ranges`` interquartile ranges."""
-    timed = _with_speed(checkpoint(trips))
+    timed = _with_speed(materialize(trips))
     fence = F.col("q3") + ranges * (F.col("q3") - F.col("q1"))
     quartiles = exact_percentiles(timed, _GROUP, "avg_mph", {"q1": 25, "q3": 75})
     return (
@@ -47,7 +47,7 @@ def clipped_speeds(trips: DataFrame, deviations: float = 3) -> DataFrame:
     distinct speeds inside the current intervals, and the measurements narrow them.
     """
     spark = trips.sparkSession
-    speeds = checkpoint(_with_speed(trips).groupBy("avg_mph", *_GROUP).agg(F.count("*").alias("trips")))
+    speeds = materialize(_with_speed(trips).groupBy("avg_mph", *_GROUP).agg(F.count("*").alias("trips")))
     initial = _measure(speeds, F.lit(0.0))
     measured, latest = initial, dict(initial)
     while narrower := {group: kept for group, row in measured.items() if (kept := _clip(row, deviations))}:

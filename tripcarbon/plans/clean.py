@@ -5,9 +5,9 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripcarbon.domain import DEFAULT_LIMITS, FLEET_YEAR, REPORT_YEARS, TRIP_KEY, Limits, Years
+from tripcarbon.domain import DEFAULT_LIMITS, FLEET_YEAR, REPORT_YEARS, Limits, Years
 from tripcarbon.operators import quality
-from tripcarbon.operators.cleaning import clean, rejected_trips
+from tripcarbon.operators.cleaning import clean, fleet_years_of, only_new, rejected_trips
 from tripcarbon.operators.factors import distinct_factors
 from tripcarbon.sources.literals import literal_rows
 from tripcarbon.sources.warehouse import Warehouse
@@ -72,14 +72,11 @@ def append_delivery(warehouse: Warehouse, raw: DataFrame, limits: Limits = DEFAU
     """
     arrived = clean(raw, limits)
     warehouse.clean_trips.create(arrived.schema)
-    touched = raw.select(FLEET_YEAR).distinct().collect()
-    if not touched:
-        return
-    stored = warehouse.clean_trips.read(touched)
-    is_same_trip = [F.col(f"arrived.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in TRIP_KEY]
-    warehouse.clean_trips.append(arrived.alias("arrived").join(stored.alias("stored"), is_same_trip, "left_anti"))
-    years = literal_rows(warehouse.spark, touched, "fleet string, source_year int")
-    warehouse.cleaned_years.upsert(years, FLEET_YEAR)
+    touched = fleet_years_of(raw)
+    if touched:
+        warehouse.clean_trips.append(only_new(arrived, warehouse.clean_trips.read(touched)))
+        years = literal_rows(warehouse.spark, touched, "fleet string, source_year int")
+        warehouse.cleaned_years.upsert(years, FLEET_YEAR)
 
 
 def quarantine(warehouse: Warehouse, raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:

@@ -17,9 +17,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tripcarbon-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tripcarbon-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -32,17 +31,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, once, for a plan that reads them several times."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now, once, and cut their lineage, for a plan that reads them several times.
 
-
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet, which tells the optimizer the true size.
-
-    A checkpoint inherits the estimate of the plan it replaces, and every join multiplies that
-    estimate, so loops of joins use this one.
+    Parquet reads back several times faster than an RDD checkpoint, lets later steps prune columns,
+    and tells the optimizer the true size.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"

@@ -10,7 +10,7 @@ of the folders that make up the table::
 
 Until the list appears, readers see the old rows, which also lets a table be replaced by rows derived
 from itself. Replaced folders stay on disk; ``unused_folders`` names them for a retention policy.
-A table takes one writer at a time.
+A table takes one writer at a time: one that another has overtaken fails instead of publishing.
 """
 
 import json
@@ -30,10 +30,12 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class _Publication:
-    number: int
-    schema: dict
-    folders: list[str]
-    batch_id: int | None
+    """One state of a table. The defaults describe a table that does not exist yet."""
+
+    number: int = 0
+    schema: dict | None = None
+    folders: Sequence[str] = ()
+    batch_id: int = -1
 
 
 def _as_text(partitions: Iterable[Sequence]) -> set[tuple[str, ...]]:
@@ -47,9 +49,7 @@ def _as_text(partitions: Iterable[Sequence]) -> set[tuple[str, ...]]:
 class StoredTable:
     """A folder of Parquet (or CSV) files, optionally divided by ``partition_by``.
 
-    The writing methods share two options. ``clustered`` says that each input task already holds few
-    partitions, which saves the shuffle that otherwise evens out file sizes. ``batch_id`` records
-    which batch of a stream made the change.
+    A stream passes its ``batch_id`` when it writes, and asks ``holds_batch`` to recognise a replay.
     """
 
     def __init__(
@@ -66,81 +66,79 @@ class StoredTable:
         self._format = file_format
         self._options = dict(options or {})
         self._files = FileSystem(spark, self.path)
+        self._last_seen = 0
 
     def exists(self) -> bool:
-        return self._latest() is not None
+        return self._latest().number > 0
 
     def read(self, partitions: Iterable[Sequence] | None = None) -> DataFrame:
         """All rows, or those of ``partitions``, as they are now; later changes do not show in them."""
-        latest = self._latest()
-        if latest is None:
-            raise FileNotFoundError(f"No table has been published at {self.path}")
-        schema = StructType.fromJson(latest.schema)
-        paths = [f"{self.path}/{folder}" for folder in latest.folders]
-        rows = self.spark.read.load(paths, self._format, schema, basePath=self.path, **self._options)
-        if partitions is not None:
-            rows = rows.where(self._is_in(_as_text(partitions)))
-        return rows.select(schema.names)
+        rows = self._rows_of(self._latest())
+        return rows if partitions is None else rows.where(self._is_in(_as_text(partitions)))
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for tools that read the files themselves."""
-        return [f"{self.path}/{folder}" for folder in self._live_folders()]
+        return [f"{self.path}/{folder}" for folder in self._latest().folders]
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and abandoned writes. Ask only while no job is writing."""
-        used = {folder.partition("/")[0] for folder in self._live_folders()}
+        used = {folder.partition("/")[0] for folder in self._latest().folders}
         writes = [name for name in self._files.names(self.path) if name.startswith("write=")]
         return [f"{self.path}/{name}" for name in writes if name not in used]
 
     def holds_batch(self, batch_id: int) -> bool:
-        latest = self._latest()
-        return latest is not None and latest.batch_id is not None and batch_id <= latest.batch_id
+        return batch_id <= self._latest().batch_id
 
     def create(self, schema: StructType) -> None:
         """Publish an empty table, unless there is one already."""
         if not self.exists():
-            self._publish(schema, [], None)
+            self._publish(_Publication(), schema, [], None)
 
-    def overwrite(self, rows: DataFrame, *, clustered: bool = False, batch_id: int | None = None) -> None:
-        self._publish(rows.schema, [self._write(rows, clustered)], batch_id)
+    def overwrite(self, rows: DataFrame, *, batch_id: int | None = None) -> None:
+        self._publish(self._latest(), rows.schema, [self._write(rows)], batch_id)
 
-    def append(self, rows: DataFrame, *, clustered: bool = False, batch_id: int | None = None) -> None:
-        rows = self._in_stored_layout(rows)
-        self._publish(rows.schema, [*self._live_folders(), self._write(rows, clustered)], batch_id)
+    def append(self, rows: DataFrame, *, batch_id: int | None = None) -> None:
+        base = self._latest()
+        rows = self._in_layout_of(base, rows)
+        self._publish(base, rows.schema, [*base.folders, self._write(rows)], batch_id)
 
     def replace(
-        self,
-        rows: DataFrame,
-        partitions: Iterable[Sequence],
-        *,
-        clustered: bool = False,
-        batch_id: int | None = None,
+        self, rows: DataFrame, partitions: Iterable[Sequence], *, clustered: bool = False, batch_id: int | None = None
     ) -> None:
         """Make ``rows`` the whole content of ``partitions`` and leave all others untouched.
 
         A partition is given by the values of the leading partition columns. One for which there
-        are no rows ends up empty, and a row outside all of them fails the write.
+        are no rows ends up empty, and a row outside all of them fails the write. ``clustered`` says
+        that each task already holds few partitions, which saves the shuffle that evens out file sizes.
         """
-        replaced, first = _as_text(partitions), self.partition_by[0]
+        base, replaced, first = self._latest(), _as_text(partitions), self.partition_by[0]
         stray = F.raise_error(f"A row for {self.path} lies outside the partitions being replaced")
         guarded = F.when(self._is_in(replaced), F.col(first)).otherwise(stray)
-        rows = self._in_stored_layout(rows).withColumn(first, guarded)
-        kept = [part for folder in self._live_folders() for part in self._outside(folder, replaced)]
-        self._publish(rows.schema, [*kept, self._write(rows, clustered)], batch_id)
+        rows = self._in_layout_of(base, rows).withColumn(first, guarded)
+        kept = [part for folder in base.folders for part in self._outside(folder, replaced)]
+        self._publish(base, rows.schema, [*kept, self._write(rows, clustered)], batch_id)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], *, batch_id: int | None = None) -> None:
         """Insert or update one row per key. This rewrites the table, so it is meant for summaries."""
-        if self.exists():
-            both = rows.withColumn("_age", F.lit(0)).unionByName(self.read().withColumn("_age", F.lit(1)))
+        base = self._latest()
+        if base.folders:
+            both = rows.withColumn("_age", F.lit(0)).unionByName(self._rows_of(base).withColumn("_age", F.lit(1)))
             newest = F.min_by(F.struct(*rows.columns), "_age").alias("newest")
             rows = both.groupBy(*keys).agg(newest).select("newest.*")
-        self.overwrite(rows, batch_id=batch_id)
+        self._publish(base, rows.schema, [self._write(rows)], batch_id)
 
-    def _in_stored_layout(self, rows: DataFrame) -> DataFrame:
-        latest = self._latest()
-        if latest is None:
+    def _rows_of(self, publication: _Publication) -> DataFrame:
+        if publication.schema is None:
+            raise FileNotFoundError(f"No table has been published at {self.path}")
+        schema = StructType.fromJson(publication.schema)
+        paths = [f"{self.path}/{folder}" for folder in publication.folders]
+        rows = self.spark.read.load(paths, self._format, schema, basePath=self.path, **self._options)
+        return rows.select(schema.names)
+
+    def _in_layout_of(self, base: _Publication, rows: DataFrame) -> DataFrame:
+        if base.schema is None:
             return rows
-        stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(latest.schema)}
+        stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(base.schema)}
         if dict(rows.dtypes) != stored:
             raise ValueError(f"{self.path} has the columns {stored}, not {dict(rows.dtypes)}")
         return rows.select(*stored)
@@ -160,7 +158,7 @@ class StoredTable:
             for name in self._files.names(f"{self.path}/{folder}"):
                 yield from self._outside(f"{folder}/{name}", partitions)
 
-    def _write(self, rows: DataFrame, clustered: bool) -> str:
+    def _write(self, rows: DataFrame, clustered: bool = False) -> str:
         if self.partition_by and not clustered:
             # Unlike repartition, this splits a partition that is too large for one task.
             rows = rows.hint("rebalance", *self.partition_by)
@@ -173,21 +171,23 @@ class StoredTable:
             raise
         return name
 
-    def _publish(self, schema: StructType, folders: list[str], batch_id: int | None) -> None:
-        latest = self._latest()
-        if batch_id is None and latest is not None:
-            batch_id = latest.batch_id
-        publication = _Publication(latest.number + 1 if latest else 1, schema.jsonValue(), folders, batch_id)
+    def _publish(self, base: _Publication, schema: StructType, folders: list[str], batch_id: int | None) -> None:
+        last_batch = base.batch_id if batch_id is None else batch_id
+        publication = _Publication(base.number + 1, schema.jsonValue(), folders, last_batch)
         draft = f"{self.path}/_published/_{uuid.uuid4().hex}"
         self._files.write_text(draft, json.dumps(asdict(publication)))
-        self._files.move(draft, f"{self.path}/_published/{publication.number:010d}.json")
-
-    def _latest(self) -> _Publication | None:
-        names = self._files.names(f"{self.path}/_published")
-        if not names:
-            return None
-        return _Publication(**json.loads(self._files.read_text(f"{self.path}/_published/{names[-1]}")))
-
-    def _live_folders(self) -> list[str]:
-        latest = self._latest()
-        return latest.folders if latest else []
+        self._files.move(draft, self._list_file(publication.number))
+
+    def _latest(self) -> _Publication:
+        # A stream publishes a list per batch, so the folder is listed once and then only probed.
+        if self._last_seen == 0:
+            names = self._files.names(f"{self.path}/_published")
+            self._last_seen = int(names[-1].removesuffix(".json")) if names else 0
+        while self._files.exists(self._list_file(self._last_seen + 1)):
+            self._last_seen += 1
+        if self._last_seen == 0:
+            return _Publication()
+        return _Publication(**json.loads(self._files.read_text(self._list_file(self._last_seen))))
+
+    def _list_file(self, number: int) -> str:
+        return f"{self.path}/_published/{number:010d}.json"

@@ -11,6 +11,7 @@ from tripcarbon.sources.table import StoredTable
 LAYOUTS = {
     "raw_trips": {"partition_by": DELIVERY},
     "clean_trips": {"partition_by": FLEET_YEAR},
+    "counted_trips": {"partition_by": FLEET_YEAR},
     "quarantine": {"partition_by": FLEET_YEAR},
     # Reports prune on the pickup year. The source year is a level of its own because its stray pickups
     # reach into every pickup year, and reloading it should not rewrite them all.

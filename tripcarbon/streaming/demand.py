@@ -8,7 +8,6 @@ from tripcarbon.domain import REPORT_YEARS, Years
 from tripcarbon.functions import rules
 from tripcarbon.functions.clock import epoch_seconds, picked_up_in
 from tripcarbon.operators.zones import with_borough
-from tripcarbon.sources.scratch import checkpoint
 from tripcarbon.sources.table import StoredTable
 from tripcarbon.streaming.runner import start, start_upserts
 
@@ -61,10 +60,9 @@ def keep_spells(
     )
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = checkpoint(_merge_by_slot(batch, keys))
-        touched = arrived.select("trip_year").distinct().collect()
+        touched = batch.select("trip_year").distinct().collect()
         if touched:
-            merged = _merge_spells(table.read(touched).unionByName(arrived), keys)
+            merged = _merge_spells(table.read(touched).unionByName(_merge_by_slot(batch, keys)), keys)
             table.replace(merged, touched, batch_id=batch_id)
 
     table.create(lone_spells.schema)

@@ -1,19 +1,23 @@
 """Enriched trips, monthly totals and record trips from a stream of raw trips.
 
 None of these sets a watermark. Rows arrive months late and wrong clocks date some decades ahead, so a
-watermark would drop real trips. Recognising a copy however late it comes takes a state entry per
-trip, which is therefore kept on disk; all other state is one row per fleet and month.
+watermark would drop real trips. Nor do they use streaming ``dropDuplicates``, which would keep every
+trip in executor state and send all copies of one to a single task. Instead each batch is cleaned as a
+batch and compared with the stored trips of just the fleet-years that it touches.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripcarbon.domain import DEFAULT_LIMITS, PICKUP_MONTH, REPORT_YEARS, Limits, Years
-from tripcarbon.operators.cleaning import clean, valid_trips
+from tripcarbon.domain import DEFAULT_LIMITS, PICKUP_MONTH, REPORT_YEARS, VEHICLE_TYPE_OF_FLEET, Limits, Years
+from tripcarbon.operators.cleaning import clean, fleet_years_of, only_new, valid_trips
 from tripcarbon.operators.enrichment import co2_totals, enrich, reported
-from tripcarbon.operators.findings import TRIP_FACTS, largest_trips
+from tripcarbon.operators.findings import record_trips
 from tripcarbon.sources.table import StoredTable
-from tripcarbon.streaming.runner import STATE_ON_DISK, start_appends, start_upserts
+from tripcarbon.streaming.runner import reused, start, start_upserts
+
+_ENRICHED_TRIP_KEY = ["pickup_ts", "dropoff_ts", "passenger_count", "trip_distance_mi", "vehicle_type", "source_year"]
 
 
 def append_enriched(
@@ -23,20 +27,48 @@ def append_enriched(
     limits: Limits = DEFAULT_LIMITS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Clean and enrich trips as they arrive, and append each to ``table`` once."""
-    return start_appends(enrich(clean(raw, limits), factors), table, interval, STATE_ON_DISK)
+    """Clean and enrich trips as they arrive, and append those that the enriched ``table`` lacks."""
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        touched = [(VEHICLE_TYPE_OF_FLEET[fleet], year) for fleet, year in fleet_years_of(batch)]
+        if touched:
+            arrived = enrich(clean(batch, limits), factors)
+            table.append(only_new(arrived, table.read(touched), _ENRICHED_TRIP_KEY), batch_id=batch_id)
+
+    table.create(enrich(valid_trips(raw), factors).schema)
+    return start(raw, table, append_new, interval=interval)
 
 
 def keep_monthly_totals(
     raw: DataFrame,
     factors: DataFrame,
-    table: StoredTable,
+    totals: StoredTable,
+    counted_trips: StoredTable,
     years: Years = REPORT_YEARS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep trips and CO2 per fleet and pickup month current; a late trip corrects its own month."""
-    totals = co2_totals(reported(enrich(clean(raw), factors), years), *PICKUP_MONTH)
-    return start_upserts(totals, table, PICKUP_MONTH, interval, STATE_ON_DISK)
+    """Keep trips and CO2 per fleet and pickup month current; a late trip corrects its own month.
+
+    ``counted_trips``, divided by fleet and source year, remembers which trips the totals include.
+    """
+
+    def totals_of(trips: DataFrame) -> DataFrame:
+        return co2_totals(reported(enrich(trips, factors), years), *PICKUP_MONTH)
+
+    def add_new(batch: DataFrame, batch_id: int) -> None:
+        touched = fleet_years_of(batch)
+        if not touched:
+            return
+        with reused(only_new(clean(batch), counted_trips.read(touched))) as new_trips:
+            if not totals.holds_batch(batch_id):
+                months = totals.read().unionByName(totals_of(new_trips)).groupBy(PICKUP_MONTH)
+                sums = (F.sum(name).alias(name) for name in ("trip_count", "total_co2_kgs"))
+                totals.overwrite(months.agg(*sums), batch_id=batch_id)
+            counted_trips.append(new_trips, batch_id=batch_id)
+
+    counted_trips.create(valid_trips(raw).schema)
+    totals.create(totals_of(valid_trips(raw)).schema)
+    return start(raw, counted_trips, add_new, interval=interval)
 
 
 def keep_record_trips(
@@ -48,5 +80,4 @@ def keep_record_trips(
 ) -> StreamingQuery:
     """Keep each fleet's largest trip of every month current. Copies cannot change a record, so they stay."""
     trips = reported(enrich(valid_trips(raw), factors), years)
-    records = largest_trips(trips, PICKUP_MONTH, [*PICKUP_MONTH, *TRIP_FACTS])
-    return start_upserts(records, table, PICKUP_MONTH, interval)
+    return start_upserts(record_trips(trips, PICKUP_MONTH), table, PICKUP_MONTH, interval)

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripcarbon.operators.text_trips import ACCEPTED, triage_lines, typed_trips
-from tripcarbon.sources.scratch import checkpoint
 from tripcarbon.sources.table import StoredTable
-from tripcarbon.streaming.runner import start
+from tripcarbon.streaming.runner import reused, start
 
 
 def take_in_lines(
@@ -19,10 +18,10 @@ def take_in_lines(
     """
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        judged = checkpoint(batch)
-        if not dead_letters.holds_batch(batch_id):
-            dead_letters.append(_refused(judged), batch_id=batch_id)
-        trips.append(_accepted(judged), batch_id=batch_id)
+        with reused(batch) as judged:
+            if not dead_letters.holds_batch(batch_id):
+                dead_letters.append(_refused(judged), batch_id=batch_id)
+            trips.append(_accepted(judged), batch_id=batch_id)
 
     triaged = triage_lines(lines)
     trips.create(_accepted(triaged).schema)

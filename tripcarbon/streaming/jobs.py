@@ -40,7 +40,8 @@ def start_job(
         case "enriched_trips":
             return [emissions.append_enriched(rows, lookups.factors(), table, interval=interval)]
         case "monthly_totals":
-            return [emissions.keep_monthly_totals(rows, lookups.factors(), table, interval=interval)]
+            counted = warehouse.table("counted_trips")
+            return [emissions.keep_monthly_totals(rows, lookups.factors(), table, counted, interval=interval)]
         case "record_trips":
             return [emissions.keep_record_trips(rows, lookups.factors(), table, interval=interval)]
         case "breach_counts":

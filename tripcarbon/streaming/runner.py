@@ -1,6 +1,6 @@
 """Reading an inbox of files as a stream, and writing its batches to stored tables exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,14 +11,6 @@ from tripcarbon.sources.filesystem import FileSystem
 from tripcarbon.sources.scratch import scratch_folder
 from tripcarbon.sources.table import StoredTable
 
-# For state that grows with the trips: keep it on disk, and checkpoint only what a batch changed.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 MAX_BATCH_BYTES = 256 * 2**30
 
 
@@ -35,7 +27,6 @@ def start(
     *,
     output_mode: str = "append",
     interval: str | None = None,
-    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Hand each batch that ``table`` does not hold yet to ``write_batch``, which must write it last.
 
@@ -53,28 +44,21 @@ def start(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(write_once).outputMode(output_mode).trigger(**trigger)
-    with _session_defaults(rows.sparkSession, settings or {}):
-        return writer.option("checkpointLocation", f"{table.path}/_stream").start()
+    return writer.option("checkpointLocation", f"{table.path}/_stream").start()
 
 
-def start_appends(
-    rows: DataFrame, table: StoredTable, interval: str | None = None, settings: Mapping[str, str] | None = None
-) -> StreamingQuery:
+def start_appends(rows: DataFrame, table: StoredTable, interval: str | None = None) -> StreamingQuery:
     """Append every row of a stream to ``table``."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
         table.append(batch, batch_id=batch_id)
 
     table.create(rows.schema)
-    return start(rows, table, append, interval=interval, settings=settings)
+    return start(rows, table, append, interval=interval)
 
 
 def start_upserts(
-    totals: DataFrame,
-    table: StoredTable,
-    keys: Sequence[str],
-    interval: str | None = None,
-    settings: Mapping[str, str] | None = None,
+    totals: DataFrame, table: StoredTable, keys: Sequence[str], interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregate by upserting the groups that each batch changes."""
 
@@ -82,7 +66,7 @@ def start_upserts(
         table.upsert(changed, keys, batch_id=batch_id)
 
     table.create(totals.schema)
-    return start(totals, table, upsert, output_mode="update", interval=interval, settings=settings)
+    return start(totals, table, upsert, output_mode="update", interval=interval)
 
 
 def replay(history: DataFrame, delivery: Column, job: Callable[[DataFrame], list[StreamingQuery]]) -> None:
@@ -113,13 +97,10 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not set. A query copies the session's when it starts."""
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
+def reused(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows that one batch writes twice. What a lost executor held is computed again."""
+    rows.persist()
     try:
-        yield
+        yield rows
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        rows.unpersist()
