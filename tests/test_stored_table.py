@@ -86,6 +86,13 @@ def test_abandoned_and_replaced_files_are_listed_but_neither_read_nor_removed(ta
     assert Path(replaced).is_dir()
 
 
+def test_compacting_merges_files_and_keeps_rows_and_last_batch(table, rows):
+    table.append(rows((5, "yellow", 2024)), batch_id=0)
+    table.compact()
+    assert tuples(table.read()) == [*FIRST_ROWS, (5, "yellow", 2024)]
+    assert (len(table.folders()), len(table.read().inputFiles()), table.holds_batch(0)) == (1, 4, True)
+
+
 def test_upsert_matches_null_keys_and_the_last_batch_is_remembered(table, rows):
     table.upsert(rows((7, "green", None), (8, "blue", 2024)), ["fleet", "year"], batch_id=3)
     table.append(rows())

@@ -133,6 +133,11 @@ def _show(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return warehouse.table(args.table).read()
 
 
+def _compact(warehouse: Warehouse, args: Arguments) -> None:
+    """Rewrite a table that many appends have spread over small files."""
+    warehouse.table(args.table).compact()
+
+
 def _unused(warehouse: Warehouse, args: Arguments) -> None:
     """List the folders of replaced and abandoned writes, which no table reads any more."""
     for name in warehouse.table_names():
@@ -189,6 +194,7 @@ _COMMANDS = {
     "stream": (_stream, ["job", "inbox", "tables", "--every"]),
     "query": (_query, ["query", "tables"]),
     "show": (_show, ["table"]),
+    "compact": (_compact, ["table"]),
     "unused": (_unused, []),
 }
 

@@ -127,6 +127,12 @@ class StoredTable:
             rows = both.groupBy(*keys).agg(newest).select("newest.*")
         self._publish(base, rows.schema, [self._write(rows)], batch_id)
 
+    def compact(self) -> None:
+        """Store the same rows in one write of evenly sized files."""
+        base = self._latest()
+        rows = self._rows_of(base)
+        self._publish(base, rows.schema, [self._write(rows if self.partition_by else rows.hint("rebalance"))], None)
+
     def _rows_of(self, publication: _Publication) -> DataFrame:
         if publication.schema is None:
             raise FileNotFoundError(f"No table has been published at {self.path}")
