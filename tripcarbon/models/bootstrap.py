@@ -42,6 +42,8 @@ def bootstrap_hour_means(trips: DataFrame, resamples: int = 200, seed: int = 0)
     spread = (
         values.join(F.broadcast(hours.select(*_HOUR, "shards")), _HOUR)
         .select(*_HOUR, shard_seed.alias("shard_seed"), co2, count)
+        # Shards are few bytes but much work, so adaptive execution must not merge their partitions.
+        .repartition(trips.sparkSession.sparkContext.defaultParallelism, "shard_seed")
         .groupBy("shard_seed", *_HOUR)
         .applyInPandas(resample, "vehicle_type string, hour_of_day bigint, resample int, taken bigint, co2 double")
         .groupBy(*_HOUR, "resample")

@@ -91,10 +91,10 @@ def load_deliveries(warehouse: Warehouse, raw: DataFrame, years_per_commit: int
     record.create(StructType.fromDDL(record_ddl))
     warehouse.raw_trips.create(raw.schema)
 
-    # Both lists have one entry per fleet and calendar month.
-    finished = {tuple(row[:-1]): row.loaded_in_run for row in record.read().collect()}
-    pending = {tuple(row) for row in raw.select(DELIVERY).distinct().collect()} - finished.keys()
-    run = max(finished.values(), default=0) + 1
+    # Both sets have one entry per fleet and calendar month.
+    finished = {tuple(row) for row in record.read().select(DELIVERY).collect()}
+    pending = {tuple(row) for row in raw.select(DELIVERY).distinct().collect()} - finished
+    run = _begin_run(warehouse, len(pending))
     log.info("Run %d has %d deliveries to load; %d are finished", run, len(pending), len(finished))
 
     for years in itertools.batched(sorted({year for _, year, _ in pending}), years_per_commit):
@@ -104,3 +104,12 @@ def load_deliveries(warehouse: Warehouse, raw: DataFrame, years_per_commit: int
         warehouse.raw_trips.replace(rows, deliveries)
         record.upsert(entries, DELIVERY)
     return record.read()
+
+
+def _begin_run(warehouse: Warehouse, pending: int) -> int:
+    """Number this run in ``load_runs``, so that one which finishes nothing still counts."""
+    runs = warehouse.table("load_runs")
+    run = runs.read().count() + 1 if runs.exists() else 1
+    entry = literal_rows(warehouse.spark, [(run, pending)], "run int, pending_deliveries int")
+    runs.append(entry.withColumn("started_at", F.current_timestamp()))
+    return run
