@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 from tripcarbon.domain import FLEETS
 from tripcarbon.operators.cleaning import clean_with
 from tripcarbon.operators.enrichment import enrich, reported
-from tripcarbon.operators.layouts import combine_fleets
 from tripcarbon.sources import schemas
+from tripcarbon.sources.fleets import combine_fleets
 
 FACTORS = [
     {"vehicle_type": "yellow_taxi", "co2_grams_per_mile": 400, "vehicle_year_avg": 2018},

@@ -1,15 +1,18 @@
 from datetime import date
 from pathlib import Path
 
+import pytest
 from pytest import approx
 
 from tests.builders import FACTORS, factor_table, frame, raw_trips, trip, tuples, values
 from tests.comparison import assert_same_rows
-from tripcarbon.domain import ENRICHED_COLUMNS, Years
+from tripcarbon.domain import ENRICHED_COLUMNS, PICKUP_YEAR, Years
 from tripcarbon.operators.cleaning import clean
 from tripcarbon.operators.enrichment import enrich, reported
 from tripcarbon.plans import enrich as enrich_job
 from tripcarbon.sources import schemas
+from tripcarbon.sources.table import StoredTable
+from tripcarbon.sources.warehouse import LAYOUTS
 
 
 def enriched(spark, trips, factors=FACTORS):
@@ -39,17 +42,27 @@ def test_a_trip_appears_once_per_distinct_factor_row_and_once_without_any(spark)
     assert set(values(reported(rows), "vehicle_type")) == {"yellow_taxi"}
 
 
-def test_a_backfill_replaces_its_source_year_in_every_pickup_year(spark, warehouse):
+@pytest.mark.parametrize("layout", [LAYOUTS["enriched_trips"]["partition_by"], [*PICKUP_YEAR, "source_year"]])
+def test_a_backfill_replaces_its_source_year_in_every_pickup_year(spark, tmp_path, layout):
     others = [trip("2018-12-31 23:00:00"), trip("2019-06-01 10:00:00", source_year=2020)]
     outdated = [trip("2002-01-01 00:00:00", source_year=2019, fleet="green")]
     corrected = [trip("2018-12-31 23:00:00", source_year=2019), trip(None, source_year=2019)]
-    warehouse.enriched_trips.overwrite(enriched(spark, others + outdated))
-    files = set(warehouse.enriched_trips.read().inputFiles())
+    table = StoredTable(spark, str(tmp_path), layout)
+    table.overwrite(enriched(spark, others + outdated))
+    files = set(table.read().inputFiles())
 
-    enrich_job.backfill(warehouse, clean(raw_trips(spark, others + corrected)), factor_table(spark), Years(2019, 2019))
+    enrich_job.backfill(table, clean(raw_trips(spark, others + corrected)), factor_table(spark), Years(2019, 2019))
 
-    assert_same_rows(warehouse.enriched_trips.read(), enriched(spark, others + corrected))
-    assert len(files & set(warehouse.enriched_trips.read().inputFiles())) == len(others)
+    assert_same_rows(table.read(), enriched(spark, others + corrected))
+    assert len(files & set(table.read().inputFiles())) == len(others)
+
+
+def test_a_pickup_year_is_read_from_its_own_folder_and_from_the_strays(spark, warehouse):
+    filed_late = trip("2023-12-31 23:00:00", source_year=2024, miles=1)
+    on_time = [trip("2022-05-05 05:00:00"), trip("2023-05-05 05:00:00", miles=3), trip()]
+    warehouse.enriched_trips.overwrite(enriched(spark, [filed_late, trip(None), *on_time]))
+    found = warehouse.enriched_in(Years(2023, 2023))
+    assert (values(found, "trip_distance_mi"), len(found.inputFiles())) == ([1.0, 3.0], 2)
 
 
 def test_restating_updates_inserts_and_keeps_factors_and_can_be_repeated(spark, warehouse):

@@ -44,10 +44,11 @@ def test_the_report_years_reach_the_scan_and_the_factors_are_broadcast(spark, sm
 
 
 def test_all_four_questions_share_one_pruned_scan_of_the_stored_table(spark, warehouse, plan_of):
-    warehouse.enriched_trips.overwrite(enrich(clean(raw_trips(spark, [trip()])), factor_table(spark)))
-    plan = plan_of(findings.extremes(reported(warehouse.enriched_trips.read(), Years(2024, 2024))))
-    assert steps(plan, "Scan") == 1
-    assert re.search(r"PartitionFilters: .*trip_year#\d+L >= 2024", plan)
+    raw = raw_trips(spark, [trip(), trip("2023-01-07 08:00:00")])
+    warehouse.enriched_trips.overwrite(enrich(clean(raw), factor_table(spark)))
+    found = findings.extremes(reported(warehouse.enriched_in(Years(2024, 2024))))
+    assert steps(plan_of(found), "Scan") == 1
+    assert ["source_year=2024" in file for file in found.inputFiles()] == [True]
 
 
 def test_top_trips_are_cut_before_the_shuffle(spark, small_tables, plan_of):

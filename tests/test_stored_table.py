@@ -8,6 +8,7 @@ from tripcarbon.sources.literals import literal_rows
 from tripcarbon.sources.table import StoredTable
 
 FIRST_ROWS = [(1, "green", None), (2, "green", 2024), (3, "yellow", 2023), (4, "yellow", 2024)]
+YELLOW_2024 = [{"fleet": "yellow", "year": 2024}]
 
 
 @pytest.fixture
@@ -34,34 +35,43 @@ def test_a_missing_table_is_an_error_and_an_empty_one_keeps_its_columns(spark, t
 
 def test_a_partition_can_be_replaced_by_rows_derived_from_itself(table):
     before = table.read()
-    table.replace(table.read([("yellow", 2024)]).withColumn("miles", F.col("miles") * 10), [("yellow", 2024)])
+    table.replace(table.read(YELLOW_2024).withColumn("miles", F.col("miles") * 10), YELLOW_2024)
     assert tuples(table.read()) == [*FIRST_ROWS[:3], (40, "yellow", 2024)]
     assert len(set(before.inputFiles()) & set(table.read().inputFiles())) == 3
     assert tuples(before) == FIRST_ROWS
 
 
 def test_partitions_of_any_depth_can_be_emptied_or_added(table, rows):
-    table.replace(rows((5, "yellow", 2025)), [("green", None), ("yellow", 2025)])
+    table.replace(rows((5, "yellow", 2025)), [{"fleet": "green", "year": None}, {"year": 2025}])
     assert tuples(table.read()) == [*FIRST_ROWS[1:], (5, "yellow", 2025)]
-    table.replace(rows(), [("yellow",)])
+    table.replace(rows(), [{"fleet": "yellow"}])
     assert tuples(table.read()) == [(2, "green", 2024)]
 
 
+def test_reading_partitions_lists_only_their_files(table):
+    some = table.read([{"year": 2024}, {"fleet": "green"}])
+    assert (tuples(some), len(some.inputFiles())) == ([*FIRST_ROWS[:2], FIRST_ROWS[3]], 3)
+    assert tuples(table.read([])) == tuples(table.read([{"year": 1999}])) == []
+
+
 def test_a_write_that_fails_midway_keeps_the_old_rows_and_leaves_no_files(spark, table):
     miles = F.when(F.col("id") < 500, F.col("id")).otherwise(F.raise_error("made-up failure")).cast("int")
     doomed = spark.range(0, 1000, numPartitions=1).select(miles, F.lit("yellow"), F.lit(2024))
     with pytest.raises(Exception, match="made-up failure"):
-        table.replace(doomed.toDF("miles", "fleet", "year"), [("yellow", 2024)], clustered=True)
+        table.replace(doomed.toDF("miles", "fleet", "year"), YELLOW_2024, clustered=True)
     assert tuples(table.read()) == FIRST_ROWS
     assert table.unused_folders() == []
 
 
 def test_rows_that_do_not_belong_are_refused(table, rows):
     with pytest.raises(Exception, match="outside the partitions"):
-        table.replace(rows((9, "green", 2024)), [("yellow", 2024)])
+        table.replace(rows((9, "green", 2024)), YELLOW_2024)
     with pytest.raises(ValueError, match="has the columns"):
         table.append(rows((9, "green", 2024)).withColumn("miles", F.lit("nine")))
+    with pytest.raises(ValueError, match="is divided by"):
+        table.replace(rows(), [{"miles": 1}])
     assert tuples(table.read()) == FIRST_ROWS
+    assert table.unused_folders() == []
 
 
 def test_a_writer_that_was_overtaken_does_not_publish(spark, table, rows, monkeypatch):
@@ -86,6 +96,12 @@ def test_abandoned_and_replaced_files_are_listed_but_neither_read_nor_removed(ta
     assert Path(replaced).is_dir()
 
 
+def test_a_replaced_partition_is_listed_although_the_rest_of_its_write_is_in_use(table, rows):
+    (first_write,) = table.folders()
+    table.replace(rows((9, "yellow", 2024)), YELLOW_2024)
+    assert table.unused_folders() == [f"{first_write}/fleet=yellow/year=2024"]
+
+
 def test_compacting_merges_files_and_keeps_rows_and_last_batch(table, rows):
     table.append(rows((5, "yellow", 2024)), batch_id=0)
     table.compact()

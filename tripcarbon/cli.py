@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tripcarbon.domain import DEFAULT_LIMITS, FLEETS, REPORT_YEARS, Limits, Years
+from tripcarbon.domain import DEFAULT_LIMITS, REPORT_YEARS, Limits, Years
 from tripcarbon.operators.quality import is_failure
 from tripcarbon.plans import clean, enrich, load, reissues, report, stages, uploads
 from tripcarbon.queries import all_queries
@@ -65,7 +65,7 @@ def _clean(warehouse: Warehouse, args: Arguments) -> DataFrame:
 
 def _append(warehouse: Warehouse, args: Arguments) -> None:
     """Add the new trips of one raw month to the clean table."""
-    delivery = warehouse.raw_trips.read([(fleet, args.year, args.month) for fleet in FLEETS])
+    delivery = warehouse.raw_trips.read([{"source_year": args.year, "source_month": args.month}])
     clean.append_delivery(warehouse, delivery, _limits(args))
 
 
@@ -92,7 +92,7 @@ def _enrich(warehouse: Warehouse, args: Arguments) -> None:
 
 def _backfill(warehouse: Warehouse, args: Arguments) -> None:
     """Rebuild the enriched rows of some source years only."""
-    enrich.backfill(warehouse, warehouse.clean_trips.read(), warehouse.factors.read(), args.years)
+    enrich.build_enriched(warehouse, args.years)
 
 
 def _restate(warehouse: Warehouse, args: Arguments) -> DataFrame:

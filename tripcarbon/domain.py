@@ -58,8 +58,9 @@ class Years:
     def __str__(self) -> str:
         return str(self.first) if self.first == self.last else f"{self.first}-{self.last}"
 
-    def fleet_years(self) -> list[tuple[str, int]]:
-        return [(fleet, year) for fleet in FLEETS for year in self]
+    def as_partitions(self) -> list[dict[str, int]]:
+        """The parts of a stored trip table that were filed under these years."""
+        return [{"source_year": year} for year in self]
 
 
 @dataclass(frozen=True)

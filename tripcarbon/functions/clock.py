@@ -51,6 +51,11 @@ def picked_up_in(years: Years) -> Column:
     return (pickup >= new_year(years.first)) & (pickup < new_year(years.last + 1))
 
 
+def filed_in(years: Years) -> Column:
+    """Whether a row came in a file of ``years``, wherever its pickup lies."""
+    return F.col("source_year").between(years.first, years.last)
+
+
 def filing_lag_months() -> Column:
     """How many months after its pickup a row was filed; negative for a future-dated row."""
     filed = F.col("source_year").cast("long") * 12 + F.col("source_month")

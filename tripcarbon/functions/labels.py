@@ -1,5 +1,7 @@
 """Names of weekdays, months, fleets and files."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,8 +37,16 @@ def month_label(month: Column) -> Column:
 
 
 def vehicle_type_of(fleet: Column) -> Column:
-    pairs = VEHICLE_TYPE_OF_FLEET.items()
-    return F.coalesce(*(F.when(fleet == name, vehicle_type) for name, vehicle_type in pairs))
+    return _translate(fleet, VEHICLE_TYPE_OF_FLEET)
+
+
+def fleet_number(fleet: Column) -> Column:
+    """A fleet's position in ``FLEETS``. ``fleet_name`` turns it back."""
+    return _translate(fleet, {name: number for number, name in enumerate(FLEETS)})
+
+
+def fleet_name(number: Column) -> Column:
+    return _translate(number, dict(enumerate(FLEETS)))
 
 
 def known_vehicle_type(tag: Column) -> Column:
@@ -44,3 +54,12 @@ def known_vehicle_type(tag: Column) -> Column:
     lowered = F.lower(tag)
     # Lower-casing is slow, and nearly every tag is spelled right already.
     return F.when(tag.isin(VEHICLE_TYPES), tag).when(lowered.isin(VEHICLE_TYPES), lowered)
+
+
+def _translate(value: Column, table: Mapping) -> Column:
+    """Unlike a map lookup, a CASE lets the optimizer turn a filter on the result into one on ``value``."""
+    (first, outcome), *others = table.items()
+    cases = F.when(value == first, outcome)
+    for key, outcome in others:
+        cases = cases.when(value == key, outcome)
+    return cases

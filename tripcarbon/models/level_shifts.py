@@ -2,18 +2,17 @@
 
 import itertools
 import math
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcarbon.domain import DELIVERY, REPORT_YEARS, Years
 from tripcarbon.functions.labels import vehicle_type_of
 from tripcarbon.operators.series import daily_totals
+from tripcarbon.tasks import runs_in_tasks
 
 _RESULT_DDL = (
     "vehicle_type string, shift_date date, level_before_kgs double, level_after_kgs double,"
@@ -44,11 +43,10 @@ def level_shifts(
         co2 = pd.Series(series["total_co2_kgs"].to_numpy(), pd.DatetimeIndex(series["pickup_date"])).sort_index()
         return pd.DataFrame([(*fleet, *shift) for shift in _shifts(co2, min_days, min_change)])
 
-    # Send the helpers below along with the task, so that executors need not have this package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return days.groupBy("vehicle_type").applyInPandas(segment, _RESULT_DDL)
 
 
+@runs_in_tasks
 def _shifts(co2: pd.Series, min_days: int, min_change: float) -> Iterator[tuple]:
     """Fit season and levels in turn, since an unknown slump distorts the season and the reverse."""
     level = co2.rolling(365, center=True, min_periods=1).mean()

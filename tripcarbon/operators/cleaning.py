@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from tripcarbon.domain import DEFAULT_LIMITS, FLEET_YEAR, FLEETS, ROUTE, TRIP_KEY, TRIP_VALUES, Limits
 from tripcarbon.functions import rules
-from tripcarbon.functions.clock import trip_seconds
+from tripcarbon.functions.clock import epoch_seconds, trip_seconds
+from tripcarbon.functions.labels import fleet_name, fleet_number
 from tripcarbon.operators.grids import complete
-from tripcarbon.operators.layouts import narrow, with_common_timestamps, with_whole_passengers
+from tripcarbon.operators.layouts import narrow, with_whole_passengers
+from tripcarbon.operators.lookup import prefilter
+from tripcarbon.sources.fleets import with_common_timestamps
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +33,12 @@ def clean(raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
 
     The rules read only key columns, so they run first and the one shuffle carries valid rows alone.
     """
-    return count_copies(valid_trips(raw, limits)).select(TRIP_KEY)
+    return distinct_trips(valid_trips(raw, limits))
+
+
+def distinct_trips(trips: DataFrame) -> DataFrame:
+    """Merge the copies of narrowed trips. Those within one task merge before the shuffle."""
+    return count_copies(trips).select(TRIP_KEY)
 
 
 def clean_with(raw: DataFrame, details: Sequence[str] = ROUTE, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -38,30 +46,32 @@ def clean_with(raw: DataFrame, details: Sequence[str] = ROUTE, limits: Limits =
 
     Where the copies of a trip disagree, the smallest combination of ``details`` wins, nulls last.
     """
-    nulls_last = [part for name in details for part in (F.isnull(name), F.col(name))]
-    return (
-        narrow(raw, *details)
-        .where(rules.is_valid(limits))
-        .groupBy(_GROUPING_KEY)
-        .agg(F.min(F.struct(*nulls_last)).alias("details"))
-        .select(*TRIP_KEY, *(f"details.{name}" for name in details))
-    )
+    smallest = F.min(F.struct(*(part for name in details for part in (F.isnull(name), F.col(name)))))
+    merged = _per_trip(narrow(raw, *details).where(rules.is_valid(limits)), smallest.alias("details"))
+    return merged.select(*TRIP_KEY, *(f"details.{name}" for name in details))
 
 
 def count_copies(trips: DataFrame, *also: Column) -> DataFrame:
     """One row per narrowed trip with its number of ``copies`` and any further aggregates."""
-    return trips.groupBy(_GROUPING_KEY).agg(F.count("*").alias("copies"), *also)
+    return _per_trip(trips, F.count("*").alias("copies"), *also)
 
 
-def fleet_years_of(trips: DataFrame) -> list[tuple[str, int]]:
-    """The fleets and source years that occur, which are the stored partitions that the trips touch."""
-    return [tuple(row) for row in trips.select(FLEET_YEAR).distinct().collect()]
+def _per_trip(trips: DataFrame, *aggregates: Column) -> DataFrame:
+    """This is the one full-size shuffle of most jobs. A key without text makes it a fifth cheaper."""
+    numbered = trips.withColumn("fleet", fleet_number(F.col("fleet")))
+    return numbered.groupBy(_GROUPING_KEY).agg(*aggregates).withColumn("fleet", fleet_name(F.col("fleet")))
 
 
 def only_new(arrived: DataFrame, stored: DataFrame, key: Sequence[str] = _GROUPING_KEY) -> DataFrame:
-    """The arrived trips that are not stored yet, unknown timestamps counting as equal."""
+    """The arrived trips that are not stored yet, unknown timestamps counting as equal.
+
+    Only stored trips that began in the same second as an arrived one can match. A small delivery
+    sheds all others at the scan, so that its shuffle does not grow with the table.
+    """
+    pickup_second = F.coalesce(epoch_seconds(F.col("pickup_ts")), F.lit(0))
+    candidates = prefilter(stored, arrived, pickup_second)
     is_same = [F.col(f"arrived.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in key]
-    return arrived.alias("arrived").join(stored.alias("stored"), is_same, "left_anti")
+    return arrived.alias("arrived").join(candidates.alias("stored"), is_same, "left_anti")
 
 
 def rejected_trips(raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:

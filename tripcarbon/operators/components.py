@@ -1,30 +1,24 @@
-"""Connected components of a graph whose edges are rows."""
+"""Connected components of a graph whose edges join nodes that lie close together in sort order."""
 
-from functools import reduce
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcarbon.sources.scratch import materialize
+from tripcarbon.tasks import runs_in_tasks
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """Map each ``node`` to the smallest node of its component, its ``root``. Roots get no row.
 
-    ``edges`` has the columns ``a`` and ``b``, of any type that can be ordered. Every node attaches
-    to its smallest lower neighbour, the resulting trees shrink to their roots, and this repeats on
-    the edges between trees. Two passes at least halve the graph, so long chains cost few of them.
+    ``edges`` has the columns ``a`` and ``b``, numbers or flat structs without nulls. They are sorted
+    and cut into Arrow batches, and each batch is solved by itself. Only nodes on a cut, which get
+    several roots, are left to connect, so every pass shortens a chain by the size of a batch.
     """
-    remaining = materialize(_pointing_down(edges))
-    forests = []
-    while not remaining.isEmpty():
-        forest = _flatten(remaining.groupBy("node").agg(F.min("root").alias("root")))
-        forests.append(forest)
-        between_trees = remaining.toDF("a", "b").transform(replace_by_root, "a", forest)
-        remaining = materialize(_pointing_down(replace_by_root(between_trees, "b", forest)))
-    if len(forests) > 1:
-        return _flatten(reduce(DataFrame.unionByName, forests))
-    return forests[0] if forests else remaining
+    return _roots_of_all(materialize(edges)).where(F.col("node") != F.col("root"))
 
 
 def replace_by_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
@@ -33,16 +27,32 @@ def replace_by_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame
     return found.withColumn(column, F.coalesce("_root", column)).select(rows.columns)
 
 
-def _pointing_down(edges: DataFrame) -> DataFrame:
-    proper = edges.where(F.col("a") != F.col("b"))
-    return proper.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
-
-
-def _flatten(pointers: DataFrame) -> DataFrame:
-    """Point every node at the top of its tree. Each step doubles how far the pointers reach."""
-    pointers = materialize(pointers)
-    while True:
-        jumped = materialize(replace_by_root(pointers.withColumn("was", F.col("root")), "root", pointers))
-        pointers = jumped.drop("was")
-        if jumped.where(F.col("root") != F.col("was")).isEmpty():
-            return pointers
+def _roots_of_all(edges: DataFrame) -> DataFrame:
+    downwards = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+    pieces = materialize(downwards.orderBy("node", "root").mapInArrow(_solve_batches, downwards.schema))
+    roots = pieces.groupBy("node").agg(F.min("root").alias("root"))
+    on_cuts = pieces.withColumnRenamed("root", "a").join(roots.withColumnRenamed("root", "b"), "node")
+    bridges = materialize(on_cuts.where(F.col("a") != F.col("b")).select("a", "b").distinct())
+    return roots if bridges.isEmpty() else replace_by_root(roots, "root", _roots_of_all(bridges))
+
+
+@runs_in_tasks
+def _solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each node of a batch of edges the smallest node that the batch connects it to."""
+    for batch in batches:
+        ends = pa.concat_arrays(batch.columns)
+        fields = pa.table({"node": ends}).flatten().to_pandas()
+        numbers = fields.groupby(list(fields.columns)).ngroup().to_numpy()
+        nodes = ends.take(np.unique(numbers, return_index=True)[1])
+        roots = _smallest_connected(numbers.reshape(2, -1), len(nodes))
+        yield pa.record_batch([nodes, nodes.take(roots)], schema=batch.schema)
+
+
+def _smallest_connected(ends: np.ndarray, size: int) -> np.ndarray:
+    """Hang each edge's larger root under its smaller one and flatten the trees, until all edges agree."""
+    root = np.arange(size)
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    return root

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tripcarbon.domain import DEFAULT_LIMITS, FLEET_YEAR, PICKUP_YEAR, VEHICLE_TYPES, Limits
 from tripcarbon.operators.enrichment import co2_totals
 from tripcarbon.operators.grids import complete, numbers
-from tripcarbon.operators.ranks import exact_percentiles, ranked_values, running_totals
+from tripcarbon.operators.histograms import exact_percentiles
+from tripcarbon.operators.ranks import ranked_values, running_totals
+from tripcarbon.sources.scratch import materialize
 
 
 def distance_bands(trips: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -23,7 +25,8 @@ def distance_bands(trips: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFra
 
 def co2_percentiles(trips: DataFrame) -> DataFrame:
     """The median and upper percentiles of CO2, and the median speed, per fleet and pickup year."""
-    values = trips.unpivot(PICKUP_YEAR, ["trip_co2_kgs", "avg_mph"], "metric", "value")
+    metrics = ["trip_co2_kgs", "avg_mph"]
+    values = materialize(trips.select(*PICKUP_YEAR, *metrics)).unpivot(PICKUP_YEAR, metrics, "metric", "value")
     found = exact_percentiles(values, [*PICKUP_YEAR, "metric"], "value", {"p50": 50, "p90": 90, "p99": 99})
 
     def of(metric: str, column: str) -> Column:

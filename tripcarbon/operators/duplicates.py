@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripcarbon.domain import FLEETS, TRIP_KEY, TRIP_VALUES
+from tripcarbon.domain import TRIP_KEY, TRIP_VALUES
 from tripcarbon.functions.clock import has_both_times
+from tripcarbon.functions.labels import fleet_number
 from tripcarbon.functions.small_sets import set_of, set_size
 from tripcarbon.operators.cleaning import count_copies
 from tripcarbon.operators.layouts import narrow
@@ -27,7 +28,7 @@ def surviving_copies(trips: DataFrame) -> DataFrame:
         .groupBy(TRIP_VALUES)
         .agg(
             F.count("*").alias("copies"),
-            set_size(set_of(F.array_position(F.lit(FLEETS), F.col("fleet")))).alias("fleet_count"),
+            set_size(set_of(fleet_number(F.col("fleet")))).alias("fleet_count"),
             F.min("source_year").alias("first_source_year"),
             F.max("source_year").alias("last_source_year"),
         )

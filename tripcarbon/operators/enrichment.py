@@ -44,21 +44,27 @@ def with_emissions(staged: DataFrame, factors: DataFrame) -> DataFrame:
 
 
 def enrich(trips: DataFrame, factors: DataFrame) -> DataFrame:
-    """The enriched columns of clean trips, followed by ``source_year`` and any others they carry."""
-    enriched = with_emissions(stage(trips), factors).transform(with_speed).transform(with_calendar)
-    return enriched.select(*ENRICHED_COLUMNS, *(c for c in enriched.columns if c not in ENRICHED_COLUMNS))
+    """The enriched columns of clean trips, followed by any others that they carry.
+
+    Among those are the two by which a stored table is divided: ``source_year``, and ``is_stray`` for
+    a trip that is not known to have begun in that year.
+    """
+    enriched = (
+        with_emissions(stage(trips), factors)
+        .transform(with_speed)
+        .transform(with_calendar)
+        .withColumn("is_stray", ~F.equal_null("trip_year", "source_year"))
+    )
+    return enriched.select(*ENRICHED_COLUMNS, *(name for name in enriched.columns if name not in ENRICHED_COLUMNS))
 
 
 def is_reported(years: Years = REPORT_YEARS) -> Column:
-    return picked_up_in(years) & F.col("trip_co2_kgs").isNotNull()
+    return picked_up_in(years) & F.isnotnull("trip_co2_kgs")
 
 
 def reported(enriched: DataFrame, years: Years = REPORT_YEARS) -> DataFrame:
-    """The trips that reports count: picked up in ``years`` and with a known CO2.
-
-    The test on ``trip_year`` removes nothing more, but lets Spark prune a stored table's partitions.
-    """
-    return enriched.where(is_reported(years) & F.col("trip_year").between(years.first, years.last))
+    """The trips that reports count: picked up in ``years`` and with a known CO2."""
+    return enriched.where(is_reported(years))
 
 
 def co2_totals(trips: DataFrame, *keys: str | Column) -> DataFrame:

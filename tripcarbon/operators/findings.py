@@ -1,13 +1,17 @@
 """The headline answers: the largest trips, and the lightest and heaviest times to travel."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripcarbon.domain import ENRICHED_COLUMNS, PICKUP_YEAR
-from tripcarbon.functions.labels import month_label, weekday_label, weekday_order
+from tripcarbon.domain import ENRICHED_COLUMNS, PICKUP_YEAR, REPORT_YEARS, VEHICLE_TYPES, Years
+from tripcarbon.functions.clock import picked_up_in
+from tripcarbon.functions.labels import month_label, vehicle_type_of, weekday_label, weekday_order
 from tripcarbon.operators.enrichment import co2_totals, with_calendar, with_speed
+from tripcarbon.operators.factors import fleet_factors
+from tripcarbon.operators.lookup import join_lookup
 from tripcarbon.operators.profiles import LAST_COMMON_WEEK
 
 QUESTION_COLUMNS = {
@@ -17,6 +21,7 @@ QUESTION_COLUMNS = {
     "month": "month_of_year",
 }
 TRIP_FACTS = ["pickup_ts", "dropoff_ts", "trip_distance_mi", "passenger_count", "trip_co2_kgs"]
+TOP_TRIPS = 10
 
 # Means that agree to this many decimals tie, so that the order of summation cannot pick a winner.
 TIE_DECIMALS = 9
@@ -41,11 +46,38 @@ def record_trips(trips: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def largest_trips(trips: DataFrame) -> DataFrame:
-    """Each fleet's largest-emitting trip. Its features are derived anew, to keep them out of the scan."""
-    return with_calendar(with_speed(record_trips(trips, ["vehicle_type"]))).select(ENRICHED_COLUMNS)
+    """Each fleet's largest-emitting trip. Copies of a trip make no difference.
+
+    Every task passes on just its own best row, without a sort. The winner's features are derived
+    anew, to keep them out of the scan.
+    """
+    facts = trips.select("vehicle_type", *TRIP_FACTS)
+    best = (facts.where(F.col("vehicle_type") == kind).orderBy(_largest_first()).limit(1) for kind in VEHICLE_TYPES)
+    return with_calendar(with_speed(reduce(DataFrame.unionByName, best))).select(ENRICHED_COLUMNS)
+
+
+def contenders(trips: DataFrame, factors: DataFrame, years: Years = REPORT_YEARS, count: int = TOP_TRIPS) -> DataFrame:
+    """The valid trips, copies included, that can be among the ``count`` largest of their fleet and year.
+
+    CO2 follows from the distance, so only a year's ``count`` best distances can make the list. Picking
+    those first leaves next to nothing to deduplicate and sort.
+    """
+    keys = [*PICKUP_YEAR, "trip_distance"]
+    keyed = trips.where(picked_up_in(years)).withColumns(
+        {"vehicle_type": vehicle_type_of(F.col("fleet")), "trip_year": F.year("pickup_ts")}
+    )
+    co2 = F.col("trip_distance") * F.col("co2_kg_per_mile")
+    best_first = Window.partitionBy(PICKUP_YEAR).orderBy(co2.desc_nulls_last(), F.desc("trip_distance"))
+    best = (
+        join_lookup(keyed.select(keys).distinct(), fleet_factors(factors), ["vehicle_type"], "inner")
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= count)
+    )
+    # That is at most ``count`` rows per fleet and year.
+    return keyed.join(F.broadcast(best), keys, "left_semi").select(trips.columns)
 
 
-def top_trips_per_year(trips: DataFrame, count: int = 10) -> DataFrame:
+def top_trips_per_year(trips: DataFrame, count: int = TOP_TRIPS) -> DataFrame:
     """Each fleet's ``count`` largest trips per pickup year. Tasks shuffle only their own best ones."""
     rank = F.row_number().over(Window.partitionBy(PICKUP_YEAR).orderBy(_largest_first()))
     return trips.select(*PICKUP_YEAR, rank.alias("trip_rank"), *TRIP_FACTS).where(F.col("trip_rank") <= count)

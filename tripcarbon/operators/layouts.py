@@ -1,7 +1,4 @@
-"""Bringing the fleets' differently named columns into one layout."""
-
-from collections.abc import Mapping
-from functools import partial, reduce
+"""The columns and types that trips have in the clean and the analysis tables."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,31 +7,9 @@ from tripcarbon.domain import TRIP_KEY
 from tripcarbon.functions.casts import nearest_int
 from tripcarbon.functions.labels import vehicle_type_of
 
-# The names that the meters give to pickup and dropoff, in order of preference.
-TIMESTAMP_PAIRS = [
-    ("tpep_pickup_datetime", "tpep_dropoff_datetime"),
-    ("lpep_pickup_datetime", "lpep_dropoff_datetime"),
-]
-
-
-def with_common_timestamps(table: DataFrame) -> DataFrame:
-    """Rename the first whole timestamp pair to ``pickup_ts`` and ``dropoff_ts``, if there is one."""
-    for pickup, dropoff in TIMESTAMP_PAIRS:
-        if {pickup, dropoff} <= set(table.columns):
-            return table.withColumnsRenamed({pickup: "pickup_ts", dropoff: "dropoff_ts"})
-    return table
-
-
-def combine_fleets(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack the fleets' tables by column name into raw trips; a column that a fleet lacks is null."""
-    tagged = [
-        with_common_timestamps(table).select(F.lit(fleet).alias("fleet"), "*")
-        for fleet, table in tables.items()
-    ]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
-
 
 def with_whole_passengers(trips: DataFrame) -> DataFrame:
+    """Round the typed-in passenger count to an int, or to null where there is no such int."""
     return trips.withColumn("passenger_count", nearest_int(F.col("passenger_count")))
 
 

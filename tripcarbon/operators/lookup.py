@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcarbon.sources.scratch import materialize
@@ -25,10 +25,22 @@ def join_lookup(
     """
     if _estimated_bytes(lookup) > broadcast_bytes:
         lookup = materialize(lookup)
-    if _estimated_bytes(lookup) > broadcast_bytes:
-        return rows.join(lookup.hint("merge"), list(on), how)
+        if _estimated_bytes(lookup) > broadcast_bytes:
+            return rows.join(lookup.hint("merge"), list(on), how)
     return rows.join(F.broadcast(lookup), list(on), how)
 
 
+def prefilter(rows: DataFrame, others: DataFrame, key: Column, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Ahead of a join, shed the ``rows`` whose ``key`` none of ``others`` has, if that is cheap.
+
+    It is where the rows are many and the others' keys few enough to broadcast. Otherwise all rows
+    stay, so the join that follows must not rely on this.
+    """
+    keys = others.select(key.alias("_key")).distinct()
+    if _estimated_bytes(rows) > broadcast_bytes >= _estimated_bytes(keys):
+        return rows.join(F.broadcast(keys), key == F.col("_key"), "left_semi")
+    return rows
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -8,55 +8,62 @@ clusters are the components of a graph of squares, however many trips crowd into
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripcarbon.domain import TRIP_KEY
 from tripcarbon.functions.clock import epoch_seconds, from_epoch_seconds, has_both_times
 from tripcarbon.operators.components import component_roots, replace_by_root
 from tripcarbon.operators.lookup import join_lookup
 from tripcarbon.sources.scratch import materialize
 
-_ALIKE = ["fleet", "passenger_count", "trip_distance"]
+_ALIKE = ["trip_distance", "passenger_count", "fleet"]
 
 # Steps to the touching squares, in columns (pickup) and rows (dropoff); the other four mirror these.
 _NEIGHBOURS = [(0, 1), (1, 0), (1, 1), (1, -1)]
 
+# A border is named by the square behind it and the step to the square ahead.
+_BORDER = ["x", "y", *_ALIKE, "dx", "dy"]
+
 
 def near_duplicate_clusters(trips: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
     """One row per cluster of two or more clean trips, with the miles that it counts too often.
 
     Trips are linked if fleet, passengers and miles are equal and both timestamps are within the
-    tolerance. A cluster is everything that chains of such links connect.
+    tolerance. A cluster is everything that chains of such links connect. ``trips`` must be valid but
+    may still hold exact copies, which are merged only among the few trips that could be linked.
     """
-    timed = materialize(trips.where(has_both_times()).select(*_ALIKE, "pickup_ts", "dropoff_ts"))
-    points = timed.withColumns(
-        {
-            "x": F.floor(epoch_seconds(F.col("pickup_ts")) / tolerance_seconds),
-            "y": F.floor(epoch_seconds(F.col("dropoff_ts")) / tolerance_seconds),
-        }
+    x, y = (F.floor(epoch_seconds(F.col(name)) / tolerance_seconds) for name in ("pickup_ts", "dropoff_ts"))
+    points = trips.where(has_both_times()).select(*TRIP_KEY, x.alias("x"), y.alias("y"))
+    suspects = materialize(_with_company(points).distinct())
+    roots = component_roots(_linked_squares(_at_borders(suspects, tolerance_seconds)))
+    singles = suspects.select(
+        _square(F.col("x"), F.col("y")).alias("square"),
+        F.struct("pickup_ts", "dropoff_ts").alias("first"),
+        F.col("pickup_ts").alias("last_pickup_ts"),
+        F.lit(1).alias("trip_count"),
     )
-    suspects = materialize(_with_company(points))
-    roots = component_roots(_linked_squares(suspects, tolerance_seconds))
-    return (
-        replace_by_root(suspects.withColumn("cluster", _square(F.col("x"), F.col("y"))), "cluster", roots)
-        .groupBy("cluster")
-        .agg(
-            F.min(F.struct("pickup_ts", "dropoff_ts")).alias("first"),
-            F.max("pickup_ts").alias("last_pickup_ts"),
-            F.count("*").alias("trip_count"),
-        )
-        .where(F.col("trip_count") > 1)
-        .select(
-            "cluster.fleet",
-            "first.*",
-            "cluster.passenger_count",
-            "cluster.trip_distance",
-            "last_pickup_ts",
-            "trip_count",
-        )
-        .withColumn("excess_miles", F.col("trip_distance") * (F.col("trip_count") - 1))
+    # Squares are totalled before they look up their cluster, so a crowded one is no hot join key.
+    clusters = _total_by_square(replace_by_root(_total_by_square(singles), "square", roots))
+    return clusters.where(F.col("trip_count") > 1).select(
+        "square.fleet",
+        "first.*",
+        "square.passenger_count",
+        "square.trip_distance",
+        "last_pickup_ts",
+        "trip_count",
+        (F.col("square.trip_distance") * (F.col("trip_count") - 1)).alias("excess_miles"),
     )
 
 
 def _square(x: Column, y: Column) -> Column:
-    return F.struct(x.alias("x"), y.alias("y"), *_ALIKE)
+    """The fields are in the order that sorts touching squares close together."""
+    return F.struct(*_ALIKE, x.alias("x"), y.alias("y"))
+
+
+def _total_by_square(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("square").agg(
+        F.min("first").alias("first"),
+        F.max("last_pickup_ts").alias("last_pickup_ts"),
+        F.sum("trip_count").alias("trip_count"),
+    )
 
 
 def _with_company(points: DataFrame) -> DataFrame:
@@ -76,27 +83,24 @@ def _with_company(points: DataFrame) -> DataFrame:
     return join_lookup(numbered, crowded, ["column"], "left_semi").drop("column")
 
 
-def _linked_squares(points: DataFrame, tolerance_seconds: int) -> DataFrame:
-    """The edges between touching squares that hold a pair of linked trips.
+def _at_borders(points: DataFrame, tolerance_seconds: int) -> DataFrame:
+    """Each point at the eight borders of its square, with its side and how deep in the square it lies.
 
-    Measured along the step from one square to the next, two trips are within the tolerance exactly
-    if the one ahead lies no deeper in its square than the one behind does in its own. A diagonal
-    step needs that in both coordinates, which a running minimum in order of the first decides.
+    Depths are measured along the step across the border. Two trips on its two sides are within the
+    tolerance exactly if the one ``ahead`` lies no deeper than the one behind, in both depths. A straight
+    step needs only one, so its first depth is zero.
     """
-    x, y = F.col("x"), F.col("y")
+    x, y, dx, dy, ahead = (F.col(name) for name in ("x", "y", "dx", "dy", "ahead"))
     depth_x = F.col("pickup_ts") - from_epoch_seconds(x * tolerance_seconds)
     depth_y = F.col("dropoff_ts") - from_epoch_seconds(y * tolerance_seconds)
-    dx, dy, ahead = F.col("dx"), F.col("dy"), F.col("ahead")
-    roles = [
+    sides = [
         F.struct(F.lit(step_x).alias("dx"), F.lit(step_y).alias("dy"), F.lit(is_ahead).alias("ahead"))
         for step_x, step_y in _NEIGHBOURS
         for is_ahead in (0, 1)
     ]
-    pair = ["x", "y", *_ALIKE, "dx", "dy"]
-    shallowest_so_far = F.min("shallowest_ahead").over(Window.partitionBy(pair).orderBy("first_depth"))
     return (
         points.withColumns({"depth_x": depth_x, "depth_y": depth_y})
-        .select("*", F.inline(F.array(*roles)))
+        .select("*", F.inline(F.array(*sides)))
         .withColumns(
             {
                 "x": x - ahead * dx,
@@ -105,12 +109,38 @@ def _linked_squares(points: DataFrame, tolerance_seconds: int) -> DataFrame:
                 "second_depth": F.when(dy == 0, F.col("depth_x")).otherwise(F.col("depth_y") * dy),
             }
         )
-        .groupBy(*pair, "first_depth")
+    )
+
+
+def _linked_squares(at_borders: DataFrame) -> DataFrame:
+    """The edges between touching squares that hold a pair of linked trips.
+
+    In order of the first depth, a running minimum of the second tells whether there is such a pair.
+    It runs within each clock second and then across the seconds, so no task sorts a crowded square.
+    """
+    ahead, depth = F.col("ahead"), F.col("second_depth")
+    shallowest, deepest = F.col("shallowest_ahead"), F.col("deepest_behind")
+    within_second = Window.partitionBy(*_BORDER, "second").orderBy("first_depth")
+    earlier_seconds = Window.partitionBy(_BORDER).orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
+    seconds = (
+        at_borders.groupBy(*_BORDER, "first_depth")
         .agg(
-            F.min(F.when(ahead == 1, F.col("second_depth"))).alias("shallowest_ahead"),
-            F.max(F.when(ahead == 0, F.col("second_depth"))).alias("deepest_behind"),
+            F.min(F.when(ahead == 1, depth)).alias("shallowest_ahead"),
+            F.max(F.when(ahead == 0, depth)).alias("deepest_behind"),
         )
-        .withColumn("linked", shallowest_so_far <= F.col("deepest_behind"))
+        .withColumn("second", F.col("first_depth").cast("long"))
+        .withColumn("linked", F.min(shallowest).over(within_second) <= deepest)
+        .groupBy(*_BORDER, "second")
+        .agg(
+            F.bool_or("linked").alias("linked"),
+            F.min(shallowest).alias("shallowest_ahead"),
+            F.max(deepest).alias("deepest_behind"),
+        )
+    )
+    x, y = F.col("x"), F.col("y")
+    return (
+        seconds.withColumn("linked", F.col("linked") | (F.min(shallowest).over(earlier_seconds) <= deepest))
         .where("linked")
-        .select(_square(x, y).alias("a"), _square(x + dx, y + dy).alias("b"))
+        .select(_square(x, y).alias("a"), _square(x + F.col("dx"), y + F.col("dy")).alias("b"))
+        .distinct()
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripcarbon.domain import DEFAULT_LIMITS, FLEET_YEAR, FLEETS, REPORT_YEARS, Limits, Years
 from tripcarbon.functions import rules
-from tripcarbon.functions.clock import has_both_times, picked_up_in
+from tripcarbon.functions.clock import filed_in, has_both_times, picked_up_in
 from tripcarbon.operators.cleaning import count_copies
 from tripcarbon.operators.enrichment import is_reported
 from tripcarbon.operators.factors import distinct_factors, factor_listing
@@ -50,7 +50,7 @@ def verify(
     ``loaded`` lists the fleet-years for which raw rows arrived. That tells one that is missing, which
     fails the check ``readable`` and gets no other, from one that cleaning merely emptied.
     """
-    expected = trips.where(F.col("source_year").between(years.first, years.last))
+    expected = trips.where(filed_in(years))
     violations = _trip_violations(count_copies(narrow(expected)), limits)
     violations = loaded.select(FLEET_YEAR).join(violations, FLEET_YEAR, "left").fillna(0, _TRIP_CHECKS)
     return _expected_trip_report(violations, years).unionByName(_stored_factor_report(factors))
@@ -66,7 +66,7 @@ def checks_by_stage(
     stages = ["raw", "clean"]
     reached = F.when(rules.is_valid(limits), F.lit(stages)).otherwise(F.lit(["raw"]))
     counted = (
-        count_copies(narrow(raw.where(F.col("source_year").between(years.first, years.last))))
+        count_copies(narrow(raw.where(filed_in(years))))
         .withColumn("stage", F.explode(reached))
         .withColumn("copies", F.when(F.col("stage") == "raw", F.col("copies")).otherwise(1))
     )

@@ -1,11 +1,11 @@
-"""Running totals and exact percentiles of groups that are too large for one task.
+"""Running totals and ranks within groups that are too large for one task.
 
-A window over a fleet would sort all its trips in one task, and ``percentile`` would hold them in one
-task's memory. Here the groups are cut into slices of about equal size by range partitioning. Slices
-are sorted side by side, and only their sums are accumulated per group.
+A window over a fleet would sort all its trips in one task. Here the groups are cut into slices of
+about equal size by range partitioning. Slices are sorted side by side, and only their sums are
+accumulated per group.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,23 +44,3 @@ def ranked_values(rows: DataFrame, groups: Sequence[str], value: str) -> DataFra
     """Each group's distinct non-null values, with ``rows``, ``rows_before`` and ``rows_total``."""
     counted = rows.where(F.isnotnull(value)).groupBy(value, *groups).agg(F.count("*").alias("rows"))
     return running_totals(counted, groups, value, ["rows"])
-
-
-def exact_percentiles(
-    rows: DataFrame, groups: Sequence[str], value: str, percents: Mapping[str, float]
-) -> DataFrame:
-    """Each group's ``value_count`` and a column per entry of ``percents``, interpolated linearly."""
-
-    def value_at(position: Column) -> Column:
-        return F.max(F.when(F.col("rows_before") <= position, F.col(value)))
-
-    def percentile(percent: float) -> Column:
-        position = (F.col("rows_total") - 1) * percent / 100
-        lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
-        return lower + (upper - lower) * F.max(position - F.floor(position))
-
-    return (
-        ranked_values(rows, groups, value)
-        .groupBy(*groups)
-        .agg(F.sum("rows").alias("value_count"), *(percentile(p).alias(name) for name, p in percents.items()))
-    )

@@ -1,84 +1,82 @@
 """Usual and unusual speeds of clean trips, per fleet and hour of the day."""
 
-import math
-
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcarbon.domain import TRIP_KEY
 from tripcarbon.functions.clock import has_both_times, miles_per_hour, trip_seconds
-from tripcarbon.operators.ranks import exact_percentiles
-from tripcarbon.sources.literals import literal_rows
+from tripcarbon.operators.histograms import exact_percentiles, refined_histogram
 from tripcarbon.sources.scratch import materialize
+from tripcarbon.tasks import runs_in_tasks
 
-# There are 24 such groups per fleet, which bounds everything that this module broadcasts or collects.
 _GROUP = ["fleet", "hour_of_day"]
-_GROUP_DDL = "fleet string, hour_of_day bigint"
 
 # Keeps floating-point noise from removing a speed that lies exactly on the clipping limit.
 _CLIP_SLACK = 1e-12
 
 
-def _with_speed(trips: DataFrame) -> DataFrame:
-    return trips.where(has_both_times()).withColumns(
-        {
-            "hour_of_day": F.hour("pickup_ts").cast("long"),
-            "avg_mph": miles_per_hour(F.col("trip_distance"), trip_seconds()),
-        }
-    )
-
-
 def speed_outliers(trips: DataFrame, ranges: float = 3) -> DataFrame:
     """Trips faster than their group's third quartile by more than ``ranges`` interquartile ranges."""
-    timed = _with_speed(materialize(trips))
+    timed = materialize(_with_speed(trips))
     fence = F.col("q3") + ranges * (F.col("q3") - F.col("q1"))
     quartiles = exact_percentiles(timed, _GROUP, "avg_mph", {"q1": 25, "q3": 75})
-    return (
-        timed.join(F.broadcast(quartiles.select(*_GROUP, fence.alias("fence_mph"))), _GROUP)
-        .where(F.col("avg_mph") > F.col("fence_mph"))
-        .select(*TRIP_KEY, "avg_mph", "fence_mph")
-    )
+    # There are at most 24 fences per fleet.
+    fences = F.broadcast(quartiles.select(*_GROUP, fence.alias("fence_mph")))
+    return timed.join(fences, _GROUP).where("avg_mph > fence_mph").select(*TRIP_KEY, "avg_mph", "fence_mph")
 
 
 def clipped_speeds(trips: DataFrame, deviations: float = 3) -> DataFrame:
     """Each group's speeds after removing, until none is left, those far from the mean of the rest.
 
-    What remains of a group is always an interval. So a pass rewrites nothing: it measures the
-    distinct speeds inside the current intervals, and the measurements narrow them.
+    Clipping takes dozens of steps, so they are run on a histogram instead of on the trips. Any bin
+    that a limit cuts through is split and the steps are run again, which makes the result exact.
     """
-    spark = trips.sparkSession
-    speeds = materialize(_with_speed(trips).groupBy("avg_mph", *_GROUP).agg(F.count("*").alias("trips")))
-    initial = _measure(speeds, F.lit(0.0))
-    measured, latest = initial, dict(initial)
-    while narrower := {group: kept for group, row in measured.items() if (kept := _clip(row, deviations))}:
-        rows = [(*group, *kept, measured[group].mean) for group, kept in narrower.items()]
-        intervals = literal_rows(spark, rows, f"{_GROUP_DDL}, low double, high double, center double")
-        inside = speeds.join(F.broadcast(intervals), _GROUP).where("avg_mph BETWEEN low AND high")
-        measured = _measure(inside, F.col("center"))
-        latest.update(measured)
-    return literal_rows(
-        spark,
-        [(*group, initial[group].trips, row.trips, row.mean, row.fastest) for group, row in latest.items()],
-        f"{_GROUP_DDL}, trip_count bigint, kept_count bigint, mean_mph double, max_mph double",
+    if deviations < 1:
+        raise ValueError(f"Clipping at {deviations} standard deviations could remove every speed")
+
+    def judge(bins: DataFrame) -> DataFrame:
+        schema = f"{bins.schema.toDDL()}, kept boolean, too_coarse boolean"
+        return bins.groupBy(_GROUP).applyInPandas(lambda group: _clip_bins(group, deviations), schema)
+
+    speeds = materialize(_with_speed(trips).select(*_GROUP, "avg_mph"))
+    kept_rows = F.when(F.col("kept"), F.col("rows"))
+    return (
+        refined_histogram(speeds, _GROUP, "avg_mph", judge)
+        .groupBy(_GROUP)
+        .agg(
+            F.sum("rows").alias("trip_count"),
+            F.sum(kept_rows).alias("kept_count"),
+            (F.sum(kept_rows * F.col("mean")) / F.sum(kept_rows)).alias("mean_mph"),
+            F.max(F.when(F.col("kept"), F.col("high"))).alias("max_mph"),
+        )
     )
 
 
-def _measure(speeds: DataFrame, center: Column) -> dict[tuple, Row]:
-    """Each group's size, range, mean and variance. Moments about a near ``center`` keep their digits."""
-    offset = F.col("avg_mph") - center
-    first, second = (F.sum(F.col("trips") * power) / F.sum("trips") for power in (offset, offset * offset))
-    moments = speeds.groupBy(_GROUP).agg(
-        F.sum("trips").alias("trips"),
-        F.min("avg_mph").alias("slowest"),
-        F.max("avg_mph").alias("fastest"),
-        (F.first(center) + first).alias("mean"),
-        (second - first * first).alias("variance"),
+def _with_speed(trips: DataFrame) -> DataFrame:
+    return trips.where(has_both_times()).withColumns(
+        {
+            "hour_of_day": F.hour("pickup_ts").cast("long"),
+            "avg_mph": miles_per_hour(F.col("trip_distance"), trip_seconds()),
+        }
     )
-    return {(row.fleet, row.hour_of_day): row for row in moments.collect()}
 
 
-def _clip(group: Row, deviations: float) -> tuple[float, float] | None:
-    """The interval of speeds to keep, or None if that is all of them."""
-    reach = deviations * math.sqrt(max(group.variance, 0.0)) + _CLIP_SLACK * group.fastest
-    kept = max(group.slowest, group.mean - reach), min(group.fastest, group.mean + reach)
-    return None if kept == (group.slowest, group.fastest) else kept
+@runs_in_tasks
+def _clip_bins(bins: pd.DataFrame, deviations: float) -> pd.DataFrame:
+    """Clip one group's bins. One that a limit cuts is ``too_coarse`` and, for now, goes by its mean."""
+    bins = bins.sort_values("low")
+    low, high, rows, variance = (bins[name].to_numpy() for name in ("low", "high", "rows", "variance"))
+    mean = np.clip(bins["mean"].to_numpy(), low, high)
+    kept, too_coarse = np.ones(len(bins), dtype=bool), np.zeros(len(bins), dtype=bool)
+    while True:
+        center = np.average(mean, weights=rows * kept)
+        spread = np.sqrt(np.average(variance + (mean - center) ** 2, weights=rows * kept))
+        reach = deviations * spread + _CLIP_SLACK * high[kept].max()
+        slowest, fastest = center - reach, center + reach
+        too_coarse |= kept & (((low < slowest) & (slowest <= high)) | ((low <= fastest) & (fastest < high)))
+        far = kept & ((mean < slowest) | (mean > fastest))
+        if not far.any():
+            return bins.assign(kept=kept, too_coarse=too_coarse)
+        kept &= ~far

@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType
 
 from tripcarbon.domain import DELIVERY, FLEET_YEAR, FLEETS, REPORT_YEARS, Years
 from tripcarbon.functions.casts import finite
-from tripcarbon.functions.clock import filing_lag_months
+from tripcarbon.functions.clock import filed_in, filing_lag_months
 from tripcarbon.operators.grids import complete, each_year
 
 
@@ -18,7 +18,7 @@ def raw_summary(raw: DataFrame, years: Years = REPORT_YEARS) -> DataFrame:
     """Rows and mean finite distance per fleet and source year, and per fleet with a null year."""
     miles = finite(F.col("trip_distance"))
     found = (
-        raw.where(F.col("source_year").between(years.first, years.last))
+        raw.where(filed_in(years))
         .groupBy(FLEET_YEAR)
         .agg(F.count("*").alias("rows"), F.sum(miles).alias("miles"), F.count(miles).alias("measured"))
     )

@@ -1,13 +1,17 @@
 """Questions about the order of a fleet's trips in time.
 
-No window spans a fleet's trips. Time is cut into seconds and days, so the calendar bounds every
-window however many trips there are.
+No window spans a fleet's trips. Time is cut into days or ranges first, and only one row for each of
+those is compared with its neighbours.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripcarbon.domain import REPORT_YEARS, Years
+from tripcarbon.domain import REPORT_YEARS, TRIP_KEY, Years
 from tripcarbon.functions.clock import (
     SECONDS_PER_DAY,
     epoch_seconds,
@@ -15,6 +19,7 @@ from tripcarbon.functions.clock import (
     has_both_times,
     picked_up_in,
 )
+from tripcarbon.tasks import runs_in_tasks
 
 
 def longest_gaps(trips: DataFrame, years: Years = REPORT_YEARS, count: int = 100) -> DataFrame:
@@ -51,45 +56,50 @@ def longest_gaps(trips: DataFrame, years: Years = REPORT_YEARS, count: int = 100
 def peak_concurrency(trips: DataFrame, years: Years = REPORT_YEARS) -> DataFrame:
     """Each day's highest number of clean trips under way at a pickup, and when it was first reached.
 
-    A stretch of time is summed up by its net ``change`` in trips under way and its ``peak`` relative
-    to its start. Instants merge into seconds and seconds into days, and then each day's peak is
-    raised by the trips that were under way at midnight.
+    Pickups and dropoffs are sorted by time into ranges of equal size, which may end in the middle of a
+    crowded day or even instant. Each task sums up its part of a day by the net ``change`` in trips under
+    way and the ``peak`` relative to its start. Those few parts are then chained together.
     """
     pickup, dropoff = (
         F.struct(F.col(instant).alias("at"), F.lit(change).alias("change"))
         for instant, change in (("pickup_ts", 1), ("dropoff_ts", -1))
     )
-    instants = (
+    parts = (
         trips.where(picked_up_in(years) & has_both_times())
-        .select("fleet", F.inline(F.array(pickup, dropoff)))
-        .groupBy("at", "fleet")
-        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("pickups"))
-        .withColumn("peak", F.when(F.col("pickups") > 0, F.col("change")))
+        .select("fleet", F.hash(*TRIP_KEY).alias("salt"), F.inline(F.array(pickup, dropoff)))
+        .orderBy("at", "change", "salt")
+        .drop("salt")
+        .mapInPandas(_sum_up_days, "fleet string, at timestamp_ntz, change bigint, pickups bigint, peak double")
+        .withColumn("position", F.monotonically_increasing_id())
     )
-    seconds = _merge_stretches(instants, epoch_seconds(F.col("at")))
-    days = _merge_stretches(seconds, F.col("at").cast("date"))
-    at_midnight = F.sum("change").over(Window.partitionBy("fleet").orderBy("stretch")) - F.col("change")
-    return days.select(
-        "fleet",
-        F.col("stretch").alias("pickup_date"),
-        F.col("pickups").alias("trip_count"),
-        (at_midnight + F.col("peak")).alias("peak_trips"),
-        F.col("at").alias("peak_at"),
-    ).where(F.col("trip_count") > 0)
-
-
-def _merge_stretches(parts: DataFrame, stretch: Column) -> DataFrame:
-    """Merge consecutive parts. ``at`` is the instant of the peak or, without pickups, any inside."""
-    keys = ["stretch", "fleet"]
-    in_order = Window.partitionBy(keys).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    under_way_before = F.sum("change").over(Window.partitionBy("fleet").orderBy("position")) - F.col("change")
     return (
-        parts.withColumn("stretch", stretch)
-        .withColumn("peak", F.sum("change").over(in_order) - F.col("change") + F.col("peak"))
-        .groupBy(keys)
+        parts.withColumn("peak", under_way_before + F.col("peak"))
+        .where(F.col("pickups") > 0)
+        .groupBy("fleet", F.col("at").cast("date").alias("pickup_date"))
         .agg(
-            F.sum("change").alias("change"),
-            F.sum("pickups").alias("pickups"),
-            F.max("peak").alias("peak"),
-            F.min(F.struct(F.isnull("peak"), -F.col("peak"), "at"))["at"].alias("at"),
+            F.sum("pickups").alias("trip_count"),
+            F.max("peak").cast("long").alias("peak_trips"),
+            F.min_by("at", F.struct(-F.col("peak"), "at")).alias("peak_at"),
         )
     )
+
+
+@runs_in_tasks
+def _sum_up_days(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Reduce a task's sorted events to one row per fleet and day. Only a pickup can be a peak."""
+    parts = []
+    for events in batches:
+        is_pickup = events["change"] > 0
+        parts.append(_merge_by_day(events.assign(pickups=is_pickup, peak=np.where(is_pickup, 1, -np.inf))))
+    if parts:
+        yield _merge_by_day(pd.concat(parts, ignore_index=True))
+
+
+def _merge_by_day(parts: pd.DataFrame) -> pd.DataFrame:
+    """Merge consecutive stretches of time. ``at`` becomes the first instant with the highest ``peak``."""
+    day = parts.groupby(["fleet", parts["at"].dt.floor("D")], sort=False).ngroup()
+    amounts = parts[["change", "pickups"]].astype("int64").groupby(day)
+    peak = amounts["change"].cumsum() - parts["change"] + parts["peak"]
+    highest = parts.assign(peak=peak).loc[peak.groupby(day).idxmax()]
+    return highest.reset_index(drop=True).assign(**amounts.sum())

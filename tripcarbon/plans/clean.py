@@ -3,13 +3,14 @@
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tripcarbon.domain import DEFAULT_LIMITS, FLEET_YEAR, REPORT_YEARS, Limits, Years
+from tripcarbon.functions.clock import filed_in
 from tripcarbon.operators import quality
-from tripcarbon.operators.cleaning import clean, fleet_years_of, only_new, rejected_trips
+from tripcarbon.operators.cleaning import clean, only_new, rejected_trips
 from tripcarbon.operators.factors import distinct_factors
 from tripcarbon.sources.literals import literal_rows
+from tripcarbon.sources.table import partitions_of
 from tripcarbon.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -40,8 +41,8 @@ def store_clean_trips(
         warehouse.clean_trips.overwrite(clean(raw, limits))
         warehouse.cleaned_years.overwrite(raw.select(FLEET_YEAR).distinct())
         return
-    in_years = F.col("source_year").between(years.first, years.last)
-    warehouse.clean_trips.replace(clean(raw.where(in_years), limits), years.fleet_years())
+    in_years = filed_in(years)
+    warehouse.clean_trips.replace(clean(raw.where(in_years), limits), years.as_partitions())
     cleaned = raw.where(in_years).select(FLEET_YEAR)
     if warehouse.cleaned_years.exists():
         cleaned = cleaned.unionByName(warehouse.cleaned_years.read().where(~in_years))
@@ -72,7 +73,7 @@ def append_delivery(warehouse: Warehouse, raw: DataFrame, limits: Limits = DEFAU
     """
     arrived = clean(raw, limits)
     warehouse.clean_trips.create(arrived.schema)
-    touched = fleet_years_of(raw)
+    touched = partitions_of(raw, FLEET_YEAR)
     if touched:
         warehouse.clean_trips.append(only_new(arrived, warehouse.clean_trips.read(touched)))
         years = literal_rows(warehouse.spark, touched, "fleet string, source_year int")

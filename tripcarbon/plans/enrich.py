@@ -5,18 +5,29 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripcarbon.domain import DEFAULT_LIMITS, ENRICHED_COLUMNS, PICKUP_YEAR, REPORT_YEARS, VEHICLE_TYPES, Limits, Years
-from tripcarbon.functions.clock import picked_up_in
+from tripcarbon.domain import DEFAULT_LIMITS, ENRICHED_COLUMNS, REPORT_YEARS, Limits, Years
+from tripcarbon.functions.clock import filed_in
 from tripcarbon.functions.labels import vehicle_type_of
+from tripcarbon.operators import changes
 from tripcarbon.operators.enrichment import enrich
 from tripcarbon.operators.factors import is_fleet_type, merge_revisions, revisions_in_force
 from tripcarbon.plans.clean import store_clean_trips, store_factors
+from tripcarbon.sources.table import StoredTable, partitions_of
 from tripcarbon.sources.warehouse import Warehouse
 
 
-def build_enriched(warehouse: Warehouse) -> None:
-    """Replace the enriched table from the stored clean tables. A failure raises and leaves the old one."""
-    warehouse.enriched_trips.overwrite(enrich(warehouse.clean_trips.read(), warehouse.factors.read()))
+def build_enriched(warehouse: Warehouse, years: Years | None = None) -> None:
+    """Replace the enriched table, or some source years of it, from the stored clean tables.
+
+    Both trip tables are divided by fleet and source year, so no trip is shuffled. A failure raises
+    and leaves the old rows.
+    """
+    factors, table = warehouse.factors.read(), warehouse.enriched_trips
+    if years is None:
+        table.overwrite(enrich(warehouse.clean_trips.read(), factors), clustered=True)
+    else:
+        partitions = years.as_partitions()
+        table.replace(enrich(warehouse.clean_trips.read(partitions), factors), partitions, clustered=True)
 
 
 def build_from_raw(warehouse: Warehouse, raw: DataFrame, factors: DataFrame, limits: Limits = DEFAULT_LIMITS) -> None:
@@ -26,13 +37,13 @@ def build_from_raw(warehouse: Warehouse, raw: DataFrame, factors: DataFrame, lim
     build_enriched(warehouse)
 
 
-def backfill(warehouse: Warehouse, trips: DataFrame, factors: DataFrame, years: Years) -> None:
-    """Replace the enriched rows of some source years with those made from the clean ``trips``.
+def backfill(table: StoredTable, trips: DataFrame, factors: DataFrame, years: Years) -> None:
+    """Replace some source years of an enriched table with rows made from the clean ``trips``.
 
-    Their pickups may fall in any trip year. Rows of other source years are neither read nor rewritten.
+    The table may be divided in any way that includes ``source_year``. The new rows reach every trip
+    year in which their pickups fall, and rows of other source years are neither read nor rewritten.
     """
-    rows = enrich(trips.where(F.col("source_year").between(years.first, years.last)), factors)
-    warehouse.enriched_trips.replace(rows, [(kind, year) for kind in VEHICLE_TYPES for year in years])
+    table.replace(enrich(trips.where(filed_in(years)), factors), years.as_partitions())
 
 
 def restate(warehouse: Warehouse, revisions: DataFrame, as_of: date, years: Years = REPORT_YEARS) -> DataFrame:
@@ -41,28 +52,16 @@ def restate(warehouse: Warehouse, revisions: DataFrame, as_of: date, years: Year
     Returns each fleet's yearly CO2 before and after, which is also stored as ``restatement``.
     """
     in_force = revisions_in_force(revisions, as_of)
-    trips, before = warehouse.clean_trips.read(), warehouse.enriched_trips.read()
+    trips, before = warehouse.clean_trips.read(), warehouse.enriched_in(years)
     warehouse.factors.overwrite(merge_revisions(warehouse.factors.read(), in_force))
 
-    vehicle_type = vehicle_type_of(F.col("fleet"))
-    fleet_revisions = in_force.where(is_fleet_type()).select("vehicle_type", "revision_id")
-    revised = [row.vehicle_type for row in fleet_revisions.collect()]
+    revised = partitions_of(in_force.where(is_fleet_type()), ["vehicle_type"])
     if revised:
-        rows = enrich(trips.where(vehicle_type.isin(revised)), warehouse.factors.read())
-        warehouse.enriched_trips.replace(rows, [(kind,) for kind in revised])
-
-    def yearly_co2(enriched: DataFrame, name: str) -> DataFrame:
-        in_years = enriched.where(F.col("trip_year").between(years.first, years.last))
-        return in_years.groupBy(PICKUP_YEAR).agg(F.sum("trip_co2_kgs").alias(name))
-
-    comparison = (
-        trips.where(picked_up_in(years))
-        .groupBy(vehicle_type.alias("vehicle_type"), F.year("pickup_ts").cast("long").alias("trip_year"))
-        .agg(F.count("*").alias("trip_count"))
-        .join(yearly_co2(before, "co2_before_kgs"), PICKUP_YEAR, "left")
-        .join(yearly_co2(warehouse.enriched_trips.read(), "co2_after_kgs"), PICKUP_YEAR, "left")
-        .join(fleet_revisions, "vehicle_type", "left")
-    )
+        is_revised = vehicle_type_of(F.col("fleet")).isin([fleet["vehicle_type"] for fleet in revised])
+        rows = enrich(trips.where(is_revised), warehouse.factors.read())
+        warehouse.enriched_trips.replace(rows, revised, clustered=True)
+
+    comparison = changes.restated_years(trips, before, warehouse.enriched_in(years), in_force, years)
     return warehouse.publish("restatement", comparison)
 
 

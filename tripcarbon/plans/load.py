@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from tripcarbon.domain import DELIVERY, REPORT_YEARS, Years
 from tripcarbon.functions.casts import finite
+from tripcarbon.functions.clock import filed_in
+from tripcarbon.operators import changes
 from tripcarbon.operators.summaries import factor_profile, raw_summary
 from tripcarbon.sources import monthly_files
 from tripcarbon.sources.factor_file import read_factor_file
@@ -40,7 +42,7 @@ def load_monthly_files(
     load_factor_file(warehouse, factor_file)
 
     def store(files: list[monthly_files.MonthlyFile]) -> None:
-        warehouse.raw_trips.replace(monthly_files.read_files(spark, files), years.fleet_years(), clustered=True)
+        warehouse.raw_trips.replace(monthly_files.read_files(spark, files), years.as_partitions(), clustered=True)
 
     files = monthly_files.find_files(spark, folder, years)
     try:
@@ -53,10 +55,8 @@ def load_monthly_files(
         store(files)
 
     listed = [(file.fleet, file.year, file.month, file.name, file.status) for file in files]
-    in_years = F.col("source_year").between(years.first, years.last)
     stored = (
-        warehouse.raw_trips.read()
-        .where(in_years)
+        warehouse.raw_trips.read(years.as_partitions())
         .groupBy(DELIVERY)
         .agg(F.count("*").alias("row_count"), F.sum(finite(F.col("passenger_count"))).alias("passenger_total"))
     )
@@ -64,7 +64,7 @@ def load_monthly_files(
     manifest = warehouse.table("load_manifest")
     manifest.upsert(entries.join(stored, DELIVERY, "left").fillna(0, ["row_count", "passenger_total"]), DELIVERY)
     write_summaries(warehouse, years)
-    return manifest.read().where(in_years)
+    return manifest.read().where(filed_in(years))
 
 
 def load_tables(warehouse: Warehouse, inputs: InputTables, years: Years = REPORT_YEARS) -> None:
@@ -80,11 +80,12 @@ def write_summaries(warehouse: Warehouse, years: Years = REPORT_YEARS) -> None:
 
 
 def load_deliveries(warehouse: Warehouse, raw: DataFrame, years_per_commit: int = 1) -> DataFrame:
-    """Store each fleet-month of ``raw`` that no earlier run has finished, and return the load record.
+    """Store each fleet-month of ``raw`` that no earlier run has finished.
 
-    The record gives every finished delivery the number of the run that loaded it. A delivery enters
-    it only after its rows are published, and loading one replaces whatever its month holds, so a
-    stop at any point neither loses nor doubles a row. At most ``years_per_commit`` years are redone.
+    ``load_record`` gives every finished delivery the number of the run that loaded it. A delivery
+    enters it only after its rows are published, and loading one replaces whatever its month holds, so
+    a stop at any point neither loses nor doubles a row. At most ``years_per_commit`` years are redone.
+    Returns the record, with the number of rows that each delivery has in the raw table.
     """
     spark, record = warehouse.spark, warehouse.table("load_record")
     record_ddl = f"{_DELIVERY_DDL}, loaded_in_run int"
@@ -101,9 +102,9 @@ def load_deliveries(warehouse: Warehouse, raw: DataFrame, years_per_commit: int
         deliveries = [key for key in pending if key[1] in years]
         entries = literal_rows(spark, [(*key, run) for key in deliveries], record_ddl)
         rows = raw.where(F.col("source_year").isin(*years)).join(F.broadcast(entries), DELIVERY, "left_semi")
-        warehouse.raw_trips.replace(rows, deliveries)
+        warehouse.raw_trips.replace(rows, [dict(zip(DELIVERY, key, strict=True)) for key in deliveries])
         record.upsert(entries, DELIVERY)
-    return record.read()
+    return changes.loaded_deliveries(warehouse.raw_trips.read(), record.read())
 
 
 def _begin_run(warehouse: Warehouse, pending: int) -> int:

@@ -1,13 +1,12 @@
 """Merging republished months into the raw table."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripcarbon.domain import DELIVERY
-from tripcarbon.functions import rules
-from tripcarbon.operators.catalog import FIRST_EDITION, newest_editions, reissued_rows, winning_reissues
-from tripcarbon.sources.literals import literal_rows
+from tripcarbon.operators import changes
+from tripcarbon.operators.catalog import newest_editions, reissued_rows, winning_reissues
+from tripcarbon.sources.table import partitions_of
 from tripcarbon.sources.warehouse import Warehouse
 
 _EDITIONS_DDL = "fleet string, source_year int, source_month int, edition int, file_id bigint"
@@ -24,18 +23,10 @@ def apply_reissues(warehouse: Warehouse, catalog: DataFrame, reissued: DataFrame
     editions.create(StructType.fromDDL(_EDITIONS_DDL))
     before, held = warehouse.raw_trips.read(), editions.read()
     newest = newest_editions(held.unionByName(winning_reissues(catalog)))
-    months = newest.join(held, newest.columns, "left_anti").collect()
+    newer = newest.join(held, newest.columns, "left_anti")
+    months = partitions_of(newer, DELIVERY)
     if months:
-        newer = literal_rows(warehouse.spark, months, _EDITIONS_DDL)
         rows = before.limit(0).unionByName(reissued_rows(reissued, newer), allowMissingColumns=True)
-        warehouse.raw_trips.replace(rows, [month[: len(DELIVERY)] for month in months])
-        editions.upsert(newer, DELIVERY)
-    return _compare(before, warehouse.raw_trips.read(), editions.read())
-
-
-def _compare(before: DataFrame, after: DataFrame, editions: DataFrame) -> DataFrame:
-    valid_miles = F.sum(F.when(rules.plausible_distance(), F.col("trip_distance")))
-    old = before.groupBy(DELIVERY).agg(F.count("*").alias("rows_before"))
-    new = after.groupBy(DELIVERY).agg(F.count("*").alias("rows_after"), valid_miles.alias("valid_miles_after"))
-    months = editions.drop("file_id").join(old, DELIVERY, "full").join(new, DELIVERY, "full")
-    return months.fillna({"edition": FIRST_EDITION, "rows_before": 0, "rows_after": 0, "valid_miles_after": 0.0})
+        warehouse.raw_trips.replace(rows, months)
+        editions.overwrite(newest)
+    return changes.reissued_months(before, warehouse.raw_trips.read(), editions.read())

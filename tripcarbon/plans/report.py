@@ -12,7 +12,7 @@ from tripcarbon.sources.warehouse import Warehouse
 
 def write_report(warehouse: Warehouse, years: Years = REPORT_YEARS) -> DataFrame:
     """Write ``findings``, ``largest_trips`` and ``monthly_series`` for ``years``, and return the findings."""
-    trips = reported(warehouse.enriched_trips.read(), years)
+    trips = reported(warehouse.enriched_in(years), years)
     largest = warehouse.publish("largest_trips", largest_trips(trips))
     warehouse.publish("monthly_series", monthly_series(trips, years))
     findings = describe_largest(largest, str(years)).unionByName(describe_extremes(extremes(trips), str(years)))
@@ -25,14 +25,14 @@ def write_single_year_report(warehouse: Warehouse, year: int) -> DataFrame:
     Unlike the report on several years, this one keeps ISO week 53 and compares weekdays over all
     stored trips, whatever their year.
     """
-    enriched = warehouse.enriched_trips.read()
-    trips = reported(enriched, Years(year, year))
+    only_year = Years(year, year)
+    trips = reported(warehouse.enriched_in(only_year), only_year)
     with_year = largest_trips(trips).withColumn("year", F.col("trip_year")).drop("trip_year")
     largest = warehouse.publish(f"largest_trips_{year}", with_year)
     warehouse.publish(f"monthly_series_{year}", month_of_year_series(trips))
 
     of_the_year = extremes(trips, questions=["hour", "week", "month"], keep_week_53=True)
-    of_all_years = extremes(enriched.where(F.isnotnull("trip_co2_kgs")), questions=["weekday"])
+    of_all_years = extremes(warehouse.enriched_trips.read().where(F.isnotnull("trip_co2_kgs")), questions=["weekday"])
     findings = (
         describe_largest(largest, str(year))
         .unionByName(describe_extremes(of_the_year, str(year)))

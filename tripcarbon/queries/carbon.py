@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tripcarbon.domain import ENRICHED_COLUMNS, LAST_YEAR, PICKUP_MONTH, PICKUP_YEAR, REPORT_YEARS, Years
-from tripcarbon.operators import distributions, enrichment, factors, findings, profiles, series
+from tripcarbon.operators import cleaning, distributions, enrichment, factors, findings, profiles, series
 from tripcarbon.plans import enrich, report
 from tripcarbon.queries import trips
 from tripcarbon.sources.inputs import InputTables
@@ -62,12 +62,15 @@ def carbon_extremes_by_year(spark: SparkSession, tables: str) -> DataFrame:
 
 def largest_carbon_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Each fleet's largest-emitting trip, with all its enriched columns."""
-    return findings.largest_trips(trips.reported(spark, tables))
+    enriched = enrichment.enrich(trips.valid(spark, tables), InputTables(spark, tables).factors())
+    return findings.largest_trips(enrichment.reported(enriched))
 
 
 def top_carbon_trips_per_year(spark: SparkSession, tables: str) -> DataFrame:
     """The ten largest-emitting trips of each fleet and year."""
-    return findings.top_trips_per_year(trips.reported(spark, tables))
+    emission_factors = InputTables(spark, tables).factors()
+    contenders = cleaning.distinct_trips(findings.contenders(trips.valid(spark, tables), emission_factors))
+    return findings.top_trips_per_year(enrichment.reported(enrichment.enrich(contenders, emission_factors)))
 
 
 def hour_co2_profile(spark: SparkSession, tables: str) -> DataFrame:

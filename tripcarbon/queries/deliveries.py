@@ -6,6 +6,7 @@ from tripcarbon.domain import TRIP_KEY
 from tripcarbon.operators import catalog, layouts, summaries, text_trips
 from tripcarbon.plans import reissues, uploads
 from tripcarbon.queries import trips
+from tripcarbon.sources.fleets import combine_fleets
 from tripcarbon.sources.inputs import InputTables
 from tripcarbon.sources.warehouse import Warehouse
 
@@ -32,7 +33,7 @@ def stray_pickup_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 def conform_trip_layouts(spark: SparkSession, tables: str) -> DataFrame:
     """Every raw row of both fleets under common column names and types."""
-    combined = layouts.combine_fleets(InputTables(spark, tables).fleet_tables_as_stored())
+    combined = combine_fleets(InputTables(spark, tables).fleet_tables_as_stored())
     return layouts.stage(combined.select(TRIP_KEY))
 
 

@@ -51,7 +51,7 @@ def surviving_trip_copies(spark: SparkSession, tables: str) -> DataFrame:
 
 def near_duplicate_clusters(spark: SparkSession, tables: str) -> DataFrame:
     """Clusters of re-sent trips whose clocks drifted by up to a minute each time."""
-    return near_duplicates.near_duplicate_clusters(trips.clean(spark, tables))
+    return near_duplicates.near_duplicate_clusters(trips.valid(spark, tables))
 
 
 def raw_trip_checks(spark: SparkSession, tables: str) -> DataFrame:

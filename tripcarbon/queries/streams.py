@@ -1,13 +1,13 @@
 """The tables that the streaming jobs hold once all input rows have been replayed through them.
 
-Rows arrive in three deliveries, and the jobs stop and restart between them. Raw trips come by thirds
-of the year, all years at once, so most of them are late by the time they arrive.
+Rows arrive in three deliveries, and the jobs stop and restart between them. Raw trips come in the
+order of their monthly files, cut in mid-year, so that copies and late rows cross from one to the next.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcarbon.domain import DELIVERY, ENRICHED_COLUMNS, TRIP_VALUES
+from tripcarbon.domain import DELIVERY, ENRICHED_COLUMNS, REPORT_YEARS, TRIP_VALUES
 from tripcarbon.sources.inputs import InputTables
 from tripcarbon.sources.warehouse import Warehouse
 from tripcarbon.streaming import demand, intake, jobs, runner
@@ -23,8 +23,11 @@ def _replay(job: str, inputs: InputTables, history: DataFrame, delivery: Column)
 
 
 def _replay_trips(job: str, spark: SparkSession, tables: str, *columns: str) -> DataFrame:
-    inputs, third = InputTables(spark, tables), F.ceil(F.col("source_month") * _DELIVERIES / 12)
-    return _replay(job, inputs, inputs.raw_trips().select(*columns), third).table(job).read()
+    inputs = InputTables(spark, tables)
+    filed = F.col("source_year") + (F.col("source_month") - 0.5) / 12
+    part = F.width_bucket(filed, F.lit(REPORT_YEARS.first), F.lit(REPORT_YEARS.last + 1), _DELIVERIES)
+    delivery = F.least(F.greatest(part, F.lit(1)), F.lit(_DELIVERIES))
+    return _replay(job, inputs, inputs.raw_trips().select(*columns), delivery).table(job).read()
 
 
 def stream_enrich_trips(spark: SparkSession, tables: str) -> DataFrame:

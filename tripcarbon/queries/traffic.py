@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripcarbon.models import zone_walk
-from tripcarbon.operators import cleaning, distributions, pooling, speeds, timeline, zones
+from tripcarbon.operators import distributions, pooling, speeds, timeline, zones
 from tripcarbon.queries import trips
 from tripcarbon.sources.inputs import InputTables
 
@@ -35,7 +35,7 @@ def zone_flow_rank(spark: SparkSession, tables: str) -> DataFrame:
 
 def longest_pickup_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """Each fleet's hundred longest stretches without a pickup, which point to lost files and outages."""
-    return timeline.longest_gaps(cleaning.valid_trips(trips.raw(spark, tables)))
+    return timeline.longest_gaps(trips.valid(spark, tables))
 
 
 def peak_concurrent_trips(spark: SparkSession, tables: str) -> DataFrame:

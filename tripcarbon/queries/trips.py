@@ -10,6 +10,11 @@ def raw(spark: SparkSession, tables: str) -> DataFrame:
     return InputTables(spark, tables).raw_trips()
 
 
+def valid(spark: SparkSession, tables: str) -> DataFrame:
+    """For questions to which copies make no difference, and which can thus skip the shuffle that merges them."""
+    return cleaning.valid_trips(raw(spark, tables))
+
+
 def clean(spark: SparkSession, tables: str, with_zones: bool = False) -> DataFrame:
     return (cleaning.clean_with if with_zones else cleaning.clean)(raw(spark, tables))
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripcarbon.domain import FLEETS
-from tripcarbon.operators.layouts import combine_fleets
 from tripcarbon.sources import schemas
+from tripcarbon.sources.fleets import combine_fleets
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,6 @@
 """Small DataFrames made from values that the application already holds."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +8,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
-    """Hand ``rows`` over as Arrow, which unlike a list needs no Python worker to be read."""
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence | Mapping], ddl: str) -> DataFrame:
+    """Hand tuples or dicts over as Arrow, which unlike a list needs no Python worker to be read."""
     schema = StructType.fromDDL(ddl)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

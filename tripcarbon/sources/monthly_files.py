@@ -1,5 +1,6 @@
 """The publisher's monthly Parquet files, whose columns and types drift over the years."""
 
+import itertools
 import logging
 from collections import defaultdict
 from collections.abc import Callable, Sequence
@@ -23,9 +24,9 @@ from pyspark.sql.types import (
 from tripcarbon.domain import FLEETS, Years
 from tripcarbon.functions.casts import strict_cast
 from tripcarbon.functions.labels import MONTHLY_FILE_NAME
-from tripcarbon.operators.layouts import combine_fleets
 from tripcarbon.sources import schemas
 from tripcarbon.sources.filesystem import FileSystem
+from tripcarbon.sources.fleets import combine_fleets
 from tripcarbon.sources.literals import literal_rows
 
 log = logging.getLogger(__name__)
@@ -74,7 +75,7 @@ def find_files(spark: SparkSession, folder: str, years: Years) -> list[MonthlyFi
     if not storage.exists(folder):
         raise FileNotFoundError(f"There is no source folder {folder}")
     listed = set(storage.names(folder))
-    months = [MonthlyFile(folder, *key, month) for key in years.fleet_years() for month in range(1, 13)]
+    months = [MonthlyFile(folder, *delivery) for delivery in itertools.product(FLEETS, years, range(1, 13))]
     files = [replace(file, present=file.name in listed) for file in months]
     return _probe(files, lambda file: _as_wall_clock(spark.read.parquet(file.path).schema))
 

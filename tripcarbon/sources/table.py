@@ -15,17 +15,21 @@ A table takes one writer at a time: one that another has overtaken fails instead
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripcarbon.sources.filesystem import FileSystem
 
+# Values for some of a table's partition columns, such as {"source_year": 2024}.
+Partition = Mapping[str, object]
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_WHOLE_TABLE: Sequence[Partition] = ({},)
 
 
 @dataclass(frozen=True)
@@ -38,17 +42,16 @@ class _Publication:
     batch_id: int = -1
 
 
-def _as_text(partitions: Iterable[Sequence]) -> set[tuple[str, ...]]:
-    """Partition values as folder names spell them."""
-    keys = {tuple(_NULL_PARTITION if value is None else str(value) for value in key) for key in partitions}
-    if len({len(key) for key in keys}) != 1:
-        raise ValueError("Name at least one partition, and all by the same leading columns")
-    return keys
+def partitions_of(rows: DataFrame, columns: Sequence[str]) -> list[Partition]:
+    """The partitions that ``rows`` fall into. There are no more of them than a table has folders."""
+    return [row.asDict() for row in rows.select(*columns).distinct().collect()]
 
 
 class StoredTable:
     """A folder of Parquet (or CSV) files, optionally divided by ``partition_by``.
 
+    Writing to a divided table shuffles the rows to even out file sizes. Pass ``clustered`` to skip
+    that where each task already holds few partitions, as after reading a table that is divided alike.
     A stream passes its ``batch_id`` when it writes, and asks ``holds_batch`` to recognise a replay.
     """
 
@@ -71,20 +74,30 @@ class StoredTable:
     def exists(self) -> bool:
         return self._latest().number > 0
 
-    def read(self, partitions: Iterable[Sequence] | None = None) -> DataFrame:
-        """All rows, or those of ``partitions``, as they are now; later changes do not show in them."""
-        rows = self._rows_of(self._latest())
-        return rows if partitions is None else rows.where(self._is_in(_as_text(partitions)))
+    def read(self, partitions: Sequence[Partition] = _WHOLE_TABLE) -> DataFrame:
+        """All rows, or those of ``partitions``, as they are now; later changes do not show in them.
+
+        The files of other partitions are not even listed.
+        """
+        current = self._latest()
+        inside, _ = self._divide(current.folders, partitions)
+        return self._scan(current, inside)
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for tools that read the files themselves."""
         return [f"{self.path}/{folder}" for folder in self._latest().folders]
 
     def unused_folders(self) -> list[str]:
-        """The folders of replaced and abandoned writes. Ask only while no job is writing."""
-        used = {folder.partition("/")[0] for folder in self._latest().folders}
-        writes = [name for name in self._files.names(self.path) if name.startswith("write=")]
-        return [f"{self.path}/{name}" for name in writes if name not in used]
+        """The folders of replaced partitions and abandoned writes. Ask only while no job is writing."""
+        used, unused = self.folders(), []
+        pending = [f"{self.path}/{name}" for name in self._files.names(self.path) if name.startswith("write=")]
+        while pending:
+            folder = pending.pop()
+            if any(other.startswith(f"{folder}/") for other in used):
+                pending.extend(f"{folder}/{name}" for name in self._files.names(folder))
+            elif folder not in used:
+                unused.append(folder)
+        return sorted(unused)
 
     def holds_batch(self, batch_id: int) -> bool:
         return batch_id <= self._latest().batch_id
@@ -94,35 +107,34 @@ class StoredTable:
         if not self.exists():
             self._publish(_Publication(), schema, [], None)
 
-    def overwrite(self, rows: DataFrame, *, batch_id: int | None = None) -> None:
-        self._publish(self._latest(), rows.schema, [self._write(rows)], batch_id)
+    def overwrite(self, rows: DataFrame, *, clustered: bool = False, batch_id: int | None = None) -> None:
+        """Make ``rows`` the whole table, whatever columns it had before."""
+        self._publish(self._latest(), rows.schema, [self._write(rows, clustered)], batch_id)
 
     def append(self, rows: DataFrame, *, batch_id: int | None = None) -> None:
+        """Add ``rows``, which must have the table's columns, without rewriting any stored ones."""
         base = self._latest()
         rows = self._in_layout_of(base, rows)
         self._publish(base, rows.schema, [*base.folders, self._write(rows)], batch_id)
 
     def replace(
-        self, rows: DataFrame, partitions: Iterable[Sequence], *, clustered: bool = False, batch_id: int | None = None
+        self, rows: DataFrame, partitions: Sequence[Partition], *, clustered: bool = False, batch_id: int | None = None
     ) -> None:
         """Make ``rows`` the whole content of ``partitions`` and leave all others untouched.
 
-        A partition is given by the values of the leading partition columns. One for which there
-        are no rows ends up empty, and a row outside all of them fails the write. ``clustered`` says
-        that each task already holds few partitions, which saves the shuffle that evens out file sizes.
+        A partition for which there are no rows ends up empty. A row outside all of them is an error.
         """
-        base, replaced, first = self._latest(), _as_text(partitions), self.partition_by[0]
-        stray = F.raise_error(f"A row for {self.path} lies outside the partitions being replaced")
-        guarded = F.when(self._is_in(replaced), F.col(first)).otherwise(stray)
-        rows = self._in_layout_of(base, rows).withColumn(first, guarded)
-        kept = [part for folder in base.folders for part in self._outside(folder, replaced)]
-        self._publish(base, rows.schema, [*kept, self._write(rows, clustered)], batch_id)
+        base = self._latest()
+        rows = self._in_layout_of(base, rows)
+        _, kept = self._divide(base.folders, partitions)
+        self._publish(base, rows.schema, [*kept, self._write(rows, clustered, partitions)], batch_id)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], *, batch_id: int | None = None) -> None:
         """Insert or update one row per key. This rewrites the table, so it is meant for summaries."""
         base = self._latest()
         if base.folders:
-            both = rows.withColumn("_age", F.lit(0)).unionByName(self._rows_of(base).withColumn("_age", F.lit(1)))
+            stored = self._scan(base, base.folders)
+            both = rows.withColumn("_age", F.lit(0)).unionByName(stored.withColumn("_age", F.lit(1)))
             newest = F.min_by(F.struct(*rows.columns), "_age").alias("newest")
             rows = both.groupBy(*keys).agg(newest).select("newest.*")
         self._publish(base, rows.schema, [self._write(rows)], batch_id)
@@ -130,14 +142,14 @@ class StoredTable:
     def compact(self) -> None:
         """Store the same rows in one write of evenly sized files."""
         base = self._latest()
-        rows = self._rows_of(base)
-        self._publish(base, rows.schema, [self._write(rows if self.partition_by else rows.hint("rebalance"))], None)
+        rows = self._scan(base, base.folders).hint("rebalance", *self.partition_by)
+        self._publish(base, rows.schema, [self._write(rows, clustered=True)], None)
 
-    def _rows_of(self, publication: _Publication) -> DataFrame:
+    def _scan(self, publication: _Publication, folders: Iterable[str]) -> DataFrame:
         if publication.schema is None:
             raise FileNotFoundError(f"No table has been published at {self.path}")
         schema = StructType.fromJson(publication.schema)
-        paths = [f"{self.path}/{folder}" for folder in publication.folders]
+        paths = [f"{self.path}/{folder}" for folder in folders]
         rows = self.spark.read.load(paths, self._format, schema, basePath=self.path, **self._options)
         return rows.select(schema.names)
 
@@ -149,22 +161,26 @@ class StoredTable:
             raise ValueError(f"{self.path} has the columns {stored}, not {dict(rows.dtypes)}")
         return rows.select(*stored)
 
-    def _is_in(self, partitions: set[tuple[str, ...]]) -> Column:
-        leading = self.partition_by[: len(min(partitions))]
-        values = (F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in leading)
-        return F.concat_ws("/", *values).isin(["/".join(key) for key in partitions])
-
-    def _outside(self, folder: str, partitions: set[tuple[str, ...]]) -> Iterator[str]:
-        """The largest parts of ``folder`` that hold none of ``partitions``."""
-        values = tuple(unquote(level.partition("=")[2]) for level in folder.split("/")[1:])
-        overlapping = [key for key in partitions if key[: len(values)] == values[: len(key)]]
-        if not overlapping:
-            yield folder
-        elif len(values) < len(overlapping[0]):
-            for name in self._files.names(f"{self.path}/{folder}"):
-                yield from self._outside(f"{folder}/{name}", partitions)
-
-    def _write(self, rows: DataFrame, clustered: bool = False) -> str:
+    def _divide(self, folders: Iterable[str], partitions: Sequence[Partition]) -> tuple[list[str], list[str]]:
+        """The largest parts of ``folders`` that lie wholly inside and wholly outside ``partitions``."""
+        if unknown := {name for partition in partitions for name in partition} - set(self.partition_by):
+            raise ValueError(f"{self.path} is divided by {self.partition_by}, not by {sorted(unknown)}")
+        wanted = [{name: _in_folder_name(value) for name, value in partition.items()} for partition in partitions]
+        inside, outside, pending = [], [], list(folders)
+        while pending:
+            folder = pending.pop()
+            known = dict(unquote(level).split("=", 1) for level in folder.split("/")[1:])
+            matching = [key for key in wanted if all(known.get(name, text) == text for name, text in key.items())]
+            if not matching:
+                outside.append(folder)
+            elif any(key.keys() <= known.keys() for key in matching):
+                inside.append(folder)
+            else:
+                pending.extend(f"{folder}/{name}" for name in self._files.names(f"{self.path}/{folder}"))
+        return sorted(inside), sorted(outside)
+
+    def _write(self, rows: DataFrame, clustered: bool = False, within: Sequence[Partition] = _WHOLE_TABLE) -> str:
+        """Write ``rows`` into a new folder and return its name. A write that fails leaves nothing."""
         if self.partition_by and not clustered:
             # Unlike repartition, this splits a partition that is too large for one task.
             rows = rows.hint("rebalance", *self.partition_by)
@@ -172,6 +188,9 @@ class StoredTable:
         folder = f"{self.path}/{name}"
         try:
             rows.write.save(folder, self._format, partitionBy=self.partition_by, **self._options)
+            _, outside = self._divide([name], within)
+            if outside:
+                raise ValueError(f"Rows for {self.path} lie outside the partitions being replaced: {outside}")
         except Exception:
             self._files.discard(folder)
             raise
@@ -197,3 +216,10 @@ class StoredTable:
 
     def _list_file(self, number: int) -> str:
         return f"{self.path}/_published/{number:010d}.json"
+
+
+def _in_folder_name(value: object) -> str:
+    """A partition value as Spark spells it."""
+    if value is None:
+        return _NULL_PARTITION
+    return str(value).lower() if isinstance(value, bool) else str(value)

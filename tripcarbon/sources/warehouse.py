@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripcarbon.domain import DELIVERY, FLEET_YEAR
+from tripcarbon.domain import DELIVERY, FLEET_YEAR, Years
+from tripcarbon.functions.clock import picked_up_in
 from tripcarbon.sources.filesystem import FileSystem
 from tripcarbon.sources.scratch import scratch_folder
 from tripcarbon.sources.table import StoredTable
@@ -13,9 +14,9 @@ LAYOUTS = {
     "clean_trips": {"partition_by": FLEET_YEAR},
     "counted_trips": {"partition_by": FLEET_YEAR},
     "quarantine": {"partition_by": FLEET_YEAR},
-    # Reports prune on the pickup year. The source year is a level of its own because its stray pickups
-    # reach into every pickup year, and reloading it should not rewrite them all.
-    "enriched_trips": {"partition_by": ["vehicle_type", "source_year", "trip_year"]},
+    # Nearly every trip is filed under its pickup year. The rest scatter over decades, so they share one
+    # folder per source year: a folder per pickup year would leave a tiny file in each, from every task.
+    "enriched_trips": {"partition_by": ["vehicle_type", "source_year", "is_stray"]},
     "zone_spells": {"partition_by": ["trip_year"]},
     "enriched_csv": {
         "file_format": "csv",
@@ -49,6 +50,10 @@ class Warehouse:
     def table_names(self) -> list[str]:
         return FileSystem(self.spark, self.root).names(self.root)
 
+    def enriched_in(self, years: Years) -> DataFrame:
+        """The enriched trips picked up in ``years``, read from those years' folders and the strays'."""
+        return self.enriched_trips.read([*years.as_partitions(), {"is_stray": True}]).where(picked_up_in(years))
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the named table with ``rows`` and return what is now stored."""
         table = self.table(name)

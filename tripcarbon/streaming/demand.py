@@ -8,7 +8,7 @@ from tripcarbon.domain import REPORT_YEARS, Years
 from tripcarbon.functions import rules
 from tripcarbon.functions.clock import epoch_seconds, picked_up_in
 from tripcarbon.operators.zones import with_borough
-from tripcarbon.sources.table import StoredTable
+from tripcarbon.sources.table import StoredTable, partitions_of
 from tripcarbon.streaming.runner import start, start_upserts
 
 MAX_PAUSE_SECONDS = 600
@@ -60,7 +60,7 @@ def keep_spells(
     )
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("trip_year").distinct().collect()
+        touched = partitions_of(batch, ["trip_year"])
         if touched:
             merged = _merge_spells(table.read(touched).unionByName(_merge_by_slot(batch, keys)), keys)
             table.replace(merged, touched, batch_id=batch_id)

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripcarbon.domain import DEFAULT_LIMITS, PICKUP_MONTH, REPORT_YEARS, VEHICLE_TYPE_OF_FLEET, Limits, Years
-from tripcarbon.operators.cleaning import clean, fleet_years_of, only_new, valid_trips
+from tripcarbon.domain import DEFAULT_LIMITS, FLEET_YEAR, PICKUP_MONTH, REPORT_YEARS, TRIP_KEY, Limits, Years
+from tripcarbon.functions.labels import vehicle_type_of
+from tripcarbon.operators.cleaning import clean, only_new, valid_trips
 from tripcarbon.operators.enrichment import co2_totals, enrich, reported
 from tripcarbon.operators.findings import record_trips
-from tripcarbon.sources.table import StoredTable
-from tripcarbon.streaming.runner import reused, start, start_upserts
+from tripcarbon.sources.table import StoredTable, partitions_of
+from tripcarbon.streaming.runner import start, start_upserts
 
 _ENRICHED_TRIP_KEY = ["pickup_ts", "dropoff_ts", "passenger_count", "trip_distance_mi", "vehicle_type", "source_year"]
 
@@ -30,13 +31,13 @@ def append_enriched(
     """Clean and enrich trips as they arrive, and append those that the enriched ``table`` lacks."""
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        touched = [(VEHICLE_TYPE_OF_FLEET[fleet], year) for fleet, year in fleet_years_of(batch)]
-        if touched:
-            arrived = enrich(clean(batch, limits), factors)
-            table.append(only_new(arrived, table.read(touched), _ENRICHED_TRIP_KEY), batch_id=batch_id)
+        tagged = batch.withColumn("vehicle_type", vehicle_type_of(F.col("fleet")))
+        stored = table.read(partitions_of(tagged, ["vehicle_type", "source_year"]))
+        arrived = enrich(clean(batch, limits), factors)
+        table.append(only_new(arrived, stored, _ENRICHED_TRIP_KEY), batch_id=batch_id)
 
     table.create(enrich(valid_trips(raw), factors).schema)
-    return start(raw, table, append_new, interval=interval)
+    return start(raw.select(TRIP_KEY), table, append_new, interval=interval)
 
 
 def keep_monthly_totals(
@@ -45,30 +46,34 @@ def keep_monthly_totals(
     totals: StoredTable,
     counted_trips: StoredTable,
     years: Years = REPORT_YEARS,
+    limits: Limits = DEFAULT_LIMITS,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep trips and CO2 per fleet and pickup month current; a late trip corrects its own month.
 
-    ``counted_trips``, divided by fleet and source year, remembers which trips the totals include.
+    ``counted_trips``, divided by fleet and source year, remembers in which batch each trip first came.
+    A batch writes that table first and adds its rows there to the totals, so a stop in between is safe.
     """
 
     def totals_of(trips: DataFrame) -> DataFrame:
         return co2_totals(reported(enrich(trips, factors), years), *PICKUP_MONTH)
 
+    def stamped(trips: DataFrame, batch_id: int) -> DataFrame:
+        return trips.withColumn("first_batch", F.lit(batch_id).cast("long"))
+
     def add_new(batch: DataFrame, batch_id: int) -> None:
-        touched = fleet_years_of(batch)
-        if not touched:
-            return
-        with reused(only_new(clean(batch), counted_trips.read(touched))) as new_trips:
-            if not totals.holds_batch(batch_id):
-                months = totals.read().unionByName(totals_of(new_trips)).groupBy(PICKUP_MONTH)
-                sums = (F.sum(name).alias(name) for name in ("trip_count", "total_co2_kgs"))
-                totals.overwrite(months.agg(*sums), batch_id=batch_id)
-            counted_trips.append(new_trips, batch_id=batch_id)
+        touched = partitions_of(batch, FLEET_YEAR)
+        if not counted_trips.holds_batch(batch_id):
+            new_trips = only_new(clean(batch, limits), counted_trips.read(touched))
+            counted_trips.append(stamped(new_trips, batch_id), batch_id=batch_id)
+        added = totals_of(counted_trips.read(touched).where(F.col("first_batch") == batch_id))
+        sums = (F.sum(name).alias(name) for name in ("trip_count", "total_co2_kgs"))
+        totals.overwrite(totals.read().unionByName(added).groupBy(PICKUP_MONTH).agg(*sums), batch_id=batch_id)
 
-    counted_trips.create(valid_trips(raw).schema)
-    totals.create(totals_of(valid_trips(raw)).schema)
-    return start(raw, counted_trips, add_new, interval=interval)
+    trips = valid_trips(raw)
+    counted_trips.create(stamped(trips, 0).schema)
+    totals.create(totals_of(trips).schema)
+    return start(raw.select(TRIP_KEY), totals, add_new, interval=interval)
 
 
 def keep_record_trips(
@@ -76,8 +81,9 @@ def keep_record_trips(
     factors: DataFrame,
     table: StoredTable,
     years: Years = REPORT_YEARS,
+    limits: Limits = DEFAULT_LIMITS,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep each fleet's largest trip of every month current. Copies cannot change a record, so they stay."""
-    trips = reported(enrich(valid_trips(raw), factors), years)
+    trips = reported(enrich(valid_trips(raw, limits), factors), years)
     return start_upserts(record_trips(trips, PICKUP_MONTH), table, PICKUP_MONTH, interval)

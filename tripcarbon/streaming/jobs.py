@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tripcarbon.domain import FLEETS
-from tripcarbon.operators.layouts import combine_fleets
 from tripcarbon.sources import schemas
+from tripcarbon.sources.fleets import combine_fleets
 from tripcarbon.sources.inputs import InputTables
 from tripcarbon.sources.warehouse import Warehouse
 from tripcarbon.streaming import demand, emissions, intake, monitoring
