@@ -48,6 +48,12 @@ def many_partitions(settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def small_batches(settings):
+    """Hand a task's rows to Python in many pieces, as a large task's would be."""
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "25")
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -1,10 +1,12 @@
 import math
 from datetime import datetime
+from functools import partial
 
 from tests.builders import factor_table, raw_trips, trip, tuples, values
 from tests.comparison import assert_same_rows
 from tripcarbon.domain import FLEET_YEAR, ROUTE, Limits, Years
 from tripcarbon.operators import cleaning, quality
+from tripcarbon.operators.lookup import prefilter
 from tripcarbon.plans import clean as clean_job
 from tripcarbon.sources.inputs import InputTables
 from tripcarbon.sources.literals import literal_rows
@@ -100,6 +102,14 @@ def test_appending_adds_only_new_trips_and_rewrites_nothing(spark, warehouse):
     assert ("green", 2024) in tuples(warehouse.cleaned_years.read())
 
 
+def test_a_small_delivery_is_compared_only_with_stored_trips_of_its_pickup_seconds(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "prefilter", partial(prefilter, broadcast_bytes=1_000))
+    stored = [trip(datetime(2024, 1, 7, 8, minute)) for minute in range(60)] + [trip(None)]
+    arrived = [trip(), trip(miles=3), trip(None), trip(None, miles=4)]
+    new = cleaning.only_new(*(cleaning.clean(raw_trips(spark, rows)) for rows in (arrived, stored)))
+    assert values(new, "trip_distance") == [3.0, 4.0]
+
+
 def test_the_quarantine_keeps_every_raw_column_as_it_came(spark, warehouse):
     raw = raw_trips(spark, [trip(passengers=0.4, miles=-1, fare_amount=7.5), trip()])
     stored = clean_job.quarantine(warehouse, raw)

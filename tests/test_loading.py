@@ -4,11 +4,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import frame, raw_trips, trip, tuples, values
+from tests.builders import frame, raw_trips, trip, tuples, values, write_tables
 from tripcarbon.domain import DELIVERY, Years
 from tripcarbon.plans import load, reissues
-from tripcarbon.sources import schemas
+from tripcarbon.sources import monthly_files, schemas
 from tripcarbon.sources.factor_file import read_factor_file
+from tripcarbon.sources.inputs import InputTables
 from tripcarbon.sources.table import StoredTable
 
 YEAR = Years(2024, 2024)
@@ -53,6 +54,15 @@ def test_drifting_files_are_conformed_by_name(warehouse, tmp_path, factor_file):
     assert values(warehouse.table("factor_profile").read(), "max_co2_grams") == [400]
 
 
+def test_files_that_differ_only_in_their_columns_share_a_scan(spark, tmp_path):
+    write_month(tmp_path, 1, airport_fee=[1.25])
+    write_month(tmp_path, 2, Airport_fee=[1.75], note=["new"])
+    write_month(tmp_path, 3)
+    files = monthly_files.find_files(spark, str(tmp_path), YEAR)
+    assert len({file.schema for file in files if file.present}) == 1
+    assert values(monthly_files.read_files(spark, files), "airport_fee") == [None, 1.25, 1.75]
+
+
 def test_bad_files_are_reported_and_affect_no_other(warehouse, tmp_path, factor_file):
     # The damage in these files is made up for the test.
     month_path(tmp_path, 1).write_text("not Parquet")
@@ -147,3 +157,14 @@ def test_the_newest_edition_wins_in_any_order(spark, warehouse, arrivals):
     stored = tuples(warehouse.raw_trips.read(), "source_month", "trip_distance", "tip_amount")
     assert stored == [(1, 3.0, None), (2, 1.0, 0.5)]
     assert tuples(warehouse.table("month_editions").read(), *DELIVERY, "edition") == [("yellow", 2024, 1, 3)]
+
+
+def test_a_reissue_applies_again_after_its_month_was_reloaded(spark, warehouse, tmp_path):
+    listing = {"file_id": 1, "file_name": "yellow_tripdata_2024-01.parquet", "edition": 2}
+    corrected = {"file_id": 1, "trip_distance": 9.0}
+    inputs = InputTables(spark, write_tables(tmp_path / "tables", [], trip_files=[listing], reissued_trips=[corrected]))
+    write_month(tmp_path, 1)
+    for _ in range(2):
+        load.load_trip_files(warehouse, str(tmp_path), YEAR)
+        reissues.apply_reissues(warehouse, inputs.catalog(), inputs.reissued_trips())
+    assert values(warehouse.raw_trips.read(), "trip_distance") == [9.0]

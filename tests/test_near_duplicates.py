@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from tests.builders import raw_trips, trip, tuples
-from tripcarbon.operators.cleaning import clean
+from tripcarbon.operators.cleaning import valid_trips
 from tripcarbon.operators.components import component_roots
 from tripcarbon.operators.near_duplicates import near_duplicate_clusters
 from tripcarbon.sources.literals import literal_rows
@@ -22,11 +22,11 @@ def components(edges):
 
 
 def clusters(spark, trips):
-    found = near_duplicate_clusters(clean(raw_trips(spark, trips)))
+    found = near_duplicate_clusters(valid_trips(raw_trips(spark, trips)))
     return tuples(found, "pickup_ts", "dropoff_ts", "last_pickup_ts", "trip_count")
 
 
-def test_components_of_a_shuffled_path_a_star_and_loops(spark):
+def test_components_of_a_shuffled_path_a_star_and_loops(spark, small_batches):
     path = random.Random(1).sample(range(60), 60)
     edges = [*itertools.pairwise(path), *((200, leaf) for leaf in range(100, 130)), (300, 300), (301, 302), (302, 301)]
     expected = sorted((node, min(group)) for group in components(edges) for node in group if node != min(group))
@@ -42,13 +42,21 @@ def test_scattered_trips_cluster_as_comparing_all_pairs_would_have_it(spark):
     assert clusters(spark, [trip(pickup, dropoff=dropoff) for pickup, dropoff in points]) == expected
 
 
-def test_a_long_chain_holds_at_exactly_the_tolerance_and_breaks_a_microsecond_beyond(spark):
+def test_a_long_chain_holds_at_exactly_the_tolerance_and_breaks_a_microsecond_beyond(spark, small_batches):
     pickups = [START + timedelta(minutes=n) for n in range(300)]
     beyond = pickups[-1] + timedelta(seconds=60, microseconds=1)
     found = clusters(spark, [trip(pickup) for pickup in [*pickups, beyond]])
     assert found == [(START, START + timedelta(minutes=10), pickups[-1], 300)]
 
 
-@pytest.mark.parametrize("trips", [[], [trip(), trip(fleet="green"), trip(passengers=2), trip(miles=2.01), trip(None)]])
+def test_a_diagonal_link_can_hang_on_a_fraction_of_a_second(spark):
+    def pair(miles, later_fraction):
+        pickups = START + timedelta(seconds=0.5), START + timedelta(seconds=60 + later_fraction)
+        return [trip(pickups[0], seconds=650, miles=miles), trip(pickups[1], seconds=610, miles=miles)]
+
+    assert [count for *_, count in clusters(spark, pair(1, 0.4) + pair(2, 0.6))] == [2]
+
+
+@pytest.mark.parametrize("trips", [[], [trip(), trip(), trip(fleet="green"), trip(passengers=2), trip(miles=2.01), trip(None)]])
 def test_trips_that_are_not_alike_form_no_cluster(spark, trips):
     assert clusters(spark, trips) == []

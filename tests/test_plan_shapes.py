@@ -4,6 +4,7 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import factor_table, raw_trips, trip
 from tests.comparison import assert_same_rows
@@ -11,7 +12,7 @@ from tripcarbon.domain import Years
 from tripcarbon.operators import findings
 from tripcarbon.operators.cleaning import clean
 from tripcarbon.operators.enrichment import enrich, reported
-from tripcarbon.operators.lookup import join_lookup
+from tripcarbon.operators.lookup import join_lookup, prefilter
 from tripcarbon.queries import all_queries, trips
 from tripcarbon.sources import scratch
 from tripcarbon.sources.inputs import InputTables
@@ -51,6 +52,18 @@ def test_all_four_questions_share_one_pruned_scan_of_the_stored_table(spark, war
     assert ["source_year=2024" in file for file in found.inputFiles()] == [True]
 
 
+def test_enriching_stored_trips_shuffles_only_the_factors(spark, warehouse, plan_of):
+    warehouse.clean_trips.overwrite(clean(raw_trips(spark, [trip()])))
+    plan = plan_of(enrich(warehouse.clean_trips.read(), factor_table(spark)))
+    assert ["fuel_type" in keys for keys in re.findall(r"Arguments: \w+partitioning(.*)", plan)] == [True]
+
+
+def test_the_largest_trip_needs_no_sort_and_no_shuffle_of_trips(spark, small_tables, plan_of):
+    plan = plan_of(all_queries()["largest_carbon_trip"](spark, small_tables))
+    assert (steps(plan, "TakeOrderedAndProject"), steps(plan, "Sort")) == (2, 0)
+    assert "partitioning(pickup_ts" not in plan
+
+
 def test_top_trips_are_cut_before_the_shuffle(spark, small_tables, plan_of):
     assert "10, Partial" in plan_of(findings.top_trips_per_year(trips.reported(spark, small_tables)))
 
@@ -80,6 +93,12 @@ def test_a_lookup_over_the_size_limit_is_joined_by_a_shuffle(spark, small_tables
     assert_same_rows(shuffled, join_lookup(rows, zones, ["pu_location_id"]))
 
 
+def test_rows_are_prefiltered_only_by_keys_that_fit_a_broadcast(spark):
+    many, few, key = spark.range(10_000), spark.range(3), F.col("id") % 1_000
+    assert prefilter(many, few, key, broadcast_bytes=1_000).count() == 30
+    assert prefilter(many, many, key, broadcast_bytes=1_000) is many
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     files = scratch.materialize(spark.range(3)).inputFiles()
     assert files and all(scratch.shared_folder(spark) in file for file in files)

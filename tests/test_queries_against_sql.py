@@ -51,6 +51,8 @@ def test_without_ansi_mode_and_in_another_zone(spark, settings, awkward_tables,
     assert_same_rows(QUERIES[name](spark, awkward_tables), run_sql(sql_for(name), awkward_tables))
 
 
-@pytest.mark.parametrize("name", ["trip_co2_percentiles", "co2_concentration_deciles", "distance_drift_by_year"])
-def test_with_groups_cut_into_many_slices(spark, many_partitions, awkward_tables, name):
+@pytest.mark.parametrize(
+    "name", ["trip_co2_percentiles", "co2_concentration_deciles", "distance_drift_by_year", "peak_concurrent_trips"]
+)
+def test_with_groups_cut_into_many_slices(spark, many_partitions, small_batches, awkward_tables, name):
     assert_same_rows(QUERIES[name](spark, awkward_tables), run_sql(sql_for(name), awkward_tables))

@@ -43,12 +43,13 @@ def test_of_equally_large_trips_the_earliest_known_dropoff_wins(spark):
     assert tuples(largest, "dropoff_ts", "passenger_count") == [(datetime(2024, 1, 7, 8, 10), 2)]
 
 
-def test_week_53_is_left_out_of_the_week_question_only(stored):
+def test_week_53_is_left_out_of_the_week_question_only(stored, caplog):
     found = report.write_report(stored, Years(2019, 2020))
     heaviest = {"hour": "23", "weekday": "Thu", "week": "23", "month": "Dec", "trip": "2020-12-31 23:00:00"}
     assert answers(found, "heaviest") == heaviest
     label = "yellow_taxi, 2019-2020: the lightest hour is 6, with a mean of 0.40000 kg CO2 per trip"
     assert label in values(found, "label")
+    assert "yellow_taxi has trips in only 2 of 12 months" in caplog.text
     assert stored.table("largest_trips").read().columns == ENRICHED_COLUMNS
     series = stored.table("monthly_series").read()
     assert [row.period_index for row in series.collect()] == list(range(24)) * 2

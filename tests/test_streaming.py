@@ -5,10 +5,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.builders import arrow, factor_table, of_fleet, raw_trips, text_line, trip, tuples, values, write_tables
-from tripcarbon.domain import FLEETS
+from tests.comparison import assert_same_rows, run_sql
+from tripcarbon.domain import DELIVERY, FLEETS
 from tripcarbon.plans.enrich import build_from_raw
+from tripcarbon.queries import sql_for
 from tripcarbon.sources import schemas
 from tripcarbon.sources.inputs import InputTables
 from tripcarbon.sources.table import StoredTable
@@ -100,3 +103,27 @@ def test_starting_a_job_leaves_the_session_settings_alone(spark, deliver):
     before = dict(spark.conf.getAll)
     assert deliver("monthly_totals").isEmpty()
     assert dict(spark.conf.getAll) == before
+
+
+def test_a_publishers_file_gives_its_rows_the_month_in_its_name(deliver, tmp_path):
+    rows, inbox = arrow([trip()], schemas.MONTHLY_FILE["green"]), tmp_path / "inbox" / "green"
+    inbox.mkdir(parents=True)
+    pq.write_table(rows, inbox / "green_tripdata_2024-03.parquet")
+    assert tuples(deliver("breach_counts"), *DELIVERY, "row_count") == [("green", 2024, 3, 1)]
+    pq.write_table(rows, inbox / "unnamed.parquet")
+    with pytest.raises(StreamingQueryException, match="No source year and month"):
+        deliver("breach_counts")
+
+
+@pytest.mark.parametrize(
+    ("job", "result_of", "statement"),
+    [
+        ("monthly_totals", lambda table: table, "stream_monthly_co2_upsert"),
+        ("zone_spells", demand.busy_spells, "stream_zone_busy_spells"),
+    ],
+)
+def test_rows_may_arrive_in_any_order(spark, warehouse, awkward_tables, job, result_of, statement):
+    inputs = InputTables(spark, awkward_tables)
+    scrambled = F.pmod(F.hash("source_month", "do_location_id", "vendor_id"), F.lit(2))
+    runner.replay(inputs.raw_trips(), scrambled, lambda rows: jobs.start_job(job, rows, warehouse, inputs))
+    assert_same_rows(result_of(warehouse.table(job).read()), run_sql(sql_for(statement), awkward_tables))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tripcarbon.domain import DEFAULT_LIMITS, REPORT_YEARS, Limits, Years
 from tripcarbon.operators.quality import is_failure
-from tripcarbon.plans import clean, enrich, load, reissues, report, stages, uploads
+from tripcarbon.plans import clean, enrich, load, refresh, reissues, report, stages, uploads
 from tripcarbon.queries import all_queries
 from tripcarbon.session import build_session
 from tripcarbon.sources.inputs import InputTables
@@ -30,6 +30,12 @@ def _run(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return _labels(warehouse.table("findings").read())
 
 
+def _refresh(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Take in the monthly files and factors that changed since the last refresh, and print the findings."""
+    refresh.refresh(warehouse, args.source, args.factor_file, args.years, _limits(args))
+    return _labels(warehouse.table("findings").read())
+
+
 def _load(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Load a folder of monthly files and the factor CSV."""
     return load.load_monthly_files(warehouse, args.source, args.factor_file, args.years).orderBy("file_name")
@@ -176,6 +182,7 @@ _ARGUMENTS = {
 _LIMITS = ["--max-miles", "--max-seconds"]
 _COMMANDS = {
     "run": (_run, ["source", "--factor-file", "--years", *_LIMITS, "--stage"]),
+    "refresh": (_refresh, ["source", "factor_file", "--years", *_LIMITS]),
     "load": (_load, ["source", "factor_file", "--years"]),
     "load-factors": (_load_factors, ["factor_file"]),
     "load-deliveries": (_load_deliveries, ["tables"]),

@@ -11,9 +11,11 @@ from tripcarbon.domain import FLEETS, VEHICLE_TYPE_OF_FLEET, VEHICLE_TYPES
 WEEKDAYS = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
-# How the publisher names a fleet's monthly file, as a template and as a pattern.
+# How the publisher names a fleet's monthly file. The patterns capture fleet, year and month.
 MONTHLY_FILE_NAME = "{fleet}_tripdata_{year:04d}-{month:02d}.parquet"
-MONTHLY_FILE_PATTERN = rf"\A({'|'.join(FLEETS)})_tripdata_([0-9]{{4}})-(0[1-9]|1[0-2])\.parquet\z"
+_MONTHLY_FILE = rf"({'|'.join(FLEETS)})_tripdata_([0-9]{{4}})-(0[1-9]|1[0-2])\.parquet"
+MONTHLY_FILE_PATTERN = rf"\A{_MONTHLY_FILE}\z"
+MONTHLY_PATH_PATTERN = rf"/{_MONTHLY_FILE}(?:/|\z)"
 
 
 def weekday_name(timestamp: Column) -> Column:

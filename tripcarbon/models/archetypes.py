@@ -2,27 +2,27 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripcarbon.functions.clock import has_both_times, trip_seconds
-from tripcarbon.models.regression import log_cell
+from tripcarbon.models.regression import SHORTEST_MILES, log_cell
 from tripcarbon.sources.literals import literal_rows
 from tripcarbon.sources.scratch import materialize
 
 Point = tuple[float, float]
 
-_RESULT_DDL = (
-    "archetype int, center_log_miles double, center_log_seconds double, trip_count bigint, total_miles double"
-)
+_RESULT_DDL = "archetype int, center_log_miles double, center_log_seconds double, trip_count bigint, total_miles double"
+_STARTS = 5
 
 
-def archetypes(trips: DataFrame, kinds: int = 5, tolerance: float = 0.02) -> DataFrame:
+def archetypes(trips: DataFrame, kinds: int = 5, tolerance: float = 0.02, seed: int = 0) -> DataFrame:
     """One row per centre, by rising distance, with the clean trips that are nearest to it.
 
-    The centres settle on a fine grid of the trips, which stays small however many there are. They are
-    then held against the trips themselves, as a rule in one pass, so the counts are exact and every
-    centre is within ``tolerance`` of the mean of its trips. No step is random.
+    Each step of k-means is a pass over the trips, and the steps go on until every centre is within
+    ``tolerance`` of the mean of its trips. Starting from the centres of a fine grid of the trips, one
+    pass is usually enough.
     """
     points = materialize(
         trips.where(has_both_times())
@@ -30,29 +30,12 @@ def archetypes(trips: DataFrame, kinds: int = 5, tolerance: float = 0.02) -> Dat
         .agg(F.count("*").alias("trips"), F.sum("trip_distance").alias("miles"))
         .select(F.log("trip_distance").alias("x"), F.log("seconds").alias("y"), "trips", "miles")
     )
-    cells = materialize(_merged(points, log_cell("x").alias("column"), log_cell("y").alias("row")))
-    centers = _starting_centers(cells, kinds)
-    members = {}
-    if centers:
-        centers, _ = _settle(cells, centers, tolerance / 2)
-        centers, members = _settle(points, centers, tolerance)
+    start = _grid_centers(points, kinds, seed)
+    centers, members = _settle(points, start, tolerance) if start else ([], {})
     rows = [(n, *centers[i], members[i].trips, members[i].miles) for n, i in enumerate(sorted(members), 1)]
     return literal_rows(trips.sparkSession, rows, _RESULT_DDL)
 
 
-def _merged(points: DataFrame, *keys: Column) -> DataFrame:
-    mean = [(F.sum(F.col(axis) * F.col("trips")) / F.sum("trips")).alias(axis) for axis in ("x", "y")]
-    return points.groupBy(*keys).agg(*mean, F.sum("trips").alias("trips"), F.sum("miles").alias("miles"))
-
-
-def _starting_centers(cells: DataFrame, kinds: int) -> list[Point]:
-    """The means of bands from short to long trips. Bands hold equally many cells, crowded or not."""
-    diagonal = F.col("column") + F.col("row")
-    borders = cells.agg(F.percentile(diagonal, [n / kinds for n in range(1, kinds)])).first()[0] or []
-    band = sum(((diagonal > border).cast("int") for border in borders), F.lit(0))
-    return [(row.x, row.y) for row in _merged(cells, band.alias("band")).collect()]
-
-
 def _settle(points: DataFrame, centers: list[Point], tolerance: float) -> tuple[list[Point], dict[int, Row]]:
     """Move the centres to the means of their points until all are close; returns them with their totals."""
     while True:
@@ -64,3 +47,44 @@ def _settle(points: DataFrame, centers: list[Point], tolerance: float) -> tuple[
         if all(math.dist(centers[i], (row.x, row.y)) <= tolerance for i, row in members.items()):
             return centers, members
         centers = [(members[i].x, members[i].y) if i in members else old for i, old in enumerate(centers)]
+
+
+def _merged(points: DataFrame, *keys: Column) -> DataFrame:
+    mean = [(F.sum(F.col(axis) * F.col("trips")) / F.sum("trips")).alias(axis) for axis in ("x", "y")]
+    return points.groupBy(*keys).agg(*mean, F.sum("trips").alias("trips"), F.sum("miles").alias("miles"))
+
+
+def _grid_centers(points: DataFrame, kinds: int, seed: int) -> list[Point]:
+    """The best of a few fits to the grid. The usual cleaning limits leave it under 45,000 cells."""
+    column = log_cell(F.greatest("x", F.lit(math.log(SHORTEST_MILES))))
+    grid = _merged(points, column.alias("column"), log_cell("y").alias("row")).toArrow()
+    cells = grid.to_pandas().sort_values(["column", "row"])
+    if cells.empty:
+        return []
+    places, weights, random = cells[["x", "y"]].to_numpy(), cells["trips"].to_numpy(), np.random.default_rng(seed)
+    fits = [_fit_cells(places, weights, min(kinds, len(cells)), random) for _ in range(_STARTS)]
+    _, best = min(fits, key=lambda fit: fit[0])
+    return [(x, y) for x, y in best.tolist()]
+
+
+def _fit_cells(
+    places: np.ndarray, weights: np.ndarray, kinds: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
+    """Weighted k-means from a k-means++ start. Returns the summed squared distance and the centres."""
+
+    def distances_to(centers: np.ndarray) -> np.ndarray:
+        return ((places[:, None] - centers) ** 2).sum(axis=2)
+
+    centers = places[[random.choice(len(places), p=weights / weights.sum())]]
+    while len(centers) < kinds:
+        chances = weights * distances_to(centers).min(axis=1)
+        centers = np.vstack([centers, places[random.choice(len(places), p=chances / chances.sum())]])
+    cost = math.inf
+    while True:
+        distances = distances_to(centers)
+        previous, cost = cost, weights @ distances.min(axis=1)
+        if cost >= previous * (1 - 1e-6):
+            return cost, centers
+        nearest = distances.argmin(axis=1)
+        for kind in np.unique(nearest):
+            centers[kind] = np.average(places[nearest == kind], weights=weights[nearest == kind], axis=0)

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from tripcarbon.domain import DEFAULT_LIMITS
 from tripcarbon.functions import rules
 from tripcarbon.functions.clock import has_both_times, trip_seconds
-from tripcarbon.models.duration import SHORTEST_MILES
-from tripcarbon.models.regression import clamp, fit_formula, log_cell, with_prediction
+from tripcarbon.models.regression import SHORTEST_MILES, clamp, fit_formula, log_cell, with_prediction
 from tripcarbon.sources.scratch import materialize
 
 MAX_FARE = 500

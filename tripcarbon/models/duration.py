@@ -6,14 +6,11 @@ from pyspark.sql import functions as F
 
 from tripcarbon.domain import DEFAULT_LIMITS
 from tripcarbon.functions.clock import has_both_times, trip_seconds
-from tripcarbon.models.regression import clamp, fit_formula, log_cell, with_prediction
+from tripcarbon.models.regression import SHORTEST_MILES, clamp, fit_formula, log_cell, with_prediction
 from tripcarbon.sources.scratch import materialize
 
 _FORMULA = "log_seconds ~ log_miles + log_miles_squared + fleet + time_of_week"
 
-# The smallest step of a meter. Without this floor, a stray 1e-300 would dominate a fit on logarithms.
-SHORTEST_MILES = 0.01
-
 
 def fit_duration(trips: DataFrame) -> PipelineModel | None:
     """Learn the logarithm of the duration from distance, fleet and the hour of a weekday or weekend."""

@@ -9,8 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripcarbon.domain import DELIVERY, REPORT_YEARS, Years
-from tripcarbon.functions.labels import vehicle_type_of
+from tripcarbon.domain import PICKUP_MONTH, REPORT_YEARS, Years
+from tripcarbon.operators.inventory import filed_months
 from tripcarbon.operators.series import daily_totals
 from tripcarbon.tasks import runs_in_tasks
 
@@ -31,11 +31,10 @@ def level_shifts(
     are left out rather than read as a collapse. Spark reduces the reported trips to one number per
     fleet and day, a size that the calendar fixes, and a task segments each fleet's series.
     """
-    filed = raw.select(DELIVERY).distinct().withColumn("vehicle_type", vehicle_type_of(F.col("fleet")))
     days = (
         daily_totals(trips, years)
-        .withColumns({"source_year": F.year("pickup_date"), "source_month": F.month("pickup_date")})
-        .join(filed, ["vehicle_type", "source_year", "source_month"], "left_semi")
+        .withColumns({"trip_year": F.year("pickup_date"), "month_of_year": F.month("pickup_date")})
+        .join(filed_months(raw), PICKUP_MONTH, "left_semi")
         .select("vehicle_type", "pickup_date", "total_co2_kgs")
     )
 

@@ -56,11 +56,11 @@ def merge_revisions(factors: DataFrame, in_force: DataFrame) -> DataFrame:
     return untouched.unionByName(in_force.select(FACTOR_COLUMNS))
 
 
-def co2_with_dated_factors(trips: DataFrame, revisions: DataFrame, years: Years = REPORT_YEARS) -> DataFrame:
-    """Monthly CO2 of clean trips under the revision that was in force on each pickup day.
+def days_with_factor(trips: DataFrame, revisions: DataFrame, years: Years = REPORT_YEARS) -> DataFrame:
+    """Each fleet's clean ``trips`` and ``miles`` per pickup ``day``, with the ``factor`` then in force, if any.
 
     The as-of match runs on daily totals instead of trips: days and revision dates go on one timeline
-    per fleet, along which the last factor is carried forward.
+    per fleet, along which the last factor, in kilograms per mile, is carried forward.
     """
     days = (
         trips.where(picked_up_in(years))
@@ -82,6 +82,13 @@ def co2_with_dated_factors(trips: DataFrame, revisions: DataFrame, years: Years
         .withColumn("factor", F.last("new_factor", ignorenulls=True).over(so_far))
         .where(F.col("trips").isNotNull())
         .withColumns({"trip_year": F.year("day").cast("long"), "month_of_year": F.month("day").cast("long")})
+    )
+
+
+def co2_with_dated_factors(trips: DataFrame, revisions: DataFrame, years: Years = REPORT_YEARS) -> DataFrame:
+    """Monthly CO2 of clean trips under the revision that was in force on each pickup day."""
+    return (
+        days_with_factor(trips, revisions, years)
         .groupBy(PICKUP_MONTH)
         .agg(
             F.sum("trips").alias("trip_count"),

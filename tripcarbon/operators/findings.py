@@ -83,35 +83,44 @@ def top_trips_per_year(trips: DataFrame, count: int = TOP_TRIPS) -> DataFrame:
     return trips.select(*PICKUP_YEAR, rank.alias("trip_rank"), *TRIP_FACTS).where(F.col("trip_rank") <= count)
 
 
-def extremes(
+def extremes(trips: DataFrame, by: Sequence[str] = ("vehicle_type",)) -> DataFrame:
+    """Each group's lightest and heaviest hour, weekday, week and month, by mean CO2 per trip."""
+    return extremes_of(bucket_means(trips, by), by)
+
+
+def bucket_means(
     trips: DataFrame,
     by: Sequence[str] = ("vehicle_type",),
     questions: Sequence[str] = tuple(QUESTION_COLUMNS),
     keep_week_53: bool = False,
 ) -> DataFrame:
-    """For each group and question, the buckets with the lowest and the highest mean CO2 per trip.
+    """Trips and mean CO2 for each group, ``question`` and ``bucket``, with its ``position`` in the calendar.
 
-    Ties go to the earliest bucket. One pass totals the trips by all calendar columns at once, and the
-    questions are answered from those few thousand totals.
+    One pass totals the trips by all calendar columns at once, and every question is answered from
+    those few thousand totals.
     """
     cells = co2_totals(trips, *by, *(QUESTION_COLUMNS[question] for question in questions))
     buckets = cells.select("*", F.inline(F.array(*map(_bucket, questions))))
     if not keep_week_53:
         buckets = buckets.where((F.col("question") != "week") | (F.col("position") <= LAST_COMMON_WEEK))
-    means = (
-        buckets.repartition(*by, "question")
-        .groupBy(*by, "question", "position", "bucket")
-        .agg((F.sum("total_co2_kgs") / F.sum("trip_count")).alias("mean"))
+    trip_count = F.sum("trip_count")
+    return buckets.groupBy(*by, "question", "position", "bucket").agg(
+        trip_count.alias("trip_count"), (F.sum("total_co2_kgs") / trip_count).alias("mean_co2_kgs")
     )
 
+
+def extremes_of(means: DataFrame, by: Sequence[str]) -> DataFrame:
+    """For each group and question of ``bucket_means``, the lowest and highest. Ties go to the earliest."""
+    mean = F.col("mean_co2_kgs")
+
     def winner(extreme: str, score: Column) -> Column:
-        answer = F.struct(F.col("bucket").alias(f"{extreme}_bucket"), F.col("mean").alias(f"{extreme}_mean_kgs"))
+        answer = F.struct(F.col("bucket").alias(f"{extreme}_bucket"), mean.alias(f"{extreme}_mean_kgs"))
         return F.min_by(answer, F.struct(score, "position")).alias(extreme)
 
-    mean = F.round("mean", TIE_DECIMALS)
+    rounded = F.round(mean, TIE_DECIMALS)
     return (
         means.groupBy(*by, "question")
-        .agg(winner("lightest", mean), winner("heaviest", -mean))
+        .agg(winner("lightest", rounded), winner("heaviest", -rounded))
         .select(*by, "question", "lightest.*", "heaviest.*")
     )
 
@@ -126,8 +135,8 @@ def _bucket(question: str) -> Column:
     return F.struct(F.lit(question).alias("question"), position.cast("int").alias("position"), label.alias("bucket"))
 
 
-def describe_extremes(found: DataFrame, period: str) -> DataFrame:
-    """Two labelled findings for each row of ``extremes``; ``period`` says which trips were compared."""
+def describe_extremes(found: DataFrame) -> DataFrame:
+    """Two labelled findings for each row of extremes, whose ``period`` says which trips were compared."""
     both = [
         F.struct(
             F.lit(extreme).alias("extreme"),
@@ -139,13 +148,14 @@ def describe_extremes(found: DataFrame, period: str) -> DataFrame:
     label = F.format_string(
         "%s, %s: the %s %s is %s, with a mean of %.5f kg CO2 per trip",
         "vehicle_type",
-        F.lit(period),
+        "period",
         "extreme",
         "question",
         F.coalesce("answer", F.lit("that of trips without a pickup time")),
         F.round("co2_kgs", TIE_DECIMALS),
     )
-    return found.select("vehicle_type", "question", F.inline(F.array(*both))).withColumn("label", label)
+    findings = found.select("vehicle_type", "question", F.inline(F.array(*both)), "period")
+    return findings.withColumn("label", label).drop("period")
 
 
 def describe_largest(largest: DataFrame, period: str) -> DataFrame:

@@ -12,6 +12,7 @@ from tripcarbon.functions.casts import finite
 from tripcarbon.functions.clock import filed_in
 from tripcarbon.operators import changes
 from tripcarbon.operators.summaries import factor_profile, raw_summary
+from tripcarbon.plans.reissues import forget_editions
 from tripcarbon.sources import monthly_files
 from tripcarbon.sources.factor_file import read_factor_file
 from tripcarbon.sources.inputs import InputTables
@@ -29,22 +30,27 @@ def load_factor_file(warehouse: Warehouse, path: str) -> DataFrame:
     return warehouse.raw_factors.read()
 
 
-def load_monthly_files(
-    warehouse: Warehouse, folder: str, factor_file: str, years: Years = REPORT_YEARS
-) -> DataFrame:
-    """Load the monthly files of ``years`` and the factor CSV, and return the load manifest.
+def load_monthly_files(warehouse: Warehouse, folder: str, factor_file: str, years: Years = REPORT_YEARS) -> DataFrame:
+    """Load the monthly files of ``years`` and the factor CSV, summarise both, and return the load manifest."""
+    load_factor_file(warehouse, factor_file)
+    manifest = load_trip_files(warehouse, folder, years)
+    write_summaries(warehouse, years)
+    return manifest
+
+
+def load_trip_files(warehouse: Warehouse, folder: str, years: Years = REPORT_YEARS) -> DataFrame:
+    """Replace the raw trips of ``years`` with the rows of their monthly files, and return the load manifest.
 
     The manifest has a row for every expected file and says whether it was loaded, missing or
-    unreadable. A bad file never affects another. The stored fleet-years of ``years`` are replaced,
-    so a rerun doubles nothing.
+    unreadable. A bad file never affects another, and a rerun doubles nothing.
     """
     spark = warehouse.spark
-    load_factor_file(warehouse, factor_file)
 
     def store(files: list[monthly_files.MonthlyFile]) -> None:
         warehouse.raw_trips.replace(monthly_files.read_files(spark, files), years.as_partitions(), clustered=True)
 
     files = monthly_files.find_files(spark, folder, years)
+    forget_editions(warehouse, filed_in(years))
     try:
         store(files)
     except Exception as error:
@@ -63,13 +69,13 @@ def load_monthly_files(
     entries = literal_rows(spark, listed, f"{_DELIVERY_DDL}, file_name string, status string")
     manifest = warehouse.table("load_manifest")
     manifest.upsert(entries.join(stored, DELIVERY, "left").fillna(0, ["row_count", "passenger_total"]), DELIVERY)
-    write_summaries(warehouse, years)
     return manifest.read().where(filed_in(years))
 
 
 def load_tables(warehouse: Warehouse, inputs: InputTables, years: Years = REPORT_YEARS) -> None:
     """Replace the raw tables with all rows of the input tables, and summarise ``years``."""
     warehouse.raw_factors.overwrite(inputs.factors())
+    forget_editions(warehouse, F.lit(True))
     warehouse.raw_trips.overwrite(inputs.raw_trips())
     write_summaries(warehouse, years)
 

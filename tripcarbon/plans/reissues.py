@@ -1,6 +1,6 @@
 """Merging republished months into the raw table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from tripcarbon.domain import DELIVERY
@@ -30,3 +30,10 @@ def apply_reissues(warehouse: Warehouse, catalog: DataFrame, reissued: DataFrame
         warehouse.raw_trips.replace(rows, months)
         editions.overwrite(newest)
     return changes.reissued_months(before, warehouse.raw_trips.read(), editions.read())
+
+
+def forget_editions(warehouse: Warehouse, is_reloaded: Column) -> None:
+    """Note that some months are going back to their first edition, so that their reissues apply again."""
+    editions = warehouse.table("month_editions")
+    if editions.exists():
+        editions.overwrite(editions.read().where(~is_reloaded))

@@ -1,41 +1,63 @@
 """The findings reports, made from the stored enriched table without changing it."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripcarbon.domain import REPORT_YEARS, Years
+from tripcarbon.domain import REPORT_YEARS, VEHICLE_TYPES, Years
+from tripcarbon.functions.labels import MONTHS, WEEKDAYS
 from tripcarbon.operators.enrichment import reported
-from tripcarbon.operators.findings import describe_extremes, describe_largest, extremes, largest_trips
+from tripcarbon.operators.findings import bucket_means, describe_extremes, describe_largest, extremes_of, largest_trips
 from tripcarbon.operators.series import month_of_year_series, monthly_series
 from tripcarbon.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def write_report(warehouse: Warehouse, years: Years = REPORT_YEARS) -> DataFrame:
-    """Write ``findings``, ``largest_trips`` and ``monthly_series`` for ``years``, and return the findings."""
+    """Write the report on ``years`` and return its findings.
+
+    Its tables are ``findings``, the ``bucket_means`` behind them, ``largest_trips`` and ``monthly_series``.
+    """
     trips = reported(warehouse.enriched_in(years), years)
     largest = warehouse.publish("largest_trips", largest_trips(trips))
     warehouse.publish("monthly_series", monthly_series(trips, years))
-    findings = describe_largest(largest, str(years)).unionByName(describe_extremes(extremes(trips), str(years)))
-    return warehouse.publish("findings", findings)
+    means = warehouse.publish("bucket_means", bucket_means(trips).withColumn("period", F.lit(str(years))))
+    return warehouse.publish("findings", _findings(largest, means, years))
 
 
 def write_single_year_report(warehouse: Warehouse, year: int) -> DataFrame:
-    """Write the same three tables for one year, their names ending in it, and return the findings.
+    """Write the same tables for one year, their names ending in it, and return the findings.
 
     Unlike the report on several years, this one keeps ISO week 53 and compares weekdays over all
     stored trips, whatever their year.
     """
-    only_year = Years(year, year)
-    trips = reported(warehouse.enriched_in(only_year), only_year)
+    years = Years(year, year)
+    trips = reported(warehouse.enriched_in(years), years)
     with_year = largest_trips(trips).withColumn("year", F.col("trip_year")).drop("trip_year")
     largest = warehouse.publish(f"largest_trips_{year}", with_year)
     warehouse.publish(f"monthly_series_{year}", month_of_year_series(trips))
 
-    of_the_year = extremes(trips, questions=["hour", "week", "month"], keep_week_53=True)
-    of_all_years = extremes(warehouse.enriched_trips.read().where(F.isnotnull("trip_co2_kgs")), questions=["weekday"])
-    findings = (
-        describe_largest(largest, str(year))
-        .unionByName(describe_extremes(of_the_year, str(year)))
-        .unionByName(describe_extremes(of_all_years, "all years"))
-    )
-    return warehouse.publish(f"findings_{year}", findings)
+    all_trips = warehouse.enriched_trips.read().where(F.isnotnull("trip_co2_kgs"))
+    weekdays = bucket_means(all_trips, questions=["weekday"]).withColumn("period", F.lit("all years"))
+    others = bucket_means(trips, questions=["hour", "week", "month"], keep_week_53=True)
+    means = weekdays.unionByName(others.withColumn("period", F.lit(str(year))))
+    stored_means = warehouse.publish(f"bucket_means_{year}", means)
+    return warehouse.publish(f"findings_{year}", _findings(largest, stored_means, years))
+
+
+def _findings(largest: DataFrame, means: DataFrame, years: Years) -> DataFrame:
+    _warn_about_empty_buckets(means)
+    extremes = extremes_of(means, by=["vehicle_type", "period"])
+    return describe_largest(largest, str(years)).unionByName(describe_extremes(extremes))
+
+
+def _warn_about_empty_buckets(means: DataFrame) -> None:
+    """A lightest month says little if half the months have no trips."""
+    counts = means.groupBy("vehicle_type", "question").agg(F.count("bucket")).collect()
+    seen = {(vehicle_type, question): count for vehicle_type, question, count in counts}
+    for vehicle_type in VEHICLE_TYPES:
+        for question, buckets in (("weekday", WEEKDAYS), ("month", MONTHS)):
+            if (count := seen.get((vehicle_type, question), 0)) < len(buckets):
+                log.warning("%s has trips in only %d of %d %ss", vehicle_type, count, len(buckets), question)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tripcarbon.domain import ENRICHED_COLUMNS, LAST_YEAR, PICKUP_MONTH, PICKUP_YEAR, REPORT_YEARS, Years
-from tripcarbon.operators import cleaning, distributions, enrichment, factors, findings, profiles, series
+from tripcarbon.operators import cleaning, distributions, enrichment, factors, findings, inventory, profiles, series
 from tripcarbon.plans import enrich, report
 from tripcarbon.queries import trips
 from tripcarbon.sources.inputs import InputTables
@@ -158,3 +158,24 @@ def vehicle_type_scenarios(spark: SparkSession, tables: str) -> DataFrame:
 def co2_with_dated_factors(spark: SparkSession, tables: str) -> DataFrame:
     """Monthly CO2 under the factor that was in force on each trip's day."""
     return factors.co2_with_dated_factors(trips.clean(spark, tables), InputTables(spark, tables).revisions())
+
+
+def co2_change_causes(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each year's change in CO2 is due to more trips, longer trips and revised factors."""
+    return inventory.change_causes(trips.clean(spark, tables), InputTables(spark, tables).revisions())
+
+
+def gap_filled_monthly_co2(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly CO2 with an estimate for the months whose file is missing, so that yearly totals compare."""
+    return inventory.gap_filled_months(trips.reported(spark, tables), trips.raw(spark, tables))
+
+
+def reissue_co2_impact(spark: SparkSession, tables: str) -> DataFrame:
+    """The trips and CO2 that the reissued files would add to and remove from each published month."""
+    inputs = InputTables(spark, tables)
+    return inventory.reissue_impact(inputs.raw_trips(), inputs.catalog(), inputs.reissued_trips(), inputs.factors())
+
+
+def voided_trip_co2(spark: SparkSession, tables: str) -> DataFrame:
+    """The yearly CO2 that the reports count for trips whose fare was taken back."""
+    return inventory.voided_trips(trips.raw(spark, tables), InputTables(spark, tables).factors())

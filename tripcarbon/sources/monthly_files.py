@@ -34,7 +34,8 @@ log = logging.getLogger(__name__)
 _CONCURRENT_PROBES = 16
 
 # Spark error conditions that blame a file. Any other failure, such as a lost cluster, ends the load.
-_FILE_FAULTS = ("FAILED_READ_FILE", "UNABLE_TO_INFER_SCHEMA", "PARQUET_TYPE", "COLUMN_ALREADY_EXISTS")
+_FILE_FAULTS = ("FAILED_READ_FILE", "UNABLE_TO_INFER_SCHEMA")
+_SCHEMA_FAULTS = ("PARQUET_TYPE", "COLUMN_ALREADY_EXISTS", "CANNOT_MERGE")
 _VALUE_FAULTS = ("USER_RAISED_EXCEPTION", "DATATYPE_MISMATCH")
 
 
@@ -65,30 +66,55 @@ class MonthlyFile:
 
 
 def is_file_fault(error: Exception) -> bool:
+    """Whether a Spark job failed because of what a file holds."""
     from_spark = isinstance(error, (PySparkException, Py4JJavaError))
-    return from_spark and any(condition in str(error) for condition in _FILE_FAULTS + _VALUE_FAULTS)
+    return from_spark and any(condition in str(error) for condition in _FILE_FAULTS + _SCHEMA_FAULTS + _VALUE_FAULTS)
+
+
+def period_in_path() -> dict[str, Column]:
+    """The ``source_year`` and ``source_month`` in the name of a row's monthly file, or folder of parts."""
+    period = F.substring_index("_metadata.file_path", "_tripdata_", -1)
+    return {
+        "source_year": F.substring(period, 1, 4).try_cast("int"),
+        "source_month": F.substring(period, 6, 2).try_cast("int"),
+    }
 
 
 def find_files(spark: SparkSession, folder: str, years: Years) -> list[MonthlyFile]:
-    """List the folder once and read the footer of each expected file that is there."""
+    """List the folder once and read the footers of the expected files that are there.
+
+    One job merges the schemas of a fleet's year. Only if they conflict, or a footer is damaged, are
+    that year's files looked at one by one.
+    """
     storage = FileSystem(spark, folder)
     if not storage.exists(folder):
         raise FileNotFoundError(f"There is no source folder {folder}")
     listed = set(storage.names(folder))
-    months = [MonthlyFile(folder, *delivery) for delivery in itertools.product(FLEETS, years, range(1, 13))]
-    files = [replace(file, present=file.name in listed) for file in months]
-    return _probe(files, lambda file: _as_wall_clock(spark.read.parquet(file.path).schema))
+    missing, by_year = [], defaultdict(list)
+    for delivery in itertools.product(FLEETS, years, range(1, 13)):
+        file = MonthlyFile(folder, *delivery)
+        if file.name in listed:
+            by_year[file.fleet, file.year].append(replace(file, present=True))
+        else:
+            missing.append(file)
+
+    def merged_schema(files: Sequence[MonthlyFile]) -> StructType:
+        return _as_wall_clock(spark.read.parquet(*(file.path for file in files), mergeSchema=True).schema)
+
+    return missing + _probe(list(by_year.values()), merged_schema)
 
 
 def decode_each(spark: SparkSession, files: Sequence[MonthlyFile]) -> list[MonthlyFile]:
     """Read every file to its end, to find damage and bad values that its footer does not show."""
 
-    def decode(file: MonthlyFile) -> StructType | None:
-        if file.schema is not None:
-            _read_layout(spark, [file]).write.format("noop").mode("append").save()
-        return file.schema
+    def decode(alone: Sequence[MonthlyFile]) -> StructType:
+        (file,) = alone
+        schema = _as_wall_clock(spark.read.parquet(file.path, mergeSchema=True).schema)
+        _read_layout(spark, [replace(file, schema=schema)]).write.format("noop").mode("append").save()
+        return schema
 
-    return _probe(files, decode)
+    ruled_out = [file for file in files if file.schema is None]
+    return ruled_out + _probe([[file] for file in files if file.schema is not None], decode)
 
 
 def read_files(spark: SparkSession, files: Sequence[MonthlyFile]) -> DataFrame:
@@ -104,21 +130,24 @@ def read_files(spark: SparkSession, files: Sequence[MonthlyFile]) -> DataFrame:
 
 
 def _probe(
-    files: Sequence[MonthlyFile], schema_of: Callable[[MonthlyFile], StructType | None]
+    groups: Sequence[Sequence[MonthlyFile]], schema_of: Callable[[Sequence[MonthlyFile]], StructType]
 ) -> list[MonthlyFile]:
-    """Try each file in a Spark job of its own, so that a bad one fails alone."""
+    """Give each group's files their common schema. A group that fails is retried file by file."""
 
-    def attempt(file: MonthlyFile) -> MonthlyFile:
+    def attempt(files: Sequence[MonthlyFile]) -> list[MonthlyFile]:
         try:
-            return replace(file, schema=schema_of(file)) if file.present else file
+            schema = schema_of(files)
         except Exception as error:
             if not is_file_fault(error):
                 raise
-            log.warning("Skipping %s, which cannot be read", file.path)
-            return replace(file, schema=None)
+            if len(files) > 1:
+                return _probe([[file] for file in files], schema_of)
+            log.warning("Skipping %s, which cannot be read", files[0].path)
+            schema = None
+        return [replace(file, schema=schema) for file in files]
 
     with ThreadPoolExecutor(_CONCURRENT_PROBES) as pool:
-        return list(pool.map(attempt, files))
+        return [file for files in pool.map(attempt, groups) for file in files]
 
 
 def _as_wall_clock(schema: StructType) -> StructType:
@@ -132,8 +161,6 @@ def _read_layout(spark: SparkSession, alike: Sequence[MonthlyFile]) -> DataFrame
     found = {field.name.lower(): field.dataType for field in alike[0].schema}
     declared = schemas.MONTHLY_FILE[alike[0].fleet]
     rows = spark.read.schema(alike[0].schema).parquet(*(file.path for file in alike))
-    # A "file" can also be a folder of parts, so the month comes from the path, not the base name.
-    period = F.substring_index("_metadata.file_path", "_tripdata_", -1)
 
     def conformed(field: StructField) -> Column:
         if field.name not in found:
@@ -149,6 +176,5 @@ def _read_layout(spark: SparkSession, alike: Sequence[MonthlyFile]) -> DataFrame
     }
     return rows.withColumns(codes_stored_as_fractions).select(
         *(conformed(field).alias(field.name) for field in declared),
-        F.substring(period, 1, 4).cast("int").alias("source_year"),
-        F.substring(period, 6, 2).cast("int").alias("source_month"),
+        *(value.alias(name) for name, value in period_in_path().items()),
     )

@@ -1,12 +1,14 @@
 """The streaming jobs by name, each wired to an inbox and to its tables in a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripcarbon.domain import FLEETS
 from tripcarbon.sources import schemas
 from tripcarbon.sources.fleets import combine_fleets
 from tripcarbon.sources.inputs import InputTables
+from tripcarbon.sources.monthly_files import period_in_path
 from tripcarbon.sources.warehouse import Warehouse
 from tripcarbon.streaming import demand, emissions, intake, monitoring
 from tripcarbon.streaming.runner import read_inbox
@@ -28,7 +30,14 @@ def arrivals(spark: SparkSession, job: str, inbox: str) -> DataFrame:
     """The stream that a job reads: text lines from ``inbox/text``, or raw trips from a folder per fleet."""
     if job == "accepted_lines":
         return read_inbox(spark, f"{inbox}/text", schemas.TEXT_TRIPS)
-    return combine_fleets({f: read_inbox(spark, f"{inbox}/{f}", schemas.FLEET_TABLE[f]) for f in FLEETS})
+    streams = {fleet: read_inbox(spark, f"{inbox}/{fleet}", schemas.FLEET_TABLE[fleet]) for fleet in FLEETS}
+    return combine_fleets({fleet: _with_period(rows) for fleet, rows in streams.items()})
+
+
+def _with_period(rows: DataFrame) -> DataFrame:
+    """Rows without a source year and month take those in the name of their file."""
+    neither = F.raise_error(F.concat(F.lit("No source year and month for the rows of "), "_metadata.file_path"))
+    return rows.withColumns({name: F.coalesce(name, named, neither) for name, named in period_in_path().items()})
 
 
 def start_job(
