@@ -136,7 +136,8 @@ def test_both_walks_handle_zones_without_pickups_or_dropoffs(spark, local_route_
     routes = [(1, 1), (1, 2), (1, 2), (2, 3), (4, 1)]
     rows = [trip(miles=n + 1, pu_location_id=start, do_location_id=end) for n, (start, end) in enumerate(routes)]
     found = zone_walk.long_run_shares(raw_trips(spark, rows), 0.4, 1e-4, local_route_limit)
-    assert tuples(found) == [approx(row, abs=1e-4) for row in stationary_shares(pd.DataFrame(routes, columns=ROUTE), 0.4)]
+    expected = stationary_shares(pd.DataFrame(routes, columns=ROUTE), 0.4)
+    assert tuples(found) == [approx(row, abs=1e-4) for row in expected]
 
 
 def test_bootstrap_intervals_span_about_two_standard_errors(spark, medium_tables):

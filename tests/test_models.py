@@ -124,7 +124,8 @@ def test_planted_meter_faults_get_the_highest_scores(spark, tmp_path):
     reversal = {**faults[1], "fare_amount": -400.0}
     found = estimates.unusual_trip_scores(spark, write_tables(tmp_path, [*faults, *honest, reversal]))
     assert found.count() == len(faults) + len(honest)
-    assert tuples(found.where("is_unusual"), F.day("pickup_ts"), "main_signal") == [(1, "speed"), (2, "fare"), (3, "route")]
+    flagged = tuples(found.where("is_unusual"), F.day("pickup_ts"), "main_signal")
+    assert flagged == [(1, "speed"), (2, "fare"), (3, "route")]
 
 
 def test_every_clean_trip_gets_one_finite_score_and_few_are_unusual(spark, awkward_tables, medium_tables):

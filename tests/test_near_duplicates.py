@@ -57,6 +57,8 @@ def test_a_diagonal_link_can_hang_on_a_fraction_of_a_second(spark):
     assert [count for *_, count in clusters(spark, pair(1, 0.4) + pair(2, 0.6))] == [2]
 
 
-@pytest.mark.parametrize("trips", [[], [trip(), trip(), trip(fleet="green"), trip(passengers=2), trip(miles=2.01), trip(None)]])
+@pytest.mark.parametrize(
+    "trips", [[], [trip(), trip(), trip(fleet="green"), trip(passengers=2), trip(miles=2.01), trip(None)]]
+)
 def test_trips_that_are_not_alike_form_no_cluster(spark, trips):
     assert clusters(spark, trips) == []

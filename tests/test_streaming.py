@@ -81,7 +81,8 @@ def test_a_crash_between_the_two_intake_tables_doubles_no_line(deliver, warehous
 
 def test_a_late_row_unites_two_spells_across_new_year(deliver):
     early, late = datetime(2023, 12, 31, 23, 45), datetime(2024, 1, 1, 0, 5)
-    apart = deliver("zone_spells", [trip(early), trip(early), trip(late), trip(late), trip("2024-01-01 00:15:00.000001")])
+    just_too_late = trip("2024-01-01 00:15:00.000001")
+    apart = deliver("zone_spells", [trip(early), trip(early), trip(late), trip(late), just_too_late])
     assert tuples(demand.busy_spells(apart)) == []
     united = deliver("zone_spells", [trip("2023-12-31 23:55:00", fleet="green")])
     assert tuples(demand.busy_spells(united)) == [(1, early, late, 5, 10.0)]

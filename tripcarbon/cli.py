@@ -207,6 +207,7 @@ _COMMANDS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per entry of ``_COMMANDS``, described by the docstring of its action."""
     parser = argparse.ArgumentParser(prog="tripcarbon", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (action, arguments) in _COMMANDS.items():
@@ -218,6 +219,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command, print the rows that it returns, and give the exit status."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tripcarbon").setLevel(logging.INFO)

@@ -16,6 +16,7 @@ _SECONDS_FROM_YEAR_ONE_TO_1970 = 719_162 * SECONDS_PER_DAY
 
 
 def new_year(year: int) -> Column:
+    """The first instant of a year."""
     return F.lit(f"{year:04d}-01-01").cast("timestamp_ntz")
 
 
@@ -28,6 +29,7 @@ def epoch_seconds(timestamp: Column) -> Column:
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
+    """The inverse of ``epoch_seconds``."""
     return new_year(1970) + seconds * F.expr("INTERVAL '1' SECOND")
 
 
@@ -42,6 +44,7 @@ def miles_per_hour(miles: Column, seconds: Column) -> Column:
 
 
 def has_both_times() -> Column:
+    """Whether a trip's duration is known."""
     return F.col("pickup_ts").isNotNull() & F.col("dropoff_ts").isNotNull()
 
 

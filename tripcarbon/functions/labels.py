@@ -19,6 +19,7 @@ MONTHLY_PATH_PATTERN = rf"/{_MONTHLY_FILE}(?:/|\z)"
 
 
 def weekday_name(timestamp: Column) -> Column:
+    """The full English name, whatever the session's locale."""
     return F.get(F.lit(WEEKDAYS), F.dayofweek(timestamp) - 1)
 
 
@@ -39,15 +40,17 @@ def month_label(month: Column) -> Column:
 
 
 def vehicle_type_of(fleet: Column) -> Column:
+    """The name under which the factor table lists a fleet's cabs."""
     return _translate(fleet, VEHICLE_TYPE_OF_FLEET)
 
 
 def fleet_number(fleet: Column) -> Column:
-    """A fleet's position in ``FLEETS``. ``fleet_name`` turns it back."""
+    """A fleet's position in ``FLEETS``."""
     return _translate(fleet, {name: number for number, name in enumerate(FLEETS)})
 
 
 def fleet_name(number: Column) -> Column:
+    """The inverse of ``fleet_number``."""
     return _translate(number, dict(enumerate(FLEETS)))
 
 

@@ -12,6 +12,7 @@ from tripcarbon.functions.clock import trip_seconds
 
 
 def has_passengers() -> Column:
+    """An unknown count fails."""
     passengers = F.col("passenger_count")
     return passengers.isNotNull() & (passengers > 0)
 
@@ -23,11 +24,13 @@ def has_distance() -> Column:
 
 
 def within_distance_limit(limits: Limits = DEFAULT_LIMITS) -> Column:
+    """An unknown distance passes here and fails ``has_distance``."""
     miles = F.col("trip_distance")
     return miles.isNull() | (miles <= limits.max_miles)
 
 
 def plausible_distance(limits: Limits = DEFAULT_LIMITS) -> Column:
+    """Both distance rules together."""
     return has_distance() & (F.col("trip_distance") <= limits.max_miles)
 
 
@@ -37,6 +40,7 @@ def plausible_duration(limits: Limits = DEFAULT_LIMITS) -> Column:
 
 
 def is_valid(limits: Limits = DEFAULT_LIMITS) -> Column:
+    """All rules together."""
     return has_passengers() & plausible_distance(limits) & plausible_duration(limits)
 
 

@@ -14,4 +14,5 @@ def set_of(member: Column) -> Column:
 
 
 def set_size(members: Column) -> Column:
+    """The number of members; a null set has none."""
     return F.coalesce(F.bit_count(members), F.lit(0))

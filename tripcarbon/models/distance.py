@@ -31,11 +31,13 @@ class DistanceModel:
 
 
 def has_usable_fare_and_time() -> Column:
+    """Whether a raw row has the two readings from which miles are estimated."""
     fare = F.col("fare_amount")
     return (fare > 0) & (fare <= MAX_FARE) & has_both_times() & rules.plausible_duration()
 
 
 def lacks_distance() -> Column:
+    """Whether the meter recorded no miles: null, NaN, zero or less."""
     return ~rules.has_distance() | F.isnan("trip_distance")
 
 

@@ -16,6 +16,7 @@ _PRIOR_TRIPS = {"pu_location_id": 20, "hour_of_day": 200}
 
 
 def is_long() -> Column:
+    """The outcome that is predicted."""
     return F.col("trip_distance") >= LONG_TRIP_MILES
 
 

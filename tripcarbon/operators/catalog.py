@@ -45,6 +45,7 @@ def newest_editions(listings: DataFrame) -> DataFrame:
 
 
 def winning_reissues(catalog: DataFrame) -> DataFrame:
+    """For each month that has been reissued, the ``edition`` and ``file_id`` that replace it."""
     return newest_editions(monthly_listings(catalog).where(F.col("edition") > FIRST_EDITION))
 
 

@@ -135,6 +135,8 @@ def threshold_sensitivity(
 
 
 class PartlyCleaned(NamedTuple):
+    """The rows that obey the rules that could be applied, and the names of those that could not."""
+
     rows: DataFrame
     skipped_rules: list[str]
 

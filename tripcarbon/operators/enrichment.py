@@ -12,6 +12,7 @@ from tripcarbon.operators.lookup import join_lookup
 
 
 def with_speed(staged: DataFrame) -> DataFrame:
+    """Add ``avg_mph``, which is null for a trip of unknown duration."""
     return staged.withColumn("avg_mph", miles_per_hour(F.col("trip_distance_mi"), trip_seconds()))
 
 
@@ -59,6 +60,7 @@ def enrich(trips: DataFrame, factors: DataFrame) -> DataFrame:
 
 
 def is_reported(years: Years = REPORT_YEARS) -> Column:
+    """Whether reports on ``years`` count an enriched trip."""
     return picked_up_in(years) & F.isnotnull("trip_co2_kgs")
 
 

@@ -15,14 +15,17 @@ FACTOR_COLUMNS = schemas.FACTORS.names
 
 
 def kg_per_mile() -> Column:
+    """Grams become kilograms before they meet the miles; the other order can differ in the last bit."""
     return F.col("co2_grams_per_mile") / 1000.0
 
 
 def is_fleet_type() -> Column:
+    """Whether a row is for a fleet's vehicle type. Look-alikes in case or spaces are not."""
     return F.col("vehicle_type").isin(VEHICLE_TYPES)
 
 
 def distinct_factors(factors: DataFrame) -> DataFrame:
+    """Merge rows that agree in all six columns. Different rows of one vehicle type all stay."""
     return factors.select(FACTOR_COLUMNS).distinct()
 
 

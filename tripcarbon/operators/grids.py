@@ -9,14 +9,17 @@ from tripcarbon.domain import Years
 
 
 def numbers(first: int, last: int) -> Column:
+    """An axis of whole numbers, both ends included."""
     return F.sequence(F.lit(first), F.lit(last))
 
 
 def each_year(years: Years) -> Column:
+    """An axis of year numbers."""
     return numbers(years.first, years.last)
 
 
 def each_day(years: Years) -> Column:
+    """An axis of all dates in ``years``."""
     return F.sequence(F.lit(f"{years.first}-01-01").cast("date"), F.lit(f"{years.last}-12-31").cast("date"))
 
 

@@ -19,10 +19,12 @@ LAST_COMMON_WEEK = 52
 
 
 def is_common_week() -> Column:
+    """Whether a trip lies in an ISO week that every year has."""
     return F.col("week_of_year") <= LAST_COMMON_WEEK
 
 
 def hour_profile(trips: DataFrame) -> DataFrame:
+    """Trips and their mean CO2 per fleet and pickup hour, from midnight on."""
     keys = ["vehicle_type", "hour_of_day"]
     return co2_totals(trips, *keys).select(*keys, "trip_count", mean_co2()).orderBy(keys)
 
@@ -61,6 +63,7 @@ def week_profile(trips: DataFrame) -> DataFrame:
 
 
 def month_profile(trips: DataFrame) -> DataFrame:
+    """Trips and their total and mean CO2 per fleet and month, from January on."""
     keys = ["vehicle_type", "month_of_year"]
     label = month_label(F.col("month_of_year")).alias("month_label")
     totals = co2_totals(trips, *keys)

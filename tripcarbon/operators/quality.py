@@ -85,6 +85,7 @@ def checks_by_stage(
 
 
 def is_failure() -> Column:
+    """Whether a row of a check report fails the verdict. Warnings never do."""
     return ~F.col("passed") & (F.col("severity") == "error")
 
 

@@ -36,13 +36,17 @@ def clean_tables(
 def store_clean_trips(
     warehouse: Warehouse, raw: DataFrame, years: Years | None = None, limits: Limits = DEFAULT_LIMITS
 ) -> None:
-    """Replace the clean trips of ``years``, or all, and note which fleet-years had raw rows."""
+    """Replace the clean trips of ``years``, or all, and note which fleet-years had raw rows.
+
+    The tasks that merge the copies also write the table, each one file per fleet-year. That keeps it
+    at one shuffle, and spreads even a fleet-year that holds most of the trips over all tasks.
+    """
     if years is None:
-        warehouse.clean_trips.overwrite(clean(raw, limits))
+        warehouse.clean_trips.overwrite(clean(raw, limits), clustered=True)
         warehouse.cleaned_years.overwrite(raw.select(FLEET_YEAR).distinct())
         return
     in_years = filed_in(years)
-    warehouse.clean_trips.replace(clean(raw.where(in_years), limits), years.as_partitions())
+    warehouse.clean_trips.replace(clean(raw.where(in_years), limits), years.as_partitions(), clustered=True)
     cleaned = raw.where(in_years).select(FLEET_YEAR)
     if warehouse.cleaned_years.exists():
         cleaned = cleaned.unionByName(warehouse.cleaned_years.read().where(~in_years))
@@ -50,6 +54,7 @@ def store_clean_trips(
 
 
 def store_factors(warehouse: Warehouse, factors: DataFrame) -> None:
+    """Replace the factor table with the distinct rows of ``factors``."""
     warehouse.factors.overwrite(distinct_factors(factors))
 
 

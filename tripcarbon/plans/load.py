@@ -81,6 +81,7 @@ def load_tables(warehouse: Warehouse, inputs: InputTables, years: Years = REPORT
 
 
 def write_summaries(warehouse: Warehouse, years: Years = REPORT_YEARS) -> None:
+    """Describe the stored raw trips of ``years`` in ``raw_summary``, and the factors in ``factor_profile``."""
     warehouse.publish("raw_summary", raw_summary(warehouse.raw_trips.read(), years))
     warehouse.publish("factor_profile", factor_profile(warehouse.raw_factors.read()))
 

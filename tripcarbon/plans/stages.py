@@ -74,6 +74,7 @@ def run_stage(warehouse: Warehouse, settings: RunSettings, stage: str) -> None:
 
 
 def finished_stages(warehouse: Warehouse, settings: RunSettings) -> list[str]:
+    """The stages whose stored output is complete and was made with these settings."""
     recorded = _recorded(warehouse)
     return [stage for stage in STAGES if _entries([stage], settings) <= recorded]
 

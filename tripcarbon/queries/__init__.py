@@ -17,6 +17,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
+    """Every public function of the query modules, by name."""
     return {
         name: function
         for module in (deliveries, hygiene, carbon, traffic, estimates, streams)
@@ -26,6 +27,7 @@ def all_queries() -> dict[str, Query]:
 
 
 def has_sql(name: str) -> bool:
+    """Whether there is a statement of that name for ``sql_for``."""
     return resources.files(__name__).joinpath("sql", f"{name}.sql").is_file()
 
 

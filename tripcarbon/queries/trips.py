@@ -7,6 +7,7 @@ from tripcarbon.sources.inputs import InputTables
 
 
 def raw(spark: SparkSession, tables: str) -> DataFrame:
+    """Every row of both fleets as delivered."""
     return InputTables(spark, tables).raw_trips()
 
 
@@ -16,12 +17,15 @@ def valid(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, tables: str, with_zones: bool = False) -> DataFrame:
+    """The distinct valid trips, optionally with their two zone ids."""
     return (cleaning.clean_with if with_zones else cleaning.clean)(raw(spark, tables))
 
 
 def enriched(spark: SparkSession, tables: str, with_zones: bool = False) -> DataFrame:
+    """The clean trips with CO2, speed and calendar features."""
     return enrichment.enrich(clean(spark, tables, with_zones), InputTables(spark, tables).factors())
 
 
 def reported(spark: SparkSession, tables: str, with_zones: bool = False) -> DataFrame:
+    """The enriched trips of the report years that have a CO2 figure."""
     return enrichment.reported(enriched(spark, tables, with_zones))

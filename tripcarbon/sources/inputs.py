@@ -22,6 +22,7 @@ class InputTables:
         return combine_fleets({fleet: self.fleet_table(fleet) for fleet in FLEETS})
 
     def fleet_table(self, fleet: str) -> DataFrame:
+        """All rows of one fleet's monthly files, under the meter's own column names."""
         return self._read(f"{fleet}_tripdata", schemas.FLEET_TABLE[fleet])
 
     def fleet_tables_as_stored(self) -> dict[str, DataFrame]:
@@ -29,22 +30,28 @@ class InputTables:
         return {fleet: self.spark.read.parquet(self._path(f"{fleet}_tripdata")) for fleet in FLEETS}
 
     def factors(self) -> DataFrame:
+        """The emission factors as kept by hand, repeated rows included."""
         return self._read("vehicle_emissions", schemas.FACTORS)
 
     def revisions(self) -> DataFrame:
+        """Dated changes to the factors."""
         return self._read("emission_revisions", schemas.REVISIONS)
 
     def zones(self) -> DataFrame:
+        """The name and borough of each zone."""
         return self._read("taxi_zones", schemas.ZONES)
 
     def catalog(self) -> DataFrame:
+        """The publisher's list of files and their editions."""
         return self._read("trip_files", schemas.CATALOG)
 
     def reissued_trips(self) -> DataFrame:
+        """The rows of all republished files, by ``file_id`` and with common timestamp names."""
         names = {"pickup_datetime": "pickup_ts", "dropoff_datetime": "dropoff_ts"}
         return self._read("reissued_trips", schemas.REISSUED_TRIPS).withColumnsRenamed(names)
 
     def text_trips(self) -> DataFrame:
+        """The lines that garages have uploaded, all values still text."""
         return self._read("text_trips", schemas.TEXT_TRIPS)
 
     def _read(self, name: str, schema: StructType) -> DataFrame:

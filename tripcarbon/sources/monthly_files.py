@@ -60,6 +60,7 @@ class MonthlyFile:
 
     @property
     def status(self) -> str:
+        """What the load manifest says about the file."""
         if not self.present:
             return "missing"
         return "unreadable" if self.schema is None else "loaded"

@@ -51,7 +51,7 @@ class StoredTable:
     """A folder of Parquet (or CSV) files, optionally divided by ``partition_by``.
 
     Writing to a divided table shuffles the rows to even out file sizes. Pass ``clustered`` to skip
-    that where each task already holds few partitions, as after reading a table that is divided alike.
+    that where the tasks are even already and each holds only a few partitions.
     A stream passes its ``batch_id`` when it writes, and asks ``holds_batch`` to recognise a replay.
     """
 
@@ -62,16 +62,19 @@ class StoredTable:
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
+        writers_per_partition: int = 4,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = list(partition_by)
         self._format = file_format
         self._options = dict(options or {})
+        self._writers_per_partition = writers_per_partition
         self._files = FileSystem(spark, self.path)
         self._last_seen = 0
 
     def exists(self) -> bool:
+        """Whether anything has been published, if only an empty table."""
         return self._latest().number > 0
 
     def read(self, partitions: Sequence[Partition] = _WHOLE_TABLE) -> DataFrame:
@@ -100,6 +103,7 @@ class StoredTable:
         return sorted(unused)
 
     def holds_batch(self, batch_id: int) -> bool:
+        """Whether a stream's batch, or a later one, has been written."""
         return batch_id <= self._latest().batch_id
 
     def create(self, schema: StructType) -> None:
@@ -182,8 +186,10 @@ class StoredTable:
     def _write(self, rows: DataFrame, clustered: bool = False, within: Sequence[Partition] = _WHOLE_TABLE) -> str:
         """Write ``rows`` into a new folder and return its name. A write that fails leaves nothing."""
         if self.partition_by and not clustered:
-            # Unlike repartition, this splits a partition that is too large for one task.
-            rows = rows.hint("rebalance", *self.partition_by)
+            # Rows that come from several tasks go to several writers, and rebalancing splits further
+            # whatever is still too large for one.
+            writer = F.spark_partition_id() % self._writers_per_partition
+            rows = rows.withColumn("_writer", writer).hint("rebalance", *self.partition_by, "_writer").drop("_writer")
         name = f"write=w{uuid.uuid4().hex}"
         folder = f"{self.path}/{name}"
         try:

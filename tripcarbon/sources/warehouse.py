@@ -10,7 +10,8 @@ from tripcarbon.sources.table import StoredTable
 
 # A table that is not listed is undivided Parquet.
 LAYOUTS = {
-    "raw_trips": {"partition_by": DELIVERY},
+    # A month's rows arrive together, so only a month that fills many tasks gets that many files.
+    "raw_trips": {"partition_by": DELIVERY, "writers_per_partition": 32},
     "clean_trips": {"partition_by": FLEET_YEAR},
     "counted_trips": {"partition_by": FLEET_YEAR},
     "quarantine": {"partition_by": FLEET_YEAR},
@@ -45,9 +46,11 @@ class Warehouse:
         return cls(spark, scratch_folder(spark))
 
     def table(self, name: str) -> StoredTable:
+        """The table of that name, which need not exist yet."""
         return StoredTable(self.spark, f"{self.root}/{name}", **LAYOUTS.get(name, {}))
 
     def table_names(self) -> list[str]:
+        """The tables that some job has begun to write."""
         return FileSystem(self.spark, self.root).names(self.root)
 
     def enriched_in(self, years: Years) -> DataFrame:
