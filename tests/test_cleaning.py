@@ -69,7 +69,7 @@ def test_rules_without_their_columns_are_skipped_with_a_warning(spark, caplog):
 def test_recleaning_one_year_with_other_limits_leaves_the_rest(spark, warehouse):
     raw = raw_trips(spark, [trip(miles=50, source_year=year) for year in (2023, 2024)])
     clean_job.store_clean_trips(warehouse, raw)
-    report = clean_job.clean_tables(warehouse, raw, factor_table(spark), Years(2024, 2024), Limits(max_miles=10))
+    report = clean_job.clean_years(warehouse, raw, factor_table(spark), Years(2024, 2024), Limits(max_miles=10))
 
     assert values(warehouse.clean_trips.read(), "source_year") == [2023]
     assert values(warehouse.cleaned_years.read(), "source_year") == [2023, 2024]

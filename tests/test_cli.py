@@ -32,6 +32,7 @@ def tables(tmp_path):
 def test_from_input_tables_to_findings_and_an_export(command, tables):
     assert "emitted 4.00000 kg CO2 over 10.00 miles" in command("run", tables, "--years", "2024", "--max-miles", "50")
     assert "2024-Jan" in command("show", "monthly_series")
+    assert "|10.0 " in command("query", "largest_carbon_trip", tables, "--stored")
     assert list(Path(command("export").strip()).glob("*.csv"))
     assert all("finished_stages/write=" in folder for folder in command("unused").split())
     with pytest.raises(SystemExit, match="1"):

@@ -15,7 +15,8 @@ from tests.comparison import assert_same_rows, relation
 from tripcarbon.domain import DELIVERY, FLEET_YEAR, ROUTE, TRIP_KEY
 from tripcarbon.models import bootstrap, zone_walk
 from tripcarbon.operators import cleaning, sampling, sketches, speeds
-from tripcarbon.queries import estimates, traffic, trips
+from tripcarbon.queries import estimates, traffic
+from tripcarbon.queries.scope import Trips
 
 
 @pytest.fixture(params=["awkward_tables", "medium_tables"])
@@ -74,11 +75,11 @@ def test_a_sample_holds_exactly_its_quota_of_distinct_clean_trips(spark, tables)
     sizes = relation("clean", tables).groupby(FLEET_YEAR).size()
     expected = {(*key, size / math.ceil(size / 100)): math.ceil(size / 100) for key, size in sizes.items()}
     assert Counter(tuples(sample, *FLEET_YEAR, "sample_weight")) == expected
-    assert sample.select(TRIP_KEY).exceptAll(trips.clean(spark, tables).distinct()).isEmpty()
+    assert sample.select(TRIP_KEY).exceptAll(Trips(spark, tables).clean().distinct()).isEmpty()
 
 
 def test_a_sample_is_unbiased_and_depends_on_the_seed_alone(spark, medium_tables):
-    clean = trips.clean(spark, medium_tables)
+    clean = Trips(spark, medium_tables).clean()
     sample = sampling.stratified_sample(clean, one_in=10).toArrow()
     assert_same_rows(sampling.stratified_sample(clean.repartition(7), one_in=10), sample)
     other = sampling.stratified_sample(clean, one_in=10, seed=1).toArrow()

@@ -1,5 +1,6 @@
 import math
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,9 +41,10 @@ def test_only_real_iso_timestamps_are_read(spark):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_a_strict_cast_names_the_column_and_the_value(spark, settings, ansi):
     settings("spark.sql.ansi.enabled", ansi)
-    assert_maps(spark, lambda _: casts.strict_cast("given", LongType()), "string", [("7", 7), (None, None)])
+    to_long = partial(casts.strict_cast, data_type=LongType(), name="given")
+    assert_maps(spark, to_long, "string", [("7", 7), (None, None)])
     with pytest.raises(Exception, match="Column given holds a value that is not a bigint: seven"):
-        assert_maps(spark, lambda _: casts.strict_cast("given", LongType()), "string", [("seven", None)])
+        assert_maps(spark, to_long, "string", [("seven", None)])
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kathmandu"])
@@ -50,7 +52,7 @@ def test_epoch_seconds_follow_the_wall_clock_in_any_session(spark, settings, zon
     settings("spark.sql.session.timeZone", zone)
     whole = [(datetime(2024, 3, 10, 2, 30), 1_710_037_800), (datetime(2024, 11, 3, 1, 30), 1_730_597_400)]
     cut = [(datetime(1970, 1, 1, 0, 0, 0, 900_000), 0), (datetime(1969, 12, 31, 23, 59, 59, 900_000), -1)]
-    assert_maps(spark, clock.epoch_seconds, "timestamp_ntz", [*whole, *cut, (None, None)])
+    assert_maps(spark, lambda _: clock.epoch_seconds("given"), "timestamp_ntz", [*whole, *cut, (None, None)])
     assert_maps(spark, clock.from_epoch_seconds, "bigint", [(seconds, moment) for moment, seconds in whole])
 
 

@@ -54,6 +54,16 @@ def test_drifting_files_are_conformed_by_name(warehouse, tmp_path, factor_file):
     assert values(warehouse.table("factor_profile").read(), "max_co2_grams") == [400]
 
 
+def test_other_spellings_and_nanoseconds_are_understood_and_unknown_columns_reported(spark, tmp_path, caplog):
+    pickup = IN_THE_SPRING_GAP.replace(microsecond=999_999)
+    spelled = {"VendorID": [2], "PULocationID": [7], "RatecodeID": [3.0], "mta_tax": [0.5], "note": ["new"]}
+    write_month(tmp_path, 1, tpep_pickup_datetime=pa.array([pickup], pa.timestamp("ns")), **spelled)
+    raw = monthly_files.read_files(spark, monthly_files.find_files(spark, str(tmp_path), YEAR))
+    found = tuples(raw, "pickup_ts", "vendor_id", "pu_location_id", "rate_code", "transit_tax")
+    assert found == [(pickup, 2, 7, 3, 0.5)]
+    assert "Ignoring the undeclared columns ['note']" in caplog.text
+
+
 def test_files_that_differ_only_in_their_columns_share_a_scan(spark, tmp_path):
     write_month(tmp_path, 1, airport_fee=[1.25])
     write_month(tmp_path, 2, Airport_fee=[1.75], note=["new"])

@@ -13,7 +13,8 @@ from tripcarbon.operators import findings
 from tripcarbon.operators.cleaning import clean
 from tripcarbon.operators.enrichment import enrich, reported
 from tripcarbon.operators.lookup import join_lookup, prefilter
-from tripcarbon.queries import all_queries, trips
+from tripcarbon.queries import all_queries
+from tripcarbon.queries.scope import Trips
 from tripcarbon.sources import scratch
 from tripcarbon.sources.inputs import InputTables
 
@@ -32,14 +33,14 @@ def steps(plan, name):
 
 
 def test_cleaning_reads_five_columns_and_shuffles_once(spark, small_tables, plan_of):
-    plan = plan_of(trips.clean(spark, small_tables))
+    plan = plan_of(Trips(spark, small_tables).clean())
     assert steps(plan, "Exchange") == 1
     assert [schema.count(":") for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)] == [5, 5]
     assert plan.count("LessThanOrEqual(trip_distance,100.0)") == 2
 
 
 def test_the_report_years_reach_the_scan_and_the_factors_are_broadcast(spark, small_tables, plan_of):
-    plan = plan_of(trips.reported(spark, small_tables))
+    plan = plan_of(Trips(spark, small_tables).reported())
     assert "GreaterThanOrEqual(tpep_pickup_datetime,2015-01-01T00:00)" in plan
     assert (steps(plan, "BroadcastHashJoin"), steps(plan, "SortMergeJoin")) == (1, 0)
 
@@ -65,7 +66,7 @@ def test_the_largest_trip_needs_no_sort_and_no_shuffle_of_trips(spark, small_tab
 
 
 def test_top_trips_are_cut_before_the_shuffle(spark, small_tables, plan_of):
-    assert "10, Partial" in plan_of(findings.top_trips_per_year(trips.reported(spark, small_tables)))
+    assert "10, Partial" in plan_of(findings.top_trips_per_year(Trips(spark, small_tables).reported()))
 
 
 @pytest.mark.parametrize(
@@ -86,7 +87,7 @@ def test_no_pairing_of_all_rows_no_python_and_no_single_task(spark, small_tables
 
 
 def test_a_lookup_over_the_size_limit_is_joined_by_a_shuffle(spark, small_tables, plan_of):
-    rows = trips.raw(spark, small_tables).select("pu_location_id", "trip_distance")
+    rows = Trips(spark, small_tables).raw().select("pu_location_id", "trip_distance")
     zones = InputTables(spark, small_tables).zones().withColumnRenamed("location_id", "pu_location_id")
     shuffled = join_lookup(rows, zones, ["pu_location_id"], broadcast_bytes=100)
     assert steps(plan_of(shuffled), "BroadcastExchange") == 0

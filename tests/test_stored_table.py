@@ -109,6 +109,14 @@ def test_compacting_merges_files_and_keeps_rows_and_last_batch(table, rows):
     assert (len(table.folders()), len(table.read().inputFiles()), table.holds_batch(0)) == (1, 4, True)
 
 
+def test_compacting_one_partition_leaves_the_files_of_the_others(table, rows):
+    table.append(rows((5, "yellow", 2024)))
+    files = set(table.read().inputFiles())
+    table.compact(YELLOW_2024)
+    assert tuples(table.read()) == [*FIRST_ROWS, (5, "yellow", 2024)]
+    assert (len(table.read(YELLOW_2024).inputFiles()), len(files & set(table.read().inputFiles()))) == (1, 3)
+
+
 def test_upsert_matches_null_keys_and_the_last_batch_is_remembered(table, rows):
     table.upsert(rows((7, "green", None), (8, "blue", 2024)), ["fleet", "year"], batch_id=3)
     table.append(rows())

@@ -11,6 +11,7 @@ from tripcarbon.domain import DEFAULT_LIMITS, REPORT_YEARS, Limits, Years
 from tripcarbon.operators.quality import is_failure
 from tripcarbon.plans import clean, enrich, load, refresh, reissues, report, stages, uploads
 from tripcarbon.queries import all_queries
+from tripcarbon.queries.scope import Scope
 from tripcarbon.session import build_session
 from tripcarbon.sources.inputs import InputTables
 from tripcarbon.sources.warehouse import Warehouse
@@ -66,7 +67,7 @@ def _gate_uploads(warehouse: Warehouse, args: Arguments) -> DataFrame:
 def _clean(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Clean some source years of the raw table, and list the checks that then fail."""
     raw, factors = warehouse.raw_trips.read(), warehouse.raw_factors.read()
-    return clean.clean_tables(warehouse, raw, factors, args.years, _limits(args)).where(is_failure())
+    return clean.clean_years(warehouse, raw, factors, args.years, _limits(args)).where(is_failure())
 
 
 def _append(warehouse: Warehouse, args: Arguments) -> None:
@@ -125,12 +126,14 @@ def _export(warehouse: Warehouse, args: Arguments) -> None:
 def _stream(warehouse: Warehouse, args: Arguments) -> None:
     """Run a streaming job on the files in an inbox."""
     rows = jobs.arrivals(warehouse.spark, args.job, args.inbox)
-    await_all(jobs.start_job(args.job, rows, warehouse, InputTables(warehouse.spark, args.tables), args.every))
+    lookups = InputTables(warehouse.spark, args.tables)
+    await_all(jobs.start_job(args.job, rows, warehouse, lookups, args.years, _limits(args), args.every))
 
 
 def _query(warehouse: Warehouse, args: Arguments) -> DataFrame:
-    """Answer a named query from the input tables, and store the answer as query_<name>."""
-    answer = all_queries()[args.query](warehouse.spark, args.tables)
+    """Answer a named query, and store the answer as query_<name>."""
+    scope = Scope(args.years, _limits(args), warehouse.root if args.stored else None)
+    answer = all_queries()[args.query](warehouse.spark, args.tables, scope)
     return warehouse.publish(f"query_{args.query}", answer)
 
 
@@ -140,8 +143,12 @@ def _show(warehouse: Warehouse, args: Arguments) -> DataFrame:
 
 
 def _compact(warehouse: Warehouse, args: Arguments) -> None:
-    """Rewrite a table that many appends have spread over small files."""
-    warehouse.table(args.table).compact()
+    """Rewrite a table, or some source years of it, that many appends have spread over small files."""
+    table = warehouse.table(args.table)
+    if args.source_years:
+        table.compact(args.source_years.as_partitions())
+    else:
+        table.compact()
 
 
 def _unused(warehouse: Warehouse, args: Arguments) -> None:
@@ -173,10 +180,12 @@ _ARGUMENTS = {
     "as_of": {"type": date.fromisoformat, "help": "day on which the revisions must be in force"},
     "--factor-file": {"help": "CSV file of emission factors"},
     "--years": {"type": Years.parse, "default": REPORT_YEARS, "help": "a year or a range (default: %(default)s)"},
+    "--source-years": {"type": Years.parse, "help": "a year or a range (default: the whole table)"},
     "--max-miles": {"type": float, "default": DEFAULT_LIMITS.max_miles, "help": "default: %(default)s"},
     "--max-seconds": {"type": int, "default": DEFAULT_LIMITS.max_seconds, "help": "default: %(default)s"},
     "--stage": {"choices": stages.STAGES, "help": "run only this stage, even if it has finished"},
     "--every": {"help": "keep running at an interval such as '5 minutes' instead of stopping when done"},
+    "--stored": {"action": "store_true", "help": "take trips and factors from the warehouse instead of the tables"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to print (default: %(default)s)"},
 }
 _LIMITS = ["--max-miles", "--max-seconds"]
@@ -198,10 +207,10 @@ _COMMANDS = {
     "report": (_report, ["--years"]),
     "report-year": (_report_year, ["year"]),
     "export": (_export, []),
-    "stream": (_stream, ["job", "inbox", "tables", "--every"]),
-    "query": (_query, ["query", "tables"]),
+    "stream": (_stream, ["job", "inbox", "tables", "--years", *_LIMITS, "--every"]),
+    "query": (_query, ["query", "tables", "--years", *_LIMITS, "--stored"]),
     "show": (_show, ["table"]),
-    "compact": (_compact, ["table"]),
+    "compact": (_compact, ["table", "--source-years"]),
     "unused": (_unused, []),
 }
 

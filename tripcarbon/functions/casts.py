@@ -40,9 +40,8 @@ def parse_number(text: Column) -> Column:
     return F.when(trimmed.rlike(_NUMBER_TEXT), finite(trimmed.try_cast("double")))
 
 
-def strict_cast(name: str, data_type: DataType) -> Column:
-    """Cast the named column, failing the job on a value that does not convert."""
-    value = F.col(name)
+def strict_cast(value: Column, data_type: DataType, name: str) -> Column:
+    """Cast a column, failing the job, with the column's ``name``, on a value that does not convert."""
     problem = f"Column {name} holds a value that is not a {data_type.simpleString()}: "
     failure = F.raise_error(F.concat(F.lit(problem), value.cast("string")))
     return F.coalesce(value.try_cast(data_type), F.when(value.isNotNull(), failure))

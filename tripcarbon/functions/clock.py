@@ -17,15 +17,15 @@ _SECONDS_FROM_YEAR_ONE_TO_1970 = 719_162 * SECONDS_PER_DAY
 
 def new_year(year: int) -> Column:
     """The first instant of a year."""
-    return F.lit(f"{year:04d}-01-01").cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{year:04d}-01-01'")
 
 
-def epoch_seconds(timestamp: Column) -> Column:
-    """Wall-clock seconds since 1970, with the fraction of the second cut off."""
+def epoch_seconds(column: str) -> Column:
+    """A timestamp column as wall-clock seconds since 1970, with the fraction of the second cut off."""
     # unix_timestamp is a bare division on zone-less values, several times cheaper than subtracting
     # timestamps, but it cuts towards zero, which is the wrong way before 1970.
-    early = (timestamp - new_year(1)).cast("long") - _SECONDS_FROM_YEAR_ONE_TO_1970
-    return F.when(timestamp >= new_year(1970), F.unix_timestamp(timestamp)).otherwise(early)
+    early = f"CAST({column} - TIMESTAMP_NTZ '0001-01-01' AS BIGINT) - {_SECONDS_FROM_YEAR_ONE_TO_1970}"
+    return F.expr(f"IF({column} >= TIMESTAMP_NTZ '1970-01-01', unix_timestamp({column}), {early})")
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
@@ -33,9 +33,14 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return new_year(1970) + seconds * F.expr("INTERVAL '1' SECOND")
 
 
+def from_epoch_nanos(nanos: Column) -> Column:
+    """Nanoseconds since 1970 as a timestamp, which keeps the microseconds."""
+    return new_year(1970) + F.call_function("div", nanos, F.lit(1_000)) * F.expr("INTERVAL '0.000001' SECOND")
+
+
 def trip_seconds() -> Column:
     """A trip's duration, both timestamps cut to whole seconds; null if either is unknown."""
-    return epoch_seconds(F.col("dropoff_ts")) - epoch_seconds(F.col("pickup_ts"))
+    return epoch_seconds("dropoff_ts") - epoch_seconds("pickup_ts")
 
 
 def miles_per_hour(miles: Column, seconds: Column) -> Column:

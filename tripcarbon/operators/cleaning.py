@@ -68,7 +68,7 @@ def only_new(arrived: DataFrame, stored: DataFrame, key: Sequence[str] = _GROUPI
     Only stored trips that began in the same second as an arrived one can match. A small delivery
     sheds all others at the scan, so that its shuffle does not grow with the table.
     """
-    pickup_second = F.coalesce(epoch_seconds(F.col("pickup_ts")), F.lit(0))
+    pickup_second = F.coalesce(epoch_seconds("pickup_ts"), F.lit(0))
     candidates = prefilter(stored, arrived, pickup_second)
     is_same = [F.col(f"arrived.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in key]
     return arrived.alias("arrived").join(candidates.alias("stored"), is_same, "left_anti")

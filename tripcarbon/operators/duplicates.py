@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripcarbon.domain import TRIP_KEY, TRIP_VALUES
+from tripcarbon.domain import FLEETS, TRIP_KEY, TRIP_VALUES
 from tripcarbon.functions.clock import has_both_times
 from tripcarbon.functions.labels import fleet_number
 from tripcarbon.functions.small_sets import set_of, set_size
@@ -22,16 +22,26 @@ def duplicate_groups(raw: DataFrame) -> DataFrame:
 
 
 def surviving_copies(trips: DataFrame) -> DataFrame:
-    """Clean trips that still count more than once, having been filed under several years or fleets."""
+    """Trips that count more than once even after cleaning, having been filed under several years or fleets.
+
+    ``trips`` must be valid but need not be distinct, so cleaning and comparing take one shuffle together.
+    A trip's set of filings has at most one member per fleet-year, however many copies there are.
+    """
+    filing = F.col("source_year").cast("long") * len(FLEETS) + fleet_number(F.col("fleet"))
+    fleets = F.transform("filings", lambda number: F.pmod(number, F.lit(len(FLEETS))))
+    years = F.transform("filings", lambda number: F.floor(number / len(FLEETS)).cast("int"))
+    copies = F.size("filings").cast("long")
     return (
         trips.where(has_both_times())
         .groupBy(TRIP_VALUES)
-        .agg(
-            F.count("*").alias("copies"),
-            set_size(set_of(fleet_number(F.col("fleet")))).alias("fleet_count"),
-            F.min("source_year").alias("first_source_year"),
-            F.max("source_year").alias("last_source_year"),
+        .agg(F.collect_set(filing).alias("filings"))
+        .where(copies > 1)
+        .select(
+            *TRIP_VALUES,
+            copies.alias("copies"),
+            F.size(F.array_distinct(fleets)).alias("fleet_count"),
+            F.array_min(years).alias("first_source_year"),
+            F.array_max(years).alias("last_source_year"),
+            (F.col("trip_distance") * (copies - 1)).alias("excess_miles"),
         )
-        .where(F.col("copies") > 1)
-        .withColumn("excess_miles", F.col("trip_distance") * (F.col("copies") - 1))
     )

@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripcarbon.domain import DELIVERY, FLEET_YEAR, PICKUP_MONTH, PICKUP_YEAR, REPORT_YEARS, TRIP_KEY, Years
+from tripcarbon.domain import (
+    DEFAULT_LIMITS,
+    DELIVERY,
+    FLEET_YEAR,
+    PICKUP_MONTH,
+    PICKUP_YEAR,
+    REPORT_YEARS,
+    TRIP_KEY,
+    Limits,
+    Years,
+)
 from tripcarbon.functions import rules
 from tripcarbon.functions.casts import finite
 from tripcarbon.functions.labels import vehicle_type_of
@@ -14,6 +24,7 @@ from tripcarbon.operators.factors import days_with_factor
 from tripcarbon.operators.layouts import narrow
 from tripcarbon.operators.lookup import join_lookup
 from tripcarbon.operators.series import monthly_totals
+from tripcarbon.sources.scratch import materialize
 
 
 def change_causes(trips: DataFrame, revisions: DataFrame, years: Years = REPORT_YEARS) -> DataFrame:
@@ -87,14 +98,19 @@ def filed_months(raw: DataFrame) -> DataFrame:
 
 
 def reissue_impact(
-    raw: DataFrame, catalog: DataFrame, reissued: DataFrame, factors: DataFrame, years: Years = REPORT_YEARS
+    raw: DataFrame,
+    catalog: DataFrame,
+    reissued: DataFrame,
+    factors: DataFrame,
+    years: Years = REPORT_YEARS,
+    limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """How taking in the reissued files would change each pickup month's reported trips and CO2.
 
     A trip that a reissue drops is not lost if another file of its year holds a copy, so whole
     fleet-years are compared, but only those with a reissue, and both editions in one shuffle.
     """
-    winners = winning_reissues(catalog)
+    winners = materialize(winning_reissues(catalog))
     affected = join_lookup(raw, winners, FLEET_YEAR, "left_semi")
     first_editions = join_lookup(affected, winners, DELIVERY).select(
         *TRIP_KEY, F.lit(True).alias("before"), F.isnull("edition").alias("after")
@@ -102,7 +118,7 @@ def reissue_impact(
     later_editions = reissued_rows(reissued, winners).select(
         *TRIP_KEY, F.lit(False).alias("before"), F.lit(True).alias("after")
     )
-    rows = narrow(first_editions.unionByName(later_editions), "before", "after").where(rules.is_valid())
+    rows = narrow(first_editions.unionByName(later_editions), "before", "after").where(rules.is_valid(limits))
     trips = count_copies(rows, F.bool_or("before").alias("before"), F.bool_or("after").alias("after"))
     co2 = F.col("trip_co2_kgs")
     return (
@@ -117,7 +133,9 @@ def reissue_impact(
     )
 
 
-def voided_trips(raw: DataFrame, factors: DataFrame, years: Years = REPORT_YEARS) -> DataFrame:
+def voided_trips(
+    raw: DataFrame, factors: DataFrame, years: Years = REPORT_YEARS, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """Per fleet and pickup year, the reported trips and CO2, and the part whose fare was taken back.
 
     A meter voids a trip by filing it again with the fare negated. Cleaning merges the two rows and
@@ -125,7 +143,7 @@ def voided_trips(raw: DataFrame, factors: DataFrame, years: Years = REPORT_YEARS
     """
     fare, co2 = finite(F.col("fare_amount")), F.col("trip_co2_kgs")
     is_voided = ((F.max(fare) > 0) & (F.min(fare) == -F.max(fare))).alias("is_voided")
-    trips = count_copies(narrow(raw, "fare_amount").where(rules.is_valid()), is_voided)
+    trips = count_copies(narrow(raw, "fare_amount").where(rules.is_valid(limits)), is_voided)
     return (
         reported(enrich(trips, factors), years)
         .groupBy(PICKUP_YEAR)

@@ -30,7 +30,7 @@ def near_duplicate_clusters(trips: DataFrame, tolerance_seconds: int = 60) -> Da
     tolerance. A cluster is everything that chains of such links connect. ``trips`` must be valid but
     may still hold exact copies, which are merged only among the few trips that could be linked.
     """
-    x, y = (F.floor(epoch_seconds(F.col(name)) / tolerance_seconds) for name in ("pickup_ts", "dropoff_ts"))
+    x, y = (F.floor(epoch_seconds(name) / tolerance_seconds) for name in ("pickup_ts", "dropoff_ts"))
     points = trips.where(has_both_times()).select(*TRIP_KEY, x.alias("x"), y.alias("y"))
     suspects = materialize(_with_company(points).distinct())
     roots = component_roots(_linked_squares(_at_borders(suspects, tolerance_seconds)))

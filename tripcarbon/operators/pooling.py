@@ -22,7 +22,7 @@ def pooling_savings(trips: DataFrame) -> DataFrame:
     """
     can_pool = (F.col("passenger_count") == 1) & F.isnotnull("pu_location_id") & F.isnotnull("do_location_id")
     place_in_queue = {
-        "quarter_hour": F.floor(epoch_seconds(F.col("pickup_ts")) / QUARTER_HOUR_SECONDS),
+        "quarter_hour": F.floor(epoch_seconds("pickup_ts") / QUARTER_HOUR_SECONDS),
         **{zone: F.col(zone) for zone in ROUTE},
         "co2": F.col("trip_co2_kgs"),
     }

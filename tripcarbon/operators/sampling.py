@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcarbon.domain import FLEET_YEAR, TRIP_KEY, TRIP_VALUES
-from tripcarbon.operators.lookup import join_lookup
-from tripcarbon.sources.scratch import materialize
 
 _LOTS = 2**20
 
@@ -22,12 +20,10 @@ def stratified_sample(trips: DataFrame, one_in: int = 100, seed: int = 0) -> Dat
     # A large stratum fills its quota long before twice its expected share of the lots, so all later
     # lots count as one. A stratum that does reach them is small.
     last_lot = math.ceil(2 * _LOTS / one_in)
-    tickets = (
-        materialize(trips)
-        .withColumn("ticket", F.xxhash64(F.lit(seed), *TRIP_KEY))
-        .withColumn("lot", F.least(F.pmod("ticket", F.lit(_LOTS)), F.lit(last_lot)))
-    )
-    drawn = join_lookup(tickets, _closing_lots(tickets, one_in), FLEET_YEAR, "inner")
+    tickets = trips.withColumn("ticket", F.xxhash64(F.lit(seed), *TRIP_KEY))
+    tickets = tickets.withColumn("lot", F.least(F.pmod("ticket", F.lit(_LOTS)), F.lit(last_lot)))
+    # There is one closing lot per fleet and year. Counting and drawing share the shuffle behind ``trips``.
+    drawn = tickets.join(F.broadcast(_closing_lots(tickets, one_in)), FLEET_YEAR)
     lowest_first = Window.partitionBy(*FLEET_YEAR, "lot").orderBy("ticket", *TRIP_VALUES)
     return (
         drawn.where(F.col("lot") <= F.col("closing_lot"))

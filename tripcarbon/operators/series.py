@@ -127,8 +127,8 @@ def by_driving_hour(trips: DataFrame) -> DataFrame:
     hours = F.sequence(F.floor(start / SECONDS_PER_HOUR), F.floor((end - 1) / SECONDS_PER_HOUR))
     driven = F.least(end, (hour + 1) * SECONDS_PER_HOUR) - F.greatest(start, hour * SECONDS_PER_HOUR)
     return (
-        trips.withColumn("start", epoch_seconds(F.col("pickup_ts")))
-        .withColumn("end", F.coalesce(epoch_seconds(F.col("dropoff_ts")), start + 1))
+        trips.withColumn("start", epoch_seconds("pickup_ts"))
+        .withColumn("end", F.coalesce(epoch_seconds("dropoff_ts"), start + 1))
         .withColumn("hour", F.explode(hours))
         .groupBy("vehicle_type", hour)
         .agg(

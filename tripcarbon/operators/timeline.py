@@ -27,7 +27,7 @@ def longest_gaps(trips: DataFrame, years: Years = REPORT_YEARS, count: int = 100
     start, end = F.col("start"), F.col("end")
     seconds = (
         trips.where(picked_up_in(years))
-        .select(epoch_seconds(F.col("pickup_ts")).alias("second"), "fleet")
+        .select(epoch_seconds("pickup_ts").alias("second"), "fleet")
         .distinct()
         .withColumn("day", F.floor(F.col("second") / SECONDS_PER_DAY))
     )

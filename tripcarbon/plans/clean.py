@@ -20,17 +20,22 @@ def clean_tables(
     warehouse: Warehouse,
     raw: DataFrame,
     factors: DataFrame,
-    years: Years | None = None,
+    years: Years = REPORT_YEARS,
     limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """Store the clean trips and factors, verify what was stored, and return the check report.
+    """Replace all clean trips and the factors, verify the stored ``years``, and return the check report."""
+    store_clean_trips(warehouse, raw, limits=limits)
+    store_factors(warehouse, factors)
+    return verify_tables(warehouse, years, limits)
 
-    With ``years``, only those source years are replaced and checked. Without, the whole table is
-    replaced and the usual report years are checked.
-    """
+
+def clean_years(
+    warehouse: Warehouse, raw: DataFrame, factors: DataFrame, years: Years, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Like ``clean_tables``, but the trips of other source years stay as they are."""
     store_clean_trips(warehouse, raw, years, limits)
     store_factors(warehouse, factors)
-    return verify_tables(warehouse, years or REPORT_YEARS, limits)
+    return verify_tables(warehouse, years, limits)
 
 
 def store_clean_trips(

@@ -36,9 +36,8 @@ def _load(warehouse: Warehouse, settings: RunSettings) -> None:
 
 
 def _clean(warehouse: Warehouse, settings: RunSettings) -> None:
-    clean.store_clean_trips(warehouse, warehouse.raw_trips.read(), limits=settings.limits)
-    clean.store_factors(warehouse, warehouse.raw_factors.read())
-    clean.verify_tables(warehouse, settings.years, settings.limits)
+    raw, factors = warehouse.raw_trips.read(), warehouse.raw_factors.read()
+    clean.clean_tables(warehouse, raw, factors, settings.years, settings.limits)
 
 
 def _enrich(warehouse: Warehouse, settings: RunSettings) -> None:

@@ -1,22 +1,20 @@
 """Named questions about a folder of input tables.
 
-Every query is a function of ``(spark, tables)`` that returns a DataFrame. Those that write tables do
-so in a temporary warehouse; to keep the tables, call the job in ``tripcarbon.plans`` or
-``tripcarbon.streaming`` with a warehouse of your own.
+Every query is a function of ``(spark, tables)`` and an optional ``Scope`` that returns a DataFrame.
+Those that write tables do so in a temporary warehouse; to keep the tables, call the job in
+``tripcarbon.plans`` or ``tripcarbon.streaming`` with a warehouse of your own.
 """
 
 import inspect
 from collections.abc import Callable
 from importlib import resources
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tripcarbon.queries import carbon, deliveries, estimates, hygiene, streams, traffic
 
-Query = Callable[[SparkSession, str], DataFrame]
 
-
-def all_queries() -> dict[str, Query]:
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the query modules, by name."""
     return {
         name: function

@@ -4,178 +4,297 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripcarbon.domain import ENRICHED_COLUMNS, LAST_YEAR, PICKUP_MONTH, PICKUP_YEAR, REPORT_YEARS, Years
-from tripcarbon.operators import cleaning, distributions, enrichment, factors, findings, inventory, profiles, series
+from tripcarbon.domain import ENRICHED_COLUMNS, LAST_YEAR, PICKUP_MONTH, PICKUP_YEAR
+from tripcarbon.operators import cleaning, distributions, factors, findings, inventory, profiles, series
 from tripcarbon.plans import enrich, report
-from tripcarbon.queries import trips
+from tripcarbon.queries.scope import DEFAULT_SCOPE, Scope, Trips
 from tripcarbon.sources.inputs import InputTables
 from tripcarbon.sources.warehouse import Warehouse
 
+LAST_YEAR_SCOPE = Scope(LAST_YEAR)
 
-def _with_all_tables(spark: SparkSession, tables: str) -> Warehouse:
-    inputs, warehouse = InputTables(spark, tables), Warehouse.temporary(spark)
-    enrich.build_from_raw(warehouse, inputs.raw_trips(), inputs.factors())
+
+def _with_all_tables(spark: SparkSession, tables: str, scope: Scope) -> Warehouse:
+    trips, warehouse = Trips(spark, tables, scope), Warehouse.temporary(spark)
+    enrich.build_from_raw(warehouse, trips.raw(), trips.factors(), scope.limits)
     return warehouse
 
 
-def _with_enriched_table(spark: SparkSession, tables: str) -> Warehouse:
+def _with_enriched_table(spark: SparkSession, tables: str, scope: Scope) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
-    warehouse.enriched_trips.overwrite(trips.enriched(spark, tables))
+    warehouse.enriched_trips.overwrite(Trips(spark, tables, scope).enriched())
     return warehouse
 
 
-def enrich_trips(spark: SparkSession, tables: str) -> DataFrame:
-    """Build the enriched table, clean trips with CO2, speed and calendar features, and return it."""
-    return _with_all_tables(spark, tables).enriched_trips.read().select(ENRICHED_COLUMNS)
+def enrich_trips(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Build the enriched table, clean trips with CO2, speed and calendar features, and return it.
+
+    The clean tables are built first. A trip whose fleet has no factor stays, with null CO2.
+    """
+    return _with_all_tables(spark, tables, scope).enriched_trips.read().select(ENRICHED_COLUMNS)
+
+
+def export_enriched_csv(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Export the enriched trips as CSV and return what reads back.
+
+    For tools that cannot read Parquet. Microseconds, all digits and nulls survive, so the result equals the
+    enriched table.
+    """
+    return enrich.export_csv(Warehouse.temporary(spark), Trips(spark, tables, scope).enriched())
+
+
+def upsert_factors_and_restate(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Yearly CO2 before and after merging the revisions in force at the end of the report years.
+
+    A vehicle type's latest revision replaces all its factor rows, and applies to its trips of every date.
+    Merging again changes nothing.
+    """
+    revisions, as_of = InputTables(spark, tables).revisions(), date(scope.years.last, 12, 31)
+    return enrich.restate(_with_all_tables(spark, tables, scope), revisions, as_of, scope.years)
+
+
+def carbon_findings_report(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Each fleet's largest trip and lightest and heaviest hour, weekday, week and month over ten years.
+
+    The headline report, each finding with a sentence to print. Buckets are compared by mean CO2 per trip,
+    and week 53 is left out because most years have none.
+    """
+    return report.write_report(_with_enriched_table(spark, tables, scope), scope.years)
+
+
+def carbon_findings_single_year(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The findings for the last report year alone.
+
+    Here week 53 can win, and weekdays are compared over all trips; those without a pickup form a weekday of
+    their own.
+    """
+    return report.write_single_year_report(_with_enriched_table(spark, tables, scope), scope.years.last)
+
+
+def carbon_extremes(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Each fleet's lightest and heaviest hour, weekday, week and month, without storing any table.
 
+    The quick way to the main findings: one row per fleet and question.
+    """
+    return findings.extremes(Trips(spark, tables, scope).reported())
 
-def export_enriched_csv(spark: SparkSession, tables: str) -> DataFrame:
-    """Export the enriched trips as CSV and return what reads back."""
-    return enrich.export_csv(Warehouse.temporary(spark), trips.enriched(spark, tables))
 
+def carbon_extremes_by_year(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The lightest and heaviest buckets of every year, to see whether the findings hold over time.
 
-def upsert_factors_and_restate(spark: SparkSession, tables: str) -> DataFrame:
-    """Yearly CO2 before and after merging the revisions in force at the end of the report years."""
-    revisions = InputTables(spark, tables).revisions()
-    return enrich.restate(_with_all_tables(spark, tables), revisions, date(REPORT_YEARS.last, 12, 31))
+    One row per fleet, pickup year and question. Ties go to the earliest bucket.
+    """
+    return findings.extremes(Trips(spark, tables, scope).reported(), by=PICKUP_YEAR)
 
 
-def carbon_findings_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Each fleet's largest trip and lightest and heaviest hour, weekday, week and month over ten years."""
-    return report.write_report(_with_enriched_table(spark, tables))
+def largest_carbon_trip(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Each fleet's largest-emitting trip, with all its enriched columns.
 
+    Many trips sit at the distance limit, so ties go to the most miles, the earliest dropoff, the earliest
+    pickup and the fewest passengers, in that order.
+    """
+    trips = Trips(spark, tables, scope)
+    return findings.largest_trips(trips.as_reported(trips.valid()))
 
-def carbon_findings_single_year(spark: SparkSession, tables: str) -> DataFrame:
-    """The findings for the last report year alone."""
-    return report.write_single_year_report(_with_enriched_table(spark, tables), REPORT_YEARS.last)
 
+def top_carbon_trips_per_year(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The ten largest-emitting trips of each fleet and year.
 
-def carbon_extremes(spark: SparkSession, tables: str) -> DataFrame:
-    """Each fleet's lightest and heaviest hour, weekday, week and month, without storing any table."""
-    return findings.extremes(trips.reported(spark, tables))
+    It shows whether a year's record is a lone outlier. Ties are broken as for the single largest trip.
+    """
+    trips = Trips(spark, tables, scope)
+    contenders = findings.contenders(trips.valid(), trips.factors(), scope.years)
+    return findings.top_trips_per_year(trips.as_reported(cleaning.distinct_trips(contenders)))
 
 
-def carbon_extremes_by_year(spark: SparkSession, tables: str) -> DataFrame:
-    """The lightest and heaviest buckets of every year, to see whether the findings hold over time."""
-    return findings.extremes(trips.reported(spark, tables), by=PICKUP_YEAR)
+def hour_co2_profile(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Mean CO2 per trip by hour of the day.
 
+    The whole curve behind the lightest and heaviest hour. A trip counts wholly in the hour of its pickup.
+    """
+    return profiles.hour_profile(Trips(spark, tables, scope).reported())
 
-def largest_carbon_trip(spark: SparkSession, tables: str) -> DataFrame:
-    """Each fleet's largest-emitting trip, with all its enriched columns."""
-    enriched = enrichment.enrich(trips.valid(spark, tables), InputTables(spark, tables).factors())
-    return findings.largest_trips(enrichment.reported(enriched))
 
+def weekday_co2_profile(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Mean CO2 per trip by weekday, within the report years and over all trips.
 
-def top_carbon_trips_per_year(spark: SparkSession, tables: str) -> DataFrame:
-    """The ten largest-emitting trips of each fleet and year."""
-    emission_factors = InputTables(spark, tables).factors()
-    contenders = cleaning.distinct_trips(findings.contenders(trips.valid(spark, tables), emission_factors))
-    return findings.top_trips_per_year(enrichment.reported(enrichment.enrich(contenders, emission_factors)))
+    The two reports compare weekdays over different trips, so both figures are shown. Trips without a pickup
+    form an eighth row.
+    """
+    return profiles.weekday_profile(Trips(spark, tables, scope).enriched(), scope.years)
 
 
-def hour_co2_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """Mean CO2 per trip by hour of the day."""
-    return profiles.hour_profile(trips.reported(spark, tables))
+def week_co2_profile(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Mean CO2 per trip by ISO week number, week 53 included.
 
+    Years are pooled, and a trip counts by its calendar year. ``in_ten_year_report`` marks the weeks that
+    can be a finding.
+    """
+    return profiles.week_profile(Trips(spark, tables, scope).reported())
 
-def weekday_co2_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """Mean CO2 per trip by weekday, within the report years and over all trips."""
-    return profiles.weekday_profile(trips.enriched(spark, tables))
 
+def month_co2_profile(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Mean and total CO2 by month of the year.
 
-def week_co2_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """Mean CO2 per trip by ISO week number, week 53 included."""
-    return profiles.week_profile(trips.reported(spark, tables))
+    Years are pooled. The total shows when the fleet emits most, and the mean when its trips are longest.
+    """
+    return profiles.month_profile(Trips(spark, tables, scope).reported())
 
 
-def month_co2_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """Mean and total CO2 by month of the year."""
-    return profiles.month_profile(trips.reported(spark, tables))
+def weekday_hour_grid(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """CO2 and traffic speed for each hour of the week, as for a heat map.
 
+    Every cell has a row. Speed is total miles over total time, so very short trips do not distort it.
+    """
+    return profiles.weekday_hour_grid(Trips(spark, tables, scope).reported())
 
-def weekday_hour_grid(spark: SparkSession, tables: str) -> DataFrame:
-    """CO2 and traffic speed for each hour of the week, as for a heat map."""
-    return profiles.weekday_hour_grid(trips.reported(spark, tables))
 
+def monthly_co2_series(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Store and return the labelled, gap-free series of monthly CO2 for the ten-year chart.
 
-def monthly_co2_series(spark: SparkSession, tables: str) -> DataFrame:
-    """Store and return the labelled, gap-free series of monthly CO2 for the ten-year chart."""
-    months = series.monthly_series(trips.reported(spark, tables))
+    A month without trips is zero, so that an outage shows as a dip instead of closing up.
+    """
+    months = series.monthly_series(Trips(spark, tables, scope).reported(), scope.years)
     return Warehouse.temporary(spark).publish("monthly_series", months).orderBy(PICKUP_MONTH)
 
 
-def month_of_year_co2_series(spark: SparkSession, tables: str, years: Years = LAST_YEAR) -> DataFrame:
-    """Store and return January-to-December CO2 of the last report year, or of ``years`` pooled."""
-    months = series.month_of_year_series(enrichment.reported(trips.enriched(spark, tables), years))
+def month_of_year_co2_series(spark: SparkSession, tables: str, scope: Scope = LAST_YEAR_SCOPE) -> DataFrame:
+    """Store and return January-to-December CO2 of the last report year, or of the given years pooled.
+
+    The chart of the single-year report: twelve rows per fleet, zero where there are no trips.
+    """
+    months = series.month_of_year_series(Trips(spark, tables, scope).reported())
     return Warehouse.temporary(spark).publish("month_of_year_series", months).orderBy("vehicle_type", "month_of_year")
 
 
-def monthly_fleet_comparison(spark: SparkSession, tables: str) -> DataFrame:
-    """Both fleets' monthly CO2 side by side, with green's share and the change over a year."""
-    return series.fleet_comparison(trips.reported(spark, tables))
+def monthly_fleet_comparison(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Both fleets' monthly CO2 side by side, with green's share and the change over a year.
+
+    Comparing with the same month a year earlier takes out the season. A ratio is null where its base is
+    zero or unknown.
+    """
+    return series.fleet_comparison(Trips(spark, tables, scope).reported(), scope.years)
+
+
+def daily_co2_trend(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Daily CO2 with a weekly moving mean, the year to date and the ratio to the usual level.
+
+    Every day has a row. The usual level is the mean of the same weekday over the four weeks before, against
+    which holidays and outages stand out.
+    """
+    return series.daily_trend(Trips(spark, tables, scope).reported(), scope.years)
+
+
+def co2_calendar_rollup(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Store and return the emissions inventory by day, month, year and fleet.
+
+    One table whose subtotals agree with each other. ``grain`` names a row's level, and the columns below
+    that level are null.
+    """
+    rollup = series.calendar_rollup(Trips(spark, tables, scope).reported())
+    return Warehouse.temporary(spark).publish("inventory", rollup)
 
 
-def daily_co2_trend(spark: SparkSession, tables: str) -> DataFrame:
-    """Daily CO2 with a weekly moving mean, the year to date and the ratio to the usual level."""
-    return series.daily_trend(trips.reported(spark, tables))
+def co2_by_driving_hour(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """An hourly series in which each trip's CO2 is spread over the time that it was under way.
 
+    This is the series to hold against air-quality readings. Only hours in which some trip was under way
+    have a row.
+    """
+    return series.by_driving_hour(Trips(spark, tables, scope).reported())
 
-def co2_calendar_rollup(spark: SparkSession, tables: str) -> DataFrame:
-    """Store and return the emissions inventory by day, month, year and fleet."""
-    return Warehouse.temporary(spark).publish("inventory", series.calendar_rollup(trips.reported(spark, tables)))
 
+def co2_per_passenger_mile(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Yearly carbon intensity per passenger mile, and the CO2 due to lone riders.
 
-def co2_by_driving_hour(spark: SparkSession, tables: str) -> DataFrame:
-    """An hourly series in which each trip's CO2 is spread over the time that it was under way."""
-    return series.by_driving_hour(trips.reported(spark, tables))
+    The figure by which cabs compare with other transport. It is a ratio of sums, and takes passenger counts
+    as typed in.
+    """
+    return series.passenger_intensity(Trips(spark, tables, scope).reported())
 
 
-def co2_per_passenger_mile(spark: SparkSession, tables: str) -> DataFrame:
-    """Yearly carbon intensity per passenger mile, and the CO2 due to lone riders."""
-    return series.passenger_intensity(trips.reported(spark, tables))
+def co2_by_distance_band(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Trips and CO2 by one-mile band, to show how much the short trips emit.
 
+    A band is named by its upper end, which it includes. Every band up to the distance limit has a row.
+    """
+    return distributions.distance_bands(Trips(spark, tables, scope).reported(), scope.limits)
 
-def co2_by_distance_band(spark: SparkSession, tables: str) -> DataFrame:
-    """Trips and CO2 by one-mile band, to show how much the short trips emit."""
-    return distributions.distance_bands(trips.reported(spark, tables))
 
+def trip_co2_percentiles(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Exact percentiles of CO2 per trip, and the median speed, per fleet and year.
 
-def trip_co2_percentiles(spark: SparkSession, tables: str) -> DataFrame:
-    """Exact percentiles of CO2 per trip, and the median speed, per fleet and year."""
-    return distributions.co2_percentiles(trips.reported(spark, tables))
+    Means are pulled up by a few long trips; these show the typical trip and the tail. Values between two
+    trips are interpolated.
+    """
+    return distributions.co2_percentiles(Trips(spark, tables, scope).reported())
 
 
-def co2_concentration_deciles(spark: SparkSession, tables: str) -> DataFrame:
-    """The share of a fleet's CO2 that each tenth of its trips emits."""
-    return distributions.co2_deciles(trips.reported(spark, tables))
+def co2_concentration_deciles(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The share of a fleet's CO2 that each tenth of its trips emits.
 
+    Decile 10 holds the heaviest trips. Its share tells how much a measure aimed only at long trips could
+    reach.
+    """
+    return distributions.co2_deciles(Trips(spark, tables, scope).reported())
 
-def vehicle_type_scenarios(spark: SparkSession, tables: str) -> DataFrame:
-    """Yearly CO2 and fuel if a fleet's miles were driven by each vehicle of the factor table."""
-    return factors.vehicle_scenarios(trips.clean(spark, tables), InputTables(spark, tables).factors())
 
+def vehicle_type_scenarios(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Yearly CO2 and fuel if a fleet's miles were driven by each vehicle of the factor table.
 
-def co2_with_dated_factors(spark: SparkSession, tables: str) -> DataFrame:
-    """Monthly CO2 under the factor that was in force on each trip's day."""
-    return factors.co2_with_dated_factors(trips.clean(spark, tables), InputTables(spark, tables).revisions())
+    For comparing replacement vehicles. Fuel is at city consumption, and rows with a negative or unknown
+    factor give no scenario.
+    """
+    trips = Trips(spark, tables, scope)
+    return factors.vehicle_scenarios(trips.clean(), trips.factors(), scope.years)
 
 
-def co2_change_causes(spark: SparkSession, tables: str) -> DataFrame:
-    """How much of each year's change in CO2 is due to more trips, longer trips and revised factors."""
-    return inventory.change_causes(trips.clean(spark, tables), InputTables(spark, tables).revisions())
+def co2_with_dated_factors(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Monthly CO2 under the factor that was in force on each trip's day.
 
+    Unlike one factor for all years, this shows a fleet getting cleaner. Trips before the first revision are
+    counted as uncovered and add no CO2.
+    """
+    trips = Trips(spark, tables, scope)
+    return factors.co2_with_dated_factors(trips.clean(), trips.inputs.revisions(), scope.years)
 
-def gap_filled_monthly_co2(spark: SparkSession, tables: str) -> DataFrame:
-    """Monthly CO2 with an estimate for the months whose file is missing, so that yearly totals compare."""
-    return inventory.gap_filled_months(trips.reported(spark, tables), trips.raw(spark, tables))
 
+def co2_change_causes(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """How much of each year's change in CO2 is due to more trips, longer trips and revised factors.
 
-def reissue_co2_impact(spark: SparkSession, tables: str) -> DataFrame:
-    """The trips and CO2 that the reissued files would add to and remove from each published month."""
+    The three effects add up to the change. Two years are compared only if revisions cover all their trips.
+    """
+    trips = Trips(spark, tables, scope)
+    return inventory.change_causes(trips.clean(), trips.inputs.revisions(), scope.years)
+
+
+def gap_filled_monthly_co2(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Monthly CO2 with an estimate for the months whose file is missing, so that yearly totals compare.
+
+    ``basis`` says whether a month is measured, interpolated between its neighbours, or unknown because it
+    has a file on one side at most.
+    """
+    trips = Trips(spark, tables, scope)
+    return inventory.gap_filled_months(trips.reported(), trips.raw(), scope.years)
+
+
+def reissue_co2_impact(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The trips and CO2 that the reissued files would add to and remove from each published month.
+
+    It tells whether a reissue is worth a restatement, without changing any table. Only months with a
+    difference have a row.
+    """
     inputs = InputTables(spark, tables)
-    return inventory.reissue_impact(inputs.raw_trips(), inputs.catalog(), inputs.reissued_trips(), inputs.factors())
+    return inventory.reissue_impact(
+        inputs.raw_trips(), inputs.catalog(), inputs.reissued_trips(), inputs.factors(), scope.years, scope.limits
+    )
+
 
+def voided_trip_co2(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The yearly CO2 that the reports count for trips whose fare was taken back.
 
-def voided_trip_co2(spark: SparkSession, tables: str) -> DataFrame:
-    """The yearly CO2 that the reports count for trips whose fare was taken back."""
-    return inventory.voided_trips(trips.raw(spark, tables), InputTables(spark, tables).factors())
+    A reversal repeats a trip with its fare negated. Cleaning merges the two rows, so the trip counts
+    although it may never have been driven.
+    """
+    trips = Trips(spark, tables, scope)
+    return inventory.voided_trips(trips.raw(), trips.factors(), scope.years, scope.limits)

@@ -5,62 +5,101 @@ from pyspark.sql import DataFrame, SparkSession
 from tripcarbon.domain import TRIP_KEY
 from tripcarbon.operators import catalog, layouts, summaries, text_trips
 from tripcarbon.plans import reissues, uploads
-from tripcarbon.queries import trips
+from tripcarbon.queries.scope import DEFAULT_SCOPE, Scope, Trips
 from tripcarbon.sources.fleets import combine_fleets
 from tripcarbon.sources.inputs import InputTables
 from tripcarbon.sources.warehouse import Warehouse
 
 
-def summarize_raw_trips(spark: SparkSession, tables: str) -> DataFrame:
-    """Raw rows and mean distance per fleet and source year, and per fleet."""
-    return summaries.raw_summary(trips.raw(spark, tables))
+def summarize_raw_trips(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Raw rows and mean distance per fleet and source year, and per fleet.
 
+    A first look at a load. A year without rows shows zeros, and the row with a null year covers all report
+    years. Nothing is cleaned, so absurd distances pull on the mean.
+    """
+    return summaries.raw_summary(Trips(spark, tables, scope).raw(), scope.years)
 
-def emission_factor_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """The size of the factor table, the spread of its factors and its mean model year."""
+
+def emission_factor_profile(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The size of the factor table, the spread of its factors and its mean model year.
+
+    A single row that shows at a glance whether the hand-kept table is in the right unit and range. Repeated
+    rows count each time.
+    """
     return summaries.factor_profile(InputTables(spark, tables).factors())
 
 
-def raw_column_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """Nulls, distinct values and range of every raw column, to show when columns appear or go bad."""
+def raw_column_profile(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Nulls, distinct values and range of every raw column, to show when columns appear or go bad.
+
+    One row per fleet, source year and column. Distinct counts are exact, and only numeric columns have a
+    range.
+    """
     return summaries.column_profile(InputTables(spark, tables).fleet_tables_as_stored())
 
 
-def stray_pickup_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Per monthly file, the rows whose pickup lies outside its month."""
-    return summaries.stray_pickups(trips.raw(spark, tables))
+def stray_pickup_audit(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Per monthly file, the rows whose pickup lies outside its month.
+
+    It tells how long a month must stay open for late rows, and how common wrong clocks are.
+    """
+    return summaries.stray_pickups(Trips(spark, tables, scope).raw())
+
 
+def conform_trip_layouts(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Every raw row of both fleets under common column names and types.
 
-def conform_trip_layouts(spark: SparkSession, tables: str) -> DataFrame:
-    """Every raw row of both fleets under common column names and types."""
+    For consumers who want one layout but their own cleaning: copies and invalid trips stay.
+    """
     combined = combine_fleets(InputTables(spark, tables).fleet_tables_as_stored())
     return layouts.stage(combined.select(TRIP_KEY))
 
 
-def file_catalog_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """For each expected month, whether the publisher lists it and whether rows arrived."""
-    return catalog.audit(trips.raw(spark, tables), InputTables(spark, tables).catalog())
+def file_catalog_audit(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """For each expected month, whether the publisher lists it and whether rows arrived.
 
+    Both make it ``ok``. It is ``empty`` if only listed, ``unlisted`` if it only has rows, and otherwise
+    ``missing``. Names must match exactly, so temporary and backup files do not count.
+    """
+    trips = Trips(spark, tables, scope)
+    return catalog.audit(trips.raw(), trips.inputs.catalog(), scope.years)
 
-def reissue_differences(spark: SparkSession, tables: str) -> DataFrame:
-    """The records that the newest edition of a month adds to or removes from its first."""
+
+def reissue_differences(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The records that the newest edition of a month adds to or removes from its first.
+
+    For reviewing a reissue before taking it in. Records are compared as delivered, so a correction shows as
+    one removal and one addition.
+    """
     inputs = InputTables(spark, tables)
     return catalog.reissue_differences(inputs.raw_trips(), inputs.catalog(), inputs.reissued_trips())
 
 
-def apply_reissued_months(spark: SparkSession, tables: str) -> DataFrame:
-    """Store the first editions, replace the reissued months, and show what each month then holds."""
+def apply_reissued_months(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Store the first editions, replace the reissued months, and show what each month then holds.
+
+    A month's newest edition replaces all its rows, even if it is empty. Applying reissues again, or in
+    another order, gives the same table.
+    """
     inputs, warehouse = InputTables(spark, tables), Warehouse.temporary(spark)
     warehouse.raw_trips.overwrite(inputs.raw_trips())
     return reissues.apply_reissues(warehouse, inputs.catalog(), inputs.reissued_trips())
 
 
-def stage_text_trips(spark: SparkSession, tables: str) -> DataFrame:
-    """Every uploaded line with its values typed, and null for those that cannot be read."""
+def stage_text_trips(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Every uploaded line with its values typed, and null for those that cannot be read.
+
+    The lenient way to take in text: no line is dropped and no value stops the job. Timestamps must be ISO
+    dates with an optional time, and numbers plain decimals.
+    """
     parsed = text_trips.parse_lines(InputTables(spark, tables).text_trips())
     return text_trips.typed_trips(parsed).drop("batch_id")
 
 
-def strict_cast_gate(spark: SparkSession, tables: str) -> DataFrame:
-    """Store only the uploads in which every value converts, and give the verdict on each."""
+def strict_cast_gate(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Store only the uploads in which every value converts, and give the verdict on each.
+
+    The strict way to take in text: one bad value refuses its whole upload, and the verdict names the first
+    bad line so that the garage can fix it.
+    """
     return uploads.gate_uploads(Warehouse.temporary(spark), InputTables(spark, tables).text_trips())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcarbon.domain import FLEET_YEAR, LAST_YEAR, REPORT_YEARS, Years
+from tripcarbon.domain import FLEET_YEAR, Years
 from tripcarbon.functions import rules
 from tripcarbon.functions.clock import picked_up_in
 from tripcarbon.models import (
@@ -18,85 +18,136 @@ from tripcarbon.models import (
     long_trips,
 )
 from tripcarbon.operators import cleaning, sampling, sketches
-from tripcarbon.queries import trips
+from tripcarbon.queries.scope import DEFAULT_SCOPE, Scope, Trips
 from tripcarbon.sources.warehouse import Warehouse
 
-TRAINING_YEARS = Years(REPORT_YEARS.first, REPORT_YEARS.last - 1)
 
+def _split(trips: DataFrame, years: Years) -> tuple[DataFrame, DataFrame]:
+    """The trips to learn from, and those of the last year, which are held out."""
+    earlier, last = Years(years.first, years.last - 1), Years(years.last, years.last)
+    return trips.where(picked_up_in(earlier)), trips.where(picked_up_in(last))
 
-def approx_trip_quantiles(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimated medians and tails of distance, duration and speed, for choosing cleaning limits."""
-    return sketches.trip_quantiles(trips.clean(spark, tables))
 
+def approx_trip_quantiles(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Estimated medians and tails of distance, duration and speed, for choosing cleaning limits.
 
-def approx_distinct_trips(spark: SparkSession, tables: str) -> DataFrame:
-    """Store a sketch per monthly file and estimate distinct trips from those, to spot double loads."""
-    stored = Warehouse.temporary(spark).publish("file_sketches", sketches.file_sketches(trips.raw(spark, tables)))
-    return sketches.distinct_estimates(stored)
+    One row per fleet, source year, metric and percent. An estimate's rank is off by at most 0.05 percent of
+    the values.
+    """
+    return sketches.trip_quantiles(Trips(spark, tables, scope).clean())
 
 
-def approx_frequent_routes(spark: SparkSession, tables: str) -> DataFrame:
-    """Each fleet's most frequent routes, counted in bounded memory."""
-    return sketches.frequent_routes(trips.raw(spark, tables))
+def approx_distinct_trips(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Store a sketch per monthly file and estimate distinct trips from those, to spot double loads.
 
+    Far fewer distinct trips than rows mean that a file was loaded twice. Years and fleets are estimated by
+    merging the sketches, with a standard error of 0.4 percent.
+    """
+    summaries = sketches.file_sketches(Trips(spark, tables, scope).raw())
+    return sketches.distinct_estimates(Warehouse.temporary(spark).publish("file_sketches", summaries))
 
-def stratified_trip_sample(spark: SparkSession, tables: str) -> DataFrame:
-    """A repeatable, weighted one-percent sample of the clean trips of every fleet and source year."""
-    return sampling.stratified_sample(trips.clean(spark, tables))
 
+def approx_frequent_routes(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Each fleet's most frequent routes, counted in bounded memory.
 
-def bootstrap_hour_means(spark: SparkSession, tables: str) -> DataFrame:
-    """An interval for each hour's mean CO2, and its chance of being the heaviest hour."""
-    return bootstrap.bootstrap_hour_means(trips.reported(spark, tables))
+    Every route with 0.2 percent of a fleet's raw rows is listed, and none with under half of that.
+    """
+    return sketches.frequent_routes(Trips(spark, tables, scope).raw())
 
 
-def additive_calendar_fit(spark: SparkSession, tables: str) -> DataFrame:
-    """Mean CO2 by hour, weekday and month, beside what the three effects alone would give."""
-    return calendar_effects.additive_fit(trips.reported(spark, tables))
+def stratified_trip_sample(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """A repeatable, weighted one-percent sample of the clean trips of every fleet and source year.
 
+    Small enough to inspect, and sums over it times ``sample_weight`` estimate the whole. The same trips are
+    drawn however the input is ordered or split.
+    """
+    return sampling.stratified_sample(Trips(spark, tables, scope).clean())
 
-def trip_duration_model(spark: SparkSession, tables: str) -> DataFrame:
-    """The last year's clean trips with a duration predicted from distance and pickup time."""
-    clean = trips.clean(spark, tables)
-    model = duration.fit_duration(clean.where(picked_up_in(TRAINING_YEARS)))
-    return duration.predict_duration(clean.where(picked_up_in(LAST_YEAR)), model)
 
+def bootstrap_hour_means(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """An interval for each hour's mean CO2, and its chance of being the heaviest hour.
 
-def impute_missing_distance(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimated miles for raw rows without any and, as a test, for the last source year's measured rows."""
-    raw, year = trips.raw(spark, tables), F.col("source_year")
-    model = distance.fit_distance(raw.where(year < REPORT_YEARS.last))
-    is_test = (year == REPORT_YEARS.last) & rules.plausible_distance()
+    It tells a solid finding from a lucky one. Both come from 200 seeded resamples, and the interval holds
+    95 percent of their means.
+    """
+    return bootstrap.bootstrap_hour_means(Trips(spark, tables, scope).reported())
+
+
+def additive_calendar_fit(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Mean CO2 by hour, weekday and month, beside what the three effects alone would give.
+
+    A cell far from its fitted value is a combination, such as holiday mornings, that the separate profiles
+    hide.
+    """
+    return calendar_effects.additive_fit(Trips(spark, tables, scope).reported())
+
+
+def trip_duration_model(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The last year's clean trips with a duration predicted from distance and pickup time.
+
+    It gives trips without a dropoff a duration, and so a speed. Those with one serve as the test.
+    """
+    history, held_out = _split(Trips(spark, tables, scope).clean(), scope.years)
+    return duration.predict_duration(held_out, duration.fit_duration(history))
+
+
+def impute_missing_distance(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Estimated miles for raw rows without any and, as a test, for the last source year's measured rows.
+
+    Cleaning drops these rows although they were paid for, so their estimates show how much the totals miss.
+    Miles are learned from fare, duration and rate.
+    """
+    raw, year = Trips(spark, tables, scope).raw(), F.col("source_year")
+    model = distance.fit_distance(raw.where(year < scope.years.last))
+    is_test = (year == scope.years.last) & rules.plausible_distance()
     actual = F.when(is_test, F.col("trip_distance")).alias("actual_miles")
     estimated = distance.estimate_distance(raw.where(is_test | distance.lacks_distance()), model)
     return estimated.select(*FLEET_YEAR, "pickup_ts", "dropoff_ts", "fare_amount", actual, "estimated_miles")
 
 
-def long_trip_classifier(spark: SparkSession, tables: str) -> DataFrame:
-    """The last year's clean trips with the probability, known at pickup, that they are long."""
-    clean = trips.clean(spark, tables, with_zones=True)
-    history = clean.where(picked_up_in(TRAINING_YEARS))
-    scored = long_trips.with_long_probability(clean.where(picked_up_in(LAST_YEAR)), history)
-    is_long = long_trips.is_long().alias("is_long")
-    return scored.select("fleet", "pickup_ts", "passenger_count", "pu_location_id", is_long, "long_probability")
+def long_trip_classifier(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The last year's clean trips with the probability, known at pickup, that they are long.
+
+    Long means ten miles or more. The zones and hours with high probabilities are where cleaner vehicles
+    save most.
+    """
+    history, held_out = _split(Trips(spark, tables, scope).clean_with_zones(), scope.years)
+    scored = long_trips.with_long_probability(held_out, history).withColumn("is_long", long_trips.is_long())
+    return scored.select("fleet", "pickup_ts", "passenger_count", "pu_location_id", "is_long", "long_probability")
+
+
+def trip_archetypes(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Five kinds of trips by distance and duration, and the miles that each accounts for.
+
+    They are k-means clusters of the logarithms of miles and seconds, numbered from short to long.
+    """
+    return archetypes.archetypes(Trips(spark, tables, scope).clean())
+
 
+def monthly_co2_forecast(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The last year's monthly CO2 as forecast from the years before, beside what happened.
 
-def trip_archetypes(spark: SparkSession, tables: str) -> DataFrame:
-    """Five kinds of trips by distance and duration, and the miles that each accounts for."""
-    return archetypes.archetypes(trips.clean(spark, tables))
+    A test of how far a budget for the next year can be trusted. The same month of the year before is shown
+    as the simplest rival.
+    """
+    return forecast.backtest_last_year(Trips(spark, tables, scope).reported(), scope.years)
 
 
-def monthly_co2_forecast(spark: SparkSession, tables: str) -> DataFrame:
-    """The last year's monthly CO2 as forecast from the years before, beside what happened."""
-    return forecast.backtest_last_year(trips.reported(spark, tables))
+def unusual_trip_scores(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Every clean trip, scored by how badly its distance, duration, fare and zones fit together.
 
+    It finds meter faults whose readings are each possible but not together. ``main_signal`` names the worst
+    fit, and ``is_unusual`` marks the trips worth a look.
+    """
+    charged = anomalies.charged_fares_only(Trips(spark, tables, scope).raw())
+    return anomalies.score_trips(cleaning.clean_with(charged, anomalies.DETAILS, scope.limits))
 
-def unusual_trip_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """Every clean trip, scored by how badly its distance, duration, fare and zones fit together."""
-    charged = anomalies.charged_fares_only(trips.raw(spark, tables))
-    return anomalies.score_trips(cleaning.clean_with(charged, anomalies.DETAILS))
 
+def co2_level_shifts(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The dates on which a fleet's daily CO2 moved for good, season and missing files aside.
 
-def co2_level_shifts(spark: SparkSession, tables: str) -> DataFrame:
-    """The dates on which a fleet's daily CO2 moved for good, season and missing files aside."""
-    return level_shifts.level_shifts(trips.reported(spark, tables), trips.raw(spark, tables))
+    A row is a change of at least ten percent between two levels that each hold for eight weeks or more.
+    Trends and forecasts should not reach across one.
+    """
+    trips = Trips(spark, tables, scope)
+    return level_shifts.level_shifts(trips.reported(), trips.raw(), scope.years)

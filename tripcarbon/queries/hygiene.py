@@ -5,76 +5,128 @@ from pyspark.sql import DataFrame, SparkSession
 from tripcarbon.domain import DELIVERY, TRIP_VALUES
 from tripcarbon.operators import cleaning, duplicates, near_duplicates, profiles, quality
 from tripcarbon.plans import clean
-from tripcarbon.queries import trips
+from tripcarbon.queries.scope import DEFAULT_SCOPE, Scope, Trips
 from tripcarbon.sources.inputs import InputTables
 from tripcarbon.sources.warehouse import Warehouse
 
 
-def clean_trips(spark: SparkSession, tables: str) -> DataFrame:
-    """Store and verify the clean tables, and return the distinct, valid trips."""
-    inputs, warehouse = InputTables(spark, tables), Warehouse.temporary(spark)
-    clean.clean_tables(warehouse, inputs.raw_trips(), inputs.factors())
+def clean_trips(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Store and verify the clean tables, and return the distinct, valid trips.
+
+    These are the base of all reports. Copies merge within a fleet and source year, and trips with an
+    unknown timestamp stay.
+    """
+    trips, warehouse = Trips(spark, tables, scope), Warehouse.temporary(spark)
+    clean.clean_tables(warehouse, trips.raw(), trips.factors(), scope.years, scope.limits)
     return warehouse.clean_trips.read()
 
 
-def verify_clean_tables(spark: SparkSession, tables: str) -> DataFrame:
-    """Store the clean tables and return the result of every check on them."""
-    inputs = InputTables(spark, tables)
-    return clean.clean_tables(Warehouse.temporary(spark), inputs.raw_trips(), inputs.factors())
+def verify_clean_tables(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Store the clean tables and return the result of every check on them.
+
+    Checks run on what was stored, so they also catch a faulty write. A fleet-year that was never delivered
+    fails ``readable``; unknown timestamps only warn.
+    """
+    trips = Trips(spark, tables, scope)
+    return clean.clean_tables(Warehouse.temporary(spark), trips.raw(), trips.factors(), scope.years, scope.limits)
 
 
-def quarantine_rejected_trips(spark: SparkSession, tables: str) -> DataFrame:
-    """Store the raw rows that cleaning rejects, and list them with the reason."""
-    rejected = clean.quarantine(Warehouse.temporary(spark), trips.raw(spark, tables))
+def quarantine_rejected_trips(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Store the raw rows that cleaning rejects, and list them with the reason.
+
+    It answers where a missing trip went. ``reason`` is the first rule that a row breaks, and the stored
+    table has all raw columns.
+    """
+    rejected = clean.quarantine(Warehouse.temporary(spark), Trips(spark, tables, scope).raw(), scope.limits)
     return rejected.select(*DELIVERY, *TRIP_VALUES, "reason", "rules_broken")
 
 
-def cleaning_funnel(spark: SparkSession, tables: str) -> DataFrame:
-    """Rows left after each cleaning step, per fleet and source year."""
-    return cleaning.funnel(trips.raw(spark, tables))
+def cleaning_funnel(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Rows left after each cleaning step, per fleet and source year.
+
+    A step that removes far more in one year than in the others points to a change at the source. The last
+    count is that of the clean table.
+    """
+    return cleaning.funnel(Trips(spark, tables, scope).raw(), scope.limits)
+
+
+def cleaning_threshold_sensitivity(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The trips and miles that tighter and looser distance and duration limits would keep.
+
+    One row per fleet and pair of limits, to show whether the totals hang on where the lines are drawn.
+    """
+    return cleaning.threshold_sensitivity(Trips(spark, tables, scope).raw())
 
 
-def cleaning_threshold_sensitivity(spark: SparkSession, tables: str) -> DataFrame:
-    """The trips and miles that tighter and looser distance and duration limits would keep."""
-    return cleaning.threshold_sensitivity(trips.raw(spark, tables))
+def duplicate_trip_groups(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The raw trips that cleaning merges, with their number of copies.
 
+    Invalid trips are listed too. A ``file_count`` above one means that the trip was delivered again in
+    another month.
+    """
+    return duplicates.duplicate_groups(Trips(spark, tables, scope).raw())
 
-def duplicate_trip_groups(spark: SparkSession, tables: str) -> DataFrame:
-    """The raw trips that cleaning merges, with their number of copies."""
-    return duplicates.duplicate_groups(trips.raw(spark, tables))
 
+def surviving_trip_copies(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Clean trips that count more than once because they were filed under several years or fleets.
 
-def surviving_trip_copies(spark: SparkSession, tables: str) -> DataFrame:
-    """Clean trips that count more than once because they were filed under several years or fleets."""
-    return duplicates.surviving_copies(trips.clean(spark, tables))
+    Cleaning compares only within a fleet-year, so this measures the miles that it still counts too often.
+    Trips need both timestamps to be compared.
+    """
+    return duplicates.surviving_copies(Trips(spark, tables, scope).valid())
 
 
-def near_duplicate_clusters(spark: SparkSession, tables: str) -> DataFrame:
-    """Clusters of re-sent trips whose clocks drifted by up to a minute each time."""
-    return near_duplicates.near_duplicate_clusters(trips.valid(spark, tables))
+def near_duplicate_clusters(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Clusters of re-sent trips whose clocks drifted by up to a minute each time.
 
+    Exact deduplication misses these. A row describes a cluster by its first trip, and gives the miles that
+    all the others add.
+    """
+    return near_duplicates.near_duplicate_clusters(Trips(spark, tables, scope).valid())
 
-def raw_trip_checks(spark: SparkSession, tables: str) -> DataFrame:
-    """How many raw rows of each fleet and source year fail each trip check."""
-    return quality.check_trips(trips.raw(spark, tables))
 
+def raw_trip_checks(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """How many raw rows of each fleet and source year fail each trip check.
 
-def emission_factor_checks(spark: SparkSession, tables: str) -> DataFrame:
-    """Repeats, negative factors, implausible model years and conflicting types in the factor table."""
+    The same checks that verify the clean tables, here as a measure of the dirt. A row can fail several, and
+    every copy counts.
+    """
+    return quality.check_trips(Trips(spark, tables, scope).raw(), scope.limits)
+
+
+def emission_factor_checks(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Repeats, negative factors, implausible model years and conflicting types in the factor table.
+
+    A conflict is only a warning, but it matters: every trip of that vehicle type is counted once for each
+    of its rows.
+    """
     return quality.check_factors(InputTables(spark, tables).factors()).drop("table_name")
 
 
-def quality_verdict(spark: SparkSession, tables: str) -> DataFrame:
-    """Whether the data passes its checks before and after cleaning, and how many fail."""
-    inputs = InputTables(spark, tables)
-    return clean.judge_stages(Warehouse.temporary(spark), inputs.raw_trips(), inputs.factors())
+def quality_verdict(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Whether the data passes its checks before and after cleaning, and how many fail.
+
+    One row per stage, for a scheduler to act on. It counts checks rather than rows, and warnings do not
+    fail a stage.
+    """
+    trips = Trips(spark, tables, scope)
+    raw, factors = trips.raw(), trips.inputs.factors()
+    return clean.judge_stages(Warehouse.temporary(spark), raw, factors, scope.years, scope.limits)
+
+
+def enriched_null_audit(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Enriched trips without a speed, CO2 or pickup, and how many the reports count.
 
+    It explains, per fleet, the difference between the size of the enriched table and the trips behind the
+    findings.
+    """
+    return quality.null_audit(Trips(spark, tables, scope).enriched(), scope.years)
 
-def enriched_null_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Enriched trips without a speed, CO2 or pickup, and how many the reports count."""
-    return quality.null_audit(trips.enriched(spark, tables))
 
+def calendar_coverage(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Whether each fleet's years have trips on all weekdays and in all months.
 
-def calendar_coverage(spark: SparkSession, tables: str) -> DataFrame:
-    """Whether each fleet's years have trips on all weekdays and in all months."""
-    return profiles.calendar_coverage(trips.reported(spark, tables))
+    The lightest month of an ``incomplete`` year says little. The row with a null year covers all report
+    years.
+    """
+    return profiles.calendar_coverage(Trips(spark, tables, scope).reported(), scope.years)

@@ -4,70 +4,103 @@ Rows arrive in three deliveries, and the jobs stop and restart between them. Raw
 order of their monthly files, cut in mid-year, so that copies and late rows cross from one to the next.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcarbon.domain import DELIVERY, ENRICHED_COLUMNS, REPORT_YEARS, TRIP_VALUES
+from tripcarbon.domain import DELIVERY, ENRICHED_COLUMNS, TRIP_VALUES
+from tripcarbon.queries.scope import DEFAULT_SCOPE, Scope, Trips
 from tripcarbon.sources.inputs import InputTables
 from tripcarbon.sources.warehouse import Warehouse
 from tripcarbon.streaming import demand, intake, jobs, runner
 
 _DELIVERIES = 3
-_NARROW = [*DELIVERY, *TRIP_VALUES]
+_TRIP_COLUMNS = [*DELIVERY, *TRIP_VALUES]
+_PICKUP_COLUMNS = [*DELIVERY, "pickup_ts", "trip_distance", "pu_location_id"]
 
 
-def _replay(job: str, inputs: InputTables, history: DataFrame, delivery: Column) -> Warehouse:
+def _replay(job: str, inputs: InputTables, scope: Scope, history: DataFrame, delivery: Column) -> Warehouse:
     warehouse = Warehouse.temporary(inputs.spark)
-    runner.replay(history, delivery, lambda rows: jobs.start_job(job, rows, warehouse, inputs))
+    start = partial(jobs.start_job, job, warehouse=warehouse, lookups=inputs, years=scope.years, limits=scope.limits)
+    runner.replay(history, delivery, start)
     return warehouse
 
 
-def _replay_trips(job: str, spark: SparkSession, tables: str, *columns: str) -> DataFrame:
-    inputs = InputTables(spark, tables)
+def _replay_trips(job: str, spark: SparkSession, tables: str, scope: Scope, columns: list[str]) -> DataFrame:
+    trips, years = Trips(spark, tables, scope), scope.years
     filed = F.col("source_year") + (F.col("source_month") - 0.5) / 12
-    part = F.width_bucket(filed, F.lit(REPORT_YEARS.first), F.lit(REPORT_YEARS.last + 1), _DELIVERIES)
+    part = F.width_bucket(filed, F.lit(years.first), F.lit(years.last + 1), _DELIVERIES)
     delivery = F.least(F.greatest(part, F.lit(1)), F.lit(_DELIVERIES))
-    return _replay(job, inputs, inputs.raw_trips().select(*columns), delivery).table(job).read()
+    return _replay(job, trips.inputs, scope, trips.raw().select(columns), delivery).table(job).read()
+
+
+def stream_enrich_trips(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The enriched table, built by appending each trip once as it arrives.
+
+    A copy is recognised however long after the first it comes, so the result equals that of the batch job.
+    """
+    return _replay_trips("enriched_trips", spark, tables, scope, _TRIP_COLUMNS).select(ENRICHED_COLUMNS)
+
 
+def stream_monthly_co2_upsert(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Monthly trips and CO2, with old months corrected whenever a late trip arrives.
 
-def stream_enrich_trips(spark: SparkSession, tables: str) -> DataFrame:
-    """The enriched table, built by appending each trip once as it arrives."""
-    return _replay_trips("enriched_trips", spark, tables, *_NARROW).select(ENRICHED_COLUMNS)
+    Copies and replayed batches change nothing. Only months with trips have a row.
+    """
+    return _replay_trips("monthly_totals", spark, tables, scope, _TRIP_COLUMNS)
 
 
-def stream_monthly_co2_upsert(spark: SparkSession, tables: str) -> DataFrame:
-    """Monthly trips and CO2, with old months corrected whenever a late trip arrives."""
-    return _replay_trips("monthly_totals", spark, tables, *_NARROW)
+def stream_largest_trip(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Each fleet's record trip of every month, kept current as trips arrive.
 
+    No month ever closes, so a late trip can still take a record.
+    """
+    return _replay_trips("record_trips", spark, tables, scope, _TRIP_COLUMNS)
 
-def stream_largest_trip(spark: SparkSession, tables: str) -> DataFrame:
-    """Each fleet's record trip of every month, kept current as trips arrive."""
-    return _replay_trips("record_trips", spark, tables, *_NARROW)
 
+def stream_quality_monitor(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Running counts of rule breaches per monthly file and meter vendor, with alerts.
 
-def stream_quality_monitor(spark: SparkSession, tables: str) -> DataFrame:
-    """Running counts of rule breaches per monthly file and meter vendor, with alerts."""
-    return _replay_trips("breach_counts", spark, tables, *_NARROW, "vendor_id")
+    It catches a vendor's bad delivery before the next cleaning run. The alert is raised when over a tenth
+    of the rows are invalid.
+    """
+    return _replay_trips("breach_counts", spark, tables, scope, [*_TRIP_COLUMNS, "vendor_id"])
 
 
-def stream_daily_late_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """Daily totals of on-time rows, with late and future-dated rows counted and set aside."""
-    return _replay_trips("daily_totals", spark, tables, "*")
+def stream_daily_late_rows(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Daily totals of on-time rows, with late and future-dated rows counted and set aside.
 
+    A row is on time if it comes in the file of its pickup month or the next, so a day's figure is final
+    after that.
+    """
+    return _replay_trips("daily_totals", spark, tables, scope, ["*"])
 
-def stream_sliding_borough_miles(spark: SparkSession, tables: str) -> DataFrame:
-    """Pickups and miles per borough over 24 hours, refreshed every six."""
-    return _replay_trips("borough_windows", spark, tables, "pickup_ts", "trip_distance", "pu_location_id", *DELIVERY)
 
+def stream_sliding_borough_miles(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Pickups and miles per borough over 24 hours, refreshed every six.
 
-def stream_zone_busy_spells(spark: SparkSession, tables: str) -> DataFrame:
-    """Spells of unbroken demand per pickup zone, which late rows extend and unite."""
-    spells = _replay_trips("zone_spells", spark, tables, "pickup_ts", "trip_distance", "pu_location_id", *DELIVERY)
+    Raw rows with a believable distance count, copies included, each in four windows.
+    """
+    return _replay_trips("borough_windows", spark, tables, scope, _PICKUP_COLUMNS)
+
+
+def stream_zone_busy_spells(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Spells of unbroken demand per pickup zone, which late rows extend and unite.
+
+    A spell goes on while pickups are at most ten minutes apart, and is listed from five pickups on. Such
+    zones keep waiting cabs busy.
+    """
+    spells = _replay_trips("zone_spells", spark, tables, scope, _PICKUP_COLUMNS)
     return demand.busy_spells(spells)
 
 
-def stream_text_trip_intake(spark: SparkSession, tables: str) -> DataFrame:
-    """Whether each uploaded line reached the trip table or, if not, why it became a dead letter."""
+def stream_text_trip_intake(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Whether each uploaded line reached the trip table or, if not, why it became a dead letter.
+
+    Every line lands in exactly one of the two tables, and dead letters are kept unchanged so that they can
+    be repaired and sent again.
+    """
     inputs, delivery = InputTables(spark, tables), F.pmod(F.xxhash64("batch_id"), F.lit(_DELIVERIES))
-    warehouse = _replay("accepted_lines", inputs, inputs.text_trips(), delivery)
+    warehouse = _replay("accepted_lines", inputs, scope, inputs.text_trips(), delivery)
     return intake.line_outcomes(warehouse.table("accepted_lines").read(), warehouse.table("dead_letters").read())

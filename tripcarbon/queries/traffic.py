@@ -4,55 +4,93 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripcarbon.models import zone_walk
 from tripcarbon.operators import distributions, pooling, speeds, timeline, zones
-from tripcarbon.queries import trips
-from tripcarbon.sources.inputs import InputTables
+from tripcarbon.queries.scope import DEFAULT_SCOPE, Scope, Trips
 
 
-def zone_co2_ranking(spark: SparkSession, tables: str) -> DataFrame:
-    """Each fleet's pickup zones, named and ranked by CO2."""
-    return zones.zone_ranking(trips.reported(spark, tables, with_zones=True), InputTables(spark, tables).zones())
+def zone_co2_ranking(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Each fleet's pickup zones, named and ranked by CO2.
 
+    It shows where emissions start. Trips without a zone, or with one that the lookup lacks, keep a row, so
+    the totals add up.
+    """
+    trips = Trips(spark, tables, scope)
+    return zones.zone_ranking(trips.reported_with_zones(), trips.inputs.zones())
 
-def borough_flow_matrix(spark: SparkSession, tables: str) -> DataFrame:
-    """Yearly trips, miles and CO2 between each pair of boroughs."""
-    return zones.borough_flows(trips.reported(spark, tables, with_zones=True), InputTables(spark, tables).zones())
 
+def borough_flow_matrix(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Yearly trips, miles and CO2 between each pair of boroughs.
 
-def top_routes_per_zone(spark: SparkSession, tables: str) -> DataFrame:
-    """The three destinations that cause the most CO2 from every pickup zone."""
-    return zones.top_routes(trips.reported(spark, tables, with_zones=True))
+    Both fleets together, and direction matters. A zone without a known borough counts as ``Unknown``.
+    """
+    trips = Trips(spark, tables, scope)
+    return zones.borough_flows(trips.reported_with_zones(), trips.inputs.zones())
 
 
-def ride_pooling_savings(spark: SparkSession, tables: str) -> DataFrame:
-    """The CO2 saved if lone riders who leave together on the same route shared cabs in pairs."""
-    return pooling.pooling_savings(trips.reported(spark, tables, with_zones=True))
+def top_routes_per_zone(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The three destinations that cause the most CO2 from every pickup zone.
 
+    Candidates for shuttles or better transit. Both fleets count together, and trips need both zones.
+    """
+    return zones.top_routes(Trips(spark, tables, scope).reported_with_zones())
 
-def zone_flow_rank(spark: SparkSession, tables: str) -> DataFrame:
-    """The zones in which cabs end up in the long run, as candidates for charging sites."""
-    return zone_walk.long_run_shares(trips.clean(spark, tables, with_zones=True))
 
+def ride_pooling_savings(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The CO2 saved if lone riders who leave together on the same route shared cabs in pairs.
 
-def longest_pickup_gaps(spark: SparkSession, tables: str) -> DataFrame:
-    """Each fleet's hundred longest stretches without a pickup, which point to lost files and outages."""
-    return timeline.longest_gaps(trips.valid(spark, tables))
+    Together means in the same clock quarter-hour. Riders pair up from the heaviest trip down and each pair
+    saves its lighter trip, which is the most that pairing can save.
+    """
+    return pooling.pooling_savings(Trips(spark, tables, scope).reported_with_zones())
 
 
-def peak_concurrent_trips(spark: SparkSession, tables: str) -> DataFrame:
-    """Each day's highest number of trips under way at once, a lower bound on a fleet's cabs."""
-    return timeline.peak_concurrency(trips.clean(spark, tables))
+def zone_flow_rank(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The zones in which cabs end up in the long run, as candidates for charging sites.
 
+    This is PageRank over zones with a link for every trip. The shares add up to one.
+    """
+    return zone_walk.long_run_shares(Trips(spark, tables, scope).clean_with_zones())
 
-def speed_outlier_trips(spark: SparkSession, tables: str) -> DataFrame:
-    """Clean trips that are far faster than is usual at their hour."""
-    return speeds.speed_outliers(trips.clean(spark, tables))
 
+def longest_pickup_gaps(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Each fleet's hundred longest stretches without a pickup, which point to lost files and outages.
 
-def clipped_hourly_speed(spark: SparkSession, tables: str) -> DataFrame:
-    """The typical speed at each hour of the day, once no outlying speed is left."""
-    return speeds.clipped_speeds(trips.clean(spark, tables))
+    Gaps are measured in whole seconds, across days and files. Of equally long ones, the earlier ranks
+    first.
+    """
+    return timeline.longest_gaps(Trips(spark, tables, scope).valid(), scope.years)
 
 
-def distance_drift_by_year(spark: SparkSession, tables: str) -> DataFrame:
-    """How far the distribution of trip distance moves from one source year to the next."""
-    return distributions.distance_drift(trips.clean(spark, tables))
+def peak_concurrent_trips(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Each day's highest number of trips under way at once, a lower bound on a fleet's cabs.
+
+    A trip that ends at the instant at which another starts does not overlap it. Trips from the day before
+    count while they last.
+    """
+    return timeline.peak_concurrency(Trips(spark, tables, scope).clean(), scope.years)
+
+
+def speed_outlier_trips(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Clean trips that are far faster than is usual at their hour.
+
+    The cleaning rules look at distance and duration separately, so they pass fifty miles in a minute. The
+    fence is three interquartile ranges above the third quartile.
+    """
+    return speeds.speed_outliers(Trips(spark, tables, scope).clean())
+
+
+def clipped_hourly_speed(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The typical speed at each hour of the day, once no outlying speed is left.
+
+    Speeds more than three standard deviations from the mean are removed, again and again, because a few
+    wild ones hide the moderately wrong.
+    """
+    return speeds.clipped_speeds(Trips(spark, tables, scope).clean())
+
+
+def distance_drift_by_year(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """How far the distribution of trip distance moves from one source year to the next.
+
+    Distance drives CO2, so a jump means that either travel or the meters changed. ``ks_distance`` is the
+    largest gap between the two cumulative distributions.
+    """
+    return distributions.distance_drift(Trips(spark, tables, scope).clean())

@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Without this, a monthly file with timestamps in nanoseconds is unreadable.
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
     # Jobs and stream batches repeat the same steps. These let them share compiled, warmed-up code.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -29,7 +29,5 @@ def read_factor_file(spark: SparkSession, path: str) -> DataFrame:
     if missing:
         raise ValueError(f"{path} lacks the columns {missing}")
     numbers = [field.name for field in schemas.FACTORS if field.dataType == LongType()]
-    text = text.withColumns({name: F.nullif(F.trim(name), F.lit("")) for name in numbers})
-    return text.withColumns({name: strict_cast(name, LongType()) for name in numbers}).select(
-        schemas.FACTORS.names
-    )
+    typed = {name: strict_cast(F.nullif(F.trim(name), F.lit("")), LongType(), name) for name in numbers}
+    return text.withColumns(typed).select(schemas.FACTORS.names)

@@ -13,8 +13,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    DataType,
     FractionalType,
     IntegralType,
+    LongType,
     StructField,
     StructType,
     TimestampNTZType,
@@ -23,6 +25,7 @@ from pyspark.sql.types import (
 
 from tripcarbon.domain import FLEETS, Years
 from tripcarbon.functions.casts import strict_cast
+from tripcarbon.functions.clock import from_epoch_nanos
 from tripcarbon.functions.labels import MONTHLY_FILE_NAME
 from tripcarbon.sources import schemas
 from tripcarbon.sources.filesystem import FileSystem
@@ -159,23 +162,32 @@ def _as_wall_clock(schema: StructType) -> StructType:
 
 def _read_layout(spark: SparkSession, alike: Sequence[MonthlyFile]) -> DataFrame:
     """Scan files of one fleet and layout, and conform them by name to the declared schema."""
-    found = {field.name.lower(): field.dataType for field in alike[0].schema}
-    declared = schemas.MONTHLY_FILE[alike[0].fleet]
-    rows = spark.read.schema(alike[0].schema).parquet(*(file.path for file in alike))
-
-    def conformed(field: StructField) -> Column:
-        if field.name not in found:
-            return F.lit(None).cast(field.dataType)
-        if found[field.name] == field.dataType:
-            return F.col(field.name)
-        return strict_cast(field.name, field.dataType)
-
-    codes_stored_as_fractions = {
-        field.name: F.nanvl(F.rint(field.name), F.lit(None))
-        for field in declared
-        if isinstance(field.dataType, IntegralType) and isinstance(found.get(field.name), FractionalType)
-    }
-    return rows.withColumns(codes_stored_as_fractions).select(
-        *(conformed(field).alias(field.name) for field in declared),
-        *(value.alias(name) for name, value in period_in_path().items()),
-    )
+    example = alike[0]
+    declared = schemas.MONTHLY_FILE[example.fleet]
+    stored = {_plain(field.name): field for field in example.schema}
+    columns = [_conformed(stored.pop(_plain(field.name), None), field.dataType).alias(field.name) for field in declared]
+    if stored:
+        ignored = [field.name for field in stored.values()]
+        log.warning("Ignoring the undeclared columns %s of files like %s", ignored, example.name)
+    rows = spark.read.schema(example.schema).parquet(*(file.path for file in alike))
+    return rows.select(*columns, *(value.alias(name) for name, value in period_in_path().items()))
+
+
+def _plain(name: str) -> str:
+    """A column name without the differences in spelling, as between PULocationID and pu_location_id."""
+    return schemas.COLUMN_ALIASES.get(name.lower(), name.lower()).replace("_", "")
+
+
+def _conformed(stored: StructField | None, declared: DataType) -> Column:
+    """A stored column in its declared type. A value that does not convert fails the read."""
+    if stored is None:
+        return F.lit(None).cast(declared)
+    value = F.col(stored.name)
+    if stored.dataType == declared:
+        return value
+    if (stored.dataType, declared) == (LongType(), TimestampNTZType()):
+        # This is how Spark presents timestamps in nanoseconds, given the setting nanosAsLong.
+        return from_epoch_nanos(value)
+    if isinstance(stored.dataType, FractionalType) and isinstance(declared, IntegralType):
+        value = F.nanvl(F.rint(value), F.lit(None))
+    return strict_cast(value, declared, stored.name)

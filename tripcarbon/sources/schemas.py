@@ -55,6 +55,9 @@ MONTHLY_FILE = {
     ),
 }
 
+# Other names, in lower case, under which monthly files carry a declared column.
+COLUMN_ALIASES = {"ratecodeid": "rate_code", "mta_tax": "transit_tax"}
+
 # A fleet's table is its monthly files together, each row tagged with the month of its file.
 FLEET_TABLE = {
     fleet: StructType([*schema, *_schema(source_year=_INT, source_month=_INT)])

@@ -143,11 +143,12 @@ class StoredTable:
             rows = both.groupBy(*keys).agg(newest).select("newest.*")
         self._publish(base, rows.schema, [self._write(rows)], batch_id)
 
-    def compact(self) -> None:
-        """Store the same rows in one write of evenly sized files."""
+    def compact(self, partitions: Sequence[Partition] = _WHOLE_TABLE) -> None:
+        """Store the same rows, of the whole table or of ``partitions``, in one write of evenly sized files."""
         base = self._latest()
-        rows = self._scan(base, base.folders).hint("rebalance", *self.partition_by)
-        self._publish(base, rows.schema, [self._write(rows, clustered=True)], None)
+        inside, kept = self._divide(base.folders, partitions)
+        rows = self._scan(base, inside).hint("rebalance", *self.partition_by)
+        self._publish(base, rows.schema, [*kept, self._write(rows, clustered=True)], None)
 
     def _scan(self, publication: _Publication, folders: Iterable[str]) -> DataFrame:
         if publication.schema is None:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripcarbon.domain import REPORT_YEARS, Years
+from tripcarbon.domain import DEFAULT_LIMITS, REPORT_YEARS, Limits, Years
 from tripcarbon.functions import rules
 from tripcarbon.functions.clock import epoch_seconds, picked_up_in
 from tripcarbon.operators.zones import with_borough
@@ -14,8 +14,8 @@ from tripcarbon.streaming.runner import start, start_upserts
 MAX_PAUSE_SECONDS = 600
 
 
-def _counted(raw: DataFrame, years: Years) -> DataFrame:
-    return raw.where(picked_up_in(years) & rules.plausible_distance())
+def _counted(raw: DataFrame, years: Years, limits: Limits) -> DataFrame:
+    return raw.where(picked_up_in(years) & rules.plausible_distance(limits))
 
 
 def keep_borough_windows(
@@ -23,6 +23,7 @@ def keep_borough_windows(
     zones: DataFrame,
     table: StoredTable,
     years: Years = REPORT_YEARS,
+    limits: Limits = DEFAULT_LIMITS,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep each borough's pickups and miles current in 24-hour windows that start every six hours.
@@ -30,7 +31,7 @@ def keep_borough_windows(
     ``years`` bounds the state to four rows per borough and day, so it needs no watermark.
     """
     totals = (
-        with_borough(_counted(raw, years), zones, "pu_location_id", "borough")
+        with_borough(_counted(raw, years, limits), zones, "pu_location_id", "borough")
         .groupBy("borough", F.window("pickup_ts", "24 hours", "6 hours"))
         .agg(F.count("*").alias("row_count"), F.sum("trip_distance").alias("total_miles"))
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
@@ -40,7 +41,11 @@ def keep_borough_windows(
 
 
 def keep_spells(
-    raw: DataFrame, table: StoredTable, years: Years = REPORT_YEARS, interval: str | None = None
+    raw: DataFrame,
+    table: StoredTable,
+    years: Years = REPORT_YEARS,
+    limits: Limits = DEFAULT_LIMITS,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep each zone's spells of unbroken demand in ``table``, which is divided by ``trip_year``.
 
@@ -49,7 +54,7 @@ def keep_spells(
     stored spells of the years that it touches. Read the result with ``busy_spells``.
     """
     keys = ["pu_location_id", "trip_year"]
-    pickups = _counted(raw, years).where(F.isnotnull("pu_location_id"))
+    pickups = _counted(raw, years, limits).where(F.isnotnull("pu_location_id"))
     lone_spells = pickups.select(
         "pu_location_id",
         F.year("pickup_ts").alias("trip_year"),
@@ -79,7 +84,7 @@ def _merge_by_slot(spells: DataFrame, keys: list[str]) -> DataFrame:
 
     This leaves a zone at most one row per slot, however busy it is.
     """
-    return _unite(spells, keys, F.floor(epoch_seconds(F.col("first_pickup")) / MAX_PAUSE_SECONDS))
+    return _unite(spells, keys, F.floor(epoch_seconds("first_pickup") / MAX_PAUSE_SECONDS))
 
 
 def _merge_spells(spells: DataFrame, keys: list[str]) -> DataFrame:

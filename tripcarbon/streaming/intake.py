@@ -4,13 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripcarbon.domain import DEFAULT_LIMITS, Limits
 from tripcarbon.operators.text_trips import ACCEPTED, triage_lines, typed_trips
 from tripcarbon.sources.table import StoredTable
 from tripcarbon.streaming.runner import reused, start
 
 
 def take_in_lines(
-    lines: DataFrame, trips: StoredTable, dead_letters: StoredTable, interval: str | None = None
+    lines: DataFrame,
+    trips: StoredTable,
+    dead_letters: StoredTable,
+    limits: Limits = DEFAULT_LIMITS,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Append valid lines, typed, to ``trips``, and the rest, unchanged and with why, to ``dead_letters``.
 
@@ -23,7 +28,7 @@ def take_in_lines(
                 dead_letters.append(_refused(judged), batch_id=batch_id)
             trips.append(_accepted(judged), batch_id=batch_id)
 
-    triaged = triage_lines(lines)
+    triaged = triage_lines(lines, limits)
     trips.create(_accepted(triaged).schema)
     dead_letters.create(_refused(triaged).schema)
     return start(triaged, trips, route, interval=interval)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripcarbon.domain import FLEETS
+from tripcarbon.domain import DEFAULT_LIMITS, FLEETS, REPORT_YEARS, Limits, Years
 from tripcarbon.sources import schemas
 from tripcarbon.sources.fleets import combine_fleets
 from tripcarbon.sources.inputs import InputTables
@@ -41,29 +41,35 @@ def _with_period(rows: DataFrame) -> DataFrame:
 
 
 def start_job(
-    job: str, rows: DataFrame, warehouse: Warehouse, lookups: InputTables, interval: str | None = None
+    job: str,
+    rows: DataFrame,
+    warehouse: Warehouse,
+    lookups: InputTables,
+    years: Years = REPORT_YEARS,
+    limits: Limits = DEFAULT_LIMITS,
+    interval: str | None = None,
 ) -> list[StreamingQuery]:
     """Start the queries of a job on a stream of ``rows``, taking factors and zones from ``lookups``."""
     table = warehouse.table(job)
     match job:
         case "enriched_trips":
-            return [emissions.append_enriched(rows, lookups.factors(), table, interval=interval)]
+            return [emissions.append_enriched(rows, lookups.factors(), table, limits, interval)]
         case "monthly_totals":
             counted = warehouse.table("counted_trips")
-            return [emissions.keep_monthly_totals(rows, lookups.factors(), table, counted, interval=interval)]
+            return [emissions.keep_monthly_totals(rows, lookups.factors(), table, counted, years, limits, interval)]
         case "record_trips":
-            return [emissions.keep_record_trips(rows, lookups.factors(), table, interval=interval)]
+            return [emissions.keep_record_trips(rows, lookups.factors(), table, years, limits, interval)]
         case "breach_counts":
-            return [monitoring.keep_breach_counts(rows, table, interval=interval)]
+            return [monitoring.keep_breach_counts(rows, table, limits, interval)]
         case "daily_totals":
             return [
-                monitoring.keep_daily_totals(rows, table, interval=interval),
-                monitoring.set_aside_untimely(rows, warehouse.table("untimely_rows"), interval=interval),
+                monitoring.keep_daily_totals(rows, table, limits, interval),
+                monitoring.set_aside_untimely(rows, warehouse.table("untimely_rows"), interval),
             ]
         case "borough_windows":
-            return [demand.keep_borough_windows(rows, lookups.zones(), table, interval=interval)]
+            return [demand.keep_borough_windows(rows, lookups.zones(), table, years, limits, interval)]
         case "zone_spells":
-            return [demand.keep_spells(rows, table, interval=interval)]
+            return [demand.keep_spells(rows, table, years, limits, interval)]
         case "accepted_lines":
-            return [intake.take_in_lines(rows, table, warehouse.table("dead_letters"), interval=interval)]
+            return [intake.take_in_lines(rows, table, warehouse.table("dead_letters"), limits, interval)]
     raise ValueError(f"Unknown streaming job {job!r}; choose from {JOB_NAMES}")

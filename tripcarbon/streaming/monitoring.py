@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripcarbon.domain import DELIVERY
+from tripcarbon.domain import DEFAULT_LIMITS, DELIVERY, Limits
 from tripcarbon.functions import rules
 from tripcarbon.functions.clock import filing_lag_months
 from tripcarbon.operators.layouts import with_whole_passengers
@@ -17,7 +17,9 @@ ALERT_PERCENT = 10
 GRACE_MONTHS = 1
 
 
-def keep_breach_counts(raw: DataFrame, table: StoredTable, interval: str | None = None) -> StreamingQuery:
+def keep_breach_counts(
+    raw: DataFrame, table: StoredTable, limits: Limits = DEFAULT_LIMITS, interval: str | None = None
+) -> StreamingQuery:
     """Count rule breaches per monthly file and meter vendor, with an ``alert`` where there are many."""
     keys = [*DELIVERY, "vendor_id"]
     counts = (
@@ -26,9 +28,9 @@ def keep_breach_counts(raw: DataFrame, table: StoredTable, interval: str | None
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(~rules.has_passengers()).alias("bad_passengers"),
-            F.count_if(~rules.plausible_distance()).alias("bad_distance"),
-            F.count_if(~rules.plausible_duration()).alias("bad_duration"),
-            F.count_if(~rules.is_valid()).alias("invalid_rows"),
+            F.count_if(~rules.plausible_distance(limits)).alias("bad_distance"),
+            F.count_if(~rules.plausible_duration(limits)).alias("bad_duration"),
+            F.count_if(~rules.is_valid(limits)).alias("invalid_rows"),
         )
         .withColumn("alert", 100 * F.col("invalid_rows") > ALERT_PERCENT * F.col("row_count"))
     )
@@ -41,10 +43,12 @@ def _timeliness() -> Column:
     return F.when(lag.isNull(), "undated").when(lag < 0, "future").when(lag > GRACE_MONTHS, "late").otherwise("on_time")
 
 
-def keep_daily_totals(raw: DataFrame, table: StoredTable, interval: str | None = None) -> StreamingQuery:
+def keep_daily_totals(
+    raw: DataFrame, table: StoredTable, limits: Limits = DEFAULT_LIMITS, interval: str | None = None
+) -> StreamingQuery:
     """Count each pickup day's on-time, late and future-dated rows, and sum the on-time rows' valid miles."""
     keys, timeliness = ["fleet", "pickup_date"], F.col("timeliness")
-    counted_miles = F.when((timeliness == "on_time") & rules.plausible_distance(), F.col("trip_distance"))
+    counted_miles = F.when((timeliness == "on_time") & rules.plausible_distance(limits), F.col("trip_distance"))
     totals = (
         raw.where(F.isnotnull("pickup_ts"))
         .withColumns({"pickup_date": F.col("pickup_ts").cast("date"), "timeliness": _timeliness()})
