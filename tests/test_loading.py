@@ -68,9 +68,10 @@ def test_files_that_differ_only_in_their_columns_share_a_scan(spark, tmp_path):
     write_month(tmp_path, 1, airport_fee=[1.25])
     write_month(tmp_path, 2, Airport_fee=[1.75], note=["new"])
     write_month(tmp_path, 3)
+    write_month(tmp_path, 4, AirportFee=[2.0])
     files = monthly_files.find_files(spark, str(tmp_path), YEAR)
     assert len({file.schema for file in files if file.present}) == 1
-    assert values(monthly_files.read_files(spark, files), "airport_fee") == [None, 1.25, 1.75]
+    assert values(monthly_files.read_files(spark, files), "airport_fee") == [None, 1.25, 1.75, 2.0]
 
 
 def test_bad_files_are_reported_and_affect_no_other(warehouse, tmp_path, factor_file):

@@ -70,6 +70,13 @@ def test_a_batch_replayed_after_a_crash_counts_once(deliver, monkeypatch, job, c
     assert values(deliver(job, [trip(miles=1), trip(miles=2)]), column) == expected
 
 
+def test_trips_noted_as_counted_just_before_a_crash_still_reach_the_totals(deliver, monkeypatch):
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up crash"):
+        crash_after_publishing(patched, "counted_trips")
+        deliver("monthly_totals", [trip(), trip()])
+    assert tuples(deliver("monthly_totals"), "trip_count", "total_co2_kgs") == [(1, 0.8)]
+
+
 def test_a_crash_between_the_two_intake_tables_doubles_no_line(deliver, warehouse, monkeypatch):
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up crash"):
         crash_after_publishing(patched, "dead_letters")

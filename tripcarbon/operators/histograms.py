@@ -5,7 +5,7 @@ coarse bins first, and each further pass splits just the bins in which an answer
 is a scan whose tasks shuffle bin totals; no value is sorted, and equal values never need splitting.
 
 A bin has the group's keys, the ``low`` and ``high`` of its values, and their ``rows``, ``mean`` and
-``variance``. The bins of a group do not overlap.
+``variance``. The bins of a group do not overlap. Group keys must not be null.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -52,7 +52,7 @@ def refined_histogram(
 def exact_percentiles(rows: DataFrame, groups: Sequence[str], value: str, percents: Mapping[str, float]) -> DataFrame:
     """Each group's ``value_count`` and a column per entry of ``percents``, interpolated linearly.
 
-    Group keys must not be null, and ``rows`` should be stored or materialized.
+    Only the bins next to a percentile are split. ``rows`` should be stored or materialized.
     """
     group, before = Window.partitionBy(*groups), F.col("rows_before")
     positions = {name: (F.col("rows_total") - 1) * percent / 100 for name, percent in percents.items()}

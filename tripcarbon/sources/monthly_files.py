@@ -163,11 +163,15 @@ def _as_wall_clock(schema: StructType) -> StructType:
 def _read_layout(spark: SparkSession, alike: Sequence[MonthlyFile]) -> DataFrame:
     """Scan files of one fleet and layout, and conform them by name to the declared schema."""
     example = alike[0]
-    declared = schemas.MONTHLY_FILE[example.fleet]
-    stored = {_plain(field.name): field for field in example.schema}
-    columns = [_conformed(stored.pop(_plain(field.name), None), field.dataType).alias(field.name) for field in declared]
-    if stored:
-        ignored = [field.name for field in stored.values()]
+    # A layout that was merged from several files can hold one column under several spellings.
+    spellings = defaultdict(list)
+    for field in example.schema:
+        spellings[_plain(field.name)].append(field)
+    columns = []
+    for declared in schemas.MONTHLY_FILE[example.fleet]:
+        found = [_conformed(stored, declared.dataType) for stored in spellings.pop(_plain(declared.name), [])]
+        columns.append(F.coalesce(*found, F.lit(None).cast(declared.dataType)).alias(declared.name))
+    if ignored := [field.name for fields in spellings.values() for field in fields]:
         log.warning("Ignoring the undeclared columns %s of files like %s", ignored, example.name)
     rows = spark.read.schema(example.schema).parquet(*(file.path for file in alike))
     return rows.select(*columns, *(value.alias(name) for name, value in period_in_path().items()))
@@ -178,10 +182,8 @@ def _plain(name: str) -> str:
     return schemas.COLUMN_ALIASES.get(name.lower(), name.lower()).replace("_", "")
 
 
-def _conformed(stored: StructField | None, declared: DataType) -> Column:
+def _conformed(stored: StructField, declared: DataType) -> Column:
     """A stored column in its declared type. A value that does not convert fails the read."""
-    if stored is None:
-        return F.lit(None).cast(declared)
     value = F.col(stored.name)
     if stored.dataType == declared:
         return value
