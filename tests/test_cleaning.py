@@ -2,6 +2,8 @@ import math
 from datetime import datetime
 from functools import partial
 
+import pytest
+
 from tests.builders import factor_table, raw_trips, trip, tuples, values
 from tests.comparison import assert_same_rows
 from tripcarbon.domain import FLEET_YEAR, ROUTE, Limits, Years
@@ -102,8 +104,9 @@ def test_appending_adds_only_new_trips_and_rewrites_nothing(spark, warehouse):
     assert ("green", 2024) in tuples(warehouse.cleaned_years.read())
 
 
-def test_a_small_delivery_is_compared_only_with_stored_trips_of_its_pickup_seconds(spark, monkeypatch):
-    monkeypatch.setattr(cleaning, "prefilter", partial(prefilter, broadcast_bytes=1_000))
+@pytest.mark.parametrize("broadcast_bytes", [0, 1_000])
+def test_the_same_trips_are_new_with_and_without_the_prefilter(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(cleaning, "prefilter", partial(prefilter, broadcast_bytes=broadcast_bytes))
     stored = [trip(datetime(2024, 1, 7, 8, minute)) for minute in range(60)] + [trip(None)]
     arrived = [trip(), trip(miles=3), trip(None), trip(None, miles=4)]
     new = cleaning.only_new(*(cleaning.clean(raw_trips(spark, rows)) for rows in (arrived, stored)))

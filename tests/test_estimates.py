@@ -36,6 +36,14 @@ def test_quantile_estimates_are_within_their_rank_error(spark, tables):
         assert low <= row.estimate <= high
 
 
+def test_quantiles_of_more_values_than_the_sketch_can_hold_and_of_none(spark):
+    size, unknown = 300_000, F.lit(None).cast("timestamp_ntz")
+    rest = {"fleet": F.lit("green"), "source_year": F.lit(2024), "pickup_ts": unknown, "dropoff_ts": unknown}
+    untimed = spark.range(size).select((F.col("id") / size * 100).alias("trip_distance")).withColumns(rest)
+    found = tuples(sketches.trip_quantiles(untimed), "metric", "value_count", "pct", "estimate")
+    assert found == [("miles", size, percent, approx(percent, abs=0.1)) for percent in (1, 50, 90, 99)]
+
+
 def test_distinct_estimates_are_within_three_percent_at_every_level(spark, tables):
     # As text, null and NaN stay apart in pandas.
     raw = relation("(SELECT *, CAST(trip_distance + 0.0 AS TEXT) AS miles_as_text FROM raw_trips)", tables)

@@ -128,6 +128,13 @@ def test_planted_meter_faults_get_the_highest_scores(spark, tmp_path):
     assert flagged == [(1, "speed"), (2, "fare"), (3, "route")]
 
 
+def test_a_fault_is_found_even_if_no_other_trip_shares_its_length_route_or_year(spark, tmp_path):
+    long_rides = [trip(datetime(2023, 1, day), seconds=3_000, miles=25, fare_amount=65.0) for day in range(1, 13)]
+    fault = trip(miles=100, seconds=None, fare_amount=13.5, do_location_id=99)
+    found = estimates.unusual_trip_scores(spark, write_tables(tmp_path, [*long_rides, fault]))
+    assert values(found.where("is_unusual"), "trip_distance") == [100]
+
+
 def test_every_clean_trip_gets_one_finite_score_and_few_are_unusual(spark, awkward_tables, medium_tables):
     for tables, most in ((awkward_tables, 0.15), (medium_tables, 0.02)):
         found = estimates.unusual_trip_scores(spark, tables).toPandas()

@@ -65,6 +65,12 @@ def test_the_largest_trip_needs_no_sort_and_no_shuffle_of_trips(spark, small_tab
     assert "partitioning(pickup_ts" not in plan
 
 
+def test_sampling_counts_and_draws_from_one_shuffle(spark, small_tables, plan_of):
+    sample = all_queries()["stratified_trip_sample"](spark, small_tables)
+    sample.collect()
+    assert steps(plan_of(sample), "ReusedExchange") == 1
+
+
 def test_top_trips_are_cut_before_the_shuffle(spark, small_tables, plan_of):
     assert "10, Partial" in plan_of(findings.top_trips_per_year(Trips(spark, small_tables).reported()))
 

@@ -1,6 +1,7 @@
 """Trips whose meter readings pass the fixed rules but do not fit each other."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tripcarbon.domain import FLEET_YEAR, ROUTE
 from tripcarbon.functions.casts import finite
 from tripcarbon.functions.clock import trip_seconds
+from tripcarbon.models.regression import clamp
 from tripcarbon.operators.lookup import join_lookup
 from tripcarbon.sources.scratch import materialize
 
@@ -19,6 +21,24 @@ _MIN_PEERS = 10
 _STEP = 0.02
 _MIN_SPREAD = 0.1
 _QUARTILE_RANGE_OF_NORMAL = 1.349
+# Trips under 0.2 and over 20 miles each share one length band. Further out, faults would be each
+# other's only peers.
+_LENGTH_BANDS = (-4, 6)
+
+
+class _Peers(NamedTuple):
+    """Peers agree in ``always`` and, if that leaves enough of them, in ``preferably`` too."""
+
+    always: list[str]
+    preferably: list[str]
+
+
+_PEERS_OF_SIGNAL = {
+    "speed": _Peers(["length_band"], ["time_of_day"]),
+    "fare": _Peers(["length_band", "rate"], FLEET_YEAR),
+    # A rare route is usually a long one, so the other trips from its zone are no guide.
+    "route": _Peers(ROUTE, []),
+}
 
 
 def charged_fares_only(raw: DataFrame) -> DataFrame:
@@ -38,55 +58,64 @@ def score_trips(trips: DataFrame, threshold: float = 6.0) -> DataFrame:
     or null where the reading or enough peers are lacking. ``anomaly_score`` is their Euclidean
     length, ``main_signal`` names the largest, and ``is_unusual`` marks scores above ``threshold``.
     """
-    log_miles = F.log("trip_distance")
-    peers = {
-        "speed": ["length_band", "time_of_day"],
-        "fare": ["length_band", "rate", *FLEET_YEAR],
-        "route": ROUTE,
-    }
-    readings = materialize(trips).withColumns(
-        {
-            "length_band": F.floor(2 * log_miles),
-            "time_of_day": F.floor(F.hour("pickup_ts") / 4),
-            "rate": F.coalesce("rate_code", F.lit(0)),
-            "speed": log_miles - F.log(trip_seconds()),
-            "fare": F.log("fare_amount") - log_miles,
-            "route": log_miles,
-        }
-    )
+    readings = _with_readings(materialize(trips))
     scored = readings
-    for signal, keys in peers.items():
+    for signal, peers in _PEERS_OF_SIGNAL.items():
         deviation = (F.col(signal) - F.col("median")) / F.col("spread")
-        scored = join_lookup(scored, _peer_norms(readings, keys, signal), keys)
+        scored = join_lookup(scored, _peer_norms(readings, peers, signal), peers.always + peers.preferably)
         scored = scored.withColumn(f"{signal}_deviation", deviation).drop("median", "spread")
 
-    sizes = {signal: F.abs(f"{signal}_deviation") for signal in peers}
+    sizes = {signal: F.abs(f"{signal}_deviation") for signal in _PEERS_OF_SIGNAL}
     score = F.sqrt(sum(F.coalesce(size * size, F.lit(0.0)) for size in sizes.values()))
     main = F.coalesce(*(F.when(size == F.greatest(*sizes.values()), signal) for signal, size in sizes.items()))
     return scored.select(
         *trips.columns,
-        *(f"{signal}_deviation" for signal in peers),
+        *(f"{signal}_deviation" for signal in _PEERS_OF_SIGNAL),
         score.alias("anomaly_score"),
         main.alias("main_signal"),
         (score > threshold).alias("is_unusual"),
     )
 
 
-def _peer_norms(readings: DataFrame, keys: Sequence[str], signal: str) -> DataFrame:
-    """Median and spread of a signal per group, from a histogram whose size does not grow with the trips."""
-    group = Window.partitionBy(*keys)
+def _with_readings(trips: DataFrame) -> DataFrame:
+    """Add a column for each signal, and those by which peers are chosen."""
+    log_miles = F.col("log_miles")
+    return trips.withColumn("log_miles", F.log("trip_distance")).withColumns(
+        {
+            "length_band": clamp(F.floor(2 * log_miles), *_LENGTH_BANDS),
+            "time_of_day": F.floor(F.hour("pickup_ts") / 4),
+            "rate": F.coalesce("rate_code", F.lit(0)),
+            "speed": log_miles - F.log(trip_seconds()),
+            "fare": F.log("fare_amount") - log_miles,
+            "route": log_miles,
+        }
+    )
 
-    def quantile(share: float) -> Column:
-        return _STEP * F.min(F.when(F.col("share_so_far") >= share, F.col("step")))
 
-    spread = (quantile(0.75) - quantile(0.25)) / _QUARTILE_RANGE_OF_NORMAL
+def _peer_norms(readings: DataFrame, peers: _Peers, signal: str) -> DataFrame:
+    """Median and spread of a signal per group, from a histogram whose size does not grow with the trips."""
+    keys = peers.always + peers.preferably
     return (
-        readings.dropna(subset=[*keys, signal])
-        .groupBy(*keys, F.rint(F.col(signal) / _STEP).alias("step"))
+        readings.groupBy(*keys, F.rint(F.col(signal) / _STEP).alias("step"))
         .agg(F.count("*").alias("trips"))
-        .withColumn("share_so_far", F.sum("trips").over(group.orderBy("step")) / F.sum("trips").over(group))
-        .groupBy(*keys)
-        .agg(quantile(0.5).alias("median"), spread.alias("spread"), F.sum("trips").alias("peers"))
-        .where(F.col("peers") >= _MIN_PEERS)
-        .select(*keys, "median", F.greatest("spread", F.lit(_MIN_SPREAD)).alias("spread"))
+        .dropna()
+        .transform(_with_norm, peers.always, "broad")
+        .transform(_with_norm, keys, "narrow")
+        .select(*keys, F.coalesce("narrow", "broad").alias("norm"))
+        .select(*keys, "norm.*")
+        .distinct()
     )
+
+
+def _with_norm(histogram: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add the ``median`` and ``spread`` of each group as one column, which is null for too small a group."""
+    group = Window.partitionBy(*keys)
+    size = F.sum("trips").over(group)
+
+    def quantile(share: float) -> Column:
+        return _STEP * F.min(F.when(F.col("share_so_far") >= share, F.col("step"))).over(group)
+
+    spread = F.greatest((quantile(0.75) - quantile(0.25)) / _QUARTILE_RANGE_OF_NORMAL, F.lit(_MIN_SPREAD))
+    norm = F.when(size >= _MIN_PEERS, F.struct(quantile(0.5).alias("median"), spread.alias("spread")))
+    ranked = histogram.withColumn("share_so_far", F.sum("trips").over(group.orderBy("step")) / size)
+    return ranked.withColumn(name, norm)

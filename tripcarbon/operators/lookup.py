@@ -31,13 +31,13 @@ def join_lookup(
 
 
 def prefilter(rows: DataFrame, others: DataFrame, key: Column, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Ahead of a join, shed the ``rows`` whose ``key`` none of ``others`` has, if that is cheap.
+    """Ahead of a shuffle, shed the ``rows`` whose ``key`` none of ``others`` has, if that is cheap.
 
-    It is where the rows are many and the others' keys few enough to broadcast. Otherwise all rows
-    stay, so the join that follows must not rely on this.
+    It is where the others' keys are few enough to broadcast, and smaller than the rows. Otherwise all
+    rows stay, so what follows must not rely on this.
     """
     keys = others.select(key.alias("_key")).distinct()
-    if _estimated_bytes(rows) > broadcast_bytes >= _estimated_bytes(keys):
+    if _estimated_bytes(keys) <= min(broadcast_bytes, _estimated_bytes(rows)):
         return rows.join(F.broadcast(keys), key == F.col("_key"), "left_semi")
     return rows
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tripcarbon.domain import TRIP_KEY
 from tripcarbon.functions.clock import epoch_seconds, from_epoch_seconds, has_both_times
 from tripcarbon.operators.components import component_roots, replace_by_root
-from tripcarbon.operators.lookup import join_lookup
+from tripcarbon.operators.lookup import join_lookup, prefilter
 from tripcarbon.sources.scratch import materialize
 
 _ALIKE = ["trip_distance", "passenger_count", "fleet"]
@@ -88,7 +88,7 @@ def _at_borders(points: DataFrame, tolerance_seconds: int) -> DataFrame:
 
     Depths are measured along the step across the border. Two trips on its two sides are within the
     tolerance exactly if the one ``ahead`` lies no deeper than the one behind, in both depths. A straight
-    step needs only one, so its first depth is zero.
+    step needs only one, so its first depth is zero. Borders with an empty square may be left out.
     """
     x, y, dx, dy, ahead = (F.col(name) for name in ("x", "y", "dx", "dy", "ahead"))
     depth_x = F.col("pickup_ts") - from_epoch_seconds(x * tolerance_seconds)
@@ -98,17 +98,20 @@ def _at_borders(points: DataFrame, tolerance_seconds: int) -> DataFrame:
         for step_x, step_y in _NEIGHBOURS
         for is_ahead in (0, 1)
     ]
-    return (
+    across = 1 - 2 * ahead
+    facing = (
         points.withColumns({"depth_x": depth_x, "depth_y": depth_y})
         .select("*", F.inline(F.array(*sides)))
-        .withColumns(
-            {
-                "x": x - ahead * dx,
-                "y": y - ahead * dy,
-                "first_depth": F.col("depth_x") * F.abs(dx * dy),
-                "second_depth": F.when(dy == 0, F.col("depth_x")).otherwise(F.col("depth_y") * dy),
-            }
-        )
+        .withColumn("neighbour", F.xxhash64(_square(x + across * dx, y + across * dy)))
+    )
+    occupied = points.select(F.xxhash64(_square(x, y)).alias("neighbour"))
+    return prefilter(facing, occupied, F.col("neighbour")).withColumns(
+        {
+            "x": x - ahead * dx,
+            "y": y - ahead * dy,
+            "first_depth": F.col("depth_x") * F.abs(dx * dy),
+            "second_depth": F.when(dy == 0, F.col("depth_x")).otherwise(F.col("depth_y") * dy),
+        }
     )
 
 

@@ -92,6 +92,7 @@ def calendar_coverage(trips: DataFrame, years: Years = REPORT_YEARS) -> DataFram
     """How many hours, weekdays, weeks and months have trips, per year and (null year) overall.
 
     A row is ``incomplete`` when it lacks a weekday or a month, which makes its extremes misleading.
+    Copies of a trip make no difference.
     """
     buckets = {
         "hours_seen": F.col("hour_of_day"),

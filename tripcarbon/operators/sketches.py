@@ -12,14 +12,14 @@ from tripcarbon.operators.layouts import narrow
 
 # 2**16 registers take 64 KB a file and give a standard error of 0.4 percent.
 _DISTINCT_SKETCH_BITS = 16
+# This is exact up to 8,000 values. Beyond, it takes 200 KB, and 99 in 100 ranks are within 0.04 percent.
+_QUANTILE_SKETCH_SIZE = 8_000
 
 
-def trip_quantiles(
-    trips: DataFrame, percents: Sequence[int] = (1, 50, 90, 99), rank_error: float = 0.0005
-) -> DataFrame:
-    """Percentiles of clean trips' miles, seconds and speed per fleet and source year.
+def trip_quantiles(trips: DataFrame, percents: Sequence[int] = (1, 50, 90, 99)) -> DataFrame:
+    """Percentiles of clean trips' miles, seconds and speed per fleet and source year, from KLL sketches.
 
-    An estimate's rank is off by at most ``rank_error`` times the number of values.
+    Every estimate is a value that occurs. A metric without values gets no rows.
     """
     miles, seconds = F.col("trip_distance"), F.col("seconds")
     metrics = {"miles": miles, "seconds": seconds.cast("double"), "mph": miles_per_hour(miles, seconds)}
@@ -27,11 +27,12 @@ def trip_quantiles(
         F.struct(
             F.lit(name).alias("metric"),
             F.count(value).alias("value_count"),
-            F.percentile_approx(value, [p / 100 for p in percents], math.ceil(1 / rank_error)).alias("estimates"),
+            F.kll_sketch_agg_double(value, _QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
         for name, value in metrics.items()
     ]
-    by_percent = F.map_from_arrays(F.lit(list(percents)), "estimates")
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([percent / 100 for percent in percents]))
+    by_percent = F.when(F.col("value_count") > 0, F.map_from_arrays(F.lit(list(percents)), estimates))
     return (
         trips.withColumn("seconds", trip_seconds())
         .groupBy(FLEET_YEAR)

@@ -31,8 +31,8 @@ def _split(trips: DataFrame, years: Years) -> tuple[DataFrame, DataFrame]:
 def approx_trip_quantiles(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Estimated medians and tails of distance, duration and speed, for choosing cleaning limits.
 
-    One row per fleet, source year, metric and percent. An estimate's rank is off by at most 0.05 percent of
-    the values.
+    One row per fleet, source year, metric and percent. An estimate's rank is nearly always within 0.04
+    percent of the one asked for.
     """
     return sketches.trip_quantiles(Trips(spark, tables, scope).clean())
 

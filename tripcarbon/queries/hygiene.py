@@ -129,4 +129,5 @@ def calendar_coverage(spark: SparkSession, tables: str, scope: Scope = DEFAULT_S
     The lightest month of an ``incomplete`` year says little. The row with a null year covers all report
     years.
     """
-    return profiles.calendar_coverage(Trips(spark, tables, scope).reported(), scope.years)
+    trips = Trips(spark, tables, scope)
+    return profiles.calendar_coverage(trips.as_reported(trips.valid()), scope.years)

@@ -61,14 +61,16 @@ class StoredTable:
         path: str,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
+        read_options: Mapping[str, str] | None = None,
+        write_options: Mapping[str, str] | None = None,
         writers_per_partition: int = 4,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = list(partition_by)
         self._format = file_format
-        self._options = dict(options or {})
+        self._read_options = dict(read_options or {})
+        self._write_options = dict(write_options or {})
         self._writers_per_partition = writers_per_partition
         self._files = FileSystem(spark, self.path)
         self._last_seen = 0
@@ -155,7 +157,7 @@ class StoredTable:
             raise FileNotFoundError(f"No table has been published at {self.path}")
         schema = StructType.fromJson(publication.schema)
         paths = [f"{self.path}/{folder}" for folder in folders]
-        rows = self.spark.read.load(paths, self._format, schema, basePath=self.path, **self._options)
+        rows = self.spark.read.load(paths, self._format, schema, basePath=self.path, **self._read_options)
         return rows.select(schema.names)
 
     def _in_layout_of(self, base: _Publication, rows: DataFrame) -> DataFrame:
@@ -194,7 +196,7 @@ class StoredTable:
         name = f"write=w{uuid.uuid4().hex}"
         folder = f"{self.path}/{name}"
         try:
-            rows.write.save(folder, self._format, partitionBy=self.partition_by, **self._options)
+            rows.write.save(folder, self._format, partitionBy=self.partition_by, **self._write_options)
             _, outside = self._divide([name], within)
             if outside:
                 raise ValueError(f"Rows for {self.path} lie outside the partitions being replaced: {outside}")

@@ -21,7 +21,9 @@ LAYOUTS = {
     "zone_spells": {"partition_by": ["trip_year"]},
     "enriched_csv": {
         "file_format": "csv",
-        "options": {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"},
+        # Spark's default parser reads these timestamps too, and faster than one with a pattern.
+        "read_options": {"header": "true"},
+        "write_options": {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"},
     },
 }
 
