@@ -104,9 +104,10 @@ def test_appending_adds_only_new_trips_and_rewrites_nothing(spark, warehouse):
     assert ("green", 2024) in tuples(warehouse.cleaned_years.read())
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 1_000])
-def test_the_same_trips_are_new_with_and_without_the_prefilter(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(cleaning, "prefilter", partial(prefilter, broadcast_bytes=broadcast_bytes))
+@pytest.mark.parametrize("max_keys", [0, 1_000])
+def test_the_same_trips_are_new_with_and_without_the_prefilter(spark, monkeypatch, max_keys):
+    monkeypatch.setattr(cleaning, "prefilter", partial(prefilter, max_keys=max_keys))
+    monkeypatch.setattr(cleaning, "seems_large", lambda stored: True)
     stored = [trip(datetime(2024, 1, 7, 8, minute)) for minute in range(60)] + [trip(None)]
     arrived = [trip(), trip(miles=3), trip(None), trip(None, miles=4)]
     new = cleaning.only_new(*(cleaning.clean(raw_trips(spark, rows)) for rows in (arrived, stored)))

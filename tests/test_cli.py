@@ -61,3 +61,11 @@ def test_a_refused_upload_stores_none_of_its_lines(command, tables, warehouse):
 def test_a_query_is_printed_and_stored(command, tables, warehouse):
     assert "after_dedupe" in command("query", "cleaning_funnel", tables)
     assert values(warehouse.table("query_cleaning_funnel").read(), "after_duration") == [2]
+
+
+def test_a_missing_table_or_inbox_is_named_in_one_line(warehouse, tables, capsys):
+    assert main(["report", warehouse.root]) == main(["stream", warehouse.root, "daily_totals", "nowhere", tables]) == 2
+    assert capsys.readouterr().err.splitlines() == [
+        f"tripcarbon: No table has been published at {warehouse.enriched_trips.path}",
+        "tripcarbon: There is no inbox nowhere",
+    ]

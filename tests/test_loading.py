@@ -122,6 +122,12 @@ def test_factor_text_survives_the_csv_unchanged(spark, tmp_path):
     ]
 
 
+def test_a_header_may_have_a_byte_order_mark_capitals_and_spaces(spark, tmp_path):
+    path = tmp_path / "factors.csv"
+    path.write_text(f"{FACTOR_HEADER.upper().replace(',', ', ')}\r\nvan,petrol,1,2,3,2018\r\n", encoding="utf-8-sig")
+    assert tuples(read_factor_file(spark, str(path))) == [("van", "petrol", 1, 2, 3, 2018)]
+
+
 @pytest.mark.parametrize(
     ("content", "complaint"),
     [("vehicle_type\nvan\n", "lacks the columns"), (f"{FACTOR_HEADER}\nvan,petrol,1,2,many,2018\n", "not a bigint")],

@@ -102,8 +102,8 @@ def test_a_lookup_over_the_size_limit_is_joined_by_a_shuffle(spark, small_tables
 
 def test_rows_are_prefiltered_only_by_keys_that_fit_a_broadcast(spark):
     many, few, key = spark.range(10_000), spark.range(3), F.col("id") % 1_000
-    assert prefilter(many, few, key, broadcast_bytes=1_000).count() == 30
-    assert prefilter(many, many, key, broadcast_bytes=1_000) is many
+    assert prefilter(many, few, key, max_keys=999).count() == 30
+    assert prefilter(many, many, key, max_keys=999) is many
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):

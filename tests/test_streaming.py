@@ -23,12 +23,13 @@ def deliver(spark, warehouse, tmp_path):
     """Put rows into the inbox, run a job until it has caught up, and return its table."""
     lookups = InputTables(spark, write_tables(tmp_path / "tables", []))
     numbers = itertools.count()
+    (tmp_path / "inbox").mkdir()
 
     def run(job, trips=(), lines=()):
         files = {"text": arrow(list(lines), schemas.TEXT_TRIPS), **{f: of_fleet(trips, f) for f in FLEETS}}
         for name, rows in files.items():
-            (tmp_path / "inbox" / name).mkdir(parents=True, exist_ok=True)
             if rows.num_rows:
+                (tmp_path / "inbox" / name).mkdir(exist_ok=True)
                 pq.write_table(rows, tmp_path / "inbox" / name / f"{next(numbers)}.parquet")
         runner.await_all(jobs.start_job(job, jobs.arrivals(spark, job, str(tmp_path / "inbox")), warehouse, lookups))
         return warehouse.table(job).read()

@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import sys
 from collections.abc import Sequence
 from datetime import date
 
@@ -232,7 +233,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tripcarbon").setLevel(logging.INFO)
-    result = args.action(Warehouse(build_session(), args.warehouse), args)
+    try:
+        result = args.action(Warehouse(build_session(), args.warehouse), args)
+    except FileNotFoundError as missing:
+        print(f"tripcarbon: {missing}", file=sys.stderr)
+        return 2
     if result is not None:
         result.show(args.rows, truncate=False)
     return 0

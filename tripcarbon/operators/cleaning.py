@@ -14,7 +14,7 @@ from tripcarbon.functions.clock import epoch_seconds, trip_seconds
 from tripcarbon.functions.labels import fleet_name, fleet_number
 from tripcarbon.operators.grids import complete
 from tripcarbon.operators.layouts import narrow, with_whole_passengers
-from tripcarbon.operators.lookup import prefilter
+from tripcarbon.operators.lookup import prefilter, seems_large
 from tripcarbon.sources.fleets import with_common_timestamps
 
 log = logging.getLogger(__name__)
@@ -69,7 +69,7 @@ def only_new(arrived: DataFrame, stored: DataFrame, key: Sequence[str] = _GROUPI
     sheds all others at the scan, so that its shuffle does not grow with the table.
     """
     pickup_second = F.coalesce(epoch_seconds("pickup_ts"), F.lit(0))
-    candidates = prefilter(stored, arrived, pickup_second)
+    candidates = prefilter(stored, arrived, pickup_second) if seems_large(stored) else stored
     is_same = [F.col(f"arrived.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in key]
     return arrived.alias("arrived").join(candidates.alias("stored"), is_same, "left_anti")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripcarbon.sources.scratch import materialize
 
 BROADCAST_BYTES = 16 * 2**20
+BROADCAST_KEYS = 1_000_000
 
 
 def join_lookup(
@@ -23,24 +24,25 @@ def join_lookup(
     lookup that seems large is written out and measured. One that really is large is joined by a
     shuffle, in which adaptive execution splits the hot keys.
     """
-    if _estimated_bytes(lookup) > broadcast_bytes:
+    if seems_large(lookup, broadcast_bytes):
         lookup = materialize(lookup)
-        if _estimated_bytes(lookup) > broadcast_bytes:
+        if seems_large(lookup, broadcast_bytes):
             return rows.join(lookup.hint("merge"), list(on), how)
     return rows.join(F.broadcast(lookup), list(on), how)
 
 
-def prefilter(rows: DataFrame, others: DataFrame, key: Column, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Ahead of a shuffle, shed the ``rows`` whose ``key`` none of ``others`` has, if that is cheap.
+def prefilter(rows: DataFrame, others: DataFrame, key: Column, max_keys: int = BROADCAST_KEYS) -> DataFrame:
+    """Ahead of a shuffle, shed the ``rows`` whose ``key``, a number, none of ``others`` has.
 
-    It is where the others' keys are few enough to broadcast, and smaller than the rows. Otherwise all
-    rows stay, so what follows must not rely on this.
+    The others' keys are counted first. If they are too many to broadcast, all rows stay, so what
+    follows must not rely on this.
     """
     keys = others.select(key.alias("_key")).distinct()
-    if _estimated_bytes(keys) <= min(broadcast_bytes, _estimated_bytes(rows)):
-        return rows.join(F.broadcast(keys), key == F.col("_key"), "left_semi")
-    return rows
+    if keys.count() > max_keys:
+        return rows
+    return rows.join(F.broadcast(keys), key == F.col("_key"), "left_semi")
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def seems_large(rows: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> bool:
+    """Whether the optimizer, going by file sizes, expects more than ``limit_bytes``. Runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) > limit_bytes

@@ -11,7 +11,7 @@ from tripcarbon.sources import schemas
 
 
 def read_factor_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read the six factor columns by their header names, keeping every row.
+    """Read the six factor columns by their header names, in any case and order, keeping every row.
 
     Text comes back exactly as written. An empty field is null, while a quoted empty field is empty
     text. A missing column or a number that does not convert is an error.
@@ -25,6 +25,7 @@ def read_factor_file(spark: SparkSession, path: str) -> DataFrame:
         # With the default marker, the empty string, Spark also turns quoted empty text into null.
         nullValue=uuid.uuid4().hex,
     )
+    text = text.toDF(*(name.strip().lower() for name in text.columns))
     missing = [name for name in schemas.FACTORS.names if name not in text.columns]
     if missing:
         raise ValueError(f"{path} lacks the columns {missing}")

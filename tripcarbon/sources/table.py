@@ -60,6 +60,7 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         partition_by: Sequence[str] = (),
+        *,
         file_format: str = "parquet",
         read_options: Mapping[str, str] | None = None,
         write_options: Mapping[str, str] | None = None,

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripcarbon.domain import DEFAULT_LIMITS, FLEETS, REPORT_YEARS, Limits, Years
 from tripcarbon.sources import schemas
+from tripcarbon.sources.filesystem import FileSystem
 from tripcarbon.sources.fleets import combine_fleets
 from tripcarbon.sources.inputs import InputTables
 from tripcarbon.sources.monthly_files import period_in_path
@@ -28,6 +29,8 @@ JOB_NAMES = [
 
 def arrivals(spark: SparkSession, job: str, inbox: str) -> DataFrame:
     """The stream that a job reads: text lines from ``inbox/text``, or raw trips from a folder per fleet."""
+    if not FileSystem(spark, inbox).exists(inbox):
+        raise FileNotFoundError(f"There is no inbox {inbox}")
     if job == "accepted_lines":
         return read_inbox(spark, f"{inbox}/text", schemas.TEXT_TRIPS)
     streams = {fleet: read_inbox(spark, f"{inbox}/{fleet}", schemas.FLEET_TABLE[fleet]) for fleet in FLEETS}

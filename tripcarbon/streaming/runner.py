@@ -16,6 +16,7 @@ MAX_BATCH_BYTES = 256 * 2**30
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The Parquet files that appear anywhere under ``folder``. A large backlog comes in several batches."""
+    FileSystem(spark, folder).make_folder(folder)
     options = {"recursiveFileLookup": True, "maxBytesPerTrigger": MAX_BATCH_BYTES}
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
