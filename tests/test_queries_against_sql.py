@@ -22,6 +22,13 @@ CORE_QUERIES = [
     "monthly_co2_series",
     "stage_text_trips",
 ]
+SLICED_QUERIES = [
+    "trip_co2_percentiles",
+    "co2_concentration_deciles",
+    "distance_drift_by_year",
+    "peak_concurrent_trips",
+    "ride_pooling_savings",
+]
 
 
 @pytest.fixture(scope="module")
@@ -51,8 +58,6 @@ def test_without_ansi_mode_and_in_another_zone(spark, settings, awkward_tables,
     assert_same_rows(QUERIES[name](spark, awkward_tables), run_sql(sql_for(name), awkward_tables))
 
 
-@pytest.mark.parametrize(
-    "name", ["trip_co2_percentiles", "co2_concentration_deciles", "distance_drift_by_year", "peak_concurrent_trips"]
-)
+@pytest.mark.parametrize("name", SLICED_QUERIES)
 def test_with_groups_cut_into_many_slices(spark, many_partitions, small_batches, awkward_tables, name):
     assert_same_rows(QUERIES[name](spark, awkward_tables), run_sql(sql_for(name), awkward_tables))

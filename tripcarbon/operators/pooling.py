@@ -1,8 +1,6 @@
 """What sharing cabs would save."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcarbon.domain import PICKUP_YEAR, ROUTE
@@ -17,38 +15,46 @@ def pooling_savings(trips: DataFrame) -> DataFrame:
     """Yearly pairs formed and CO2 saved if lone riders with the same route and quarter-hour shared.
 
     The riders of such a queue pair up by falling CO2, and every second one's CO2 is saved. A queue
-    can be huge, so it is never sorted whole: equal trips are counted, then merged gram by gram, and
-    the grams are merged last. The input is reported trips that carry their zone ids.
+    can be huge, so it is paired up in slices. A slice that turns out to start behind an odd number of
+    riders saves its other half instead. The input is reported trips that carry their zone ids.
     """
-    can_pool = (F.col("passenger_count") == 1) & F.isnotnull("pu_location_id") & F.isnotnull("do_location_id")
-    place_in_queue = {
-        "quarter_hour": F.floor(epoch_seconds("pickup_ts") / QUARTER_HOUR_SECONDS),
-        **{zone: F.col(zone) for zone in ROUTE},
-        "co2": F.col("trip_co2_kgs"),
-    }
-    riders, co2 = F.col("riders"), F.col("co2")
-    # Trips that cannot pool get null keys. They collapse into one row a year, which carries their totals.
-    equals = (
-        trips.withColumns({name: F.when(can_pool, value) for name, value in place_in_queue.items()})
-        .groupBy(*_QUEUE, co2)
-        .agg(F.count("*").alias("riders"), F.sum("trip_co2_kgs").alias("emitted"))
-        .withColumns({"saved": co2 * F.floor(riders / 2), "gram": F.floor(co2 * 1000)})
-    )
-    grams = _merge_runs(equals, [*_QUEUE, "gram"], co2.desc())
-    queues = _merge_runs(grams, _QUEUE, F.desc("gram"))
-    is_queue = F.isnotnull("quarter_hour")
-    return queues.groupBy(PICKUP_YEAR).agg(
-        F.sum(riders).alias("trip_count"),
-        F.sum("emitted").alias("total_co2_kgs"),
-        F.sum(F.when(is_queue, F.floor(riders / 2)).otherwise(0)).alias("pair_count"),
-        F.sum(F.when(is_queue, F.col("saved")).otherwise(0.0)).alias("saved_co2_kgs"),
+    riders, emitted, saved = F.col("riders"), F.col("emitted"), F.col("saved")
+    in_line = Window.partitionBy(_QUEUE).orderBy("slice").rowsBetween(Window.unboundedPreceding, 0)
+    is_queue, waiting = F.isnotnull("quarter_hour"), F.col("waiting")
+    return (
+        _sliced_queues(trips)
+        .withColumn("waiting", (F.sum(riders).over(in_line) - riders) % 2)
+        .withColumn("saved", F.when(waiting == 0, saved).otherwise(emitted - saved))
+        .groupBy(PICKUP_YEAR)
+        .agg(
+            F.sum(riders).alias("trip_count"),
+            F.sum(emitted).alias("total_co2_kgs"),
+            F.sum(F.when(is_queue, F.floor((waiting + riders) / 2)).otherwise(0)).alias("pair_count"),
+            F.sum(F.when(is_queue, saved).otherwise(0.0)).alias("saved_co2_kgs"),
+        )
     )
 
 
-def _merge_runs(runs: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
-    """Line up runs of riders. One that starts behind an odd number of riders saves its other half."""
-    in_line = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    ahead = F.sum("riders").over(in_line) - F.col("riders")
-    saved = F.when(ahead % 2 == 0, F.col("saved")).otherwise(F.col("emitted") - F.col("saved"))
-    totals = [F.sum(name).alias(name) for name in ("riders", "emitted", "saved")]
-    return runs.withColumn("saved", saved).groupBy(*keys).agg(*totals)
+def _sliced_queues(trips: DataFrame) -> DataFrame:
+    """Sort the trips into slices of equal size, and pair up the part of each queue that a slice holds.
+
+    The salt lets a slice end among trips of equal CO2. Trips that cannot pool get null keys, so they
+    collapse into one row per slice and year, which carries their totals.
+    """
+    can_pool = (F.col("passenger_count") == 1) & F.isnotnull("pu_location_id") & F.isnotnull("do_location_id")
+    quarter_hour = F.floor(epoch_seconds("pickup_ts") / QUARTER_HOUR_SECONDS)
+    place = {"quarter_hour": quarter_hour, **{zone: F.col(zone) for zone in ROUTE}}
+    co2, row = F.col("trip_co2_kgs"), F.col("row")
+    at_even_rows, at_odd_rows = (F.sum(F.when(row % 2 == parity, co2).otherwise(0.0)) for parity in (0, 1))
+    return (
+        trips.withColumns({name: F.when(can_pool, value) for name, value in place.items()})
+        .select(*_QUEUE, co2, F.hash("pickup_ts", "dropoff_ts", "passenger_count", "trip_distance_mi").alias("salt"))
+        .orderBy(*_QUEUE, co2.desc(), "salt")
+        .withColumns({"slice": F.spark_partition_id(), "row": F.monotonically_increasing_id()})
+        .groupBy(*_QUEUE, "slice")
+        .agg(
+            F.count("*").alias("riders"),
+            F.sum(co2).alias("emitted"),
+            F.when(F.min(row) % 2 == 0, at_odd_rows).otherwise(at_even_rows).alias("saved"),
+        )
+    )
