@@ -44,6 +44,11 @@ def vehicle_type_of(fleet: Column) -> Column:
     return _translate(fleet, VEHICLE_TYPE_OF_FLEET)
 
 
+def fleet_of(vehicle_type: Column) -> Column:
+    """The inverse of ``vehicle_type_of``."""
+    return _translate(vehicle_type, dict(zip(VEHICLE_TYPES, FLEETS, strict=True)))
+
+
 def fleet_number(fleet: Column) -> Column:
     """A fleet's position in ``FLEETS``."""
     return _translate(fleet, {name: number for number, name in enumerate(FLEETS)})

@@ -62,7 +62,7 @@ def _per_trip(trips: DataFrame, *aggregates: Column) -> DataFrame:
     return numbered.groupBy(_GROUPING_KEY).agg(*aggregates).withColumn("fleet", fleet_name(F.col("fleet")))
 
 
-def only_new(arrived: DataFrame, stored: DataFrame, key: Sequence[str] = _GROUPING_KEY) -> DataFrame:
+def only_new(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """The arrived trips that are not stored yet, unknown timestamps counting as equal.
 
     Only stored trips that began in the same second as an arrived one can match. A small delivery
@@ -70,7 +70,7 @@ def only_new(arrived: DataFrame, stored: DataFrame, key: Sequence[str] = _GROUPI
     """
     pickup_second = F.coalesce(epoch_seconds("pickup_ts"), F.lit(0))
     candidates = prefilter(stored, arrived, pickup_second) if seems_large(stored) else stored
-    is_same = [F.col(f"arrived.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in key]
+    is_same = [F.col(f"arrived.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in _GROUPING_KEY]
     return arrived.alias("arrived").join(candidates.alias("stored"), is_same, "left_anti")
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripcarbon.domain import ENRICHED_COLUMNS, REPORT_YEARS, Years
+from tripcarbon.domain import ENRICHED_COLUMNS, REPORT_YEARS, TRIP_KEY, Years
 from tripcarbon.functions.clock import miles_per_hour, picked_up_in, trip_seconds
-from tripcarbon.functions.labels import known_vehicle_type, weekday_name
+from tripcarbon.functions.labels import fleet_of, known_vehicle_type, weekday_name
 from tripcarbon.operators.factors import fleet_factors
 from tripcarbon.operators.layouts import stage
 from tripcarbon.operators.lookup import join_lookup
@@ -59,6 +59,12 @@ def enrich(trips: DataFrame, factors: DataFrame) -> DataFrame:
     return enriched.select(*ENRICHED_COLUMNS, *(name for name in enriched.columns if name not in ENRICHED_COLUMNS))
 
 
+def trips_behind(enriched: DataFrame) -> DataFrame:
+    """The clean trip from which each enriched row was made."""
+    restored = {"fleet": fleet_of(F.col("vehicle_type")), "trip_distance": F.col("trip_distance_mi")}
+    return enriched.withColumns(restored).select(TRIP_KEY)
+
+
 def is_reported(years: Years = REPORT_YEARS) -> Column:
     """Whether reports on ``years`` count an enriched trip."""
     return picked_up_in(years) & F.isnotnull("trip_co2_kgs")

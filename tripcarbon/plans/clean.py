@@ -85,7 +85,7 @@ def append_delivery(warehouse: Warehouse, raw: DataFrame, limits: Limits = DEFAU
     warehouse.clean_trips.create(arrived.schema)
     touched = partitions_of(raw, FLEET_YEAR)
     if touched:
-        warehouse.clean_trips.append(only_new(arrived, warehouse.clean_trips.read(touched)))
+        warehouse.clean_trips.append(only_new(arrived, warehouse.clean_trips.read(touched)), clustered=True)
         years = literal_rows(warehouse.spark, touched, "fleet string, source_year int")
         warehouse.cleaned_years.upsert(years, FLEET_YEAR)
 

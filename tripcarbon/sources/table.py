@@ -118,11 +118,11 @@ class StoredTable:
         """Make ``rows`` the whole table, whatever columns it had before."""
         self._publish(self._latest(), rows.schema, [self._write(rows, clustered)], batch_id)
 
-    def append(self, rows: DataFrame, *, batch_id: int | None = None) -> None:
+    def append(self, rows: DataFrame, *, clustered: bool = False, batch_id: int | None = None) -> None:
         """Add ``rows``, which must have the table's columns, without rewriting any stored ones."""
         base = self._latest()
         rows = self._in_layout_of(base, rows)
-        self._publish(base, rows.schema, [*base.folders, self._write(rows)], batch_id)
+        self._publish(base, rows.schema, [*base.folders, self._write(rows, clustered)], batch_id)
 
     def replace(
         self, rows: DataFrame, partitions: Sequence[Partition], *, clustered: bool = False, batch_id: int | None = None

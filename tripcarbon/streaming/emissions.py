@@ -13,13 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tripcarbon.domain import DEFAULT_LIMITS, FLEET_YEAR, PICKUP_MONTH, REPORT_YEARS, TRIP_KEY, Limits, Years
 from tripcarbon.functions.labels import vehicle_type_of
 from tripcarbon.operators.cleaning import clean, only_new, valid_trips
-from tripcarbon.operators.enrichment import co2_totals, enrich, reported
+from tripcarbon.operators.enrichment import co2_totals, enrich, reported, trips_behind
 from tripcarbon.operators.findings import record_trips
 from tripcarbon.sources.table import StoredTable, partitions_of
 from tripcarbon.streaming.runner import start, start_upserts
 
-_ENRICHED_TRIP_KEY = ["pickup_ts", "dropoff_ts", "passenger_count", "trip_distance_mi", "vehicle_type", "source_year"]
-
 
 def append_enriched(
     raw: DataFrame,
@@ -32,9 +30,8 @@ def append_enriched(
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("vehicle_type", vehicle_type_of(F.col("fleet")))
-        stored = table.read(partitions_of(tagged, ["vehicle_type", "source_year"]))
-        arrived = enrich(clean(batch, limits), factors)
-        table.append(only_new(arrived, stored, _ENRICHED_TRIP_KEY), batch_id=batch_id)
+        stored = trips_behind(table.read(partitions_of(tagged, ["vehicle_type", "source_year"])))
+        table.append(enrich(only_new(clean(batch, limits), stored), factors), batch_id=batch_id)
 
     table.create(enrich(valid_trips(raw), factors).schema)
     return start(raw.select(TRIP_KEY), table, append_new, interval=interval)
@@ -65,7 +62,7 @@ def keep_monthly_totals(
         touched = partitions_of(batch, FLEET_YEAR)
         if not counted_trips.holds_batch(batch_id):
             new_trips = only_new(clean(batch, limits), counted_trips.read(touched))
-            counted_trips.append(stamped(new_trips, batch_id), batch_id=batch_id)
+            counted_trips.append(stamped(new_trips, batch_id), clustered=True, batch_id=batch_id)
         added = totals_of(counted_trips.read(touched).where(F.col("first_batch") == batch_id))
         sums = (F.sum(name).alias(name) for name in ("trip_count", "total_co2_kgs"))
         totals.overwrite(totals.read().unionByName(added).groupBy(PICKUP_MONTH).agg(*sums), batch_id=batch_id)
