@@ -7,18 +7,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripcarbon.sources.scratch import materialize
+from tripcarbon.sources.scratch import Scratch
 from tripcarbon.tasks import runs_in_tasks
 
+_EDGES_PER_TASK = 100_000
 
-def component_roots(edges: DataFrame) -> DataFrame:
+
+def component_roots(edges: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Map each ``node`` to the smallest node of its component, its ``root``. Roots get no row.
 
     ``edges`` has the columns ``a`` and ``b``, numbers or flat structs without nulls. They are sorted
     and cut into Arrow batches, and each batch is solved by itself. Only nodes on a cut, which get
     several roots, are left to connect, so every pass shortens a chain by the size of a batch.
+    The result is a table in ``scratch``, or else one that lasts as long as the application.
     """
-    return _roots_of_all(materialize(edges)).where(F.col("node") != F.col("root"))
+    with Scratch(edges.sparkSession) as passes:
+        roots = _roots_of_all(passes.keep(edges), passes).where(F.col("node") != F.col("root"))
+        return (scratch or Scratch(edges.sparkSession)).keep(roots)
 
 
 def replace_by_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
@@ -27,13 +32,16 @@ def replace_by_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame
     return found.withColumn(column, F.coalesce("_root", column)).select(rows.columns)
 
 
-def _roots_of_all(edges: DataFrame) -> DataFrame:
+def _roots_of_all(edges: DataFrame, scratch: Scratch) -> DataFrame:
     downwards = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    pieces = materialize(downwards.orderBy("node", "root").mapInArrow(_solve_batches, downwards.schema))
+    # The few edges of a late pass would otherwise be spread so thinly that no batch connects any two.
+    tasks = edges.count() // _EDGES_PER_TASK + 1
+    ordered = downwards.orderBy("node", "root").coalesce(tasks)
+    pieces = scratch.keep(ordered.mapInArrow(_solve_batches, downwards.schema))
     roots = pieces.groupBy("node").agg(F.min("root").alias("root"))
     on_cuts = pieces.withColumnRenamed("root", "a").join(roots.withColumnRenamed("root", "b"), "node")
-    bridges = materialize(on_cuts.where(F.col("a") != F.col("b")).select("a", "b").distinct())
-    return roots if bridges.isEmpty() else replace_by_root(roots, "root", _roots_of_all(bridges))
+    bridges = scratch.keep(on_cuts.where(F.col("a") != F.col("b")).select("a", "b").distinct())
+    return roots if bridges.isEmpty() else replace_by_root(roots, "root", _roots_of_all(bridges, scratch))
 
 
 @runs_in_tasks
@@ -44,11 +52,11 @@ def _solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         fields = pa.table({"node": ends}).flatten().to_pandas()
         numbers = fields.groupby(list(fields.columns)).ngroup().to_numpy()
         nodes = ends.take(np.unique(numbers, return_index=True)[1])
-        roots = _smallest_connected(numbers.reshape(2, -1), len(nodes))
+        roots = smallest_connected(numbers.reshape(2, -1), len(nodes))
         yield pa.record_batch([nodes, nodes.take(roots)], schema=batch.schema)
 
 
-def _smallest_connected(ends: np.ndarray, size: int) -> np.ndarray:
+def smallest_connected(ends: np.ndarray, size: int) -> np.ndarray:
     """Hang each edge's larger root under its smaller one and flatten the trees, until all edges agree."""
     root = np.arange(size)
     while (root[ends[0]] != root[ends[1]]).any():

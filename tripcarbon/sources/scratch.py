@@ -1,25 +1,27 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
+import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripcarbon.sources.filesystem import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results. Only a local session may go without naming one."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tripcarbon-"))
-        folder = context.getCheckpointDir()
-    return folder.rstrip("/")
+    if folder is None and context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return (folder or _local_folder()).rstrip("/")
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -31,13 +33,55 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+class Scratch:
+    """A new scratch folder. As a context manager, it holds tables that only the ``with`` block reads."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = scratch_folder(spark)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release()
+
+    def release(self) -> None:
+        """Remove the folder with all its tables."""
+        FileSystem(self._spark, self._folder).discard(self._folder)
+
+    def new_path(self) -> str:
+        """A place in the folder that nothing has been written to."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def keep(self, rows: DataFrame, **options: str) -> DataFrame:
+        """Compute ``rows`` now, once, and cut their lineage, for a plan that reads them several times.
+
+        Parquet reads back several times faster than an RDD checkpoint, lets later steps prune columns,
+        and tells the optimizer the true size.
+        """
+        path = self.new_path()
+        with releasing_shuffles(self._spark):
+            rows.write.options(**options).parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, once, and cut their lineage, for a plan that reads them several times.
-
-    Parquet reads back several times faster than an RDD checkpoint, lets later steps prune columns,
-    and tells the optimizer the true size.
-    """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Like ``Scratch.keep``, for a table that a returned plan reads. It lasts as long as the application."""
+    return Scratch(rows.sparkSession).keep(rows)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete a write's shuffle files when it ends, not at some later garbage collection."""
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+
+
+@functools.cache
+def _local_folder() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='tripcarbon-')}"
