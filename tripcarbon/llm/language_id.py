@@ -115,14 +115,16 @@ def fit_languages(
     """
     parts = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{excerpt_chars}}}"), 0)
     cut = labelled.where(F.isnotnull("lang")).select("lang", F.explode(parts).alias("text")).where(_has_letter())
-    # Spark applies the rank limit within each task before the shuffle, so a dominant language costs no more.
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    drawn = cut.withColumn("rank", F.dense_rank().over(by_hash)).where(F.col("rank") <= excerpts)
-    sample = F.array_join(F.sort_array(F.collect_set(F.struct("rank", "text")))["text"], " ")
-    samples = drawn.groupBy("lang").agg(sample).limit(max_languages + 1).collect()
-    if len(samples) > max_languages:
+    sizes = cut.groupBy("lang").agg(F.approx_count_distinct("text")).limit(max_languages + 1).collect()
+    if len(sizes) > max_languages:
         raise ValueError(f"The labels name more than {max_languages} languages")
-    return LanguageModel.from_samples(dict(samples))
+    # A few times the wanted number pass the scan, so ranking them is as small a job for any size of corpus.
+    chance = F.coalesce(*(F.when(F.col("lang") == lang, 4 * (excerpts + 10) / size) for lang, size in sizes), F.lit(0))
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text"))
+    drawn = cut.where(draw < chance).distinct().withColumn("rank", rank).where(F.col("rank") <= excerpts)
+    sample = F.array_join(F.sort_array(F.collect_list(F.struct("rank", "text")))["text"], " ")
+    return LanguageModel.from_samples(dict(drawn.groupBy("lang").agg(sample).collect()))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
