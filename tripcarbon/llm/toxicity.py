@@ -77,7 +77,7 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     max_examples: int = 60_000,
-    learner_bytes: int = 48 * 2**20,
+    learner_bytes: int = 32 * 2**20,
     ftrl: Ftrl = Ftrl(),
 ) -> ToxicityModel:
     """Learn ``labels.toxic`` from a sample of at most ``max_examples`` labelled ids, drawn by hash.
@@ -130,13 +130,15 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _learn(batches: Iterator[pa.RecordBatch], ftrl: Ftrl) -> pa.RecordBatch:
     """One learner's non-zero weights and its bias."""
-    table = pa.Table.from_batches(batches).sort_by("turn")
-    texts, labels = table["text"].combine_chunks(), table["toxic"].to_pylist()
-    examples = [
-        np.append(present, np.int32(BIAS))
-        for part in slices(texts)
-        for present in sets_by_text(*hashed_features(texts[part]))
-    ]
+    turns, examples, labels = [], [], []
+    for batch in batches:
+        turns += batch["turn"].to_pylist()
+        labels += batch["toxic"].to_pylist()
+        for part in slices(batch["text"]):
+            sets = sets_by_text(*hashed_features(batch["text"][part]))
+            examples += [np.append(present, np.int32(BIAS)) for present in sets]
+    order = np.argsort(turns)
+    examples, labels = [examples[row] for row in order], [labels[row] for row in order]
     values = _evidence(examples, labels)
     weights = ftrl.fit(examples, labels, values) * values
     features = np.append(np.flatnonzero(weights[:BIAS]), BIAS).astype(np.int32)
