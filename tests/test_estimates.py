@@ -140,13 +140,12 @@ def test_zone_shares_are_the_stationary_distribution(spark, tables):
     assert tuples(traffic.zone_flow_rank(spark, tables)) == [approx(row, rel=1e-9) for row in expected]
 
 
-@pytest.mark.parametrize("local_route_limit", [0, 100])
-def test_both_walks_handle_zones_without_pickups_or_dropoffs(spark, local_route_limit):
+def test_the_walk_handles_zones_without_pickups_or_dropoffs(spark):
     routes = [(1, 1), (1, 2), (1, 2), (2, 3), (4, 1)]
     rows = [trip(miles=n + 1, pu_location_id=start, do_location_id=end) for n, (start, end) in enumerate(routes)]
-    found = zone_walk.long_run_shares(raw_trips(spark, rows), 0.4, 1e-4, local_route_limit)
-    expected = stationary_shares(pd.DataFrame(routes, columns=ROUTE), 0.4)
-    assert tuples(found) == [approx(row, abs=1e-4) for row in expected]
+    found = zone_walk.long_run_shares(raw_trips(spark, rows))
+    expected = stationary_shares(pd.DataFrame(routes, columns=ROUTE), 0.85)
+    assert tuples(found) == [approx(row, rel=1e-9) for row in expected]
 
 
 def test_bootstrap_intervals_span_about_two_standard_errors(spark, medium_tables):

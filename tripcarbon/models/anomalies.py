@@ -57,6 +57,7 @@ def score_trips(trips: DataFrame, threshold: float = 6.0) -> DataFrame:
     Each is a signed distance from the peers' median in robust standard deviations of the logarithm,
     or null where the reading or enough peers are lacking. ``anomaly_score`` is their Euclidean
     length, ``main_signal`` names the largest, and ``is_unusual`` marks scores above ``threshold``.
+    ``signals_scored`` counts those that are not null: a low score from few signals vouches for little.
     """
     readings = _with_readings(materialize(trips))
     scored = readings
@@ -72,6 +73,7 @@ def score_trips(trips: DataFrame, threshold: float = 6.0) -> DataFrame:
         *trips.columns,
         *(f"{signal}_deviation" for signal in _PEERS_OF_SIGNAL),
         score.alias("anomaly_score"),
+        sum(F.isnotnull(size).cast("int") for size in sizes.values()).alias("signals_scored"),
         main.alias("main_signal"),
         (score > threshold).alias("is_unusual"),
     )

@@ -18,7 +18,6 @@ _RESULT_DDL = (
     "vehicle_type string, shift_date date, level_before_kgs double, level_after_kgs double,"
     " change_ratio double, days_before int, days_after int, z_score double"
 )
-_REFITS = 3
 
 
 def level_shifts(
@@ -47,14 +46,16 @@ def level_shifts(
 
 @runs_in_tasks
 def _shifts(co2: pd.Series, min_days: int, min_change: float) -> Iterator[tuple]:
-    """Fit season and levels in turn, since an unknown slump distorts the season and the reverse."""
+    """Fit season and levels in turn until the borders repeat, since each distorts the estimate of the other."""
     level = co2.rolling(365, center=True, min_periods=1).mean()
-    for _ in range(_REFITS):
+    tried: list[list[int]] = []
+    while not tried or tried[-1] not in tried[:-1]:
         adjusted = (co2 / _season(co2, level)).to_numpy()
         # The square root makes busy and quiet periods about equally noisy.
         steadied = np.sqrt(np.abs(adjusted))
         noise = max(float(np.std(np.diff(steadied))) / math.sqrt(2), 1e-9)
         borders = _large_steps_only(adjusted, _best_borders(steadied / noise, min_days), min_change)
+        tried.append(borders)
         spans = [slice(*ends) for ends in itertools.pairwise(borders)]
         level = pd.Series(np.repeat([adjusted[span].mean() for span in spans], np.diff(borders)), co2.index)
     for before, after in itertools.pairwise(spans):

@@ -1,76 +1,58 @@
 """Where cabs end up in the long run if they follow the observed trips."""
 
-import math
-
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcarbon.domain import ROUTE
-from tripcarbon.sources.literals import literal_rows
-from tripcarbon.sources.scratch import materialize
+from tripcarbon.operators.lookup import join_lookup
+from tripcarbon.sources.scratch import Scratch, materialize
 
-# A city of a thousand zones has at most this many routes, a few megabytes of counts.
-LOCAL_ROUTE_LIMIT = 1_000_000
+_STEPS_PER_JOB = 8
 
 
-def long_run_shares(
-    trips: DataFrame, follow: float = 0.85, tolerance: float = 1e-12, local_route_limit: int = LOCAL_ROUTE_LIMIT
-) -> DataFrame:
+def long_run_shares(trips: DataFrame, follow: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """Each zone's pickups, dropoffs and share of the time of a walker along clean trips (PageRank).
 
     The walker takes a trip out of its zone with probability ``follow``. Otherwise, and from a zone
-    without pickups, it jumps to any zone. Spark reduces the trips to counts per route. Up to
-    ``local_route_limit`` of those are iterated in memory, and more than that by joins.
+    without pickups, it jumps to any zone. So a zone's share is that of the visits which walkers starting
+    everywhere pay it before their first jump. Once their spread over the zones has settled, each step only
+    thins them by one ratio, and the remaining visits are a geometric series.
     """
-    routes = materialize(
-        trips.dropna(subset=ROUTE).groupBy(ROUTE).agg(F.count("*").alias("trips")).toDF("origin", "target", "trips")
-    )
-    zones = (
-        routes.unpivot("trips", ["origin", "target"], "end", "location_id")
-        .groupBy("location_id")
+    with Scratch(trips.sparkSession) as scratch:
+        routes = scratch.keep(trips.dropna(subset=ROUTE).groupBy(ROUTE).count().toDF("location_id", "target", "trips"))
+        ends = routes.toDF("pickup_count", "dropoff_count", "n").unpivot("n", None, "end", "location_id")
+        counts = ends.groupBy("location_id").pivot("end", ["pickup_count", "dropoff_count"]).sum("n")
+        zones = scratch.keep(counts.fillna(0))
+        chance = (follow * F.col("trips") / F.col("pickup_count")).alias("chance")
+        moves = join_lookup(routes, zones, ["location_id"]).select("location_id", "target", chance)
+        # A row without a chance leads from each zone to itself, and carries its visits so far.
+        stays = zones.select("location_id", F.col("location_id").alias("target"))
+        moves = scratch.keep(moves.unionByName(stays, allowMissingColumns=True))
+
+        state, error = zones.select("location_id", F.lit(1.0).alias("walkers"), F.lit(0.0).alias("visits")), 1.0
+        while error > tolerance:
+            for _ in range(_STEPS_PER_JOB):
+                state = _step(state, moves)
+            state = scratch.keep(state)
+            ratio = state.agg(F.try_divide(F.sum("walkers"), F.sum("earlier"))).first()[0] or 0.0
+            visits = F.col("visits") + F.col("walkers") / (1 - ratio)
+            total, drift = state.agg(F.sum(visits), F.sum(F.abs(F.col("walkers") - ratio * F.col("earlier")))).first()
+            error = drift / total / (1 - follow) ** 2 if total else 0.0
+        shares = state.select("location_id", (visits / (total or 1.0)).alias("long_run_share"))
+        return materialize(zones.join(shares, "location_id"))
+
+
+def _step(state: DataFrame, moves: DataFrame) -> DataFrame:
+    def carried(amount: Column) -> Column:
+        return F.sum(F.when(F.isnull("chance"), amount))
+
+    walkers = F.col("walkers")
+    return (
+        join_lookup(state, moves, ["location_id"], "inner")
+        .groupBy(F.col("target").alias("location_id"))
         .agg(
-            F.sum(F.when(F.col("end") == "origin", F.col("trips")).otherwise(0)).alias("pickup_count"),
-            F.sum(F.when(F.col("end") == "target", F.col("trips")).otherwise(0)).alias("dropoff_count"),
+            F.sum(walkers * F.coalesce("chance", F.lit(0.0))).alias("walkers"),
+            carried(walkers).alias("earlier"),
+            carried(F.col("visits") + walkers).alias("visits"),
         )
     )
-    # Every step shrinks the distance to the answer by the factor ``follow`` or more.
-    steps = math.ceil(math.log(tolerance) / math.log(follow))
-    if routes.count() <= local_route_limit:
-        shares = _walk_in_memory(routes, follow, steps)
-    else:
-        shares = _walk_by_joins(routes, materialize(zones), follow, steps, tolerance)
-    return zones.join(shares, "location_id")
-
-
-def _walk_in_memory(routes: DataFrame, follow: float, steps: int) -> DataFrame:
-    counts = routes.toArrow()
-    trips = counts["trips"].to_numpy()
-    zone_ids, ends = np.unique([counts["origin"].to_numpy(), counts["target"].to_numpy()], return_inverse=True)
-    (origin, target), size = ends.reshape(2, len(trips)), len(zone_ids)
-    chance = follow * trips / np.bincount(origin, trips, size)[origin]
-    shares = np.ones(size) / max(size, 1)
-    for _ in range(steps if size else 0):
-        arrived = np.bincount(target, shares[origin] * chance, size)
-        shares = arrived + (1 - arrived.sum()) / size
-    rows = zip(zone_ids.tolist(), shares.tolist(), strict=True)
-    return literal_rows(routes.sparkSession, rows, "location_id bigint, long_run_share double")
-
-
-def _walk_by_joins(routes: DataFrame, zones: DataFrame, follow: float, steps: int, tolerance: float) -> DataFrame:
-    size, with_pickups = zones.agg(F.count("*"), F.count_if(F.col("pickup_count") > 0)).first()
-    share, pickups = F.col("long_run_share"), F.col("pickup_count")
-    state, able_to_follow = zones.withColumn("long_run_share", F.lit(1 / size)), with_pickups / size
-    for _ in range(steps):
-        arrivals = (
-            routes.join(state.withColumnRenamed("location_id", "origin"), "origin")
-            .groupBy(F.col("target").alias("location_id"))
-            .agg(F.sum(follow * share * F.col("trips") / pickups).alias("arrived"))
-        )
-        updated = F.coalesce("arrived", F.lit(0.0)) + (1 - follow * able_to_follow) / size
-        moved = {"long_run_share": updated, "change": F.abs(updated - share)}
-        state = materialize(state.join(arrivals, "location_id", "left").withColumns(moved).drop("arrived"))
-        change, able_to_follow = state.agg(F.sum("change"), F.sum(F.when(pickups > 0, share))).first()
-        if change < tolerance:
-            break
-    return state.select("location_id", share)
