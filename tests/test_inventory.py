@@ -16,8 +16,10 @@ def test_causes_share_a_change_fairly_and_a_partly_covered_year_is_not_compared(
     revisions = [revision(1, date(2021, 7, 1), 500), revision(2, date(2024, 1, 1), 250)]
     trips = [*partly_covered, trip("2022-01-05 08:00:00", miles=2), *doubled_twice]
     assert tuples(carbon.co2_change_causes(spark, write_tables(tmp_path, trips, emission_revisions=revisions))) == [
-        ("yellow_taxi", 2023, 4.0, 1.0, approx(1.5), approx(1.5), 0.0),
-        ("yellow_taxi", 2024, 2.0, 4.0, 0.0, 0.0, approx(-2.0)),
+        ("yellow_taxi", 2021, None, None, None, None, None, "not covered"),
+        ("yellow_taxi", 2022, 1.0, None, None, None, None, "year before not covered"),
+        ("yellow_taxi", 2023, 4.0, 1.0, approx(1.5), approx(1.5), 0.0, None),
+        ("yellow_taxi", 2024, 2.0, 4.0, 0.0, 0.0, approx(-2.0), None),
     ]
 
 
@@ -45,6 +47,7 @@ def test_a_trip_that_a_reissue_drops_survives_if_another_file_holds_a_copy(spark
 
 def test_only_a_fare_taken_back_in_full_voids_a_trip(spark, tmp_path):
     fares = {1: [9.0, -9.0], 2: [9.0, -2.0], 3: [-9.0], 4: [0.0, -0.0, None]}
+    fares |= {5: [12.0, -12.0, 9.0], 6: [9.0, -9.0, 12.0], 7: [9.0, -9.0, -20.0]}
     trips = [trip(miles=miles, fare_amount=fare) for miles, charged in fares.items() for fare in charged]
     found = carbon.voided_trip_co2(spark, write_tables(tmp_path, trips))
-    assert tuples(found) == [("yellow_taxi", 2024, 4, 1, approx(4.0), 0.4)]
+    assert tuples(found) == [("yellow_taxi", 2024, 7, 2, approx(11.2), approx(3.2))]

@@ -32,20 +32,18 @@ def change_causes(trips: DataFrame, revisions: DataFrame, years: Years = REPORT_
 
     CO2 is clean trips times miles per trip times the kilograms per mile in force. A cause gets its mean
     effect over all orders in which the three could have changed (its Shapley value), so the parts add
-    up to the change. Two years are compared only if revisions cover all their trips.
+    up to the change. A year that cannot be compared has null effects and a ``reason``.
     """
     trip_count, miles, co2 = F.sum("trips"), F.sum("miles"), F.sum(F.col("miles") * F.col("factor"))
     factor = F.when(F.min("factor") == F.max("factor"), F.min("factor")).otherwise(co2 / miles)
     terms = {"trips": trip_count, "distance": miles / trip_count, "factor": factor}
     totals = F.struct(co2.alias("co2"), *(term.alias(name) for name, term in terms.items()))
-    in_order = Window.partitionBy("vehicle_type").orderBy("trip_year")
+    year_before = Window.partitionBy("vehicle_type").orderBy("trip_year").rangeBetween(-1, -1)
     yearly = (
         days_with_factor(trips, revisions, years)
         .groupBy(PICKUP_YEAR)
-        .agg(totals.alias("now"), F.every(F.isnotnull("factor")).alias("is_covered"))
-        .where("is_covered")
-        .withColumns({"then": F.lag("now").over(in_order), "earlier_year": F.lag("trip_year").over(in_order)})
-        .where(F.col("earlier_year") == F.col("trip_year") - 1)
+        .agg(F.when(F.every(F.isnotnull("factor")), totals).alias("now"))
+        .withColumns({"then": F.first("now").over(year_before), "is_first": F.count("*").over(year_before) == 0})
     )
     now, then = F.col("now"), F.col("then")
 
@@ -60,6 +58,10 @@ def change_causes(trips: DataFrame, revisions: DataFrame, years: Years = REPORT_
         now["co2"].alias("total_co2_kgs"),
         then["co2"].alias("previous_co2_kgs"),
         *(effect_of(cause).alias(f"{cause}_effect_kgs") for cause in terms),
+        F.when(now.isNull(), "not covered")
+        .when(F.col("is_first"), "no year before")
+        .when(then.isNull(), "year before not covered")
+        .alias("reason"),
     )
 
 
@@ -139,11 +141,17 @@ def voided_trips(
     """Per fleet and pickup year, the reported trips and CO2, and the part whose fare was taken back.
 
     A meter voids a trip by filing it again with the fare negated. Cleaning merges the two rows and
-    counts a trip that may never have been driven.
+    counts a trip that may never have been driven. A trip is voided if each of its charges has a reversal
+    of the same amount, so one that was billed anew at another fare is not.
     """
     fare, co2 = finite(F.col("fare_amount")), F.col("trip_co2_kgs")
-    is_voided = ((F.max(fare) > 0) & (F.min(fare) == -F.max(fare))).alias("is_voided")
-    trips = count_copies(narrow(raw, "fare_amount").where(rules.is_valid(limits)), is_voided)
+    amounts = (
+        narrow(raw, "fare_amount")
+        .where(rules.is_valid(limits))
+        .groupBy(*TRIP_KEY, F.abs(fare))
+        .agg(F.when(F.max(fare) > 0, F.min(fare) < 0).alias("is_reversed"))
+    )
+    trips = count_copies(amounts, F.bool_and("is_reversed").alias("is_voided"))
     return (
         reported(enrich(trips, factors), years)
         .groupBy(PICKUP_YEAR)

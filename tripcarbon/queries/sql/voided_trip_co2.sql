@@ -1,7 +1,7 @@
 WITH charges AS (
     SELECT fleet || '_taxi' AS vehicle_type, source_year, pickup_ts, dropoff_ts, riders, trip_distance,
-        max(fare_amount) FILTER (isfinite(fare_amount) AND fare_amount > 0)
-            + min(fare_amount) FILTER (isfinite(fare_amount)) = 0 AS is_voided
+        list_has_all(list(-fare_amount), list(fare_amount) FILTER (isfinite(fare_amount) AND fare_amount > 0))
+            AS is_voided
     FROM raw_trips
     WHERE riders_ok AND miles_ok AND seconds_ok AND year(pickup_ts) BETWEEN 2015 AND 2024
     GROUP BY ALL
