@@ -100,6 +100,16 @@ def bucket_means(
     those few thousand totals.
     """
     cells = co2_totals(trips, *by, *(QUESTION_COLUMNS[question] for question in questions))
+    return means_of_cells(cells, by, questions, keep_week_53)
+
+
+def means_of_cells(
+    cells: DataFrame,
+    by: Sequence[str] = ("vehicle_type",),
+    questions: Sequence[str] = tuple(QUESTION_COLUMNS),
+    keep_week_53: bool = False,
+) -> DataFrame:
+    """``bucket_means`` from ``co2_totals`` by the calendar columns, and perhaps by further ones."""
     buckets = cells.select("*", F.inline(F.array(*map(_bucket, questions))))
     if not keep_week_53:
         buckets = buckets.where((F.col("question") != "week") | (F.col("position") <= LAST_COMMON_WEEK))

@@ -4,14 +4,10 @@ No window spans a fleet's trips. Time is cut into days or ranges first, and only
 those is compared with its neighbours.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripcarbon.domain import REPORT_YEARS, TRIP_KEY, Years
+from tripcarbon.domain import REPORT_YEARS, Years
 from tripcarbon.functions.clock import (
     SECONDS_PER_DAY,
     epoch_seconds,
@@ -19,7 +15,7 @@ from tripcarbon.functions.clock import (
     has_both_times,
     picked_up_in,
 )
-from tripcarbon.tasks import runs_in_tasks
+from tripcarbon.operators.ranks import running_totals
 
 
 def longest_gaps(trips: DataFrame, years: Years = REPORT_YEARS, count: int = 100) -> DataFrame:
@@ -56,50 +52,27 @@ def longest_gaps(trips: DataFrame, years: Years = REPORT_YEARS, count: int = 100
 def peak_concurrency(trips: DataFrame, years: Years = REPORT_YEARS) -> DataFrame:
     """Each day's highest number of clean trips under way at a pickup, and when it was first reached.
 
-    Pickups and dropoffs are sorted by time into ranges of equal size, which may end in the middle of a
-    crowded day or even instant. Each task sums up its part of a day by the net ``change`` in trips under
-    way and the ``peak`` relative to its start. Those few parts are then chained together.
+    Pickups and dropoffs are totalled per instant, so a crowded one is a single row, and the net changes
+    are accumulated in slices of equal size.
     """
     pickup, dropoff = (
         F.struct(F.col(instant).alias("at"), F.lit(change).alias("change"))
         for instant, change in (("pickup_ts", 1), ("dropoff_ts", -1))
     )
-    parts = (
+    instants = (
         trips.where(picked_up_in(years) & has_both_times())
-        .select("fleet", F.hash(*TRIP_KEY).alias("salt"), F.inline(F.array(pickup, dropoff)))
-        .orderBy("at", "change", "salt")
-        .drop("salt")
-        .mapInPandas(_sum_up_days, "fleet string, at timestamp_ntz, change bigint, pickups bigint, peak double")
-        .withColumn("position", F.monotonically_increasing_id())
+        .select("fleet", F.inline(F.array(pickup, dropoff)))
+        .groupBy("at", "fleet")
+        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("pickups"))
     )
-    under_way_before = F.sum("change").over(Window.partitionBy("fleet").orderBy("position")) - F.col("change")
+    under_way = F.col("change_before") + F.col("change")
     return (
-        parts.withColumn("peak", under_way_before + F.col("peak"))
+        running_totals(instants, ["fleet"], "at", ["change"])
         .where(F.col("pickups") > 0)
         .groupBy("fleet", F.col("at").cast("date").alias("pickup_date"))
         .agg(
             F.sum("pickups").alias("trip_count"),
-            F.max("peak").cast("long").alias("peak_trips"),
-            F.min_by("at", F.struct(-F.col("peak"), "at")).alias("peak_at"),
+            F.max(under_way).alias("peak_trips"),
+            F.min_by("at", F.struct(-under_way, "at")).alias("peak_at"),
         )
     )
-
-
-@runs_in_tasks
-def _sum_up_days(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Reduce a task's sorted events to one row per fleet and day. Only a pickup can be a peak."""
-    parts = []
-    for events in batches:
-        is_pickup = events["change"] > 0
-        parts.append(_merge_by_day(events.assign(pickups=is_pickup, peak=np.where(is_pickup, 1, -np.inf))))
-    if parts:
-        yield _merge_by_day(pd.concat(parts, ignore_index=True))
-
-
-def _merge_by_day(parts: pd.DataFrame) -> pd.DataFrame:
-    """Merge consecutive stretches of time. ``at`` becomes the first instant with the highest ``peak``."""
-    day = parts.groupby(["fleet", parts["at"].dt.floor("D")], sort=False).ngroup()
-    amounts = parts[["change", "pickups"]].astype("int64").groupby(day)
-    peak = amounts["change"].cumsum() - parts["change"] + parts["peak"]
-    highest = parts.assign(peak=peak).loc[peak.groupby(day).idxmax()]
-    return highest.reset_index(drop=True).assign(**amounts.sum())

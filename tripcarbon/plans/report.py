@@ -5,11 +5,20 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripcarbon.domain import REPORT_YEARS, VEHICLE_TYPES, Years
+from tripcarbon.domain import PICKUP_YEAR, REPORT_YEARS, VEHICLE_TYPES, Years
 from tripcarbon.functions.labels import MONTHS, WEEKDAYS
-from tripcarbon.operators.enrichment import reported
-from tripcarbon.operators.findings import bucket_means, describe_extremes, describe_largest, extremes_of, largest_trips
+from tripcarbon.operators.enrichment import co2_totals, reported
+from tripcarbon.operators.findings import (
+    QUESTION_COLUMNS,
+    bucket_means,
+    describe_extremes,
+    describe_largest,
+    extremes_of,
+    largest_trips,
+    means_of_cells,
+)
 from tripcarbon.operators.series import month_of_year_series, monthly_series
+from tripcarbon.sources.scratch import Scratch
 from tripcarbon.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -22,8 +31,11 @@ def write_report(warehouse: Warehouse, years: Years = REPORT_YEARS) -> DataFrame
     """
     trips = reported(warehouse.enriched_in(years), years)
     largest = warehouse.publish("largest_trips", largest_trips(trips))
-    warehouse.publish("monthly_series", monthly_series(trips, years))
-    means = warehouse.publish("bucket_means", bucket_means(trips).withColumn("period", F.lit(str(years))))
+    with Scratch(warehouse.spark) as scratch:
+        cells = scratch.keep(co2_totals(trips, *PICKUP_YEAR, *QUESTION_COLUMNS.values()))
+        as_trips = cells.withColumnRenamed("total_co2_kgs", "trip_co2_kgs")
+        warehouse.publish("monthly_series", monthly_series(as_trips, years))
+        means = warehouse.publish("bucket_means", means_of_cells(cells).withColumn("period", F.lit(str(years))))
     return warehouse.publish("findings", _findings(largest, means, years))
 
 
