@@ -4,11 +4,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import frame, raw_trips, trip, tuples, values, write_tables
+from tests.builders import arrow, frame, raw_trips, trip, tuples, values, write_tables
 from tripcarbon.domain import DELIVERY, Years
 from tripcarbon.plans import load, reissues
 from tripcarbon.sources import monthly_files, schemas
 from tripcarbon.sources.factor_file import read_factor_file
+from tripcarbon.sources.fleets import TIMESTAMP_PAIRS
 from tripcarbon.sources.inputs import InputTables
 from tripcarbon.sources.table import StoredTable
 
@@ -29,7 +30,7 @@ def month_path(folder, month, year=2024):
 
 
 def write_month(folder, month, year=2024, **columns):
-    usual = {"tpep_pickup_datetime": [IN_THE_SPRING_GAP], "trip_distance": [1.5]}
+    usual = {name: [IN_THE_SPRING_GAP] for name in TIMESTAMP_PAIRS[0]} | {"trip_distance": [1.5]}
     others = {name: column for name, column in usual.items() if name not in columns}
     pq.write_table(pa.table({**columns, **others}), month_path(folder, month, year))
 
@@ -83,7 +84,7 @@ def test_bad_files_are_reported_and_affect_no_other(warehouse, tmp_path, factor_
     month_path(tmp_path, 3).write_bytes(intact[:4] + b"\xff" * 40 + intact[44:])
     write_month(tmp_path, 4, passenger_count=["two"])
     write_month(tmp_path, 5, passenger_count=[[1, 2]])
-    pq.write_table(pa.table({"trip_distance": pa.array([], pa.float64())}), month_path(tmp_path, 6))
+    pq.write_table(arrow([], schemas.MONTHLY_FILE["yellow"]), month_path(tmp_path, 6))
     write_month(tmp_path, 7, passenger_count=[3])
 
     manifest = load.load_monthly_files(warehouse, str(tmp_path), factor_file, YEAR)
@@ -96,6 +97,19 @@ def test_bad_files_are_reported_and_affect_no_other(warehouse, tmp_path, factor_
     ]
 
 
+def test_each_file_brings_its_own_timestamp_pair_or_is_refused(warehouse, tmp_path):
+    rows = arrow([trip(datetime(2024, 1, day)) for day in range(1, 21)], schemas.MONTHLY_FILE["green"])
+    for month, lost in enumerate([[], ["lpep_dropoff_datetime"], ["trip_distance"]], 1):
+        pq.write_table(rows.drop_columns(lost), month_path(tmp_path, month))
+    manifest = load.load_trip_files(warehouse, str(tmp_path), YEAR).where("status <> 'missing'")
+    assert tuples(manifest, "source_month", "status", "timestamp_prefix", "lacks") == [
+        (1, "loaded", "lpep", None),
+        (2, "unreadable", None, "a timestamp pair"),
+        (3, "unreadable", None, "trip_distance"),
+    ]
+    assert len(set(values(warehouse.raw_trips.read(), "pickup_ts"))) == 20
+
+
 def test_a_rerun_replaces_its_own_years_only(warehouse, tmp_path, factor_file):
     write_month(tmp_path, 1, year=2023)
     write_month(tmp_path, 1)

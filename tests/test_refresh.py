@@ -1,5 +1,6 @@
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import arrow, trip, tuples
 from tripcarbon.domain import Years
@@ -44,3 +45,12 @@ def test_only_what_changed_is_redone_and_a_stopped_refresh_is_done_again(warehou
     series = warehouse.table("monthly_series").read().where("total_co2_kgs > 0")
     assert tuples(series, "total_co2_kgs", "period_label") == [(1.0, "2023-May"), (2.0, "2024-Jan"), (4.0, "2024-Feb")]
     assert untouched < set(warehouse.clean_trips.read().inputFiles())
+
+    # A corrected January outlasts the arrival of March, and February outlasts made-up damage to its file.
+    january = [{"source_year": 2024, "source_month": 1}]
+    warehouse.raw_trips.replace(warehouse.raw_trips.read(january).withColumn("trip_distance", F.lit(9.0)), january)
+    publish("2024-03", miles=5)
+    (folder / "yellow_tripdata_2024-02.parquet").write_text("half copied")
+    assert run() == [Years(2024, 2024)]
+    assert tuples(warehouse.clean_trips.read(), "trip_distance") == [(1.0,), (4.0,), (5.0,), (9.0,)]
+    assert (len("half copied"),) not in tuples(warehouse.table("file_versions").read(), "bytes")

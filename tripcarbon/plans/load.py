@@ -2,8 +2,9 @@
 
 import itertools
 import logging
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,32 +45,55 @@ def load_trip_files(warehouse: Warehouse, folder: str, years: Years = REPORT_YEA
     The manifest has a row for every expected file and says whether it was loaded, missing or
     unreadable. A bad file never affects another, and a rerun doubles nothing.
     """
+    store_files(warehouse, monthly_files.find_files(warehouse.spark, folder, years))
+    return warehouse.table("load_manifest").read().where(filed_in(years))
+
+
+def store_files(
+    warehouse: Warehouse, files: list[monthly_files.MonthlyFile], *, keep_unreadable: bool = False
+) -> list[monthly_files.Delivery]:
+    """Make each file the content of its month, enter it in the manifest, and return the months replaced.
+
+    With ``keep_unreadable``, a month whose file cannot be read keeps what it holds. An error of the
+    storage is raised, and then no month changes.
+    """
     spark = warehouse.spark
 
-    def store(files: list[monthly_files.MonthlyFile]) -> None:
-        warehouse.raw_trips.replace(monthly_files.read_files(spark, files), years.as_partitions(), clustered=True)
+    def store(files: list[monthly_files.MonthlyFile]) -> list[monthly_files.Delivery]:
+        months = [(f.fleet, f.year, f.month) for f in files if not (keep_unreadable and f.status == "unreadable")]
+        if months:
+            warehouse.raw_trips.replace(monthly_files.read_files(spark, files), _partitions(months), clustered=True)
+            forget_editions(warehouse, is_among(months))
+        return months
 
-    files = monthly_files.find_files(spark, folder, years)
-    forget_editions(warehouse, filed_in(years))
     try:
-        store(files)
+        replaced = store(files)
     except Exception as error:
         # Damage behind a sound footer is rare, so files are only read one by one once it has shown.
         if not monthly_files.is_file_fault(error):
             raise
         files = monthly_files.decode_each(spark, files)
-        store(files)
+        replaced = store(files)
 
-    listed = [(file.fleet, file.year, file.month, file.name, file.status) for file in files]
+    listed = [(f.fleet, f.year, f.month, f.name, f.status, f.timestamp_prefix, f.lacks) for f in files]
     stored = (
-        warehouse.raw_trips.read(years.as_partitions())
+        warehouse.raw_trips.read([{"source_year": year} for year in {file.year for file in files}])
         .groupBy(DELIVERY)
         .agg(F.count("*").alias("row_count"), F.sum(finite(F.col("passenger_count"))).alias("passenger_total"))
     )
-    entries = literal_rows(spark, listed, f"{_DELIVERY_DDL}, file_name string, status string")
-    manifest = warehouse.table("load_manifest")
-    manifest.upsert(entries.join(stored, DELIVERY, "left").fillna(0, ["row_count", "passenger_total"]), DELIVERY)
-    return manifest.read().where(filed_in(years))
+    ddl = f"{_DELIVERY_DDL}, file_name string, status string, timestamp_prefix string, lacks string"
+    entries = literal_rows(spark, listed, ddl).join(stored, DELIVERY, "left")
+    warehouse.table("load_manifest").upsert(entries.fillna(0, ["row_count", "passenger_total"]), DELIVERY)
+    return replaced
+
+
+def is_among(months: Iterable[monthly_files.Delivery]) -> Column:
+    """Whether a row belongs to one of some fleet-months."""
+    return F.concat_ws("/", *DELIVERY).isin(["/".join(map(str, month)) for month in months])
+
+
+def _partitions(months: Iterable[monthly_files.Delivery]) -> list[dict[str, object]]:
+    return [dict(zip(DELIVERY, month, strict=True)) for month in months]
 
 
 def load_tables(warehouse: Warehouse, inputs: InputTables, years: Years = REPORT_YEARS) -> None:
@@ -109,7 +133,7 @@ def load_deliveries(warehouse: Warehouse, raw: DataFrame, years_per_commit: int
         deliveries = [key for key in pending if key[1] in years]
         entries = literal_rows(spark, [(*key, run) for key in deliveries], record_ddl)
         rows = raw.where(F.col("source_year").isin(*years)).join(F.broadcast(entries), DELIVERY, "left_semi")
-        warehouse.raw_trips.replace(rows, [dict(zip(DELIVERY, key, strict=True)) for key in deliveries])
+        warehouse.raw_trips.replace(rows, _partitions(deliveries))
         record.upsert(entries, DELIVERY)
     return changes.loaded_deliveries(warehouse.raw_trips.read(), record.read())
 

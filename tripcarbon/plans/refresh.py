@@ -5,8 +5,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import functions as F
 
-from tripcarbon.domain import DEFAULT_LIMITS, REPORT_YEARS, Limits, Years
+from tripcarbon.domain import DEFAULT_LIMITS, DELIVERY, REPORT_YEARS, Limits, Years
+from tripcarbon.functions.clock import filed_in
 from tripcarbon.plans import clean, enrich, load, report
+from tripcarbon.sources import monthly_files
 from tripcarbon.sources.file_versions import file_versions, monthly_file_versions
 from tripcarbon.sources.scratch import materialize
 from tripcarbon.sources.warehouse import Warehouse
@@ -17,28 +19,32 @@ log = logging.getLogger(__name__)
 def refresh(
     warehouse: Warehouse, folder: str, factor_file: str, years: Years = REPORT_YEARS, limits: Limits = DEFAULT_LIMITS
 ) -> list[Years]:
-    """Load, clean and enrich the source years whose files or limits changed, report anew, and return them.
+    """Load the months whose files changed, clean and enrich their source years, report anew, and return those.
 
-    The first refresh of a warehouse does all years. A changed factor file recomputes all CO2 but reloads
-    no trips. ``file_versions`` is written last, so a refresh that stops is simply done again.
+    All other months keep their rows, reissues included, and so does one whose file cannot be read; that file
+    is tried again next time. Other limits clean every year again and a changed factor file recomputes all CO2,
+    but neither reloads a trip. ``file_versions`` is written last, so a refresh that stops is simply done again.
     """
     spark, seen = warehouse.spark, warehouse.table("file_versions")
     trip_files = monthly_file_versions(spark, folder, years).withColumn("limits", F.lit(repr(limits)))
     current = materialize(trip_files.unionByName(file_versions(spark, factor_file), allowMissingColumns=True))
-    if seen.exists():
-        differences = current.exceptAll(seen.read()).unionByName(seen.read().exceptAll(current))
-        changed = {row.source_year for row in differences.select("source_year").distinct().collect()}
-    else:
-        changed = {None, *years}
-    if not changed:
-        log.info("Nothing has changed since the last refresh")
+    earlier = current.limit(0).unionByName(seen.read() if seen.exists() else current.limit(0), allowMissingColumns=True)
+    both = current.withColumn("side", F.lit(1)).unionByName(earlier.withColumn("side", F.lit(-1)))
+    versions = both.groupBy(*DELIVERY, "path", "bytes", "modified").agg(F.sum("side").alias("side"))
+    changed = {tuple(row) for row in versions.where("side <> 0").select(DELIVERY).distinct().collect()}
+    other_limits = earlier.where(filed_in(years) & (F.col("limits") != repr(limits)))
+    recleaned = {row.source_year for row in other_limits.select("source_year").distinct().collect()}
+
+    files = monthly_files.find_files(spark, folder, years, changed if seen.exists() else None)
+    loaded = load.store_files(warehouse, files, keep_unreadable=True) if files else []
+    # The factor file is the one that belongs to no month.
+    factors_changed, stale = (None, None, None) in changed, _ranges(recleaned | {year for _, year, _ in loaded})
+    if not (stale or factors_changed):
+        log.info("Nothing that can be read has changed since the last refresh")
         return []
 
-    # The factor file is the one without a source year.
-    factors_changed, stale = None in changed, _ranges(changed & set(years))
     for span in stale:
         log.info("Refreshing %s", span)
-        load.load_trip_files(warehouse, folder, span)
         clean.store_clean_trips(warehouse, warehouse.raw_trips.read(span.as_partitions()), span, limits)
         if not factors_changed:
             enrich.build_enriched(warehouse, span)
@@ -49,7 +55,9 @@ def refresh(
         clean.verify_tables(warehouse, Years(stale[0].first, stale[-1].last), limits)
     load.write_summaries(warehouse, years)
     report.write_report(warehouse, years)
-    seen.overwrite(current)
+    unread = load.is_among({(file.fleet, file.year, file.month) for file in files} - set(loaded))
+    warehouse.publish("refreshed_months", current.where(load.is_among(loaded)).select(DELIVERY).distinct())
+    seen.overwrite(current.where(~unread).unionByName(earlier.where(unread | ~filed_in(years))))
     return stale
 
 

@@ -15,6 +15,7 @@ def file_versions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def monthly_file_versions(spark: SparkSession, folder: str, years: Years) -> DataFrame:
-    """The same for the monthly files of ``years``, with their ``source_year``."""
-    year = F.regexp_extract("path", MONTHLY_PATH_PATTERN, 2).try_cast("int")
-    return file_versions(spark, folder).withColumn("source_year", year).where(filed_in(years))
+    """The same for the monthly files of ``years``, with the fleet, year and month in their names."""
+    fleet, year, month = (F.regexp_extract("path", MONTHLY_PATH_PATTERN, group) for group in (1, 2, 3))
+    named = {"fleet": fleet, "source_year": year.try_cast("int"), "source_month": month.try_cast("int")}
+    return file_versions(spark, folder).withColumns(named).where(filed_in(years))

@@ -2,8 +2,9 @@
 
 import itertools
 import logging
+import re
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -29,7 +30,7 @@ from tripcarbon.functions.clock import from_epoch_nanos
 from tripcarbon.functions.labels import MONTHLY_FILE_NAME
 from tripcarbon.sources import schemas
 from tripcarbon.sources.filesystem import FileSystem
-from tripcarbon.sources.fleets import combine_fleets
+from tripcarbon.sources.fleets import TIMESTAMP_PAIRS, combine_fleets
 from tripcarbon.sources.literals import literal_rows
 
 log = logging.getLogger(__name__)
@@ -40,6 +41,14 @@ _CONCURRENT_PROBES = 16
 _FILE_FAULTS = ("FAILED_READ_FILE", "UNABLE_TO_INFER_SCHEMA")
 _SCHEMA_FAULTS = ("PARQUET_TYPE", "COLUMN_ALREADY_EXISTS", "CANNOT_MERGE")
 _VALUE_FAULTS = ("USER_RAISED_EXCEPTION", "DATATYPE_MISMATCH")
+# Spark reports these causes as failed reads too, but they are the storage's fault.
+_STORAGE_FAULT = re.compile(
+    r"FILE_NOT_EXIST|Input/output error|java\.net\.\w+Exception|hadoop\.(fs|hdfs|ipc|security)\.[\w.]*Exception"
+    r"|(FileNotFound|AccessDenied|InterruptedIO)Exception"
+)
+
+# A fleet, a source year and a source month.
+Delivery = tuple[str, int, int]
 
 
 @dataclass(frozen=True)
@@ -52,6 +61,8 @@ class MonthlyFile:
     month: int
     present: bool = False
     schema: StructType | None = None
+    timestamp_prefix: str | None = None
+    lacks: str | None = None
 
     @property
     def name(self) -> str:
@@ -71,8 +82,11 @@ class MonthlyFile:
 
 def is_file_fault(error: Exception) -> bool:
     """Whether a Spark job failed because of what a file holds."""
-    from_spark = isinstance(error, (PySparkException, Py4JJavaError))
-    return from_spark and any(condition in str(error) for condition in _FILE_FAULTS + _SCHEMA_FAULTS + _VALUE_FAULTS)
+    if not isinstance(error, (PySparkException, Py4JJavaError)):
+        return False
+    report = str(error)
+    blames_file = any(condition in report for condition in _FILE_FAULTS + _SCHEMA_FAULTS + _VALUE_FAULTS)
+    return blames_file and not _STORAGE_FAULT.search(report)
 
 
 def period_in_path() -> dict[str, Column]:
@@ -84,28 +98,42 @@ def period_in_path() -> dict[str, Column]:
     }
 
 
-def find_files(spark: SparkSession, folder: str, years: Years) -> list[MonthlyFile]:
-    """List the folder once and read the footers of the expected files that are there.
+def find_files(
+    spark: SparkSession, folder: str, years: Years, only: Collection[Delivery] | None = None
+) -> list[MonthlyFile]:
+    """List the folder once and read the footers of the expected files that are there, or of ``only`` some.
 
-    One job merges the schemas of a fleet's year. Only if they conflict, or a footer is damaged, are
-    that year's files looked at one by one.
+    A file needs a distance and a whole timestamp pair, under either fleet's names. The usable files of a
+    fleet's year get one merged schema, and so one scan, unless their types conflict.
     """
     storage = FileSystem(spark, folder)
     if not storage.exists(folder):
         raise FileNotFoundError(f"There is no source folder {folder}")
     listed = set(storage.names(folder))
-    missing, by_year = [], defaultdict(list)
-    for delivery in itertools.product(FLEETS, years, range(1, 13)):
-        file = MonthlyFile(folder, *delivery)
-        if file.name in listed:
-            by_year[file.fleet, file.year].append(replace(file, present=True))
-        else:
-            missing.append(file)
+    deliveries = (key for key in itertools.product(FLEETS, years, range(1, 13)) if only is None or key in only)
+    expected = [MonthlyFile(folder, *delivery) for delivery in deliveries]
 
     def merged_schema(files: Sequence[MonthlyFile]) -> StructType:
         return _as_wall_clock(spark.read.parquet(*(file.path for file in files), mergeSchema=True).schema)
 
-    return missing + _probe(list(by_year.values()), merged_schema)
+    unusable, by_year = [file for file in expected if file.name not in listed], defaultdict(list)
+    present = [[replace(file, present=True)] for file in expected if file.name in listed]
+    for file in map(_with_key_columns, _probe(present, merged_schema)):
+        (unusable if file.schema is None else by_year[file.fleet, file.year, file.timestamp_prefix]).append(file)
+    return unusable + _probe(list(by_year.values()), merged_schema)
+
+
+def _with_key_columns(file: MonthlyFile) -> MonthlyFile:
+    """Choose a file's timestamp pair. Without one, or without a distance, its trips could not be told apart."""
+    if file.schema is None:
+        return file
+    columns = set(map(_plain, file.schema.names))
+    prefixes = [pair[0].partition("_")[0] for pair in TIMESTAMP_PAIRS if columns.issuperset(map(_plain, pair))]
+    needed = {"a timestamp pair": prefixes, "trip_distance": _plain("trip_distance") in columns}
+    if lacks := " and ".join(name for name, found in needed.items() if not found):
+        log.warning("Skipping %s, which lacks %s", file.path, lacks)
+        return replace(file, schema=None, lacks=lacks)
+    return replace(file, timestamp_prefix=prefixes[0])
 
 
 def decode_each(spark: SparkSession, files: Sequence[MonthlyFile]) -> list[MonthlyFile]:
@@ -126,9 +154,10 @@ def read_files(spark: SparkSession, files: Sequence[MonthlyFile]) -> DataFrame:
     layouts = defaultdict(list)
     for file in files:
         if file.schema is not None:
-            layouts[file.fleet, frozenset(field.simpleString() for field in file.schema)].append(file)
+            columns = frozenset(field.simpleString() for field in file.schema)
+            layouts[file.fleet, file.timestamp_prefix, columns].append(file)
     scans = {fleet: [literal_rows(spark, [], schemas.FLEET_TABLE[fleet].toDDL())] for fleet in FLEETS}
-    for (fleet, _), alike in layouts.items():
+    for (fleet, *_), alike in layouts.items():
         scans[fleet].append(_read_layout(spark, alike))
     return combine_fleets({fleet: reduce(DataFrame.unionByName, scans[fleet]) for fleet in FLEETS})
 
@@ -147,7 +176,7 @@ def _probe(
             if len(files) > 1:
                 return _probe([[file] for file in files], schema_of)
             log.warning("Skipping %s, which cannot be read", files[0].path)
-            schema = None
+            return [replace(files[0], schema=None, timestamp_prefix=None)]
         return [replace(file, schema=schema) for file in files]
 
     with ThreadPoolExecutor(_CONCURRENT_PROBES) as pool:
@@ -169,7 +198,8 @@ def _read_layout(spark: SparkSession, alike: Sequence[MonthlyFile]) -> DataFrame
         spellings[_plain(field.name)].append(field)
     columns = []
     for declared in schemas.MONTHLY_FILE[example.fleet]:
-        found = [_conformed(stored, declared.dataType) for stored in spellings.pop(_plain(declared.name), [])]
+        name = re.sub("^[tl]pep", example.timestamp_prefix, declared.name)
+        found = [_conformed(stored, declared.dataType) for stored in spellings.pop(_plain(name), [])]
         columns.append(F.coalesce(*found, F.lit(None).cast(declared.dataType)).alias(declared.name))
     if ignored := [field.name for fields in spellings.values() for field in fields]:
         log.warning("Ignoring the undeclared columns %s of files like %s", ignored, example.name)
