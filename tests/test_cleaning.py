@@ -1,15 +1,13 @@
 import math
 from datetime import datetime
-from functools import partial
-
-import pytest
+from pathlib import Path
 
 from tests.builders import factor_table, raw_trips, trip, tuples, values
 from tests.comparison import assert_same_rows
 from tripcarbon.domain import FLEET_YEAR, ROUTE, Limits, Years
 from tripcarbon.operators import cleaning, quality
-from tripcarbon.operators.lookup import prefilter
 from tripcarbon.plans import clean as clean_job
+from tripcarbon.plans.repair import repair_tables
 from tripcarbon.sources.inputs import InputTables
 from tripcarbon.sources.literals import literal_rows
 
@@ -86,6 +84,7 @@ def test_verification_finds_dirt_in_the_stored_table_and_lets_warnings_pass(spar
     assert tuples(warehouse.table("check_verdict").read()) == [(0, 1, True)]
 
     warehouse.clean_trips.append(cleaning.clean(raw_trips(spark, [trip(), trip(miles=150)]), Limits(max_miles=200)))
+    clean_job.record_years(warehouse, [{"fleet": "yellow", "source_year": 2024}])
     failures = clean_job.verify_tables(warehouse, year).where(quality.is_failure())
     assert values(failures, "check_name") == ["distance", "duplicate_groups", "duplicate_rows"]
 
@@ -101,19 +100,40 @@ def test_appending_adds_only_new_trips_and_rewrites_nothing(spark, warehouse):
 
     assert_same_rows(warehouse.clean_trips.read(), cleaning.clean(raw_trips(spark, earlier + delivery)))
     assert files < set(warehouse.clean_trips.read().inputFiles())
-    assert ("green", 2024) in tuples(warehouse.cleaned_years.read())
+    assert ("green", 2024, 100.0, 86_400, 1) in tuples(warehouse.cleaned_years.read())
 
 
-@pytest.mark.parametrize("max_keys", [0, 1_000])
-def test_the_same_trips_are_new_with_and_without_the_prefilter(spark, monkeypatch, max_keys):
-    monkeypatch.setattr(cleaning, "prefilter", partial(prefilter, max_keys=max_keys))
-    monkeypatch.setattr(cleaning, "seems_large", lambda stored: True)
-    stored = [trip(datetime(2024, 1, 7, 8, minute)) for minute in range(60)] + [trip(None)]
+def test_only_the_stored_days_that_arrive_are_compared(spark, warehouse, settings):
+    settings("spark.sql.maxMetadataStringLength", "1000")
+    stored = [trip(datetime(2024, 1, day, 8)) for day in range(1, 30)] + [trip(None)]
+    clean_job.store_clean_trips(warehouse, raw_trips(spark, stored))
     arrived = [trip(), trip(miles=3), trip(None), trip(None, miles=4)]
-    new = cleaning.only_new(*(cleaning.clean(raw_trips(spark, rows)) for rows in (arrived, stored)))
+    new = cleaning.only_new(raw_trips(spark, arrived), warehouse.clean_trips.read())
+    pushed = "GreaterThanOrEqual(pickup_ts,2024-01-07T00:00),LessThan(pickup_ts,2024-01-08T00:00)"
+    assert pushed in new._jdf.queryExecution().executedPlan().toString()
     assert values(new, "trip_distance") == [3.0, 4.0]
 
 
+def test_each_task_writes_about_one_file(spark, warehouse, small_tables, settings, many_partitions):
+    settings("spark.sql.shuffle.partitions", "32")
+    clean_job.store_clean_trips(warehouse, InputTables(spark, small_tables).raw_trips())
+    assert len(warehouse.clean_trips.read().inputFiles()) <= 32 + 20
+
+
+def test_a_damaged_fleet_year_is_reported_and_rebuilt_alone(spark, warehouse):
+    year, raw = Years(2024, 2024), raw_trips(spark, [trip(miles=150), trip(fleet="green")])
+    clean_job.clean_tables(warehouse, raw, factor_table(spark), year, Limits(max_miles=200))
+    green, yellow = sorted(warehouse.clean_trips.read().inputFiles())
+    Path(yellow.removeprefix("file://")).write_text("made-up damage")
+    assert tuples(repair_tables(warehouse, raw, factor_table(spark), year)) == [
+        ("green_2024", "ok", 0, 1),
+        ("vehicle_emissions", "ok", 0, 2),
+        ("yellow_2024", "unreadable", None, 1),
+    ]
+    assert green in warehouse.clean_trips.read().inputFiles()
+    assert tuples(warehouse.table("check_verdict").read()) == [(0, 0, True)]
+
+
 def test_the_quarantine_keeps_every_raw_column_as_it_came(spark, warehouse):
     raw = raw_trips(spark, [trip(passengers=0.4, miles=-1, fare_amount=7.5), trip()])
     stored = clean_job.quarantine(warehouse, raw)

@@ -81,11 +81,23 @@ def test_restating_updates_inserts_and_keeps_factors_and_can_be_repeated(spark,
     assert values(warehouse.enriched_trips.read(), "trip_co2_kgs") == [0.2, 0.5]
 
 
-def test_an_export_replaces_the_last_one_with_plain_csv(spark, warehouse):
-    enrich_job.export_csv(warehouse, enriched(spark, [trip(fleet="green")]))
-    enrich_job.export_csv(warehouse, enriched(spark, [trip("2024-03-10 02:30:00.000001", seconds=None)]))
-    (folder,) = warehouse.enriched_csv.folders()
-    (file,) = Path(folder).glob("*.csv")
+def test_a_backfill_merges_into_a_table_that_is_divided_by_pickup_year_alone(spark, tmp_path):
+    others = [trip("2018-12-31 23:00:00"), trip(None), trip()]
+    corrected = [trip("2018-12-31 23:00:00", source_year=2019), trip(None, source_year=2019)]
+    table = StoredTable(spark, str(tmp_path), PICKUP_YEAR)
+    table.overwrite(enriched(spark, [*others, trip("2002-01-01 00:00:00", source_year=2019)]))
+    untouched = table.read([{"trip_year": 2024}]).inputFiles()
+    for _ in range(2):
+        enrich_job.backfill(table, clean(raw_trips(spark, corrected)), factor_table(spark), Years(2019, 2019))
+    assert_same_rows(table.read(), enriched(spark, others + corrected))
+    assert table.read([{"trip_year": 2024}]).inputFiles() == untouched
+
+
+def test_an_export_replaces_the_last_one_with_plain_csv(spark, tmp_path):
+    folder = str(tmp_path / "export")
+    enrich_job.export_csv(enriched(spark, [trip(fleet="green")]), folder)
+    enrich_job.export_csv(enriched(spark, [trip("2024-03-10 02:30:00.000001", seconds=None)]), folder)
+    (file,) = Path(folder).rglob("*.csv")
     assert file.read_text().splitlines() == [
         ",".join(ENRICHED_COLUMNS),
         "2024-03-10 02:30:00.000001,,2.0,1,2024,2,Sunday,10,3,,0.8,yellow_taxi",

@@ -12,10 +12,12 @@ from tripcarbon.domain import Years
 from tripcarbon.operators import findings
 from tripcarbon.operators.cleaning import clean
 from tripcarbon.operators.enrichment import enrich, reported
-from tripcarbon.operators.lookup import join_lookup, prefilter
+from tripcarbon.operators.lookup import join_lookup
+from tripcarbon.operators.salting import join_salted
 from tripcarbon.queries import all_queries
 from tripcarbon.queries.scope import Trips
 from tripcarbon.sources import scratch
+from tripcarbon.sources.filesystem import FileSystem
 from tripcarbon.sources.inputs import InputTables
 
 
@@ -90,6 +92,7 @@ def test_top_trips_are_cut_before_the_shuffle(spark, small_tables, plan_of):
 def test_no_pairing_of_all_rows_no_python_and_no_single_task(spark, small_tables, plan_of, name):
     plan = plan_of(all_queries()[name](spark, small_tables))
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|SinglePartition", plan)
+    assert name != "peak_concurrent_trips" or "Pandas" not in plan
 
 
 def test_a_lookup_over_the_size_limit_is_joined_by_a_shuffle(spark, small_tables, plan_of):
@@ -100,10 +103,19 @@ def test_a_lookup_over_the_size_limit_is_joined_by_a_shuffle(spark, small_tables
     assert_same_rows(shuffled, join_lookup(rows, zones, ["pu_location_id"]))
 
 
-def test_rows_are_prefiltered_only_by_keys_that_fit_a_broadcast(spark):
-    many, few, key = spark.range(10_000), spark.range(3), F.col("id") % 1_000
-    assert prefilter(many, few, key, max_keys=999).count() == 30
-    assert prefilter(many, many, key, max_keys=999) is many
+def test_a_hot_key_is_joined_in_several_tasks(spark, settings, many_partitions):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(6_000).withColumn("key", F.greatest(F.col("id") - 4_000, F.lit(0)))
+    lookup = spark.range(1_000).select(F.col("id").alias("key"), F.lit("found").alias("value"))
+    joined = join_salted(rows, lookup, ["key"], "id", "left")
+    assert_same_rows(joined, rows.join(lookup, "key", "left"))
+    assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 2_000
+
+
+def test_scratch_tables_go_with_their_block(spark):
+    with scratch.Scratch(spark) as tables:
+        file = tables.keep(spark.range(3)).inputFiles()[0]
+    assert not FileSystem(spark, file).exists(file)
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):

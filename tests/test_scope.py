@@ -9,7 +9,7 @@ from tests.builders import trip, tuples, values, write_tables
 from tests.comparison import assert_same_rows, run_sql
 from tripcarbon.domain import Limits, Years
 from tripcarbon.plans.enrich import build_from_raw
-from tripcarbon.queries import all_queries, carbon, sql_for, streams
+from tripcarbon.queries import all_queries, carbon, estimates, sql_for, streams, traffic
 from tripcarbon.queries.scope import Scope
 from tripcarbon.sources.inputs import InputTables
 from tripcarbon.sources.warehouse import Warehouse
@@ -35,6 +35,23 @@ def test_other_years_and_limits_reach_batch_and_streaming_queries(spark, tmp_pat
     assert values(streams.stream_largest_trip(spark, tables, scope), "trip_distance_mi") == [10.0, 150.0]
 
 
+def test_stored_queries_take_the_limits_of_their_warehouse(spark, warehouse, tmp_path):
+    tables = write_tables(tmp_path / "tables", [trip(miles=150), trip(miles=10)])
+    inputs, scope = InputTables(spark, tables), Scope(warehouse=warehouse.root)
+    warehouse.raw_trips.overwrite(inputs.raw_trips())
+    build_from_raw(warehouse, inputs.raw_trips(), inputs.factors(), Limits(max_miles=200))
+    for query in (carbon.co2_by_distance_band, traffic.zone_co2_ranking):
+        assert sum(values(query(spark, tables, scope), "total_co2_kgs")) == 64.0
+    with pytest.raises(ValueError, match="was cleaned with"):
+        carbon.co2_by_distance_band(spark, tables, Scope(limits=Limits(50), warehouse=warehouse.root))
+
+
+def test_models_without_an_earlier_year_still_list_the_trips(spark, tmp_path):
+    tables = write_tables(tmp_path, [trip()])
+    for query in (estimates.trip_duration_model, estimates.long_trip_classifier):
+        assert len(query(spark, tables, Scope(Years(2024, 2024))).collect()) == 1
+
+
 def test_the_documentation_lists_every_query():
     page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
     assert re.findall(r"^### `(\w+)`$", page, re.MULTILINE) == list(all_queries())

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tripcarbon.domain import DEFAULT_LIMITS, REPORT_YEARS, Limits, Years
 from tripcarbon.operators.quality import is_failure
-from tripcarbon.plans import clean, enrich, load, refresh, reissues, report, stages, uploads
+from tripcarbon.plans import clean, enrich, load, refresh, reissues, repair, report, stages, uploads
 from tripcarbon.queries import all_queries
 from tripcarbon.queries.scope import Scope
 from tripcarbon.session import build_session
@@ -90,6 +90,11 @@ def _verify(warehouse: Warehouse, args: Arguments) -> None:
         raise SystemExit(1)
 
 
+def _repair(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Rebuild the damaged or lost clean tables from the raw ones."""
+    return repair.repair_tables(warehouse, warehouse.raw_trips.read(), warehouse.raw_factors.read(), args.years)
+
+
 def _enrich(warehouse: Warehouse, args: Arguments) -> None:
     """Rebuild the enriched table, and first the clean tables if there are none."""
     if warehouse.clean_trips.exists():
@@ -120,8 +125,9 @@ def _report_year(warehouse: Warehouse, args: Arguments) -> DataFrame:
 
 def _export(warehouse: Warehouse, args: Arguments) -> None:
     """Export the enriched table as CSV, and print the folder that holds the files."""
-    enrich.export_csv(warehouse, warehouse.enriched_trips.read())
-    print(*warehouse.enriched_csv.folders())
+    folder = args.to or f"{warehouse.root}/enriched_csv"
+    enrich.export_csv(warehouse.enriched_trips.read(), folder)
+    print(folder)
 
 
 def _stream(warehouse: Warehouse, args: Arguments) -> None:
@@ -186,6 +192,7 @@ _ARGUMENTS = {
     "--max-seconds": {"type": int, "default": DEFAULT_LIMITS.max_seconds, "help": "default: %(default)s"},
     "--stage": {"choices": stages.STAGES, "help": "run only this stage, even if it has finished"},
     "--every": {"help": "keep running at an interval such as '5 minutes' instead of stopping when done"},
+    "--to": {"help": "folder of the export (default: enriched_csv in the warehouse)"},
     "--stored": {"action": "store_true", "help": "take trips and factors from the warehouse instead of the tables"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to print (default: %(default)s)"},
 }
@@ -202,12 +209,13 @@ _COMMANDS = {
     "append": (_append, ["year", "month", *_LIMITS]),
     "quarantine": (_quarantine, _LIMITS),
     "verify": (_verify, ["--years", *_LIMITS]),
+    "repair": (_repair, ["--years"]),
     "enrich": (_enrich, []),
     "backfill": (_backfill, ["--years"]),
     "restate": (_restate, ["tables", "as_of", "--years"]),
     "report": (_report, ["--years"]),
     "report-year": (_report_year, ["year"]),
-    "export": (_export, []),
+    "export": (_export, ["--to"]),
     "stream": (_stream, ["job", "inbox", "tables", "--years", *_LIMITS, "--every"]),
     "query": (_query, ["query", "tables", "--years", *_LIMITS, "--stored"]),
     "show": (_show, ["table"]),

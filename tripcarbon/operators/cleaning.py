@@ -1,5 +1,7 @@
 """Turning raw trips into clean ones, and accounting for what that removes."""
 
+import heapq
+import itertools
 import logging
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -10,17 +12,17 @@ from pyspark.sql import functions as F
 
 from tripcarbon.domain import DEFAULT_LIMITS, FLEET_YEAR, FLEETS, ROUTE, TRIP_KEY, TRIP_VALUES, Limits
 from tripcarbon.functions import rules
-from tripcarbon.functions.clock import epoch_seconds, trip_seconds
+from tripcarbon.functions.clock import SECONDS_PER_DAY, from_epoch_seconds, trip_seconds
 from tripcarbon.functions.labels import fleet_name, fleet_number
 from tripcarbon.operators.grids import complete
 from tripcarbon.operators.layouts import narrow, with_whole_passengers
-from tripcarbon.operators.lookup import prefilter, seems_large
 from tripcarbon.sources.fleets import with_common_timestamps
 
 log = logging.getLogger(__name__)
 
 # The pickup leads because Spark's sorts, spills included, compare the first key without decoding rows.
 _GROUPING_KEY = [*TRIP_VALUES, *FLEET_YEAR]
+_DAY_RANGES = 32
 
 
 def valid_trips(raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -62,14 +64,36 @@ def _per_trip(trips: DataFrame, *aggregates: Column) -> DataFrame:
     return numbered.groupBy(_GROUPING_KEY).agg(*aggregates).withColumn("fleet", fleet_name(F.col("fleet")))
 
 
-def only_new(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The arrived trips that are not stored yet, unknown timestamps counting as equal.
+def in_pickup_order(trips: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Deal trips to the tasks that write them by ranges of the table's ``folders`` and then of time.
 
-    Only stored trips that began in the same second as an arrived one can match. A small delivery
-    sheds all others at the scan, so that its shuffle does not grow with the table.
+    Each task then writes a file or two, and each file covers a short time, so that reads can skip it.
     """
-    pickup_second = F.coalesce(epoch_seconds("pickup_ts"), F.lit(0))
-    candidates = prefilter(stored, arrived, pickup_second) if seems_large(stored) else stored
+    order = [*folders, "pickup_ts", "dropoff_ts", F.xxhash64(*trips.columns)]
+    return trips.repartitionByRange(*order).sortWithinPartitions(*folders, "pickup_ts")
+
+
+def on_days_of(trips: DataFrame) -> Column:
+    """A test, for the Parquet scan, that every pickup on a day of one of ``trips`` passes, as do unknown ones.
+
+    The calendar bounds the days. Those closest together share a range, which keeps the test short.
+    """
+    days = sorted(day for (day,) in trips.select(F.unix_date(F.to_date("pickup_ts"))).dropna().distinct().collect())
+    gaps = sorted(heapq.nlargest(_DAY_RANGES - 1, itertools.pairwise(days), key=lambda gap: gap[1] - gap[0]))
+    ends = [*days[:1], *(day for gap in gaps if gap[1] - gap[0] > 1 for day in gap), *days[-1:]]
+    test = F.isnull("pickup_ts")
+    for first, last in itertools.batched(ends, 2):
+        start, end = (from_epoch_seconds(F.lit(day * SECONDS_PER_DAY)) for day in (first, last + 1))
+        test |= (F.col("pickup_ts") >= start) & (F.col("pickup_ts") < end)
+    return test
+
+
+def only_new(raw: DataFrame, stored: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """The clean trips of ``raw`` that are not stored yet, unknown timestamps counting as equal.
+
+    Only the stored trips of the days that arrive are read, so the cost follows the delivery, not the table.
+    """
+    arrived, candidates = clean(raw, limits), stored.where(on_days_of(valid_trips(raw, limits)))
     is_same = [F.col(f"arrived.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in _GROUPING_KEY]
     return arrived.alias("arrived").join(candidates.alias("stored"), is_same, "left_anti")
 

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from tripcarbon.domain import TRIP_KEY
 from tripcarbon.functions.clock import epoch_seconds, from_epoch_seconds, has_both_times
+from tripcarbon.operators.cleaning import distinct_trips
 from tripcarbon.operators.components import component_roots, replace_by_root
-from tripcarbon.operators.lookup import join_lookup, prefilter
-from tripcarbon.sources.scratch import materialize
+from tripcarbon.operators.lookup import join_lookup
+from tripcarbon.operators.salting import join_salted
+from tripcarbon.sources.scratch import Scratch, materialize
 
 _ALIKE = ["trip_distance", "passenger_count", "fleet"]
 
@@ -28,11 +30,12 @@ def near_duplicate_clusters(trips: DataFrame, tolerance_seconds: int = 60) -> Da
 
     Trips are linked if fleet, passengers and miles are equal and both timestamps are within the
     tolerance. A cluster is everything that chains of such links connect. ``trips`` must be valid but
-    may still hold exact copies, which are merged only among the few trips that could be linked.
+    may still hold exact copies, which are merged before any join.
     """
     x, y = (F.floor(epoch_seconds(name) / tolerance_seconds) for name in ("pickup_ts", "dropoff_ts"))
-    points = trips.where(has_both_times()).select(*TRIP_KEY, x.alias("x"), y.alias("y"))
-    suspects = materialize(_with_company(points).distinct())
+    with Scratch(trips.sparkSession) as scratch:
+        points = scratch.keep(distinct_trips(trips.where(has_both_times()))).withColumns({"x": x, "y": y})
+        suspects = materialize(_with_company(points))
     roots = component_roots(_linked_squares(_at_borders(suspects, tolerance_seconds)))
     singles = suspects.select(
         _square(F.col("x"), F.col("y")).alias("square"),
@@ -84,11 +87,11 @@ def _with_company(points: DataFrame) -> DataFrame:
 
 
 def _at_borders(points: DataFrame, tolerance_seconds: int) -> DataFrame:
-    """Each point at the eight borders of its square, with its side and how deep in the square it lies.
+    """Each point at the borders of its square, with its side and how deep in the square it lies.
 
     Depths are measured along the step across the border. Two trips on its two sides are within the
     tolerance exactly if the one ``ahead`` lies no deeper than the one behind, in both depths. A straight
-    step needs only one, so its first depth is zero. Borders with an empty square may be left out.
+    step needs only one, so its first depth is zero. Borders with an empty square are left out.
     """
     x, y, dx, dy, ahead = (F.col(name) for name in ("x", "y", "dx", "dy", "ahead"))
     depth_x = F.col("pickup_ts") - from_epoch_seconds(x * tolerance_seconds)
@@ -99,13 +102,15 @@ def _at_borders(points: DataFrame, tolerance_seconds: int) -> DataFrame:
         for is_ahead in (0, 1)
     ]
     across = 1 - 2 * ahead
-    facing = (
-        points.withColumns({"depth_x": depth_x, "depth_y": depth_y})
-        .select("*", F.inline(F.array(*sides)))
-        .withColumn("neighbour", F.xxhash64(_square(x + across * dx, y + across * dy)))
+    squares = points.select(*_ALIKE, x, y).distinct()
+    borders = (
+        squares.select("*", F.inline(F.array(*sides)))
+        .withColumn("neighbour", _square(x + across * dx, y + across * dy))
+        .join(squares.select(_square(x, y).alias("neighbour")), "neighbour", "left_semi")
+        .drop("neighbour")
     )
-    occupied = points.select(F.xxhash64(_square(x, y)).alias("neighbour"))
-    return prefilter(facing, occupied, F.col("neighbour")).withColumns(
+    placed = points.withColumns({"depth_x": depth_x, "depth_y": depth_y})
+    return join_salted(placed, borders, [*_ALIKE, "x", "y"], F.struct(*TRIP_KEY)).withColumns(
         {
             "x": x - ahead * dx,
             "y": y - ahead * dy,

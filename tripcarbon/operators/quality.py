@@ -42,18 +42,20 @@ def verify(
     trips: DataFrame,
     factors: DataFrame,
     loaded: DataFrame,
+    factor_count: int,
     years: Years = REPORT_YEARS,
     limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Check the factors and every fleet-year that ``years`` calls for.
 
-    ``loaded`` lists the fleet-years for which raw rows arrived. That tells one that is missing, which
-    fails the check ``readable`` and gets no other, from one that cleaning merely emptied.
+    ``loaded`` lists the fleet-years for which raw rows arrived, with the ``row_count`` that was stored. One
+    that is not listed, or has another count now, fails the check ``readable`` and gets no other. One that
+    cleaning merely emptied passes.
     """
     expected = trips.where(filed_in(years))
     violations = _trip_violations(count_copies(narrow(expected)), limits)
-    violations = loaded.select(FLEET_YEAR).join(violations, FLEET_YEAR, "left").fillna(0, _TRIP_CHECKS)
-    return _expected_trip_report(violations, years).unionByName(_stored_factor_report(factors))
+    whole = loaded.join(violations, FLEET_YEAR, "left").fillna(0, ["rows", *_TRIP_CHECKS]).where("`rows` = row_count")
+    return _expected_trip_report(whole, years).unionByName(_stored_factor_report(factors, factor_count))
 
 
 def checks_by_stage(
@@ -120,6 +122,7 @@ def _trip_table_name() -> Column:
 
 def _trip_violations(counted: DataFrame, limits: Limits, *by: str) -> DataFrame:
     return counted.groupBy(*by, *FLEET_YEAR).agg(
+        F.sum("copies").alias("rows"),
         F.sum(F.col("copies") - 1).alias("duplicate_rows"),
         F.count_if(F.col("copies") > 1).alias("duplicate_groups"),
         _sum_if(~rules.has_passengers()).alias("passengers"),
@@ -136,6 +139,7 @@ def _factor_violations(factors: DataFrame) -> DataFrame:
         factor_listing(factors)
         .groupBy("vehicle_type")
         .agg(
+            F.sum("copies").alias("rows"),
             F.sum(F.col("copies") - 1).alias("duplicate_rows"),
             _sum_if(F.col("co2_grams_per_mile") < 0).alias("negative_co2"),
             _sum_if(model_year.isNull() | ~plausible).alias("model_year"),
@@ -152,8 +156,10 @@ def _expected_trip_report(violations: DataFrame, years: Years, **axes: Column) -
     return _report(tables, _trip_table_name(), ["readable", *_TRIP_CHECKS], *axes)
 
 
-def _stored_factor_report(factors: DataFrame) -> DataFrame:
-    violations = _factor_violations(factors).withColumn("readable", F.lit(0))
+def _stored_factor_report(factors: DataFrame, row_count: int | None = None) -> DataFrame:
+    is_whole = F.lit(True) if row_count is None else F.col("rows") == row_count
+    checks = {check: F.when(is_whole, F.col(check)) for check in _FACTOR_CHECKS}
+    violations = _factor_violations(factors).withColumns({"readable": (~is_whole).cast("int"), **checks})
     return _report(violations, F.lit(FACTOR_TABLE_NAME), ["readable", *_FACTOR_CHECKS])
 
 

@@ -1,16 +1,19 @@
 """Building, extending and verifying the clean tables."""
 
 import logging
+from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripcarbon.domain import DEFAULT_LIMITS, FLEET_YEAR, REPORT_YEARS, Limits, Years
 from tripcarbon.functions.clock import filed_in
 from tripcarbon.operators import quality
-from tripcarbon.operators.cleaning import clean, only_new, rejected_trips
+from tripcarbon.operators.cleaning import clean, in_pickup_order, only_new, rejected_trips
 from tripcarbon.operators.factors import distinct_factors
 from tripcarbon.sources.literals import literal_rows
-from tripcarbon.sources.table import partitions_of
+from tripcarbon.sources.table import Partition, partitions_of
 from tripcarbon.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,32 +44,45 @@ def clean_years(
 def store_clean_trips(
     warehouse: Warehouse, raw: DataFrame, years: Years | None = None, limits: Limits = DEFAULT_LIMITS
 ) -> None:
-    """Replace the clean trips of ``years``, or all, and note which fleet-years had raw rows.
-
-    The tasks that merge the copies also write the table, each one file per fleet-year. That keeps it
-    at one shuffle, and spreads even a fleet-year that holds most of the trips over all tasks.
-    """
+    """Replace the clean trips of ``years``, or all, and record each fleet-year that had raw rows."""
+    raw = raw if years is None else raw.where(filed_in(years))
+    trips = in_pickup_order(clean(raw, limits), FLEET_YEAR)
     if years is None:
-        warehouse.clean_trips.overwrite(clean(raw, limits), clustered=True)
-        warehouse.cleaned_years.overwrite(raw.select(FLEET_YEAR).distinct())
-        return
-    in_years = filed_in(years)
-    warehouse.clean_trips.replace(clean(raw.where(in_years), limits), years.as_partitions(), clustered=True)
-    cleaned = raw.where(in_years).select(FLEET_YEAR)
-    if warehouse.cleaned_years.exists():
-        cleaned = cleaned.unionByName(warehouse.cleaned_years.read().where(~in_years))
-    warehouse.cleaned_years.overwrite(cleaned.distinct())
+        warehouse.clean_trips.overwrite(trips, clustered=True)
+    else:
+        warehouse.clean_trips.replace(trips, years.as_partitions(), clustered=True)
+    record = _record_of(warehouse, partitions_of(raw, FLEET_YEAR), limits)
+    if years is not None and warehouse.cleaned_years.exists():
+        record = record.unionByName(warehouse.cleaned_years.read().where(~filed_in(years)), allowMissingColumns=True)
+    warehouse.cleaned_years.overwrite(record)
+
+
+def record_years(warehouse: Warehouse, fleet_years: Sequence[Partition], limits: Limits = DEFAULT_LIMITS) -> None:
+    """Note in ``cleaned_years`` how many rows some fleet-years hold now, and with which limits they were cleaned."""
+    warehouse.cleaned_years.upsert(_record_of(warehouse, fleet_years, limits), FLEET_YEAR)
+
+
+def _record_of(warehouse: Warehouse, fleet_years: Sequence[Partition], limits: Limits) -> DataFrame:
+    entries = [{**fleet_year, **asdict(limits)} for fleet_year in fleet_years]
+    keys = literal_rows(warehouse.spark, entries, "fleet string, source_year int, max_miles double, max_seconds long")
+    counts = warehouse.clean_trips.read(fleet_years).groupBy(FLEET_YEAR).agg(F.count("*").alias("row_count"))
+    return keys.join(counts, FLEET_YEAR, "left").fillna({"row_count": 0}).coalesce(1)
 
 
 def store_factors(warehouse: Warehouse, factors: DataFrame) -> None:
-    """Replace the factor table with the distinct rows of ``factors``."""
+    """Replace the factor table with the distinct rows of ``factors``, and note their number in ``factor_count``."""
     warehouse.factors.overwrite(distinct_factors(factors))
+    warehouse.publish("factor_count", warehouse.factors.read().agg(F.count("*").alias("row_count")))
 
 
 def verify_tables(warehouse: Warehouse, years: Years = REPORT_YEARS, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """Check the stored clean tables, write ``check_report`` and ``check_verdict``, and return the report."""
-    tables = warehouse.clean_trips.read(), warehouse.factors.read(), warehouse.cleaned_years.read()
-    report = warehouse.publish("check_report", quality.verify(*tables, years, limits))
+    """Check the stored clean tables, write ``check_report`` and ``check_verdict``, and return the report.
+
+    A table that does not read back with the number of rows that was written fails ``readable``.
+    """
+    tables = warehouse.clean_trips.read_surviving(), warehouse.factors.read_surviving()
+    written = warehouse.cleaned_years.read(), warehouse.table("factor_count").read().first().row_count
+    report = warehouse.publish("check_report", quality.verify(*tables, *written, years, limits))
     verdict = warehouse.publish("check_verdict", quality.verdict(report)).first()
     if verdict.passed:
         log.info("The clean tables pass all checks, with %d warnings", verdict.warnings)
@@ -78,16 +94,15 @@ def verify_tables(warehouse: Warehouse, years: Years = REPORT_YEARS, limits: Lim
 def append_delivery(warehouse: Warehouse, raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> None:
     """Clean newly delivered raw rows and add the trips that the clean table does not hold yet.
 
-    Only the fleet-years of the delivery are read and nothing is rewritten. Delivering the same rows
-    again adds nothing.
+    Only the stored trips of the delivery's pickup days are read and nothing is rewritten. Delivering the
+    same rows again adds nothing.
     """
-    arrived = clean(raw, limits)
-    warehouse.clean_trips.create(arrived.schema)
+    warehouse.clean_trips.create(clean(raw, limits).schema)
     touched = partitions_of(raw, FLEET_YEAR)
     if touched:
-        warehouse.clean_trips.append(only_new(arrived, warehouse.clean_trips.read(touched)), clustered=True)
-        years = literal_rows(warehouse.spark, touched, "fleet string, source_year int")
-        warehouse.cleaned_years.upsert(years, FLEET_YEAR)
+        new_trips = only_new(raw, warehouse.clean_trips.read(touched), limits)
+        warehouse.clean_trips.append(in_pickup_order(new_trips, FLEET_YEAR), clustered=True)
+        record_years(warehouse, touched, limits)
 
 
 def quarantine(warehouse: Warehouse, raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:

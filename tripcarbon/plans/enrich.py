@@ -1,5 +1,6 @@
 """Building and maintaining the enriched trip table."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,9 +10,12 @@ from tripcarbon.domain import DEFAULT_LIMITS, ENRICHED_COLUMNS, REPORT_YEARS, Li
 from tripcarbon.functions.clock import filed_in
 from tripcarbon.functions.labels import vehicle_type_of
 from tripcarbon.operators import changes
+from tripcarbon.operators.cleaning import in_pickup_order
 from tripcarbon.operators.enrichment import enrich
 from tripcarbon.operators.factors import is_fleet_type, merge_revisions, revisions_in_force
 from tripcarbon.plans.clean import store_clean_trips, store_factors
+from tripcarbon.sources.filesystem import FileSystem
+from tripcarbon.sources.scratch import Scratch
 from tripcarbon.sources.table import StoredTable, partitions_of
 from tripcarbon.sources.warehouse import Warehouse
 
@@ -40,10 +44,15 @@ def build_from_raw(warehouse: Warehouse, raw: DataFrame, factors: DataFrame, lim
 def backfill(table: StoredTable, trips: DataFrame, factors: DataFrame, years: Years) -> None:
     """Replace some source years of an enriched table with rows made from the clean ``trips``.
 
-    The table may be divided in any way that includes ``source_year``. The new rows reach every trip
-    year in which their pickups fall, and rows of other source years are neither read nor rewritten.
+    The table may be divided in any way. Only the partitions that hold old or new rows of these source
+    years are rewritten, and the rows that other source years have there are carried over.
     """
-    table.replace(enrich(trips.where(filed_in(years)), factors), years.as_partitions())
+    rows, stored = enrich(trips.where(filed_in(years)), factors), table.read()
+    with Scratch(table.spark) as scratch:
+        rows = scratch.keep(rows)
+        touched = partitions_of(rows.unionByName(stored.where(filed_in(years))), table.partition_by)
+        merged = table.read(touched).where(~filed_in(years)).unionByName(rows)
+        table.replace(in_pickup_order(merged, table.partition_by), touched, clustered=True)
 
 
 def restate(warehouse: Warehouse, revisions: DataFrame, as_of: date, years: Years = REPORT_YEARS) -> DataFrame:
@@ -53,7 +62,7 @@ def restate(warehouse: Warehouse, revisions: DataFrame, as_of: date, years: Year
     """
     in_force = revisions_in_force(revisions, as_of)
     trips, before = warehouse.clean_trips.read(), warehouse.enriched_in(years)
-    warehouse.factors.overwrite(merge_revisions(warehouse.factors.read(), in_force))
+    store_factors(warehouse, merge_revisions(warehouse.factors.read(), in_force))
 
     revised = partitions_of(in_force.where(is_fleet_type()), ["vehicle_type"])
     if revised:
@@ -65,10 +74,16 @@ def restate(warehouse: Warehouse, revisions: DataFrame, as_of: date, years: Year
     return warehouse.publish("restatement", comparison)
 
 
-def export_csv(warehouse: Warehouse, enriched: DataFrame) -> DataFrame:
-    """Replace the CSV export with ``enriched``, one file with a header per task, and read it back.
+def export_csv(enriched: DataFrame, folder: str) -> DataFrame:
+    """Make ``enriched`` the content of a plain folder of CSV files, each with a header, and read it back.
 
-    ``warehouse.enriched_csv.folders()`` names the folder that holds the files.
+    The files are written beside the folder and then take its place. An earlier export is kept next to it,
+    under a name that ends in ``.replaced``.
     """
-    warehouse.enriched_csv.overwrite(enriched.select(ENRICHED_COLUMNS))
-    return warehouse.enriched_csv.read()
+    spark, rows, folder = enriched.sparkSession, enriched.select(ENRICHED_COLUMNS), folder.rstrip("/")
+    files, draft = FileSystem(spark, folder), f"{folder}.{uuid.uuid4().hex}"
+    rows.write.options(header=True, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(draft)
+    if files.exists(folder):
+        files.move(folder, f"{draft}.replaced")
+    files.move(draft, folder)
+    return spark.read.csv(folder, rows.schema, header=True)

@@ -9,6 +9,7 @@ from tripcarbon.operators import cleaning, distributions, factors, findings, inv
 from tripcarbon.plans import enrich, report
 from tripcarbon.queries.scope import DEFAULT_SCOPE, Scope, Trips
 from tripcarbon.sources.inputs import InputTables
+from tripcarbon.sources.scratch import scratch_folder
 from tripcarbon.sources.warehouse import Warehouse
 
 LAST_YEAR_SCOPE = Scope(LAST_YEAR)
@@ -16,7 +17,7 @@ LAST_YEAR_SCOPE = Scope(LAST_YEAR)
 
 def _with_all_tables(spark: SparkSession, tables: str, scope: Scope) -> Warehouse:
     trips, warehouse = Trips(spark, tables, scope), Warehouse.temporary(spark)
-    enrich.build_from_raw(warehouse, trips.raw(), trips.factors(), scope.limits)
+    enrich.build_from_raw(warehouse, trips.raw(), trips.factors(), scope.limits_in(spark))
     return warehouse
 
 
@@ -40,7 +41,7 @@ def export_enriched_csv(spark: SparkSession, tables: str, scope: Scope = DEFAULT
     For tools that cannot read Parquet. Microseconds, all digits and nulls survive, so the result equals the
     enriched table.
     """
-    return enrich.export_csv(Warehouse.temporary(spark), Trips(spark, tables, scope).enriched())
+    return enrich.export_csv(Trips(spark, tables, scope).enriched(), f"{scratch_folder(spark)}/export")
 
 
 def upsert_factors_and_restate(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -218,7 +219,7 @@ def co2_by_distance_band(spark: SparkSession, tables: str, scope: Scope = DEFAUL
 
     A band is named by its upper end, which it includes. Every band up to the distance limit has a row.
     """
-    return distributions.distance_bands(Trips(spark, tables, scope).reported(), scope.limits)
+    return distributions.distance_bands(Trips(spark, tables, scope).reported(), scope.limits_in(spark))
 
 
 def trip_co2_percentiles(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -262,7 +263,7 @@ def co2_with_dated_factors(spark: SparkSession, tables: str, scope: Scope = DEFA
 def co2_change_causes(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """How much of each year's change in CO2 is due to more trips, longer trips and revised factors.
 
-    The three effects add up to the change. Two years are compared only if revisions cover all their trips.
+    The three effects add up to the change. A year that cannot be compared has none, and a ``reason``.
     """
     trips = Trips(spark, tables, scope)
     return inventory.change_causes(trips.clean(), trips.inputs.revisions(), scope.years)
@@ -284,9 +285,9 @@ def reissue_co2_impact(spark: SparkSession, tables: str, scope: Scope = DEFAULT_
     It tells whether a reissue is worth a restatement, without changing any table. Only months with a
     difference have a row.
     """
-    inputs = InputTables(spark, tables)
+    inputs, limits = InputTables(spark, tables), scope.limits_in(spark)
     return inventory.reissue_impact(
-        inputs.raw_trips(), inputs.catalog(), inputs.reissued_trips(), inputs.factors(), scope.years, scope.limits
+        inputs.raw_trips(), inputs.catalog(), inputs.reissued_trips(), inputs.factors(), scope.years, limits
     )
 
 
@@ -297,4 +298,4 @@ def voided_trip_co2(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCO
     although it may never have been driven.
     """
     trips = Trips(spark, tables, scope)
-    return inventory.voided_trips(trips.raw(), trips.factors(), scope.years, scope.limits)
+    return inventory.voided_trips(trips.raw(), trips.factors(), scope.years, scope.limits_in(spark))

@@ -24,8 +24,8 @@ from tripcarbon.sources.warehouse import Warehouse
 
 def _split(trips: DataFrame, years: Years) -> tuple[DataFrame, DataFrame]:
     """The trips to learn from, and those of the last year, which are held out."""
-    earlier, last = Years(years.first, years.last - 1), Years(years.last, years.last)
-    return trips.where(picked_up_in(earlier)), trips.where(picked_up_in(last))
+    is_last = picked_up_in(Years(years.last, years.last))
+    return trips.where(picked_up_in(years) & ~is_last), trips.where(is_last)
 
 
 def approx_trip_quantiles(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -140,7 +140,7 @@ def unusual_trip_scores(spark: SparkSession, tables: str, scope: Scope = DEFAULT
     fit, and ``is_unusual`` marks the trips worth a look.
     """
     charged = anomalies.charged_fares_only(Trips(spark, tables, scope).raw())
-    return anomalies.score_trips(cleaning.clean_with(charged, anomalies.DETAILS, scope.limits))
+    return anomalies.score_trips(cleaning.clean_with(charged, anomalies.DETAILS, scope.limits_in(spark)))
 
 
 def co2_level_shifts(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:

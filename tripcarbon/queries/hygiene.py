@@ -17,7 +17,7 @@ def clean_trips(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE)
     unknown timestamp stay.
     """
     trips, warehouse = Trips(spark, tables, scope), Warehouse.temporary(spark)
-    clean.clean_tables(warehouse, trips.raw(), trips.factors(), scope.years, scope.limits)
+    clean.clean_tables(warehouse, trips.raw(), trips.factors(), scope.years, scope.limits_in(spark))
     return warehouse.clean_trips.read()
 
 
@@ -27,8 +27,8 @@ def verify_clean_tables(spark: SparkSession, tables: str, scope: Scope = DEFAULT
     Checks run on what was stored, so they also catch a faulty write. A fleet-year that was never delivered
     fails ``readable``; unknown timestamps only warn.
     """
-    trips = Trips(spark, tables, scope)
-    return clean.clean_tables(Warehouse.temporary(spark), trips.raw(), trips.factors(), scope.years, scope.limits)
+    trips, warehouse = Trips(spark, tables, scope), Warehouse.temporary(spark)
+    return clean.clean_tables(warehouse, trips.raw(), trips.factors(), scope.years, scope.limits_in(spark))
 
 
 def quarantine_rejected_trips(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -37,7 +37,7 @@ def quarantine_rejected_trips(spark: SparkSession, tables: str, scope: Scope = D
     It answers where a missing trip went. ``reason`` is the first rule that a row breaks, and the stored
     table has all raw columns.
     """
-    rejected = clean.quarantine(Warehouse.temporary(spark), Trips(spark, tables, scope).raw(), scope.limits)
+    rejected = clean.quarantine(Warehouse.temporary(spark), Trips(spark, tables, scope).raw(), scope.limits_in(spark))
     return rejected.select(*DELIVERY, *TRIP_VALUES, "reason", "rules_broken")
 
 
@@ -47,7 +47,7 @@ def cleaning_funnel(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCO
     A step that removes far more in one year than in the others points to a change at the source. The last
     count is that of the clean table.
     """
-    return cleaning.funnel(Trips(spark, tables, scope).raw(), scope.limits)
+    return cleaning.funnel(Trips(spark, tables, scope).raw(), scope.limits_in(spark))
 
 
 def cleaning_threshold_sensitivity(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -91,7 +91,7 @@ def raw_trip_checks(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCO
     The same checks that verify the clean tables, here as a measure of the dirt. A row can fail several, and
     every copy counts.
     """
-    return quality.check_trips(Trips(spark, tables, scope).raw(), scope.limits)
+    return quality.check_trips(Trips(spark, tables, scope).raw(), scope.limits_in(spark))
 
 
 def emission_factor_checks(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -111,7 +111,7 @@ def quality_verdict(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCO
     """
     trips = Trips(spark, tables, scope)
     raw, factors = trips.raw(), trips.inputs.factors()
-    return clean.judge_stages(Warehouse.temporary(spark), raw, factors, scope.years, scope.limits)
+    return clean.judge_stages(Warehouse.temporary(spark), raw, factors, scope.years, scope.limits_in(spark))
 
 
 def enriched_null_audit(spark: SparkSession, tables: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:

@@ -22,6 +22,15 @@ class Scope:
     limits: Limits = DEFAULT_LIMITS
     warehouse: str | None = None
 
+    def limits_in(self, spark: SparkSession) -> Limits:
+        """The limits that apply: those that a warehouse was cleaned with. Asking it for others is an error."""
+        if self.warehouse is None:
+            return self.limits
+        stored = Warehouse(spark, self.warehouse).cleaning_limits() or {self.limits}
+        if len(stored) > 1 or self.limits not in {DEFAULT_LIMITS, *stored}:
+            raise ValueError(f"The warehouse was cleaned with {stored}, not just with {self.limits}")
+        return stored.pop()
+
 
 DEFAULT_SCOPE = Scope()
 
@@ -52,7 +61,7 @@ class Trips:
 
     def clean_with_zones(self) -> DataFrame:
         """The same with their two zone ids, which only raw trips hold."""
-        return cleaning.clean_with(self.raw(), limits=self._scope.limits)
+        return cleaning.clean_with(self.raw(), limits=self._scope.limits_in(self.inputs.spark))
 
     def enriched(self) -> DataFrame:
         """The clean trips with CO2, speed and calendar features."""

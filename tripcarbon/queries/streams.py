@@ -22,7 +22,8 @@ _PICKUP_COLUMNS = [*DELIVERY, "pickup_ts", "trip_distance", "pu_location_id"]
 
 def _replay(job: str, inputs: InputTables, scope: Scope, history: DataFrame, delivery: Column) -> Warehouse:
     warehouse = Warehouse.temporary(inputs.spark)
-    start = partial(jobs.start_job, job, warehouse=warehouse, lookups=inputs, years=scope.years, limits=scope.limits)
+    limits = scope.limits_in(inputs.spark)
+    start = partial(jobs.start_job, job, warehouse=warehouse, lookups=inputs, years=scope.years, limits=limits)
     runner.replay(history, delivery, start)
     return warehouse
 

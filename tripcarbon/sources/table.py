@@ -48,7 +48,7 @@ def partitions_of(rows: DataFrame, columns: Sequence[str]) -> list[Partition]:
 
 
 class StoredTable:
-    """A folder of Parquet (or CSV) files, optionally divided by ``partition_by``.
+    """A folder of Parquet files, optionally divided by ``partition_by``.
 
     Writing to a divided table shuffles the rows to even out file sizes. Pass ``clustered`` to skip
     that where the tasks are even already and each holds only a few partitions.
@@ -61,17 +61,11 @@ class StoredTable:
         path: str,
         partition_by: Sequence[str] = (),
         *,
-        file_format: str = "parquet",
-        read_options: Mapping[str, str] | None = None,
-        write_options: Mapping[str, str] | None = None,
         writers_per_partition: int = 4,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = list(partition_by)
-        self._format = file_format
-        self._read_options = dict(read_options or {})
-        self._write_options = dict(write_options or {})
         self._writers_per_partition = writers_per_partition
         self._files = FileSystem(spark, self.path)
         self._last_seen = 0
@@ -89,6 +83,12 @@ class StoredTable:
         inside, _ = self._divide(current.folders, partitions)
         return self._scan(current, inside)
 
+    def read_surviving(self) -> DataFrame:
+        """The rows that can still be read, passing over damaged and lost files. Meant for checks."""
+        current = self._latest()
+        present = [folder for folder in current.folders if self._files.exists(f"{self.path}/{folder}")]
+        return self._scan(current, present, ignoreCorruptFiles=True, ignoreMissingFiles=True)
+
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for tools that read the files themselves."""
         return [f"{self.path}/{folder}" for folder in self._latest().folders]
@@ -153,12 +153,12 @@ class StoredTable:
         rows = self._scan(base, inside).hint("rebalance", *self.partition_by)
         self._publish(base, rows.schema, [*kept, self._write(rows, clustered=True)], None)
 
-    def _scan(self, publication: _Publication, folders: Iterable[str]) -> DataFrame:
+    def _scan(self, publication: _Publication, folders: Iterable[str], **options: bool) -> DataFrame:
         if publication.schema is None:
             raise FileNotFoundError(f"No table has been published at {self.path}")
         schema = StructType.fromJson(publication.schema)
         paths = [f"{self.path}/{folder}" for folder in folders]
-        rows = self.spark.read.load(paths, self._format, schema, basePath=self.path, **self._read_options)
+        rows = self.spark.read.load(paths, "parquet", schema, basePath=self.path, **options)
         return rows.select(schema.names)
 
     def _in_layout_of(self, base: _Publication, rows: DataFrame) -> DataFrame:
@@ -197,7 +197,7 @@ class StoredTable:
         name = f"write=w{uuid.uuid4().hex}"
         folder = f"{self.path}/{name}"
         try:
-            rows.write.save(folder, self._format, partitionBy=self.partition_by, **self._write_options)
+            rows.write.parquet(folder, partitionBy=self.partition_by)
             _, outside = self._divide([name], within)
             if outside:
                 raise ValueError(f"Rows for {self.path} lie outside the partitions being replaced: {outside}")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripcarbon.domain import DELIVERY, FLEET_YEAR, Years
+from tripcarbon.domain import DELIVERY, FLEET_YEAR, Limits, Years
 from tripcarbon.functions.clock import picked_up_in
 from tripcarbon.sources.filesystem import FileSystem
 from tripcarbon.sources.scratch import scratch_folder
@@ -19,12 +19,6 @@ LAYOUTS = {
     # folder per source year: a folder per pickup year would leave a tiny file in each, from every task.
     "enriched_trips": {"partition_by": ["vehicle_type", "source_year", "is_stray"]},
     "zone_spells": {"partition_by": ["trip_year"]},
-    "enriched_csv": {
-        "file_format": "csv",
-        # Spark's default parser reads these timestamps too, and faster than one with a pattern.
-        "read_options": {"header": "true"},
-        "write_options": {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"},
-    },
 }
 
 
@@ -40,7 +34,6 @@ class Warehouse:
         self.cleaned_years = self.table("cleaned_years")
         self.factors = self.table("factors")
         self.enriched_trips = self.table("enriched_trips")
-        self.enriched_csv = self.table("enriched_csv")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -59,6 +52,10 @@ class Warehouse:
         """The enriched trips picked up in ``years``, read from those years' folders and the strays'."""
         return self.enriched_trips.read([*years.as_partitions(), {"is_stray": True}]).where(picked_up_in(years))
 
+    def cleaning_limits(self) -> set[Limits]:
+        """The limits with which the stored fleet-years were cleaned."""
+        return {Limits(row.max_miles, row.max_seconds) for row in self.cleaned_years.read().collect()}
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the named table with ``rows`` and return what is now stored."""
         table = self.table(name)

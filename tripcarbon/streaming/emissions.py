@@ -3,7 +3,7 @@
 None of these sets a watermark. Rows arrive months late and wrong clocks date some decades ahead, so a
 watermark would drop real trips. Nor do they use streaming ``dropDuplicates``, which would keep every
 trip in executor state and send all copies of one to a single task. Instead each batch is cleaned as a
-batch and compared with the stored trips of just the fleet-years that it touches.
+batch and compared with the stored trips of just the pickup days that it touches.
 """
 
 from pyspark.sql import DataFrame
@@ -12,11 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripcarbon.domain import DEFAULT_LIMITS, FLEET_YEAR, PICKUP_MONTH, REPORT_YEARS, TRIP_KEY, Limits, Years
 from tripcarbon.functions.labels import vehicle_type_of
-from tripcarbon.operators.cleaning import clean, only_new, valid_trips
+from tripcarbon.operators.cleaning import in_pickup_order, only_new, valid_trips
 from tripcarbon.operators.enrichment import co2_totals, enrich, reported, trips_behind
 from tripcarbon.operators.findings import record_trips
 from tripcarbon.sources.table import StoredTable, partitions_of
-from tripcarbon.streaming.runner import start, start_upserts
+from tripcarbon.streaming.runner import reused, start, start_upserts
 
 
 def append_enriched(
@@ -29,9 +29,11 @@ def append_enriched(
     """Clean and enrich trips as they arrive, and append those that the enriched ``table`` lacks."""
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("vehicle_type", vehicle_type_of(F.col("fleet")))
-        stored = trips_behind(table.read(partitions_of(tagged, ["vehicle_type", "source_year"])))
-        table.append(enrich(only_new(clean(batch, limits), stored), factors), batch_id=batch_id)
+        with reused(batch):
+            tagged = batch.withColumn("vehicle_type", vehicle_type_of(F.col("fleet")))
+            stored = trips_behind(table.read(partitions_of(tagged, ["vehicle_type", "source_year"])))
+            new_trips = enrich(only_new(batch, stored, limits), factors)
+            table.append(in_pickup_order(new_trips, table.partition_by), clustered=True, batch_id=batch_id)
 
     table.create(enrich(valid_trips(raw), factors).schema)
     return start(raw.select(TRIP_KEY), table, append_new, interval=interval)
@@ -59,10 +61,11 @@ def keep_monthly_totals(
         return trips.withColumn("first_batch", F.lit(batch_id).cast("long"))
 
     def add_new(batch: DataFrame, batch_id: int) -> None:
-        touched = partitions_of(batch, FLEET_YEAR)
-        if not counted_trips.holds_batch(batch_id):
-            new_trips = only_new(clean(batch, limits), counted_trips.read(touched))
-            counted_trips.append(stamped(new_trips, batch_id), clustered=True, batch_id=batch_id)
+        with reused(batch):
+            touched = partitions_of(batch, FLEET_YEAR)
+            if not counted_trips.holds_batch(batch_id):
+                new_trips = stamped(only_new(batch, counted_trips.read(touched), limits), batch_id)
+                counted_trips.append(in_pickup_order(new_trips, FLEET_YEAR), clustered=True, batch_id=batch_id)
         added = totals_of(counted_trips.read(touched).where(F.col("first_batch") == batch_id))
         sums = (F.sum(name).alias(name) for name in ("trip_count", "total_co2_kgs"))
         totals.overwrite(totals.read().unionByName(added).groupBy(PICKUP_MONTH).agg(*sums), batch_id=batch_id)
