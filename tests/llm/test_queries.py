@@ -1,5 +1,6 @@
 import hashlib
 import zlib
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -52,7 +53,10 @@ def test_personal_data_lists_the_identifiers_and_leaves_other_documents_alone(sp
         assert row.n_email + row.n_ip + row.n_card + row.n_phone == len(spans)
         assert [span for span in row.spans.split(",") if span and not span.startswith("term")] == spans
         assert (row.sanitized_text == row.text) == (not spans)
-    assert rows.spans.str.contains("term").any()
+    holders = Counter(
+        entity for text in set(rows.text) for entity in {text[a:b].lower() for a, b, _ in spans_by_plain_patterns(text)}
+    )
+    assert rows.spans.str.contains("term").any() == (max(holders.values()) > 1)
 
 
 def test_held_out_languages_are_recognised(spark, medium_tables):

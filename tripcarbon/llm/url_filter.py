@@ -54,7 +54,7 @@ class UrlModel:
 
 
 def fit_url_model(
-    labelled: DataFrame, *, buckets: int = 2**14, steps: int = 30, l2: float = 1e-4, max_examples: int = 20_000
+    labelled: DataFrame, *, buckets: int = 2**14, steps: int = 50, l2: float = 1e-4, max_examples: int = 20_000
 ) -> UrlModel:
     """Learn ``blocked`` from ``url`` by accelerated gradient descent, one aggregation per step.
 
