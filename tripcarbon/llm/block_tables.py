@@ -6,13 +6,14 @@ are bucketed, so that a lookup shuffles only the keys that it asks for.
 """
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripcarbon.llm.words import offsets_of
 from tripcarbon.sources.scratch import releasing_shuffles
@@ -29,13 +30,19 @@ BLOCK_OPTIONS = {
 }
 
 
-def deal(keys: np.ndarray, shards: int, **columns: np.ndarray) -> pa.RecordBatch:
+def name_shards(spark: SparkSession, buckets: int) -> list[int]:
+    """Ascending numbers that Spark hashes into a bucket each. Consecutive ones would crowd some and skip others."""
+    firsts = spark.range(32 * buckets).groupBy(F.pmod(F.hash("id"), F.lit(buckets))).agg(F.min("id").alias("shard"))
+    return sorted(row.shard for row in firsts.collect())
+
+
+def deal(keys: np.ndarray, shards: Sequence[int], **columns: np.ndarray) -> pa.RecordBatch:
     """One block for each shard that any of the ``keys`` falls into. Shards are ranges, in the order of the keys."""
-    shard = (((keys >> 32) * np.uint64(shards)) >> 32).astype(np.min_scalar_type(shards))
+    shard = (((keys >> 32) * np.uint64(len(shards))) >> 32).astype(np.min_scalar_type(len(shards)))
     order = np.argsort(shard, kind="stable")
     numbers, sizes = np.unique(shard[order], return_counts=True)
     blocks = {name: pack(values[order], sizes) for name, values in columns.items()}
-    return pa.record_batch({"shard": numbers.astype(np.int64), **blocks})
+    return pa.record_batch({"shard": np.take(shards, numbers), **blocks})
 
 
 def pack(values: np.ndarray, sizes: np.ndarray | None = None) -> pa.Array:
@@ -50,7 +57,7 @@ def unpack(blocks: pa.Array | pa.ChunkedArray, dtype: DTypeLike) -> np.ndarray:
     return np.frombuffer(b"".join(blocks.to_numpy(zero_copy_only=False)), dtype)
 
 
-def ask(asker: int, keys: np.ndarray, shards: int) -> pa.RecordBatch:
+def ask(asker: int, keys: np.ndarray, shards: Sequence[int]) -> pa.RecordBatch:
     """Questions for ``look_up`` about sorted distinct ``keys``. A frequent key is asked for once per asker."""
     blocks = deal(keys, shards, key=keys)
     return blocks.append_column("asker", pa.array(np.full(len(blocks), asker, np.int64)))

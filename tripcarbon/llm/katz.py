@@ -11,14 +11,24 @@ Tokens are words split at ASCII spacing, with A-Z lowered, and one end token per
 import json
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcarbon.llm.block_tables import QUESTIONS, ask, deal, look_up, pack, read_bucketed, unpack, write_bucketed
+from tripcarbon.llm.block_tables import (
+    QUESTIONS,
+    ask,
+    deal,
+    look_up,
+    name_shards,
+    pack,
+    read_bucketed,
+    unpack,
+    write_bucketed,
+)
 from tripcarbon.llm.columns import text_or_empty
 from tripcarbon.llm.words import WHITESPACE, Words, chain, distinct, slices
 from tripcarbon.sources.filesystem import FileSystem
@@ -29,7 +39,6 @@ MAX_DISCOUNTED = 5
 CHUNK_BYTES = 10 * 2**20
 
 _START, _END = np.uint64(1), np.uint64(2)
-_SHARDS_PER_BUCKET = 8
 _COUNTS = "shard long, history binary, shorter binary, count binary, tokens long, spectrum array<long>"
 _HISTORIES = "shard long, history binary, total binary, freed binary, covered binary"
 HISTORY_SUMS = dict.fromkeys(("total", "freed", "covered"), np.float64)
@@ -78,16 +87,13 @@ class KatzModel:
 
     folder: str
     buckets: int
+    shards: Sequence[int]
     levels: Sequence[Level]
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
         stored = json.loads(FileSystem(spark, folder).read_text(f"{folder}/model.json"))
-        return cls(folder, stored["buckets"], [Level(**level) for level in stored["levels"]])
-
-    @property
-    def shards(self) -> int:
-        return self.buckets * _SHARDS_PER_BUCKET
+        return cls(folder, stored["buckets"], stored["shards"], [Level(**level) for level in stored["levels"]])
 
     @property
     def train_tokens(self) -> int:
@@ -111,21 +117,21 @@ def fit_katz(docs: DataFrame, folder: str, *, order: int = 2) -> KatzModel:
     """Count every n-gram of up to ``order`` tokens in all whole texts, and store the model in the new ``folder``.
 
     A null or empty text is just the end token, and every copy of a text counts. Without any text, all words
-    are unknown. The tables get one bucket per shuffle partition.
+    are unknown. The tables get one shard per shuffle partition.
     """
     spark = docs.sparkSession
     files = FileSystem(spark, folder)
     if files.names(folder):
         raise FileExistsError(f"{folder} is not empty")
     texts = docs.select(text_or_empty().alias("text"))
-    model = KatzModel(folder, int(spark.conf.get("spark.sql.shuffle.partitions")), [])
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    model = KatzModel(folder, buckets, name_shards(spark, buckets), [])
     for length in range(1, order + 1):
-        write_bucketed(_count(texts, length, model), f"{folder}/counts_{length}", "shard", model.buckets)
-        model = KatzModel(folder, model.buckets, [*model.levels, _level(model.counts(spark, length))])
+        write_bucketed(_count(texts, length, model), f"{folder}/counts_{length}", "shard", buckets)
+        model = replace(model, levels=[*model.levels, _level(model.counts(spark, length))])
         if length > 1:
-            write_bucketed(_sum_histories(spark, length, model), f"{folder}/histories_{length}", "shard", model.buckets)
-    levels = [vars(level) for level in model.levels]
-    files.write_text(f"{folder}/model.json", json.dumps({"buckets": model.buckets, "levels": levels}))
+            write_bucketed(_sum_histories(spark, length, model), f"{folder}/histories_{length}", "shard", buckets)
+    files.write_text(f"{folder}/model.json", json.dumps(asdict(model)))
     return model
 
 

@@ -83,7 +83,7 @@ def _history_keys(chunk: pa.Table | pa.RecordBatch, length: int) -> np.ndarray:
     return _grams_of(chunk, length)[0]
 
 
-def _questions(chunks: DataFrame, keys_of: Callable[..., np.ndarray], length: int, shards: int) -> DataFrame:
+def _questions(chunks: DataFrame, keys_of: Callable[..., np.ndarray], length: int, shards: Sequence[int]) -> DataFrame:
     def ask_for_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, number in enumerate(batch["chunk"].to_pylist()):
