@@ -20,6 +20,9 @@ from tripcarbon.sources.scratch import releasing_shuffles
 
 QUESTIONS = "shard long, key binary, asker long"
 
+# A task holds one shard at a time. More shards need less memory, but every sender makes a block for each.
+_SHARDS_PER_BUCKET = 2
+
 # Blocks are large and do not repeat, so Parquet should neither look for repeats nor buffer a hundred of them.
 BLOCK_OPTIONS = {
     "compression": "zstd",
@@ -31,9 +34,10 @@ BLOCK_OPTIONS = {
 
 
 def name_shards(spark: SparkSession, buckets: int) -> list[int]:
-    """Ascending numbers that Spark hashes into a bucket each. Consecutive ones would crowd some and skip others."""
-    firsts = spark.range(32 * buckets).groupBy(F.pmod(F.hash("id"), F.lit(buckets))).agg(F.min("id").alias("shard"))
-    return sorted(row.shard for row in firsts.collect())
+    """Ascending numbers that Spark hashes evenly into its buckets. Consecutive ones would crowd some of them."""
+    firsts = F.slice(F.sort_array(F.collect_list("id")), 1, _SHARDS_PER_BUCKET).alias("shards")
+    by_bucket = spark.range(32 * buckets).groupBy(F.pmod(F.hash("id"), F.lit(buckets))).agg(firsts)
+    return sorted(shard for row in by_bucket.collect() for shard in row.shards)
 
 
 def deal(keys: np.ndarray, shards: Sequence[int], **columns: np.ndarray) -> pa.RecordBatch:
@@ -75,6 +79,7 @@ def look_up(
         wanted = unpack(asked["key"], np.uint64)
         keys = keys_of(stored)
         rows = pc.index_in(wanted, value_set=pa.array(keys)).fill_null(len(keys)).to_numpy()
+        pa.default_memory_pool().release_unused()
         sizes = pc.binary_length(asked["key"]).to_numpy() // wanted.itemsize
         found = {name: pack(np.pad(unpack(stored[name], kind), (0, 1))[rows], sizes) for name, kind in columns.items()}
         return pa.table({"asker": asked["asker"], "shard": asked["shard"], **found})

@@ -117,7 +117,7 @@ def fit_katz(docs: DataFrame, folder: str, *, order: int = 2) -> KatzModel:
     """Count every n-gram of up to ``order`` tokens in all whole texts, and store the model in the new ``folder``.
 
     A null or empty text is just the end token, and every copy of a text counts. Without any text, all words
-    are unknown. The tables get one shard per shuffle partition.
+    are unknown. The tables get one bucket per shuffle partition.
     """
     spark = docs.sparkSession
     files = FileSystem(spark, folder)
@@ -236,6 +236,8 @@ def _gram_keys(stored: pa.Table) -> np.ndarray:
 def _encode(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys, a row at which each occurs, and each row's place among them."""
     coded = pa.array(keys).dictionary_encode()
+    # Workers are reused, and Arrow would keep the memory of its hash table where NumPy cannot use it.
+    pa.default_memory_pool().release_unused()
     codes, rows = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
     rows[codes] = np.arange(len(keys))
     return coded.dictionary.to_numpy(), rows, codes
