@@ -106,3 +106,10 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def values(rows: DataFrame, column: str) -> list:
     return [value for (value,) in tuples(rows, column)]
+
+
+def files_scanned(rows: DataFrame) -> set[str]:
+    """The files that a plan opens, after Spark has pruned its partitions."""
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = [leaves.apply(i).inputRDD().filePartitions() for i in range(leaves.size())]
+    return {file.urlEncodedPath() for tasks in scans for i in range(tasks.size()) for file in tasks.apply(i).files()}

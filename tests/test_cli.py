@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import text_line, trip, tuples, values, write_tables
+from tests.builders import files_scanned, raw_trips, text_line, trip, tuples, values, write_tables
 from tripcarbon.cli import main
 
 
@@ -34,7 +34,6 @@ def test_from_input_tables_to_findings_and_an_export(command, tables):
     assert "2024-Jan" in command("show", "monthly_series")
     assert "|10.0 " in command("query", "largest_carbon_trip", tables, "--stored")
     assert list(Path(command("export").strip()).glob("*.csv"))
-    assert all("finished_stages/write=" in folder for folder in command("unused").split())
     with pytest.raises(SystemExit, match="1"):
         command("verify", "--years", "2024")
 
@@ -53,6 +52,18 @@ def test_keeping_a_warehouse_current(command, tables, warehouse, tmp_path):
     assert values(warehouse.enriched_trips.read(), "trip_co2_kgs") == [0.5, 1.0, 6.0]
 
 
+def test_compacting_merges_the_files_of_some_years_and_keeps_rows_and_last_batch(spark, command, warehouse):
+    table, earlier_year = warehouse.raw_trips, [{"source_year": 2023}]
+    for batch in range(2):
+        table.append(raw_trips(spark, [trip(miles=batch), trip("2023-01-07 08:00:00")]), batch_id=batch)
+    untouched = files_scanned(table.read(earlier_year))
+    command("compact", "raw_trips", "--source-years", "2024")
+    assert (files_scanned(table.read(earlier_year)), len(table.read().inputFiles())) == (untouched, 3)
+    command("compact", "raw_trips")
+    assert (len(table.read().inputFiles()), table.holds_batch(1)) == (2, True)
+    assert values(table.read(), "trip_distance") == [0, 1, 2, 2]
+
+
 def test_a_refused_upload_stores_none_of_its_lines(command, tables, warehouse):
     command("gate-uploads", tables)
     assert tuples(warehouse.table("uploaded_trips").read(), "line_id", "trip_distance_mi") == [(1, 2.5)]

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pytest import approx
 
-from tests.builders import FACTORS, factor_table, frame, raw_trips, trip, tuples, values
+from tests.builders import FACTORS, factor_table, files_scanned, frame, raw_trips, trip, tuples, values
 from tests.comparison import assert_same_rows
 from tripcarbon.domain import ENRICHED_COLUMNS, PICKUP_YEAR, Years
 from tripcarbon.operators.cleaning import clean
@@ -62,7 +62,7 @@ def test_a_pickup_year_is_read_from_its_own_folder_and_from_the_strays(spark, wa
     on_time = [trip("2022-05-05 05:00:00"), trip("2023-05-05 05:00:00", miles=3), trip()]
     warehouse.enriched_trips.overwrite(enriched(spark, [filed_late, trip(None), *on_time]))
     found = warehouse.enriched_in(Years(2023, 2023))
-    assert (values(found, "trip_distance_mi"), len(found.inputFiles())) == ([1.0, 3.0], 2)
+    assert (values(found, "trip_distance_mi"), len(files_scanned(found))) == ([1.0, 3.0], 2)
 
 
 def test_restating_updates_inserts_and_keeps_factors_and_can_be_repeated(spark, warehouse):
@@ -72,10 +72,10 @@ def test_restating_updates_inserts_and_keeps_factors_and_can_be_repeated(spark,
     changes = [{"revision_id": n, "vehicle_type": kind, **dated} for n, kind in enumerate(["yellow_taxi", "van"])]
     revisions = frame(spark, changes, schemas.REVISIONS)
 
-    first = enrich_job.restate(warehouse, revisions, date(2024, 12, 31))
+    first = tuples(enrich_job.restate(warehouse, revisions, date(2024, 12, 31)))
     enrich_job.restate(warehouse, revisions, date(2024, 12, 31))
 
-    assert tuples(first) == [("green_taxi", 2024, 1, 0.5, 0.5, None), ("yellow_taxi", 2024, 1, approx(1.8), 0.2, 0)]
+    assert first == [("green_taxi", 2024, 1, 0.5, 0.5, None), ("yellow_taxi", 2024, 1, approx(1.8), 0.2, 0)]
     stored = tuples(warehouse.factors.read(), "vehicle_type", "co2_grams_per_mile")
     assert stored == [("green_taxi", 250), ("van", 100), ("yellow_taxi", 100)]
     assert values(warehouse.enriched_trips.read(), "trip_co2_kgs") == [0.2, 0.5]
@@ -86,11 +86,11 @@ def test_a_backfill_merges_into_a_table_that_is_divided_by_pickup_year_alone(spa
     corrected = [trip("2018-12-31 23:00:00", source_year=2019), trip(None, source_year=2019)]
     table = StoredTable(spark, str(tmp_path), PICKUP_YEAR)
     table.overwrite(enriched(spark, [*others, trip("2002-01-01 00:00:00", source_year=2019)]))
-    untouched = table.read([{"trip_year": 2024}]).inputFiles()
+    untouched = files_scanned(table.read([{"trip_year": 2024}]))
     for _ in range(2):
         enrich_job.backfill(table, clean(raw_trips(spark, corrected)), factor_table(spark), Years(2019, 2019))
     assert_same_rows(table.read(), enriched(spark, others + corrected))
-    assert table.read([{"trip_year": 2024}]).inputFiles() == untouched
+    assert files_scanned(table.read([{"trip_year": 2024}])) == untouched
 
 
 def test_an_export_replaces_the_last_one_with_plain_csv(spark, tmp_path):

@@ -167,12 +167,12 @@ def test_a_load_stopped_before_its_record_stores_each_delivery_once(spark, wareh
         patched.setattr(StoredTable, "upsert", stop_at_2023)
         load.load_deliveries(warehouse, raw)
     load.load_deliveries(warehouse, raw)
-    folders = warehouse.raw_trips.folders()
+    files = set(warehouse.raw_trips.read().inputFiles())
     finished = load.load_deliveries(warehouse, raw)
 
     assert tuples(finished, "source_year", "loaded_in_run") == [(2022, 1), (2023, 2), (2024, 2)]
     assert values(warehouse.raw_trips.read(), "source_year") == [2022, 2023, 2023, 2024]
-    assert warehouse.raw_trips.folders() == folders
+    assert set(warehouse.raw_trips.read().inputFiles()) == files
 
 
 @pytest.mark.parametrize("arrivals", [(2, 3, 3), (3, 2)])

@@ -2,7 +2,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import arrow, trip, tuples
+from tests.builders import arrow, files_scanned, trip, tuples
 from tripcarbon.domain import Years
 from tripcarbon.plans import refresh, report
 from tripcarbon.sources import schemas
@@ -30,7 +30,7 @@ def test_only_what_changed_is_redone_and_a_stopped_refresh_is_done_again(warehou
     publish("2024-01", miles=2)
     set_factor(500)
     assert run() == [Years(2023, 2024)]
-    untouched = set(warehouse.clean_trips.read([{"source_year": 2023}]).inputFiles())
+    untouched = files_scanned(warehouse.clean_trips.read([{"source_year": 2023}]))
     (folder / "yellow_tripdata_2023-06.parquet.tmp").write_text("still being copied")
     assert run() == []
 

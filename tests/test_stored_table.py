@@ -1,9 +1,11 @@
 from pathlib import Path
 
+import pyarrow.dataset as ds
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import tuples
+from tests.builders import files_scanned, tuples
+from tripcarbon.sources.filesystem import FileSystem
 from tripcarbon.sources.literals import literal_rows
 from tripcarbon.sources.table import StoredTable
 
@@ -23,6 +25,10 @@ def table(spark, tmp_path, rows):
     return stored
 
 
+def files_aside(table):
+    return {file.name for file in Path(table.path, "_changes").rglob("*.parquet")}
+
+
 def test_a_missing_table_is_an_error_and_an_empty_one_keeps_its_columns(spark, tmp_path, rows):
     table = StoredTable(spark, str(tmp_path), ["fleet"])
     with pytest.raises(FileNotFoundError):
@@ -34,11 +40,10 @@ def test_a_missing_table_is_an_error_and_an_empty_one_keeps_its_columns(spark, t
 
 
 def test_a_partition_can_be_replaced_by_rows_derived_from_itself(table):
-    before = table.read()
+    files = set(table.read().inputFiles())
     table.replace(table.read(YELLOW_2024).withColumn("miles", F.col("miles") * 10), YELLOW_2024)
     assert tuples(table.read()) == [*FIRST_ROWS[:3], (40, "yellow", 2024)]
-    assert len(set(before.inputFiles()) & set(table.read().inputFiles())) == 3
-    assert tuples(before) == FIRST_ROWS
+    assert len(files & set(table.read().inputFiles())) == 3
 
 
 def test_partitions_of_any_depth_can_be_emptied_or_added(table, rows):
@@ -48,9 +53,10 @@ def test_partitions_of_any_depth_can_be_emptied_or_added(table, rows):
     assert tuples(table.read()) == [(2, "green", 2024)]
 
 
-def test_reading_partitions_lists_only_their_files(table):
+def test_reading_partitions_opens_only_their_files(table):
     some = table.read([{"year": 2024}, {"fleet": "green"}])
-    assert (tuples(some), len(some.inputFiles())) == ([*FIRST_ROWS[:2], FIRST_ROWS[3]], 3)
+    assert (tuples(some), len(files_scanned(some))) == ([*FIRST_ROWS[:2], FIRST_ROWS[3]], 3)
+    assert tuples(table.read([{"year": None, "fleet": "green"}])) == FIRST_ROWS[:1]
     assert tuples(table.read([])) == tuples(table.read([{"year": 1999}])) == []
 
 
@@ -66,7 +72,7 @@ def test_a_write_that_fails_midway_keeps_the_old_rows_and_leaves_no_files(spark,
     with pytest.raises(Exception, match="made-up failure"):
         table.replace(doomed.toDF("miles", "fleet", "year"), YELLOW_2024, clustered=True)
     assert tuples(table.read()) == FIRST_ROWS
-    assert table.unused_folders() == []
+    assert files_aside(table) == set()
 
 
 def test_rows_that_do_not_belong_are_refused(table, rows):
@@ -77,50 +83,55 @@ def test_rows_that_do_not_belong_are_refused(table, rows):
     with pytest.raises(ValueError, match="is divided by"):
         table.replace(rows(), [{"miles": 1}])
     assert tuples(table.read()) == FIRST_ROWS
-    assert table.unused_folders() == []
+    assert files_aside(table) == set()
 
 
-def test_a_writer_that_was_overtaken_does_not_publish(spark, table, rows, monkeypatch):
-    write, other = table._write, StoredTable(spark, table.path, table.partition_by)
+@pytest.mark.parametrize("renames", range(7))
+def test_a_job_that_is_killed_between_renames_leaves_the_old_rows_or_the_new(spark, table, rows, monkeypatch, renames):
+    move, allowed = FileSystem.move, iter(range(renames))
 
-    def write_while_another_publishes(*arguments):
-        other.append(rows((8, "green", 2024)))
-        return write(*arguments)
+    def move_until_killed(*arguments):
+        if next(allowed, None) is None:
+            raise KeyboardInterrupt
+        move(*arguments)
 
-    monkeypatch.setattr(table, "_write", write_while_another_publishes)
-    with pytest.raises(FileExistsError):
-        table.append(rows((9, "green", 2024)))
-    assert tuples(table.read()) == [*FIRST_ROWS, (8, "green", 2024)]
+    new_rows = [(8, "green", 2024), (9, "yellow", 2024)]
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(FileSystem, "move", move_until_killed)
+        table.replace(rows(*new_rows), [{"year": 2024}], batch_id=0)
 
-
-def test_abandoned_and_replaced_files_are_listed_but_neither_read_nor_removed(table, rows):
-    (replaced,) = table.folders()
-    rows((8, "green", 2024)).write.partitionBy("fleet", "year").parquet(f"{table.path}/write=abandoned")
-    table.overwrite(rows((9, "green", 2024)))
-    assert tuples(table.read()) == [(9, "green", 2024)]
-    assert table.unused_folders() == [f"{table.path}/write=abandoned", replaced]
-    assert Path(replaced).is_dir()
+    reopened = StoredTable(spark, table.path, table.partition_by)
+    expected = ([*FIRST_ROWS[::2], *new_rows], True) if renames else (FIRST_ROWS, False)
+    assert (tuples(reopened.read()), reopened.holds_batch(0)) == expected
 
 
-def test_a_replaced_partition_is_listed_although_the_rest_of_its_write_is_in_use(table, rows):
-    (first_write,) = table.folders()
+def test_any_parquet_reader_sees_just_the_current_rows(spark, table, rows):
+    rows((7, "green", 2024)).write.partitionBy("fleet", "year").parquet(f"{table.path}/_changes/abandoned/new")
+    table.append(rows((8, "green", 2024)))
     table.replace(rows((9, "yellow", 2024)), YELLOW_2024)
-    assert table.unused_folders() == [f"{first_write}/fleet=yellow/year=2024"]
+    assert tuples(spark.read.parquet(table.path)) == [*FIRST_ROWS[:3], (8, "green", 2024), (9, "yellow", 2024)]
+    assert sorted(ds.dataset(table.path).to_table()["miles"].to_pylist()) == [1, 2, 3, 8, 9]
 
 
-def test_compacting_merges_files_and_keeps_rows_and_last_batch(table, rows):
-    table.append(rows((5, "yellow", 2024)), batch_id=0)
-    table.compact()
-    assert tuples(table.read()) == [*FIRST_ROWS, (5, "yellow", 2024)]
-    assert (len(table.folders()), len(table.read().inputFiles()), table.holds_batch(0)) == (1, 4, True)
+def test_replaced_files_are_set_aside_but_not_removed(table, rows):
+    replaced = {Path(file).name for file in table.read().inputFiles()}
+    table.overwrite(rows((9, "green", 2024)))
+    assert (tuples(table.read()), files_aside(table)) == ([(9, "green", 2024)], replaced)
 
 
-def test_compacting_one_partition_leaves_the_files_of_the_others(table, rows):
-    table.append(rows((5, "yellow", 2024)))
-    files = set(table.read().inputFiles())
-    table.compact(YELLOW_2024)
-    assert tuples(table.read()) == [*FIRST_ROWS, (5, "yellow", 2024)]
-    assert (len(table.read(YELLOW_2024).inputFiles()), len(files & set(table.read().inputFiles()))) == (1, 3)
+def test_what_a_table_notes_does_not_grow_with_its_batches(table, rows):
+    sizes = set()
+    for batch in range(3):
+        table.append(rows((5, "yellow", 2024)), batch_id=batch)
+        sizes.add(Path(table.path, "_table.json").stat().st_size)
+    assert (len(sizes), table.read().count()) == (1, 7)
+
+
+def test_partition_values_may_hold_characters_that_folder_names_escape(table, rows):
+    odd = [{"fleet": "a/b=c %"}]
+    for miles in (8, 9):
+        table.replace(rows((miles, "a/b=c %", 2024)), odd)
+    assert tuples(table.read(odd)) == [(9, "a/b=c %", 2024)]
 
 
 def test_upsert_matches_null_keys_and_the_last_batch_is_remembered(table, rows):

@@ -15,6 +15,7 @@ from tripcarbon.queries import all_queries
 from tripcarbon.queries.scope import Scope
 from tripcarbon.session import build_session
 from tripcarbon.sources.inputs import InputTables
+from tripcarbon.sources.table import WHOLE_TABLE
 from tripcarbon.sources.warehouse import Warehouse
 from tripcarbon.streaming import jobs
 from tripcarbon.streaming.runner import await_all
@@ -152,17 +153,8 @@ def _show(warehouse: Warehouse, args: Arguments) -> DataFrame:
 def _compact(warehouse: Warehouse, args: Arguments) -> None:
     """Rewrite a table, or some source years of it, that many appends have spread over small files."""
     table = warehouse.table(args.table)
-    if args.source_years:
-        table.compact(args.source_years.as_partitions())
-    else:
-        table.compact()
-
-
-def _unused(warehouse: Warehouse, args: Arguments) -> None:
-    """List the folders of replaced and abandoned writes, which no table reads any more."""
-    for name in warehouse.table_names():
-        for folder in warehouse.table(name).unused_folders():
-            print(folder)
+    partitions = args.source_years.as_partitions() if args.source_years else WHOLE_TABLE
+    table.replace(table.read(partitions).hint("rebalance", *table.partition_by), partitions, clustered=True)
 
 
 def _limits(args: Arguments) -> Limits:
@@ -220,7 +212,6 @@ _COMMANDS = {
     "query": (_query, ["query", "tables", "--years", *_LIMITS, "--stored"]),
     "show": (_show, ["table"]),
     "compact": (_compact, ["table", "--source-years"]),
-    "unused": (_unused, []),
 }
 
 

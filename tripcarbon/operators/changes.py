@@ -1,4 +1,4 @@
-"""What a job changed, told from a table as it was read before and after."""
+"""What a job changed, told from totals that were taken before it and from the table that it left."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,45 +8,54 @@ from tripcarbon.functions import rules
 from tripcarbon.functions.clock import picked_up_in
 from tripcarbon.functions.labels import vehicle_type_of
 from tripcarbon.operators.catalog import FIRST_EDITION
+from tripcarbon.sources.scratch import materialize
+
+
+def rows_before(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Count the rows per key now, while the table that they come from is still unchanged."""
+    return materialize(_count_rows(rows, keys, "rows_before"))
+
+
+def co2_before(enriched: DataFrame) -> DataFrame:
+    """Like ``rows_before``, for the CO2 of each fleet and pickup year."""
+    return materialize(_yearly_co2(enriched, "co2_before_kgs"))
 
 
 def appended_trips(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per fleet and source year of the clean table, its trips before, those added, and its trips after."""
+    """Per fleet and source year of the clean table, its ``rows_before``, those added, and its trips after."""
     added = F.col("rows_after") - F.col("rows_before")
     return (
         _count_rows(after, FLEET_YEAR, "rows_after")
-        .join(_count_rows(before, FLEET_YEAR, "rows_before"), FLEET_YEAR, "left")
+        .join(before, FLEET_YEAR, "left")
         .fillna({"rows_before": 0})
         .select(*FLEET_YEAR, "rows_before", added.alias("rows_added"), "rows_after")
     )
 
 
 def backfilled_years(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per fleet and pickup year of the enriched table, its rows before and after, and its CO2 now.
+    """Per fleet and pickup year of the enriched table, its ``rows_before`` and after, and its CO2 now.
 
     The two states are stacked rather than joined, so that trips without a pickup year line up too.
     """
-    is_after = F.col("is_after")
     return (
-        before.withColumn("is_after", F.lit(False))
-        .unionByName(after.withColumn("is_after", F.lit(True)))
+        before.unionByName(after.select(*PICKUP_YEAR, "trip_co2_kgs"), allowMissingColumns=True)
         .groupBy(PICKUP_YEAR)
         .agg(
-            F.count_if(~is_after).alias("rows_before"),
-            F.count_if(is_after).alias("rows_after"),
-            F.sum(F.when(is_after, F.col("trip_co2_kgs"))).alias("total_co2_kgs"),
+            F.sum("rows_before").alias("rows_before"),
+            F.count_if(F.isnull("rows_before")).alias("rows_after"),
+            F.sum("trip_co2_kgs").alias("total_co2_kgs"),
         )
-        .fillna({"total_co2_kgs": 0.0})
+        .fillna({"rows_before": 0, "total_co2_kgs": 0.0})
     )
 
 
 def reissued_months(before: DataFrame, after: DataFrame, editions: DataFrame) -> DataFrame:
-    """Per month of the raw table, the edition that it holds, its rows before and after, and its valid miles."""
+    """Per month of the raw table, the edition that it holds, its ``rows_before`` and after, and its valid miles."""
     valid_miles = F.sum(F.when(rules.plausible_distance(), F.col("trip_distance")))
     now = after.groupBy(DELIVERY).agg(F.count("*").alias("rows_after"), valid_miles.alias("valid_miles_after"))
     return (
         editions.select(*DELIVERY, "edition")
-        .join(_count_rows(before, DELIVERY, "rows_before"), DELIVERY, "full")
+        .join(before, DELIVERY, "full")
         .join(now, DELIVERY, "full")
         .fillna({"edition": FIRST_EDITION, "rows_before": 0, "rows_after": 0, "valid_miles_after": 0.0})
     )
@@ -55,16 +64,12 @@ def reissued_months(before: DataFrame, after: DataFrame, editions: DataFrame) ->
 def restated_years(
     trips: DataFrame, before: DataFrame, after: DataFrame, revisions: DataFrame, years: Years
 ) -> DataFrame:
-    """Per fleet and pickup year, its clean ``trips``, its enriched CO2 before and after, and its revision."""
-
-    def yearly_co2(enriched: DataFrame, name: str) -> DataFrame:
-        return enriched.groupBy(PICKUP_YEAR).agg(F.sum("trip_co2_kgs").alias(name))
-
+    """Per fleet and pickup year, its clean ``trips``, its ``co2_before`` and after, and its revision."""
     keys = {"vehicle_type": vehicle_type_of(F.col("fleet")), "trip_year": F.year("pickup_ts").cast("long")}
     return (
         _count_rows(trips.where(picked_up_in(years)).withColumns(keys), PICKUP_YEAR, "trip_count")
-        .join(yearly_co2(before, "co2_before_kgs"), PICKUP_YEAR, "left")
-        .join(yearly_co2(after, "co2_after_kgs"), PICKUP_YEAR, "left")
+        .join(before, PICKUP_YEAR, "left")
+        .join(_yearly_co2(after, "co2_after_kgs"), PICKUP_YEAR, "left")
         .join(revisions.select("vehicle_type", "revision_id"), "vehicle_type", "left")
     )
 
@@ -76,3 +81,7 @@ def loaded_deliveries(raw: DataFrame, record: DataFrame) -> DataFrame:
 
 def _count_rows(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
     return rows.groupBy(keys).agg(F.count("*").alias(name))
+
+
+def _yearly_co2(enriched: DataFrame, name: str) -> DataFrame:
+    return enriched.groupBy(PICKUP_YEAR).agg(F.sum("trip_co2_kgs").alias(name))

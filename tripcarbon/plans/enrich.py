@@ -61,7 +61,7 @@ def restate(warehouse: Warehouse, revisions: DataFrame, as_of: date, years: Year
     Returns each fleet's yearly CO2 before and after, which is also stored as ``restatement``.
     """
     in_force = revisions_in_force(revisions, as_of)
-    trips, before = warehouse.clean_trips.read(), warehouse.enriched_in(years)
+    trips, before = warehouse.clean_trips.read(), changes.co2_before(warehouse.enriched_in(years))
     store_factors(warehouse, merge_revisions(warehouse.factors.read(), in_force))
 
     revised = partitions_of(in_force.where(is_fleet_type()), ["vehicle_type"])

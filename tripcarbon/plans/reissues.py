@@ -21,12 +21,13 @@ def apply_reissues(warehouse: Warehouse, catalog: DataFrame, reissued: DataFrame
     """
     editions = warehouse.table("month_editions")
     editions.create(StructType.fromDDL(_EDITIONS_DDL))
-    before, held = warehouse.raw_trips.read(), editions.read()
+    stored, held = warehouse.raw_trips.read(), editions.read()
+    before = changes.rows_before(stored, DELIVERY)
     newest = newest_editions(held.unionByName(winning_reissues(catalog)))
     newer = newest.join(held, newest.columns, "left_anti")
     months = partitions_of(newer, DELIVERY)
     if months:
-        rows = before.limit(0).unionByName(reissued_rows(reissued, newer), allowMissingColumns=True)
+        rows = stored.limit(0).unionByName(reissued_rows(reissued, newer), allowMissingColumns=True)
         warehouse.raw_trips.replace(rows, months)
         editions.overwrite(newest)
     return changes.reissued_months(before, warehouse.raw_trips.read(), editions.read())

@@ -25,9 +25,18 @@ class FileSystem:
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a name that is still free."""
+        self.make_folder(target.rpartition("/")[0] or ".")
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise FileExistsError(f"Cannot move {source} to {target}")
 
+    def move_into(self, source: str, target: str) -> None:
+        """Move the entries of one partitioned folder into another, uniting the partitions that both have."""
+        for name in self.names(source):
+            if "=" in name and self.exists(f"{target}/{name}"):
+                self.move_into(f"{source}/{name}", f"{target}/{name}")
+            else:
+                self.move(f"{source}/{name}", f"{target}/{name}")
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

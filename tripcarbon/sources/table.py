@@ -1,25 +1,25 @@
-"""Stored tables that change all at once or not at all.
+"""Ordinary Parquet tables whose changes are never left half done.
 
 Spark's overwrite mode deletes before it writes, and its dynamic variant neither empties a partition
-nor changes several in one step. So a job writes into a fresh folder and then publishes a short list
-of the folders that make up the table::
+nor notices a replayed batch. So Spark writes into a hidden folder, and only a complete write is renamed
+into place::
 
     clean_trips/
-        write=w3f9c.../fleet=yellow/source_year=2024/part-00000.parquet
-        _published/0000000001.json
+        fleet=yellow/source_year=2024/part-00000.parquet
+        _table.json     the columns, and the last batch of a stream
+        _swap.json      there only during the renames, so that whoever comes next can finish them
+        _changes/       writes in progress and replaced files; no reader looks here
 
-Until the list appears, readers see the old rows, which also lets a table be replaced by rows derived
-from itself. Replaced folders stay on disk; ``unused_folders`` names them for a retention policy.
-A table takes one writer at a time: one that another has overtaken fails instead of publishing.
+Any Parquet reader can use the folder. A table belongs to one job while it is being changed.
 """
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,18 +28,8 @@ from tripcarbon.sources.filesystem import FileSystem
 # Values for some of a table's partition columns, such as {"source_year": 2024}.
 Partition = Mapping[str, object]
 
+WHOLE_TABLE: Sequence[Partition] = ({},)
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_WHOLE_TABLE: Sequence[Partition] = ({},)
-
-
-@dataclass(frozen=True)
-class _Publication:
-    """One state of a table. The defaults describe a table that does not exist yet."""
-
-    number: int = 0
-    schema: dict | None = None
-    folders: Sequence[str] = ()
-    batch_id: int = -1
 
 
 def partitions_of(rows: DataFrame, columns: Sequence[str]) -> list[Partition]:
@@ -68,61 +58,41 @@ class StoredTable:
         self.partition_by = list(partition_by)
         self._writers_per_partition = writers_per_partition
         self._files = FileSystem(spark, self.path)
-        self._last_seen = 0
+        self._note_file, self._swap_file = f"{self.path}/_table.json", f"{self.path}/_swap.json"
 
     def exists(self) -> bool:
         """Whether anything has been published, if only an empty table."""
-        return self._latest().number > 0
+        return bool(self._note())
 
-    def read(self, partitions: Sequence[Partition] = _WHOLE_TABLE) -> DataFrame:
-        """All rows, or those of ``partitions``, as they are now; later changes do not show in them.
-
-        The files of other partitions are not even listed.
-        """
-        current = self._latest()
-        inside, _ = self._divide(current.folders, partitions)
-        return self._scan(current, inside)
+    def read(self, partitions: Sequence[Partition] = WHOLE_TABLE, **options: bool) -> DataFrame:
+        """All rows, or those of ``partitions``. They may feed a change of the table, but not be used after one."""
+        if not (note := self._note()):
+            raise FileNotFoundError(f"No table has been published at {self.path}")
+        schema = StructType.fromJson(note["schema"])
+        rows = self.spark.read.load(self.path, "parquet", schema, **options).select(schema.names)
+        return rows if {} in partitions else rows.where(_is_in(partitions, schema))
 
     def read_surviving(self) -> DataFrame:
         """The rows that can still be read, passing over damaged and lost files. Meant for checks."""
-        current = self._latest()
-        present = [folder for folder in current.folders if self._files.exists(f"{self.path}/{folder}")]
-        return self._scan(current, present, ignoreCorruptFiles=True, ignoreMissingFiles=True)
-
-    def folders(self) -> list[str]:
-        """The folders that hold the current rows, for tools that read the files themselves."""
-        return [f"{self.path}/{folder}" for folder in self._latest().folders]
-
-    def unused_folders(self) -> list[str]:
-        """The folders of replaced partitions and abandoned writes. Ask only while no job is writing."""
-        used, unused = self.folders(), []
-        pending = [f"{self.path}/{name}" for name in self._files.names(self.path) if name.startswith("write=")]
-        while pending:
-            folder = pending.pop()
-            if any(other.startswith(f"{folder}/") for other in used):
-                pending.extend(f"{folder}/{name}" for name in self._files.names(folder))
-            elif folder not in used:
-                unused.append(folder)
-        return sorted(unused)
+        return self.read(ignoreCorruptFiles=True, ignoreMissingFiles=True)
 
     def holds_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch, or a later one, has been written."""
-        return batch_id <= self._latest().batch_id
+        return batch_id <= self._note().get("batch_id", -1)
 
     def create(self, schema: StructType) -> None:
         """Publish an empty table, unless there is one already."""
         if not self.exists():
-            self._publish(_Publication(), schema, [], None)
+            self._publish(_new_change(), schema, [], None)
 
     def overwrite(self, rows: DataFrame, *, clustered: bool = False, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table, whatever columns it had before."""
-        self._publish(self._latest(), rows.schema, [self._write(rows, clustered)], batch_id)
+        self._publish(self._write(rows, clustered, WHOLE_TABLE), rows.schema, WHOLE_TABLE, batch_id)
 
     def append(self, rows: DataFrame, *, clustered: bool = False, batch_id: int | None = None) -> None:
         """Add ``rows``, which must have the table's columns, without rewriting any stored ones."""
-        base = self._latest()
-        rows = self._in_layout_of(base, rows)
-        self._publish(base, rows.schema, [*base.folders, self._write(rows, clustered)], batch_id)
+        rows = self._in_stored_layout(rows)
+        self._publish(self._write(rows, clustered, WHOLE_TABLE), rows.schema, [], batch_id)
 
     def replace(
         self, rows: DataFrame, partitions: Sequence[Partition], *, clustered: bool = False, batch_id: int | None = None
@@ -131,101 +101,106 @@ class StoredTable:
 
         A partition for which there are no rows ends up empty. A row outside all of them is an error.
         """
-        base = self._latest()
-        rows = self._in_layout_of(base, rows)
-        _, kept = self._divide(base.folders, partitions)
-        self._publish(base, rows.schema, [*kept, self._write(rows, clustered, partitions)], batch_id)
+        if unknown := {name for partition in partitions for name in partition} - set(self.partition_by):
+            raise ValueError(f"{self.path} is divided by {self.partition_by}, not by {sorted(unknown)}")
+        rows = self._in_stored_layout(rows)
+        self._publish(self._write(rows, clustered, partitions), rows.schema, partitions, batch_id)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], *, batch_id: int | None = None) -> None:
         """Insert or update one row per key. This rewrites the table, so it is meant for summaries."""
-        base = self._latest()
-        if base.folders:
-            stored = self._scan(base, base.folders)
-            both = rows.withColumn("_age", F.lit(0)).unionByName(stored.withColumn("_age", F.lit(1)))
+        if self.exists():
+            both = rows.withColumn("_age", F.lit(0)).unionByName(self.read().withColumn("_age", F.lit(1)))
             newest = F.min_by(F.struct(*rows.columns), "_age").alias("newest")
             rows = both.groupBy(*keys).agg(newest).select("newest.*")
-        self._publish(base, rows.schema, [self._write(rows)], batch_id)
-
-    def compact(self, partitions: Sequence[Partition] = _WHOLE_TABLE) -> None:
-        """Store the same rows, of the whole table or of ``partitions``, in one write of evenly sized files."""
-        base = self._latest()
-        inside, kept = self._divide(base.folders, partitions)
-        rows = self._scan(base, inside).hint("rebalance", *self.partition_by)
-        self._publish(base, rows.schema, [*kept, self._write(rows, clustered=True)], None)
-
-    def _scan(self, publication: _Publication, folders: Iterable[str], **options: bool) -> DataFrame:
-        if publication.schema is None:
-            raise FileNotFoundError(f"No table has been published at {self.path}")
-        schema = StructType.fromJson(publication.schema)
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        rows = self.spark.read.load(paths, "parquet", schema, basePath=self.path, **options)
-        return rows.select(schema.names)
+        self.overwrite(rows, batch_id=batch_id)
 
-    def _in_layout_of(self, base: _Publication, rows: DataFrame) -> DataFrame:
-        if base.schema is None:
+    def _in_stored_layout(self, rows: DataFrame) -> DataFrame:
+        if not (note := self._note()):
             return rows
-        stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(base.schema)}
+        stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(note["schema"])}
         if dict(rows.dtypes) != stored:
             raise ValueError(f"{self.path} has the columns {stored}, not {dict(rows.dtypes)}")
         return rows.select(*stored)
 
-    def _divide(self, folders: Iterable[str], partitions: Sequence[Partition]) -> tuple[list[str], list[str]]:
-        """The largest parts of ``folders`` that lie wholly inside and wholly outside ``partitions``."""
-        if unknown := {name for partition in partitions for name in partition} - set(self.partition_by):
-            raise ValueError(f"{self.path} is divided by {self.partition_by}, not by {sorted(unknown)}")
-        wanted = [{name: _in_folder_name(value) for name, value in partition.items()} for partition in partitions]
-        inside, outside, pending = [], [], list(folders)
-        while pending:
-            folder = pending.pop()
-            known = dict(unquote(level).split("=", 1) for level in folder.split("/")[1:])
-            matching = [key for key in wanted if all(known.get(name, text) == text for name, text in key.items())]
-            if not matching:
-                outside.append(folder)
-            elif any(key.keys() <= known.keys() for key in matching):
-                inside.append(folder)
-            else:
-                pending.extend(f"{folder}/{name}" for name in self._files.names(f"{self.path}/{folder}"))
-        return sorted(inside), sorted(outside)
-
-    def _write(self, rows: DataFrame, clustered: bool = False, within: Sequence[Partition] = _WHOLE_TABLE) -> str:
-        """Write ``rows`` into a new folder and return its name. A write that fails leaves nothing."""
+    def _write(self, rows: DataFrame, clustered: bool, within: Sequence[Partition]) -> str:
+        """Write ``rows`` into the folder of a new change and return its name. A write that fails leaves nothing."""
         if self.partition_by and not clustered:
             # Rows that come from several tasks go to several writers, and rebalancing splits further
             # whatever is still too large for one.
             writer = F.spark_partition_id() % self._writers_per_partition
             rows = rows.withColumn("_writer", writer).hint("rebalance", *self.partition_by, "_writer").drop("_writer")
-        name = f"write=w{uuid.uuid4().hex}"
-        folder = f"{self.path}/{name}"
+        change = _new_change()
         try:
-            rows.write.parquet(folder, partitionBy=self.partition_by)
-            _, outside = self._divide([name], within)
-            if outside:
+            rows.write.parquet(f"{self.path}/{change}/new", partitionBy=self.partition_by)
+            if outside := self._divide(f"{self.path}/{change}/new", within)[1]:
                 raise ValueError(f"Rows for {self.path} lie outside the partitions being replaced: {outside}")
         except Exception:
-            self._files.discard(folder)
+            self._files.discard(f"{self.path}/{change}")
             raise
-        return name
-
-    def _publish(self, base: _Publication, schema: StructType, folders: list[str], batch_id: int | None) -> None:
-        last_batch = base.batch_id if batch_id is None else batch_id
-        publication = _Publication(base.number + 1, schema.jsonValue(), folders, last_batch)
-        draft = f"{self.path}/_published/_{uuid.uuid4().hex}"
-        self._files.write_text(draft, json.dumps(asdict(publication)))
-        self._files.move(draft, self._list_file(publication.number))
-
-    def _latest(self) -> _Publication:
-        # A stream publishes a list per batch, so the folder is listed once and then only probed.
-        if self._last_seen == 0:
-            names = self._files.names(f"{self.path}/_published")
-            self._last_seen = int(names[-1].removesuffix(".json")) if names else 0
-        while self._files.exists(self._list_file(self._last_seen + 1)):
-            self._last_seen += 1
-        if self._last_seen == 0:
-            return _Publication()
-        return _Publication(**json.loads(self._files.read_text(self._list_file(self._last_seen))))
-
-    def _list_file(self, number: int) -> str:
-        return f"{self.path}/_published/{number:010d}.json"
+        return change
+
+    def _publish(self, change: str, schema: StructType, replaced: Sequence[Partition], batch_id: int | None) -> None:
+        """Put a written change in the place of some partitions. It counts from the moment that the swap is noted."""
+        last_batch = self._note().get("batch_id", -1)
+        swap = {
+            "schema": schema.jsonValue(),
+            "batch_id": last_batch if batch_id is None else batch_id,
+            "change": change,
+            "replaces": self._divide(self.path, replaced)[0],
+        }
+        self._files.write_text(f"{self.path}/{change}/swap.json", json.dumps(swap))
+        self._files.move(f"{self.path}/{change}/swap.json", self._swap_file)
+        self._finish_swap()
+        self._files.discard(f"{self.path}/{change}/new")
+
+    def _finish_swap(self) -> None:
+        """Do those renames of the noted swap that are not done yet."""
+        swap = json.loads(self._files.read_text(self._swap_file))
+        change = f"{self.path}/{swap['change']}"
+        for name in swap["replaces"]:
+            if not self._files.exists(f"{change}/old/{name}"):
+                self._files.move(f"{self.path}/{name}", f"{change}/old/{name}")
+        self._files.move_into(f"{change}/new", self.path)
+        if self._files.exists(self._note_file):
+            self._files.move(self._note_file, f"{change}/old/_table.json")
+        self._files.move(self._swap_file, self._note_file)
+
+    def _note(self) -> dict:
+        """What the last change noted, or nothing if there is no table. A swap that was cut short is finished first."""
+        if self._files.exists(self._swap_file):
+            self._finish_swap()
+        return json.loads(self._files.read_text(self._note_file)) if self._files.exists(self._note_file) else {}
+
+    def _divide(self, folder: str, partitions: Sequence[Partition]) -> tuple[list[str], list[str]]:
+        """The largest entries under ``folder`` that lie wholly inside, and wholly outside, ``partitions``."""
+        inside, outside = [], []
+        for name in self._files.names(folder):
+            column, _, value = unquote(name).partition("=")
+            fitting = [keys for keys in partitions if column not in keys or _in_folder_name(keys[column]) == value]
+            below = [{key: keys[key] for key in keys if key != column} for keys in fitting]
+            if {} in below:
+                inside.append(name)
+            elif not (below and value):
+                outside.append(name)
+            else:
+                for side, entries in zip((inside, outside), self._divide(f"{folder}/{name}", below), strict=True):
+                    side.extend(f"{name}/{entry}" for entry in entries)
+        return inside, outside
+
+
+def _new_change() -> str:
+    return f"_changes/{uuid.uuid4().hex}"
+
+
+def _is_in(partitions: Sequence[Partition], schema: StructType) -> Column:
+    """A filter on partition columns alone, by which Spark skips all other folders. Nulls in structs are equal."""
+    by_columns, wanted = defaultdict(list), F.lit(False)
+    for partition in partitions:
+        by_columns[tuple(partition)].append(dict(partition))
+    for columns, values in by_columns.items():
+        keys = StructType([schema[column] for column in columns]).simpleString()
+        wanted |= F.array_contains(F.from_json(F.lit(json.dumps(values)), f"array<{keys}>"), F.struct(*columns))
+    return wanted
 
 
 def _in_folder_name(value: object) -> str:

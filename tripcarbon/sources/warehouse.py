@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripcarbon.domain import DELIVERY, FLEET_YEAR, Limits, Years
 from tripcarbon.functions.clock import picked_up_in
-from tripcarbon.sources.filesystem import FileSystem
 from tripcarbon.sources.scratch import scratch_folder
 from tripcarbon.sources.table import StoredTable
 
@@ -44,10 +43,6 @@ class Warehouse:
         """The table of that name, which need not exist yet."""
         return StoredTable(self.spark, f"{self.root}/{name}", **LAYOUTS.get(name, {}))
 
-    def table_names(self) -> list[str]:
-        """The tables that some job has begun to write."""
-        return FileSystem(self.spark, self.root).names(self.root)
-
     def enriched_in(self, years: Years) -> DataFrame:
         """The enriched trips picked up in ``years``, read from those years' folders and the strays'."""
         return self.enriched_trips.read([*years.as_partitions(), {"is_stray": True}]).where(picked_up_in(years))
