@@ -4,9 +4,10 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.builders import factor_table, raw_trips, trip
+from tests.builders import factor_table, files_scanned, raw_trips, trip
 from tests.comparison import assert_same_rows
 from tripcarbon.domain import Years
 from tripcarbon.operators import findings
@@ -14,7 +15,7 @@ from tripcarbon.operators.cleaning import clean
 from tripcarbon.operators.enrichment import enrich, reported
 from tripcarbon.operators.lookup import join_lookup
 from tripcarbon.operators.salting import join_salted
-from tripcarbon.queries import all_queries
+from tripcarbon.queries import all_queries, carbon, hygiene, traffic
 from tripcarbon.queries.scope import Trips
 from tripcarbon.sources import scratch
 from tripcarbon.sources.filesystem import FileSystem
@@ -52,7 +53,7 @@ def test_all_four_questions_share_one_pruned_scan_of_the_stored_table(spark, war
     warehouse.enriched_trips.overwrite(enrich(clean(raw), factor_table(spark)))
     found = findings.extremes(reported(warehouse.enriched_in(Years(2024, 2024))))
     assert steps(plan_of(found), "Scan") == 1
-    assert ["source_year=2024" in file for file in found.inputFiles()] == [True]
+    assert ["source_year=2024" in file for file in files_scanned(found)] == [True]
 
 
 def test_enriching_stored_trips_shuffles_only_the_factors(spark, warehouse, plan_of):
@@ -127,3 +128,39 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.fixture
+def writes(monkeypatch, plan_of):
+    """The plan of everything that is written as Parquet, by path."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def note_and_write(writer, path, **options):
+        plans[path] = plan_of(writer._df)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
+def test_the_report_shuffles_trips_only_to_clean_them(spark, small_tables, writes):
+    carbon.carbon_findings_report(spark, small_tables)
+    (plan,) = (plan for path, plan in writes.items() if "/enriched_trips/" in path)
+    shuffles = [keys for keys in re.findall(r"Arguments: \w+partitioning(.*)", plan) if "fuel_type" not in keys]
+    assert ["pickup_ts" in keys for keys in shuffles] == [True]
+
+
+@pytest.mark.parametrize(
+    "query", [carbon.trip_co2_percentiles, traffic.speed_outlier_trips, traffic.clipped_hourly_speed]
+)
+def test_a_copy_of_the_trips_is_released_before_the_result_is_returned(spark, small_tables, writes, query):
+    result = query(spark, small_tables)
+    (copy,) = (path for path, plan in writes.items() if "yellow_tripdata" in plan)
+    assert not FileSystem(spark, copy).exists(copy)
+    assert result.collect()
+
+
+def test_near_duplicates_read_the_trips_once_and_merge_copies_before_any_join(spark, small_tables, writes, plan_of):
+    last_plan = plan_of(hygiene.near_duplicate_clusters(spark, small_tables))
+    (plan,) = (plan for plan in [*writes.values(), last_plan] if "yellow_tripdata" in plan)
+    assert (steps(plan, "Scan"), steps(plan, r"\w+Join"), steps(plan, "HashAggregate") >= 2) == (2, 0, True)

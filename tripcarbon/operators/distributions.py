@@ -10,7 +10,7 @@ from tripcarbon.operators.enrichment import co2_totals
 from tripcarbon.operators.grids import complete, numbers
 from tripcarbon.operators.histograms import exact_percentiles
 from tripcarbon.operators.ranks import ranked_values, running_totals
-from tripcarbon.sources.scratch import materialize
+from tripcarbon.sources.scratch import Scratch
 
 
 def distance_bands(trips: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -26,8 +26,9 @@ def distance_bands(trips: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFra
 def co2_percentiles(trips: DataFrame) -> DataFrame:
     """The median and upper percentiles of CO2, and the median speed, per fleet and pickup year."""
     metrics = ["trip_co2_kgs", "avg_mph"]
-    values = materialize(trips.select(*PICKUP_YEAR, *metrics)).unpivot(PICKUP_YEAR, metrics, "metric", "value")
-    found = exact_percentiles(values, [*PICKUP_YEAR, "metric"], "value", {"p50": 50, "p90": 90, "p99": 99})
+    with Scratch(trips.sparkSession) as scratch:
+        values = scratch.keep(trips.select(*PICKUP_YEAR, *metrics)).unpivot(PICKUP_YEAR, metrics, "metric", "value")
+        found = exact_percentiles(values, [*PICKUP_YEAR, "metric"], "value", {"p50": 50, "p90": 90, "p99": 99})
 
     def of(metric: str, column: str) -> Column:
         return F.max(F.when(F.col("metric") == metric, F.col(column)))

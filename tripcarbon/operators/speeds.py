@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripcarbon.domain import TRIP_KEY
 from tripcarbon.functions.clock import has_both_times, miles_per_hour, trip_seconds
 from tripcarbon.operators.histograms import exact_percentiles, refined_histogram
-from tripcarbon.sources.scratch import materialize
+from tripcarbon.sources.scratch import Scratch, materialize
 from tripcarbon.tasks import runs_in_tasks
 
 _GROUP = ["fleet", "hour_of_day"]
@@ -19,12 +19,14 @@ _CLIP_SLACK = 1e-12
 
 def speed_outliers(trips: DataFrame, ranges: float = 3) -> DataFrame:
     """Trips faster than their group's third quartile by more than ``ranges`` interquartile ranges."""
-    timed = materialize(_with_speed(trips))
     fence = F.col("q3") + ranges * (F.col("q3") - F.col("q1"))
-    quartiles = exact_percentiles(timed, _GROUP, "avg_mph", {"q1": 25, "q3": 75})
-    # There are at most 24 fences per fleet.
-    fences = F.broadcast(quartiles.select(*_GROUP, fence.alias("fence_mph")))
-    return timed.join(fences, _GROUP).where("avg_mph > fence_mph").select(*TRIP_KEY, "avg_mph", "fence_mph")
+    with Scratch(trips.sparkSession) as scratch:
+        timed = scratch.keep(_with_speed(trips))
+        quartiles = exact_percentiles(timed, _GROUP, "avg_mph", {"q1": 25, "q3": 75})
+        # There are at most 24 fences per fleet.
+        fences = F.broadcast(quartiles.select(*_GROUP, fence.alias("fence_mph")))
+        outliers = timed.join(fences, _GROUP).where("avg_mph > fence_mph")
+        return materialize(outliers.select(*TRIP_KEY, "avg_mph", "fence_mph"))
 
 
 def clipped_speeds(trips: DataFrame, deviations: float = 3) -> DataFrame:
@@ -40,17 +42,15 @@ def clipped_speeds(trips: DataFrame, deviations: float = 3) -> DataFrame:
         schema = f"{bins.schema.toDDL()}, kept boolean, too_coarse boolean"
         return bins.groupBy(_GROUP).applyInPandas(lambda group: _clip_bins(group, deviations), schema)
 
-    speeds = materialize(_with_speed(trips).select(*_GROUP, "avg_mph"))
+    with Scratch(trips.sparkSession) as scratch:
+        speeds = scratch.keep(_with_speed(trips).select(*_GROUP, "avg_mph"))
+        bins = refined_histogram(speeds, _GROUP, "avg_mph", judge)
     kept_rows = F.when(F.col("kept"), F.col("rows"))
-    return (
-        refined_histogram(speeds, _GROUP, "avg_mph", judge)
-        .groupBy(_GROUP)
-        .agg(
-            F.sum("rows").alias("trip_count"),
-            F.sum(kept_rows).alias("kept_count"),
-            (F.sum(kept_rows * F.col("mean")) / F.sum(kept_rows)).alias("mean_mph"),
-            F.max(F.when(F.col("kept"), F.col("high"))).alias("max_mph"),
-        )
+    return bins.groupBy(_GROUP).agg(
+        F.sum("rows").alias("trip_count"),
+        F.sum(kept_rows).alias("kept_count"),
+        (F.sum(kept_rows * F.col("mean")) / F.sum(kept_rows)).alias("mean_mph"),
+        F.max(F.when(F.col("kept"), F.col("high"))).alias("max_mph"),
     )
 
 

@@ -10,6 +10,7 @@ from tripcarbon.plans import enrich, report
 from tripcarbon.queries.scope import DEFAULT_SCOPE, Scope, Trips
 from tripcarbon.sources.inputs import InputTables
 from tripcarbon.sources.scratch import scratch_folder
+from tripcarbon.sources.table import StoredTable
 from tripcarbon.sources.warehouse import Warehouse
 
 LAST_YEAR_SCOPE = Scope(LAST_YEAR)
@@ -22,7 +23,9 @@ def _with_all_tables(spark: SparkSession, tables: str, scope: Scope) -> Warehous
 
 
 def _with_enriched_table(spark: SparkSession, tables: str, scope: Scope) -> Warehouse:
+    """A report reads nearly all of this table, once, so dividing it would not repay the shuffle."""
     warehouse = Warehouse.temporary(spark)
+    warehouse.enriched_trips = StoredTable(spark, warehouse.enriched_trips.path)
     warehouse.enriched_trips.overwrite(Trips(spark, tables, scope).enriched())
     return warehouse
 
