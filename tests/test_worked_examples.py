@@ -3,9 +3,10 @@
 from datetime import date, datetime
 
 import pytest
+from pytest import approx
 
 from tests.builders import trip, tuples, write_tables
-from tripcarbon.queries import carbon, traffic
+from tripcarbon.queries import carbon, deliveries, streams, traffic
 
 
 @pytest.mark.parametrize(
@@ -35,3 +36,77 @@ def test_a_trip_that_ends_at_a_pickup_is_no_longer_under_way(spark, tmp_path):
         ("yellow", date(2024, 1, 1), 1, 1, datetime(2024, 1, 1, 23, 55)),
         ("yellow", date(2024, 1, 2), 2, 2, datetime(2024, 1, 2, 0, 1)),
     ]
+
+
+def test_lone_riders_of_a_quarter_hour_pair_up_from_the_longest_trip_down(spark, tmp_path):
+    queue = [trip(miles=miles) for miles in (25, 20, 15, 10, 5)]
+    others = [trip("2024-01-07 08:15:00", miles=5), trip(miles=5, passengers=2), trip(miles=40, do_location_id=None)]
+    savings = traffic.ride_pooling_savings(spark, write_tables(tmp_path, queue + others))
+    assert tuples(savings) == [("yellow_taxi", 2024, 8, approx(50), 2, approx(8 + 4))]
+
+
+def test_co2_is_spread_over_the_hours_driven(spark, tmp_path):
+    trips = [trip("2024-12-31 23:30:00", seconds=5400, miles=15), trip("2024-12-31 23:59:59", seconds=None, miles=5)]
+    assert tuples(carbon.co2_by_driving_hour(spark, write_tables(tmp_path, trips))) == [
+        ("yellow_taxi", datetime(2024, 12, 31, 23), 2, approx(2 + 2)),
+        ("yellow_taxi", datetime(2025, 1, 1, 0), 1, approx(4)),
+    ]
+
+
+def test_days_without_trips_count_in_the_daily_trend(spark, tmp_path):
+    trips = [trip("2015-01-01 08:00:00", miles=10), trip("2015-01-29 08:00:00", miles=35)]
+    trend = tuples(carbon.daily_co2_trend(spark, write_tables(tmp_path, trips)))
+    by_day = {day: figures for fleet, day, *figures in trend if fleet == "yellow_taxi"}
+    assert len(trend) == 7306
+    assert by_day[date(2015, 1, 2)] == [0, 2, 4, None]
+    assert by_day[date(2015, 1, 29)] == approx([14, 2, 18, 14])
+    assert by_day[date(2016, 1, 1)] == [0, 0, 0, None]
+
+
+def test_equal_distances_step_together_and_only_adjacent_years_are_compared(spark, tmp_path):
+    miles = {2020: [9], 2023: [1, 2, 2, 3], 2024: [2, 6]}
+    trips = [trip(datetime(year, 1, day), miles=far) for year in miles for day, far in enumerate(miles[year], 1)]
+    drift = traffic.distance_drift_by_year(spark, write_tables(tmp_path, trips))
+    assert tuples(drift) == [("yellow", 2024, 2, 4, 0.5, 2.0)]
+
+
+def test_trips_of_equal_co2_are_divided_among_deciles(spark, tmp_path):
+    trips = [trip(seconds=seconds, miles=5) for seconds in range(1, 20)] + [trip(miles=30)]
+    deciles = tuples(carbon.co2_concentration_deciles(spark, write_tables(tmp_path, trips)))
+    assert [row[1:] for row in deciles] == [
+        *(approx((decile, 2, 2, 2, 4, 0.08)) for decile in range(1, 10)),
+        approx((10, 2, 2, 12, 14, 0.28)),
+    ]
+
+
+def test_each_month_is_ok_empty_unlisted_or_missing(spark, tmp_path):
+    names = ["yellow_tripdata_2024-01.parquet"] * 2 + ["yellow_tripdata_2024-02.parquet"]
+    names.append("YELLOW_tripdata_2024-03.parquet")
+    files = [{"file_id": number, "file_name": name, "edition": number} for number, name in enumerate(names, 1)]
+    tables = write_tables(tmp_path, [trip(), trip(), trip(source_month=3)], trip_files=files)
+    audit = deliveries.file_catalog_audit(spark, tables).where("fleet = 'yellow' AND source_year = 2024")
+    assert tuples(audit, "source_month", "listings", "latest_edition", "raw_rows", "status")[:4] == [
+        (1, 2, 2, 2, "ok"),
+        (2, 1, 3, 0, "empty"),
+        (3, 0, None, 1, "unlisted"),
+        (4, 0, None, 0, "missing"),
+    ]
+
+
+def test_zones_that_tie_share_a_rank_and_copies_go_to_their_smallest_zone(spark, tmp_path):
+    copies = [trip(miles=10, pu_location_id=zone) for zone in (None, 7, 1)]
+    others = [trip(seconds=60, miles=10, pu_location_id=2), trip(miles=5, pu_location_id=None)]
+    zones = [{"location_id": 1, "borough": "North", "zone_name": "Harbour"}]
+    assert tuples(traffic.zone_co2_ranking(spark, write_tables(tmp_path, copies + others, taxi_zones=zones))) == [
+        ("yellow_taxi", None, None, None, 1, 2.0, 3),
+        ("yellow_taxi", 1, "North", "Harbour", 1, 4.0, 1),
+        ("yellow_taxi", 2, None, None, 1, 4.0, 1),
+    ]
+
+
+def test_a_pickup_counts_in_four_windows_even_when_the_clocks_change(spark, tmp_path):
+    tables = write_tables(tmp_path, [trip("2024-03-10 06:00:00")] * 2 + [trip(miles=0)])
+    starts = [(9, 12), (9, 18), (10, 0), (10, 6)]
+    assert tuples(streams.stream_sliding_borough_miles(spark, tables)) == [
+        ("Unknown", datetime(2024, 3, day, hour), datetime(2024, 3, day + 1, hour), 2, 4.0) for day, hour in starts
+    ]
