@@ -66,6 +66,13 @@ def test_a_crowded_partition_is_written_by_several_tasks(spark, table, many_part
     assert (table.read().count(), 1 < len(table.read().inputFiles()) <= 4) == (800, True)
 
 
+def test_a_wider_job_gives_a_crowded_partition_more_writers(spark, table, settings, many_partitions):
+    settings("spark.sql.shuffle.partitions", "96")
+    crowd = spark.range(0, 800, numPartitions=24).selectExpr("int(id) AS miles", "'yellow' AS fleet", "2024 AS year")
+    table.overwrite(crowd)
+    assert 8 < len(table.read().inputFiles()) <= 12
+
+
 def test_a_write_that_fails_midway_keeps_the_old_rows_and_leaves_no_files(spark, table):
     miles = F.when(F.col("id") < 500, F.col("id")).otherwise(F.raise_error("made-up failure")).cast("int")
     doomed = spark.range(0, 1000, numPartitions=1).select(miles, F.lit("yellow"), F.lit(2024))

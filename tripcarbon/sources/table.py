@@ -30,6 +30,8 @@ Partition = Mapping[str, object]
 
 WHOLE_TABLE: Sequence[Partition] = ({},)
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A partition with a third of all rows then gives each of its writers under three tasks' worth.
+_TASKS_PER_WRITER = 8
 
 
 def partitions_of(rows: DataFrame, columns: Sequence[str]) -> list[Partition]:
@@ -125,9 +127,9 @@ class StoredTable:
     def _write(self, rows: DataFrame, clustered: bool, within: Sequence[Partition]) -> str:
         """Write ``rows`` into the folder of a new change and return its name. A write that fails leaves nothing."""
         if self.partition_by and not clustered:
-            # Rows that come from several tasks go to several writers, and rebalancing splits further
-            # whatever is still too large for one.
-            writer = F.spark_partition_id() % self._writers_per_partition
+            # Rows that come from several tasks go to several writers, the more the wider the job is.
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            writer = F.spark_partition_id() % max(self._writers_per_partition, tasks // _TASKS_PER_WRITER)
             rows = rows.withColumn("_writer", writer).hint("rebalance", *self.partition_by, "_writer").drop("_writer")
         change = _new_change()
         try:
