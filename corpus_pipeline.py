@@ -1,7 +1,8 @@
 """From raw documents to training shards: identify, deduplicate, decontaminate, mix and shard.
 
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder. All but the last
-return the columns that they were given.
+return the columns that they were given, whatever those are called. Each reads whole texts, however long, and
+gives an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,29 +19,45 @@ from tripcarbon.sources.scratch import Scratch, materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter or resemble none of the languages that the corpus is labelled with."""
+    """Drop the documents that have no letter or resemble none of the languages that the corpus is labelled with.
+
+    Null and empty texts go. A null ``lang`` teaches nothing, but its document is judged like any other.
+    Repeated rows all stay or all go.
+    """
     identified = identify_languages(packed(docs, text=F.col("text")), fit_languages(docs))
     return unpacked(identified.where(is_recognized()))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the smallest id."""
+    """Of each group of exact and near copies, keep the document with the smallest id.
+
+    Of the rows that share that id, one stays. Rows without an id and texts without words are nobody's copies.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that quotes a benchmark item, since the text around a question may give its answer."""
+    """Drop every document that quotes a benchmark item, since the text around a question may give its answer.
+
+    Null and empty texts stay. Repeated rows all stay or all go.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"), max_coverage=0.0)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, thin out and shuffle documents so that a source's share follows the square root of its bytes."""
+    """Repeat, thin out and shuffle documents so that a source's share follows the square root of its bytes.
+
+    Documents without a source form one source. Rows that share an id, or lack one and share a text, share a draw.
+    """
     rows = packed(docs, **{name: F.col(name) for name in ("doc_id", "text", "source")})
     return unpacked(mix_sources(rows, repetition_rates(docs)))
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``shard`` and ``position``. Repeats are numbered by ``copy`` first, so that they land apart."""
+    """Add each row's ``shard`` and ``position``. Repeats are numbered by ``copy`` first, so that they land apart.
+
+    Every row stays, nulls included. These columns and ``virtual_slot`` replace any of the same name.
+    """
     copy = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("source")) - 1
     numbered, record = materialize(docs.withColumn("copy", copy)), ["doc_id", "text", "copy"]
     return assign_shards(numbered, plan_slots(numbered, SHARDS, key=record, identity=record))
