@@ -7,8 +7,10 @@ import pytest
 
 import corpus_pipeline
 from tests.comparison import assert_same_rows, run_sql
+from tests.llm.corpus import ODD_TEXTS, clashing_columns_survive, with_clashing_columns
 from tests.llm.test_sanitization import spans_by_plain_patterns
 from tripcarbon.llm import queries
+from tripcarbon.sources.literals import literal_rows
 from tripcarbon.sources.scratch import materialize
 
 NATIVE = [queries.personal_data, queries.document_shards, queries.source_mixture]
@@ -102,3 +104,21 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, small_tables):
     assert set(ids["mixing"]) < set(ids["decontamination"]) and len(set(ids["mixing"])) < len(ids["mixing"])
     assert ids["sharding"] == ids["mixing"]
     assert docs.select("shard", "position").distinct().count() == len(ids["mixing"])
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_a_stage_takes_odd_rows_and_keeps_the_callers_columns(spark, small_tables, name, stage):
+    repeated, without_id = (99, "the same made-up row", "en", "web", 20), (None, "the same made-up row", *[None] * 3)
+    rows = [*((number, text, "en", None, None) for number, text in enumerate(ODD_TEXTS)), *[repeated] * 2, without_id]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    docs = with_clashing_columns(literal_rows(spark, rows, schema).coalesce(2))
+    result = stage(spark, docs, small_tables)
+    kept = result.collect()
+    assert result.columns[: len(docs.columns)] == docs.columns and clashing_columns_survive(kept)
+    assert kept and {row[:5] for row in kept} <= set(rows)
+
+    given, found = (Counter(row[0] for row in side) for side in (rows, kept))
+    if name == "mixing":
+        assert found[99] % 2 == 0
+    else:
+        assert found == given - Counter({"language_id": [0, 1, 2, 3], "near_dedup": [99]}.get(name))
