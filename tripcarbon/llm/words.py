@@ -17,6 +17,8 @@ WHITESPACE = string.whitespace.encode()
 NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
 SLICE_BYTES = 2**21
+# A worker keeps most of the memory that it has ever needed, and a pipeline's stages share their workers.
+_FUNCTION_SLICE_BYTES = 2**19
 
 
 @dataclass(frozen=True)
@@ -117,6 +119,9 @@ def text_function(function: Callable[..., pa.Array], result_type: str) -> Callab
     """An Arrow UDF that calls ``function`` on slices of a text column and of any further columns."""
 
     def in_slices(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(*(column[part] for column in columns)) for part in slices(columns[0])])
+        parts = slices(columns[0], _FUNCTION_SLICE_BYTES)
+        results = pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
+        pa.default_memory_pool().release_unused()
+        return results
 
     return F.arrow_udf(in_slices, result_type)
