@@ -1,12 +1,13 @@
 import itertools
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import plain_words, spaced_words
 from tripcarbon.llm.suffix_automaton import SuffixAutomaton
-from tripcarbon.llm.words import NON_ALPHANUMERIC, WHITESPACE, Words, slices
+from tripcarbon.llm.words import NON_ALPHANUMERIC, WHITESPACE, Words, number_distinct, slices, sort_order
 
 TEXTS = st.lists(st.none() | st.text("aB é\t\n\x0b\x1c.-\x00\u00a0😀", max_size=12), max_size=6)
 
@@ -26,6 +27,14 @@ def test_slices_cover_a_batch_once(texts):
     assert [text for part in slices(batch, 10) for text in batch[part].to_pylist()] == texts
 
 
+@given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1) | st.integers(0, 2**64 - 1)))
+def test_hashes_are_ordered_and_numbered_even_if_only_their_lowest_bits_differ(values):
+    hashes = np.array(values, np.uint64)
+    assert sort_order(hashes).tolist() == np.argsort(hashes, kind="stable").tolist()
+    expected = np.unique(hashes, return_index=True, return_inverse=True)
+    assert [part.tolist() for part in number_distinct(hashes)] == [part.tolist() for part in expected]
+
+
 @given(st.lists(st.text("abc", max_size=12), max_size=4), st.text("abcd", max_size=20))
 def test_the_automaton_finds_the_longest_match_that_ends_at_each_symbol(sequences, stream):
     automaton = SuffixAutomaton()

@@ -15,7 +15,7 @@ from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcarbon.llm.words import offsets_of
+from tripcarbon.llm.words import offsets_of, sort_order
 from tripcarbon.sources.scratch import releasing_shuffles
 
 QUESTIONS = "shard long, key binary, asker long"
@@ -41,11 +41,10 @@ def name_shards(spark: SparkSession, buckets: int) -> list[int]:
 
 
 def deal(keys: np.ndarray, shards: Sequence[int], **columns: np.ndarray) -> pa.RecordBatch:
-    """One block for each shard that any of the ``keys`` falls into. Shards are ranges, in the order of the keys."""
-    shard = (((keys >> 32) * np.uint64(len(shards))) >> 32).astype(np.min_scalar_type(len(shards)))
-    order = np.argsort(shard, kind="stable")
-    numbers, sizes = np.unique(shard[order], return_counts=True)
-    blocks = {name: pack(values[order], sizes) for name, values in columns.items()}
+    """One block for each shard that any of the sorted ``keys`` falls into. Shards are equal ranges of keys."""
+    sizes = np.bincount((((keys >> 32) * np.uint64(len(shards))) >> 32).view(np.int64))
+    numbers = np.flatnonzero(sizes)
+    blocks = {name: pack(values, sizes[numbers]) for name, values in columns.items()}
     return pa.record_batch({"shard": np.take(shards, numbers), **blocks})
 
 
@@ -77,9 +76,7 @@ def look_up(
 
     def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
         wanted = unpack(asked["key"], np.uint64)
-        keys = keys_of(stored)
-        rows = pc.index_in(wanted, value_set=pa.array(keys)).fill_null(len(keys)).to_numpy()
-        pa.default_memory_pool().release_unused()
+        rows = _rows_holding(wanted, keys_of(stored))
         sizes = pc.binary_length(asked["key"]).to_numpy() // wanted.itemsize
         found = {name: pack(np.pad(unpack(stored[name], kind), (0, 1))[rows], sizes) for name, kind in columns.items()}
         return pa.table({"asker": asked["asker"], "shard": asked["shard"], **found})
@@ -107,5 +104,13 @@ def read_bucketed(spark: SparkSession, path: str, schema: str, column: str, buck
         spark.sql(f"DROP TABLE {name}")
 
 
+def _rows_holding(wanted: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The row of each wanted key among the distinct ``keys``, or the row after the last if it is missing."""
+    order = np.append(sort_order(keys), len(keys))
+    ordered = np.pad(keys, (0, 1))[order]
+    places = np.searchsorted(ordered[:-1], wanted)
+    return np.where(ordered[places] == wanted, order[places], len(keys))
+
+
 def _unused_table_name() -> str:
     return f"blocks_{uuid.uuid4().hex}"

@@ -30,7 +30,7 @@ from tripcarbon.llm.block_tables import (
     write_bucketed,
 )
 from tripcarbon.llm.columns import text_or_empty
-from tripcarbon.llm.words import WHITESPACE, Words, chain, distinct, slices
+from tripcarbon.llm.words import WHITESPACE, Words, chain, distinct, number_distinct, slices, sort_order
 from tripcarbon.sources.filesystem import FileSystem
 
 # Counts above this are trusted as they are.
@@ -166,15 +166,15 @@ def _count(texts: DataFrame, length: int, model: KatzModel) -> DataFrame:
         for batch in batches:
             for part in slices(batch["text"], CHUNK_BYTES):
                 history, shorter = grams(*tokenize(batch["text"][part]), length)
-                keys, rows, codes = _encode(chain(history, shorter))
+                keys, rows, codes = number_distinct(chain(history, shorter))
                 yield deal(keys, shards, history=history[rows], shorter=shorter[rows], count=np.bincount(codes))
 
     def merge(blocks: pa.Table) -> pa.Table:
         history, shorter = unpack(blocks["history"], np.uint64), unpack(blocks["shorter"], np.uint64)
-        _, rows, codes = _encode(chain(history, shorter))
+        _, rows, codes = number_distinct(chain(history, shorter))
         counts = np.bincount(codes, unpack(blocks["count"], np.int64)).astype(np.int64)
         # Equal histories side by side compress to almost nothing.
-        order = np.argsort(history[rows])
+        order = sort_order(history[rows])
         spectrum = np.bincount(np.minimum(counts, MAX_DISCOUNTED + 2), minlength=MAX_DISCOUNTED + 3)[1:]
         return pa.table(
             {
@@ -210,15 +210,15 @@ def _sum_histories(spark: SparkSession, length: int, model: KatzModel) -> DataFr
 
     def sum_shard(stored: pa.Table, answers: pa.Table) -> pa.Table:
         counts = unpack(stored["count"], np.int64)
-        _, asked = np.unique(unpack(stored["shorter"], np.uint64), return_inverse=True)
+        _, _, asked = number_distinct(unpack(stored["shorter"], np.uint64))
         covered = lower.discounted(unpack(answers.sort_by("shard")["count"], np.int64))[asked]
-        keys, _, codes = _encode(unpack(stored["history"], np.uint64))
+        keys, _, codes = number_distinct(unpack(stored["history"], np.uint64))
         terms = {"total": counts, "freed": counts - level.discounted(counts), "covered": covered}
         sums = {name: np.bincount(codes, values) for name, values in terms.items()}
         return pa.table(deal(keys, shards, history=keys, **sums))
 
     def merge(blocks: pa.Table) -> pa.Table:
-        keys, _, codes = _encode(unpack(blocks["history"], np.uint64))
+        keys, _, codes = number_distinct(unpack(blocks["history"], np.uint64))
         sums = {name: pack(np.bincount(codes, unpack(blocks[name], np.float64))) for name in HISTORY_SUMS}
         return pa.table({"shard": blocks["shard"][:1], "history": pack(keys), **sums})
 
@@ -231,13 +231,3 @@ def _sum_histories(spark: SparkSession, length: int, model: KatzModel) -> DataFr
 
 def _gram_keys(stored: pa.Table) -> np.ndarray:
     return chain(unpack(stored["history"], np.uint64), unpack(stored["shorter"], np.uint64))
-
-
-def _encode(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys, a row at which each occurs, and each row's place among them."""
-    coded = pa.array(keys).dictionary_encode()
-    # Workers are reused, and Arrow would keep the memory of its hash table where NumPy cannot use it.
-    pa.default_memory_pool().release_unused()
-    codes, rows = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
-    rows[codes] = np.arange(len(keys))
-    return coded.dictionary.to_numpy(), rows, codes

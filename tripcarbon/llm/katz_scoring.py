@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tripcarbon.llm.block_tables import BLOCK_OPTIONS, QUESTIONS, ask, pack, read_bucketed, unpack, write_bucketed
 from tripcarbon.llm.columns import text_or_empty
 from tripcarbon.llm.katz import CHUNK_BYTES, HISTORY_SUMS, KatzModel, Level, grams, tokenize
-from tripcarbon.llm.words import chain, distinct, slices
+from tripcarbon.llm.words import chain, distinct, number_distinct, slices
 from tripcarbon.sources.scratch import Scratch, materialize
 
 
@@ -95,7 +95,7 @@ def _questions(chunks: DataFrame, keys_of: Callable[..., np.ndarray], length: in
 def _score_chunk(chunk: pa.Table, answers: pa.Table, levels: Sequence[Level]) -> pa.Table:
     def per_token(keys: np.ndarray, length: int, columns: dict[str, type]) -> list[np.ndarray]:
         blocks = answers.filter((pc.field("length") == length) & pc.field(next(iter(columns))).is_valid())
-        blocks, asked = blocks.sort_by("shard"), np.unique(keys, return_inverse=True)[1]
+        blocks, asked = blocks.sort_by("shard"), number_distinct(keys)[2]
         return [unpack(blocks[name], kind)[asked] for name, kind in columns.items()]
 
     words = levels[0]

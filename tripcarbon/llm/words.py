@@ -97,6 +97,32 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
 
 
+def sort_order(hashes: np.ndarray) -> np.ndarray:
+    """The result of a stable ``np.argsort``, several times faster.
+
+    Sorting values is much cheaper than sorting places, so each value carries its place in its lowest bits.
+    That leaves only the few hashes that differ in no other bits for a merge sort to put right.
+    """
+    mask = np.uint64(2 ** len(hashes).bit_length() - 1)
+    tagged = hashes & ~mask
+    tagged |= np.arange(len(hashes), dtype=np.uint32)
+    tagged.sort()
+    tagged &= mask
+    order = tagged.view(np.int64)
+    return order[np.argsort(hashes[order], kind="stable")]
+
+
+def number_distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes in order, the row at which each first occurs, and each row's place among them."""
+    order = sort_order(hashes)
+    ordered = hashes[order]
+    is_first = np.ones(len(hashes), bool)
+    is_first[1:] = ordered[1:] != ordered[:-1]
+    codes = np.empty(len(hashes), np.int32)
+    codes[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    return ordered[is_first], order[is_first], codes
+
+
 def sets_by_text(values: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     """Each text's distinct values, in order."""
     return [distinct(values[start:end]) for start, end in itertools.pairwise(offsets)]
