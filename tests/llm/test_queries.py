@@ -8,7 +8,7 @@ import pytest
 import corpus_pipeline
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpus import ODD_TEXTS, clashing_columns_survive, with_clashing_columns
-from tests.llm.test_sanitization import spans_by_plain_patterns
+from tests.llm.test_sanitization import spans_by_plain_patterns, term_spans_by_brute_force
 from tripcarbon.llm import queries
 from tripcarbon.sources.literals import literal_rows
 from tripcarbon.sources.scratch import materialize
@@ -55,10 +55,9 @@ def test_personal_data_lists_the_identifiers_and_leaves_other_documents_alone(sp
         assert row.n_email + row.n_ip + row.n_card + row.n_phone == len(spans)
         assert [span for span in row.spans.split(",") if span and not span.startswith("term")] == spans
         assert (row.sanitized_text == row.text) == (not spans)
-    holders = Counter(
-        entity for text in set(rows.text) for entity in {text[a:b].lower() for a, b, _ in spans_by_plain_patterns(text)}
-    )
-    assert rows.spans.str.contains("term").any() == (max(holders.values()) > 1)
+    found = [[span for span in spans.split(",") if span.startswith("term")] for spans in rows.spans]
+    expected = term_spans_by_brute_force(rows.text.tolist(), context_words=3)
+    assert any(found) and found == [[f"term:{start}:{end}" for start, end in spans] for spans in expected]
 
 
 def test_held_out_languages_are_recognised(spark, medium_tables):

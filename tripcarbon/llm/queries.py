@@ -43,7 +43,7 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    return sanitize(read_table(spark, tables, "documents").select("doc_id", "text")).select(
+    return sanitize(read_table(spark, tables, "documents").select("doc_id", "text"), context_words=3).select(
         "doc_id",
         *(count(detector.kind) for detector in IDENTIFIERS),
         F.sha2(listed(F.filter("spans", lambda span: span.kind != TERM_KIND)), 256).alias("base_sha256"),

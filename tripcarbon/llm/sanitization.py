@@ -14,9 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripcarbon.llm.columns import ascii_lower, packed, text_or_empty, unpacked
+from tripcarbon.llm.columns import ascii_lower, let, packed, text_or_empty, unpacked
 from tripcarbon.llm.identifiers import IDENTIFIERS, Detector, entity_spans, tag
-from tripcarbon.llm.spans import locate, rewrite
+from tripcarbon.llm.spans import blank, locate, rewrite
 from tripcarbon.operators.salting import join_salted
 from tripcarbon.sources.scratch import Scratch, materialize
 
@@ -32,12 +32,15 @@ def sanitize(
     detectors: Sequence[Detector] = IDENTIFIERS,
     max_disclosure: float = 0.95,
     min_texts: int = 2,
+    context_words: int = 0,
 ) -> DataFrame:
     """Add the ``spans`` (``start``, ``end``, ``kind``) of entities and revealing terms, and a ``sanitized_text``.
 
     Entities are what the ``detectors`` find; each becomes its kind, such as ``<EMAIL>``. A term reveals one
     if it discloses ``max_disclosure`` of it or more and the two meet in ``min_texts`` different texts,
-    since one meeting proves nothing. Frequencies count every row of ``docs``, copies included.
+    since one meeting somewhere in a text proves nothing. Most addresses occur only once, though, with their
+    owner's name beside them. So the ``context_words`` terms on either side of an entity, up to the next
+    one, are also judged on that text alone. Frequencies count every row of ``docs``, copies included.
 
     A document without an entity stays as it is. So do null and empty texts, which have no spans.
     """
@@ -47,9 +50,11 @@ def sanitize(
     holders = rows.where(F.size("entities") > 0).withColumn("text_key", F.unhex(F.md5("text")))
     with Scratch(docs.sparkSession) as scratch:
         texts = scratch.keep(_distinct_texts(holders))
-        linked = scratch.keep(_texts_with_recurring_entities(texts, min_texts))
-        revealing = _revealing_terms(linked, docs, max_disclosure, min_texts, scratch)
-        terms = _term_spans(linked, revealing, rank=len(detectors))
+        entities = scratch.keep(_entities(texts))
+        linked = scratch.keep(_texts_with_subjects(texts, entities.where(F.col("texts") >= min_texts)))
+        neighbours = _neighbours(texts, entities, context_words)
+        revealing = scratch.keep(_revealing_terms(linked, neighbours, docs, max_disclosure, min_texts, scratch))
+        terms = _term_spans(texts.join(revealing, "text_key", "left_semi"), revealing, rank=len(detectors))
         terms = materialize(texts.select("text_key", "copies").join(terms, "text_key", "left"))
 
     # Only the documents that hold an entity are shuffled.
@@ -69,34 +74,54 @@ def _distinct_texts(holders: DataFrame) -> DataFrame:
     )
 
 
-def _texts_with_recurring_entities(texts: DataFrame, min_texts: int) -> DataFrame:
-    """The texts that share an entity with others, with their ``subjects`` and the ``terms`` outside their entities.
+def _entity_key(span: Column) -> Column:
+    return F.xxhash64(span.kind, ascii_lower(span.value))
+
+
+def _mentions(texts: DataFrame) -> DataFrame:
+    entities = F.array_distinct(F.transform("entities", _entity_key))
+    return texts.select("text_key", "copies", F.explode(entities).alias("entity"))
+
+
+def _entities(texts: DataFrame) -> DataFrame:
+    """Each ``entity`` with its number of ``texts``, its ``subject``, and the documents that hold it.
 
     Entities that occur in exactly the same texts have the same statistics and form one subject, so a
     list of ten thousand addresses is paired with its terms once.
     """
-    blanked = rewrite(F.col("text"), F.col("entities"), lambda _: F.lit(" "))
-    entities = F.array_distinct(F.transform("entities", lambda span: F.xxhash64(span.kind, ascii_lower(span.value))))
-    mentions = texts.select("text_key", "copies", F.explode(entities).alias("entity"))
-    recurring = (
-        mentions.groupBy("entity")
-        .agg(
-            F.count("*").alias("texts"),
-            F.bit_xor(F.xxhash64("text_key")).alias("subject"),
-            F.sum("copies").alias("subject_docs"),
-        )
-        .where(F.col("texts") >= min_texts)
-    )
+    subject, holders = F.bit_xor(F.xxhash64("text_key")).alias("subject"), F.sum("copies").alias("subject_docs")
+    return _mentions(texts).groupBy("entity").agg(F.count("*").alias("texts"), subject, holders)
+
+
+def _texts_with_subjects(texts: DataFrame, entities: DataFrame) -> DataFrame:
+    """The texts that hold any of ``entities``, with those ``subjects`` and the ``terms`` outside all entities."""
     subjects = (
-        join_salted(mentions, recurring, ["entity"], "text_key", count="texts")
+        join_salted(_mentions(texts), entities, ["entity"], "text_key", count="texts")
         .groupBy("text_key")
         .agg(F.collect_set(F.struct("subject", "subject_docs")).alias("subjects"))
     )
-    return texts.join(subjects, "text_key").withColumn("terms", _distinct_terms(blanked))
+    return texts.join(subjects, "text_key").withColumn("terms", _distinct_terms(_outside_entities()))
+
+
+def _neighbours(texts: DataFrame, entities: DataFrame, words: int) -> DataFrame:
+    """Each ``term`` within ``words`` of a ``subject`` in a text, whose copies are how often they are ``together``."""
+
+    def around_each(gaps: Column) -> Column:
+        def around(span: Column, i: Column) -> Column:
+            terms = F.array_union(F.slice(F.reverse(gaps[i]), 1, words), F.slice(gaps[i + 1], 1, words))
+            return F.struct(_entity_key(span).alias("entity"), terms.alias("terms"))
+
+        return F.array_distinct(F.transform("entities", around))
+
+    lines = rewrite(F.translate("text", "\n", " "), F.col("entities"), lambda _: F.lit("\n"))
+    contexts = texts.select("text_key", "copies", F.inline(let(F.transform(F.split(lines, "\n"), _terms), around_each)))
+    return join_salted(contexts, entities, ["entity"], "text_key", count="texts").select(
+        "text_key", "subject", "subject_docs", F.col("copies").alias("together"), F.explode("terms").alias("term")
+    )
 
 
 def _revealing_terms(
-    texts: DataFrame, docs: DataFrame, max_disclosure: float, min_texts: int, scratch: Scratch
+    texts: DataFrame, neighbours: DataFrame, docs: DataFrame, max_disclosure: float, min_texts: int, scratch: Scratch
 ) -> DataFrame:
     """For each ``text_key``, each ``term`` that reveals one of its subjects, and its ``replacement``."""
     total = docs.count()
@@ -119,14 +144,21 @@ def _revealing_terms(
         meetings.groupBy("subject", "subject_docs", "term")
         .agg(F.count("*").alias("texts"), F.sum("copies").alias("together"))
         .where(F.col("texts") >= min_texts)
+        .unionByName(neighbours, allowMissingColumns=True)
     )
-    risky = join_salted(pairs, vocabulary, ["term"], "subject").where(discloses("together", "term_docs"))
-    risky = join_salted(scratch.keep(risky.select("*", stem)), stems, ["stem"], F.struct("subject", "term"))
+    pair = F.struct("subject", "term", "text_key")
+    risky = join_salted(pairs, vocabulary, ["term"], pair).where(discloses("together", "term_docs"))
+    risky = join_salted(scratch.keep(risky.select("*", stem)), stems, ["stem"], pair)
     # A stem is in at least as many documents as its commonest term, and in at most all of the subject's.
-    risky = risky.select("subject", "term", "texts", discloses("subject_docs", "stem_docs").alias("stem_reveals"))
+    stem_reveals = discloses("subject_docs", "stem_docs").alias("stem_reveals")
+    risky = scratch.keep(risky.select("subject", "term", "text_key", stem_reveals))
+    # A pair that names no text holds in all texts of its subject.
+    general, local = risky.where(F.isnull("text_key")).drop("text_key"), risky.where(F.isnotnull("text_key"))
     replacement = F.when(F.bool_or("stem_reveals"), REMOVED).otherwise(F.concat(stem, F.lit("*")))
     return (
-        join_salted(meetings, scratch.keep(risky), ["subject", "term"], "text_key")
+        join_salted(meetings, general, ["subject", "term"], "text_key")
+        .select(local.columns)
+        .union(local)
         .groupBy("text_key", "term")
         .agg(replacement.alias("replacement"))
     )
@@ -134,14 +166,23 @@ def _revealing_terms(
 
 def _term_spans(texts: DataFrame, revealing: DataFrame, rank: int) -> DataFrame:
     """For each ``text_key``, the spans of its revealing ``terms``, with the replacement as their value."""
-    places = texts.select("text_key", F.explode(locate(F.col("text"), TERM, F.isnotnull)).alias("span"))
+    terms = let(_outside_entities(), lambda text: locate(text, TERM, F.isnotnull))
+    places = texts.select("text_key", F.explode(terms).alias("span"))
     found = places.withColumn("term", F.lower("span.value")).join(revealing, ["text_key", "term"])
     spans = F.collect_list(tag(F.col("span"), rank, TERM_KIND, F.col("replacement")))
     return found.groupBy("text_key").agg(spans.alias("terms"))
 
 
+def _outside_entities() -> Column:
+    return blank(F.col("text"), F.col("entities"))
+
+
+def _terms(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
+
+
 def _distinct_terms(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), 0))
+    return F.array_distinct(_terms(text))
 
 
 def _replacement(span: Column) -> Column:

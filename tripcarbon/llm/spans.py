@@ -46,6 +46,16 @@ def rewrite(text: Column, spans: Column, replacement: Callable[[Column], Column]
     return F.when(F.size(spans) > 0, let(F.encode(text, _WIDE), rewritten)).otherwise(text)
 
 
+def blank(text: Column, spans: Column) -> Column:
+    """The text with a space for each code point in any of the sorted ``spans``, so that all others keep their place."""
+
+    def blanked(ends: Column) -> Column:
+        apart = F.transform(spans, lambda span, i: _span(F.greatest(span.start, ends[i]), ends[i + 1], F.lit(" ")))
+        return rewrite(text, apart, lambda span: F.repeat(span.value, span.end - span.start))
+
+    return let(F.sort_array(F.array_append(spans["end"], 0)), blanked)
+
+
 def _span(start: Column, end: Column, value: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
 
