@@ -2,6 +2,8 @@ import math
 from datetime import datetime
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from tests.builders import factor_table, raw_trips, trip, tuples, values
 from tests.comparison import assert_same_rows
 from tripcarbon.domain import FLEET_YEAR, ROUTE, Limits, Years
@@ -120,6 +122,20 @@ def test_each_task_writes_about_one_file(spark, warehouse, small_tables, setting
     assert len(warehouse.clean_trips.read().inputFiles()) <= 32 + 20
 
 
+def test_one_shuffle_cleans_and_orders_and_carries_a_much_repeated_trip_once(spark, many_partitions):
+    # The second pickup lies in the hour that the session's time zone skips.
+    repeated = raw_trips(spark, [trip(None), trip("2024-03-10 02:30:00", fleet="green")])
+    repeated = repeated.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(20_000))))
+    varied = repeated.withColumn("trip_distance", 50 + F.col("n") % 15_000 / 1000)
+    raw = repeated.union(varied)
+    ordered = cleaning.clean_in_pickup_order(raw)
+    assert_same_rows(ordered, cleaning.clean(raw))
+
+    plan = ordered.select("*")._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Exchange rangepartitioning"), plan.count("Exchange hashpartitioning")) == (1, 0)
+    assert plan.index("Exchange rangepartitioning") < plan.index("BroadcastHashJoin") < plan.index("LeftAnti")
+
+
 def test_a_damaged_fleet_year_is_reported_and_rebuilt_alone(spark, warehouse):
     year, raw = Years(2024, 2024), raw_trips(spark, [trip(miles=150), trip(fleet="green")])
     clean_job.clean_tables(warehouse, raw, factor_table(spark), year, Limits(max_miles=200))

@@ -16,6 +16,7 @@ from tripcarbon.functions.clock import SECONDS_PER_DAY, from_epoch_seconds, trip
 from tripcarbon.functions.labels import fleet_name, fleet_number
 from tripcarbon.operators.grids import complete
 from tripcarbon.operators.layouts import narrow, with_whole_passengers
+from tripcarbon.operators.salting import HOT_KEYS
 from tripcarbon.sources.fleets import with_common_timestamps
 
 log = logging.getLogger(__name__)
@@ -23,6 +24,8 @@ log = logging.getLogger(__name__)
 # The pickup leads because Spark's sorts, spills included, compare the first key without decoding rows.
 _GROUPING_KEY = [*TRIP_VALUES, *FLEET_YEAR]
 _DAY_RANGES = 32
+# A trip with 20,000 copies is all but certain to be drawn twice.
+_SAMPLED_SHARE = 0.001
 
 
 def valid_trips(raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -73,6 +76,20 @@ def in_pickup_order(trips: DataFrame, folders: Sequence[str]) -> DataFrame:
     return trips.repartitionByRange(*order).sortWithinPartitions(*folders, "pickup_ts")
 
 
+def clean_in_pickup_order(raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """The ``clean`` trips, dealt out as by ``in_pickup_order`` for a table of fleet-years, with a single shuffle.
+
+    Ranges of the trip key bring copies together as well as its hash does. But nothing merges before such a
+    shuffle, so the most repeated trips of a sample are taken out at the scan, and each is put back once.
+    """
+    trips = valid_trips(raw, limits).withColumn("fleet", fleet_number(F.col("fleet")))
+    drawn = trips.sample(_SAMPLED_SHARE, seed=0).groupBy(TRIP_KEY).count().where(F.col("count") > 1)
+    hottest = drawn.orderBy(F.desc("count")).limit(HOT_KEYS).select(TRIP_KEY)
+    hot = raw.sparkSession.createDataFrame(hottest.toArrow(), hottest.schema)
+    merged = _without(trips, F.broadcast(hot)).unionByName(hot).repartitionByRange(*TRIP_KEY).distinct()
+    return merged.withColumn("fleet", fleet_name(F.col("fleet"))).sortWithinPartitions(*FLEET_YEAR, "pickup_ts")
+
+
 def on_days_of(trips: DataFrame) -> Column:
     """A test, for the Parquet scan, that every pickup on a day of one of ``trips`` passes, as do unknown ones.
 
@@ -93,9 +110,12 @@ def only_new(raw: DataFrame, stored: DataFrame, limits: Limits = DEFAULT_LIMITS)
 
     Only the stored trips of the days that arrive are read, so the cost follows the delivery, not the table.
     """
-    arrived, candidates = clean(raw, limits), stored.where(on_days_of(valid_trips(raw, limits)))
-    is_same = [F.col(f"arrived.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in _GROUPING_KEY]
-    return arrived.alias("arrived").join(candidates.alias("stored"), is_same, "left_anti")
+    return _without(clean(raw, limits), stored.where(on_days_of(valid_trips(raw, limits))))
+
+
+def _without(trips: DataFrame, others: DataFrame) -> DataFrame:
+    is_same = [F.col(f"trips.{name}").eqNullSafe(F.col(f"others.{name}")) for name in _GROUPING_KEY]
+    return trips.alias("trips").join(others.alias("others"), is_same, "left_anti")
 
 
 def rejected_trips(raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripcarbon.domain import DEFAULT_LIMITS, FLEET_YEAR, REPORT_YEARS, Limits, Years
 from tripcarbon.functions.clock import filed_in
 from tripcarbon.operators import quality
-from tripcarbon.operators.cleaning import clean, in_pickup_order, only_new, rejected_trips
+from tripcarbon.operators.cleaning import clean, clean_in_pickup_order, in_pickup_order, only_new, rejected_trips
 from tripcarbon.operators.factors import distinct_factors
 from tripcarbon.sources.literals import literal_rows
 from tripcarbon.sources.table import Partition, partitions_of
@@ -46,7 +46,7 @@ def store_clean_trips(
 ) -> None:
     """Replace the clean trips of ``years``, or all, and record each fleet-year that had raw rows."""
     raw = raw if years is None else raw.where(filed_in(years))
-    trips = in_pickup_order(clean(raw, limits), FLEET_YEAR)
+    trips = clean_in_pickup_order(raw, limits)
     if years is None:
         warehouse.clean_trips.overwrite(trips, clustered=True)
     else:

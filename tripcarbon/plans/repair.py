@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcarbon.domain import DEFAULT_LIMITS, FLEET_YEAR, REPORT_YEARS, Limits, Years
-from tripcarbon.operators.cleaning import clean, in_pickup_order
+from tripcarbon.operators.cleaning import clean_in_pickup_order
 from tripcarbon.operators.quality import FACTOR_TABLE_NAME
 from tripcarbon.plans.clean import record_years, store_factors, verify_tables
 from tripcarbon.sources.literals import literal_rows
@@ -32,7 +32,7 @@ def repair_tables(warehouse: Warehouse, raw: DataFrame, factors: DataFrame, year
             by_limits[Limits(row.max_miles, row.max_seconds)].append({key: row[key] for key in FLEET_YEAR})
     for limits, fleet_years in by_limits.items():
         keys = F.broadcast(literal_rows(warehouse.spark, fleet_years, "fleet string, source_year int"))
-        trips = in_pickup_order(clean(raw.join(keys, FLEET_YEAR, "left_semi"), limits), FLEET_YEAR)
+        trips = clean_in_pickup_order(raw.join(keys, FLEET_YEAR, "left_semi"), limits)
         warehouse.clean_trips.replace(trips, fleet_years, clustered=True)
         record_years(warehouse, fleet_years, limits)
     if FACTOR_TABLE_NAME in unreadable:
