@@ -56,7 +56,7 @@ def test_personal_data_lists_the_identifiers_and_leaves_other_documents_alone(sp
         assert [span for span in row.spans.split(",") if span and not span.startswith("term")] == spans
         assert (row.sanitized_text == row.text) == (not spans)
     found = [[span for span in spans.split(",") if span.startswith("term")] for spans in rows.spans]
-    expected = term_spans_by_brute_force(rows.text.tolist(), context_words=3)
+    expected = term_spans_by_brute_force(rows.text.tolist())
     assert any(found) and found == [[f"term:{start}:{end}" for start, end in spans] for spans in expected]
 
 

@@ -5,7 +5,6 @@ import random
 import re
 from collections import Counter, defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, clashing_columns_survive, documents, with_clashing_columns
@@ -40,22 +39,16 @@ def spans_by_plain_patterns(text):
     return sorted(found, key=lambda span: span[0])
 
 
-def term_spans_by_brute_force(texts, context_words):
+def term_spans_by_brute_force(texts):
     """For each text, the spans of the terms that disclose 95 percent of one of its entities."""
-    term_docs = Counter(term for text in texts for term in set(re.findall(r"[^\W_]+", text.lower())))
-    holders, places, near = defaultdict(list), {}, defaultdict(set)
+    term_docs, holders, places = Counter(), defaultdict(list), {}
     for text in texts:
         spans = spans_by_plain_patterns(text)
         outside = list(text if spans else "")
         for start, end, _ in spans:
             outside[start:end] = " " * (end - start)
         places[text] = [(*match.span(), match[0].lower()) for match in re.finditer(r"[^\W_]+", "".join(outside))]
-        for number, (start, end, kind) in enumerate(spans):
-            opens = max((span[1] for span in spans[:number]), default=0)
-            closes = min((span[0] for span in spans[number + 1 :]), default=len(text))
-            before = [term for place, _, term in reversed(places[text]) if opens <= place < start]
-            after = [term for place, _, term in places[text] if end <= place < closes]
-            near[text, (kind, text[start:end].lower())].update(before[:context_words], after[:context_words])
+        term_docs.update({*re.findall(r"[^\W_]+", text.lower()), *(term for *_, term in places[text])})
         for entity in {(kind, text[start:end].lower()) for start, end, kind in spans}:
             holders[entity].append(text)
 
@@ -66,8 +59,7 @@ def term_spans_by_brute_force(texts, context_words):
             both = [text for text in held_by if term in terms[text]]
             if information + math.log(len(both) / term_docs[term]) >= 0.95 * information > 0:
                 for text in both:
-                    if len(set(both)) > 1 or term in near[text, entity]:
-                        revealing[text].add(term)
+                    revealing[text].add(term)
     return [[(start, end) for start, end, term in places[text] if term in revealing[text]] for text in texts]
 
 
@@ -90,9 +82,8 @@ def test_revealing_terms_are_generalised_or_removed_only_beside_their_entity(spa
     rows = by_id(sanitize(documents(spark, texts)))
     assert rows[0].sanitized_text == "the 😀 har* of <REMOVED> is <EMAIL>"
     assert [tuple(span) for span in rows[0].spans] == [(6, 13, "term"), (17, 26, "term"), (30, 46, "email")]
-    assert rows[1].sanitized_text == "write to the har* at <EMAIL> in <REMOVED>, once"
-    # Copies of one text are no evidence that its words point to its address.
-    assert {row.sanitized_text for row in rows[2:5]} == {"the lonely owner of <IP>"}
+    assert rows[1].sanitized_text == "write to the har* at <EMAIL> in <REMOVED>, <REMOVED>"
+    assert {row.sanitized_text for row in rows[2:5]} == {"the <REMOVED> <REMOVED> of <IP>"}
     assert all(row.sanitized_text == row.text and not row.spans for row in rows[5:])
 
 
@@ -102,21 +93,40 @@ def test_a_rare_name_beside_an_address_goes_even_if_they_meet_only_once(spark):
         "4111111111111111@bank.example of Zorblat",
         *(f"the hard work of year {'x' * number} is at home in peace with it" for number in range(1, 30)),
     ]
-    rows = by_id(sanitize(documents(spark, texts), context_words=2))
-    assert rows[0].sanitized_text == "Faraway in the year\nof <REMOVED> 😀 <EMAIL> the har* is at home with <REMOVED>"
+    rows = by_id(sanitize(documents(spark, texts)))
+    assert rows[0].sanitized_text == "<REMOVED> in the year\nof <REMOVED> 😀 <EMAIL> the har* is at home with <REMOVED>"
     assert rows[1].sanitized_text == "<EMAIL><CARD> of <REMOVED>"
     found = [[(span.start, span.end) for span in row.spans if span.kind == "term"] for row in rows]
-    assert found == term_spans_by_brute_force(texts, 2)
+    assert found == term_spans_by_brute_force(texts)
+
+
+def test_every_term_of_a_text_is_judged_wherever_it_stands(spark):
+    filler = "can always be reached at "
+    texts = [
+        f"Zorblat Quuxley {filler}z@mail.example",
+        f"y@mail.example {filler * 200}Vexmoor",
+        f"Blorvane {filler}10.0.0.1",
+        f"{filler}10.0.0.1",
+        "Fnordwick4111111111111111at",
+        *(filler * number for number in range(1, 30)),
+    ]
+    assert [row.sanitized_text for row in by_id(sanitize(documents(spark, texts)))] == [
+        f"<REMOVED> <REMOVED> {filler}<EMAIL>",
+        f"<EMAIL> {filler * 200}<REMOVED>",
+        f"<REMOVED> {filler}<IP>",
+        f"{filler}<IP>",
+        "<REMOVED><CARD>at",
+        *texts[5:],
+    ]
 
 
-@pytest.mark.parametrize(("context_words", "word_beside_address"), [(0, "see"), (3, "<REMOVED>")])
-def test_odd_rows_keep_their_texts_and_columns(spark, context_words, word_beside_address):
+def test_odd_rows_keep_their_texts_and_columns(spark):
     long_list = "\ufeff" + "a@b.example " * 5000
     overlapping = "see 4111111111111111@bank.example."
     texts = [*ODD_TEXTS, "1 " * 50_000, "a" * 100_000 + "@", (None, long_list), (99, overlapping), (99, overlapping)]
     docs = with_clashing_columns(documents(spark, texts)).withColumn("Spans", F.lit(1))
-    *unchanged, first, second, listed = rows = by_id(sanitize(docs, context_words=context_words))
+    *unchanged, first, second, listed = rows = by_id(sanitize(docs))
     assert [(row.sanitized_text, row.spans) for row in unchanged] == [(text, []) for text in texts[:-3]]
-    assert first.sanitized_text == second.sanitized_text == f"{word_beside_address} <EMAIL><CARD>."
+    assert first.sanitized_text == second.sanitized_text == "<REMOVED> <EMAIL><CARD>."
     assert listed.sanitized_text == "\ufeff" + "<EMAIL> " * 5000
     assert clashing_columns_survive(rows)

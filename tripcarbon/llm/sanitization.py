@@ -26,21 +26,14 @@ REMOVED = "<REMOVED>"
 STEM_CHARS = 3
 
 
-def sanitize(
-    docs: DataFrame,
-    *,
-    detectors: Sequence[Detector] = IDENTIFIERS,
-    max_disclosure: float = 0.95,
-    min_texts: int = 2,
-    context_words: int = 0,
-) -> DataFrame:
+def sanitize(docs: DataFrame, *, detectors: Sequence[Detector] = IDENTIFIERS, max_disclosure: float = 0.95) -> DataFrame:
     """Add the ``spans`` (``start``, ``end``, ``kind``) of entities and revealing terms, and a ``sanitized_text``.
 
     Entities are what the ``detectors`` find; each becomes its kind, such as ``<EMAIL>``. A term reveals one
-    if it discloses ``max_disclosure`` of it or more and the two meet in ``min_texts`` different texts,
-    since one meeting somewhere in a text proves nothing. Most addresses occur only once, though, with their
-    owner's name beside them. So the ``context_words`` terms on either side of an entity, up to the next
-    one, are also judged on that text alone. Frequencies count every row of ``docs``, copies included.
+    if it discloses ``max_disclosure`` of it or more. Every term of a text is judged against every entity of
+    that text, however far apart they stand and however seldom they meet. A word that no other document has
+    therefore always goes: counts cannot tell it from a name, and either leads back to the text with the entity.
+    Frequencies count every row of ``docs``, copies included.
 
     A document without an entity stays as it is. So do null and empty texts, which have no spans.
     """
@@ -51,9 +44,8 @@ def sanitize(
     with Scratch(docs.sparkSession) as scratch:
         texts = scratch.keep(_distinct_texts(holders))
         entities = scratch.keep(_entities(texts))
-        linked = scratch.keep(_texts_with_subjects(texts, entities.where(F.col("texts") >= min_texts)))
-        neighbours = _neighbours(texts, entities, context_words)
-        revealing = scratch.keep(_revealing_terms(linked, neighbours, docs, max_disclosure, min_texts, scratch))
+        linked = scratch.keep(_texts_with_subjects(texts, entities))
+        revealing = scratch.keep(_revealing_terms(linked, docs, max_disclosure, scratch))
         terms = _term_spans(texts.join(revealing, "text_key", "left_semi"), revealing, rank=len(detectors))
         terms = materialize(texts.select("text_key", "copies").join(terms, "text_key", "left"))
 
@@ -94,41 +86,28 @@ def _entities(texts: DataFrame) -> DataFrame:
 
 
 def _texts_with_subjects(texts: DataFrame, entities: DataFrame) -> DataFrame:
-    """The texts that hold any of ``entities``, with those ``subjects`` and the ``terms`` outside all entities."""
+    """For each ``text_key``, its ``subjects`` and the ``terms`` outside all entities.
+
+    ``fragments`` are the terms that stand alone only once an entity that they touch is cut out.
+    """
     subjects = (
         join_salted(_mentions(texts), entities, ["entity"], "text_key", count="texts")
         .groupBy("text_key")
         .agg(F.collect_set(F.struct("subject", "subject_docs")).alias("subjects"))
     )
-    return texts.join(subjects, "text_key").withColumn("terms", _distinct_terms(_outside_entities()))
-
+    linked = texts.join(subjects, "text_key").withColumn("terms", _distinct_terms(_outside_entities()))
+    fragments = F.array_except("terms", _distinct_terms(F.col("text"))).alias("fragments")
+    return linked.select("text_key", "copies", "subjects", "terms", fragments)
 
-def _neighbours(texts: DataFrame, entities: DataFrame, words: int) -> DataFrame:
-    """Each ``term`` within ``words`` of a ``subject`` in a text, whose copies are how often they are ``together``."""
 
-    def around_each(gaps: Column) -> Column:
-        def around(span: Column, i: Column) -> Column:
-            terms = F.array_union(F.slice(F.reverse(gaps[i]), 1, words), F.slice(gaps[i + 1], 1, words))
-            return F.struct(_entity_key(span).alias("entity"), terms.alias("terms"))
-
-        return F.array_distinct(F.transform("entities", around))
-
-    lines = rewrite(F.translate("text", "\n", " "), F.col("entities"), lambda _: F.lit("\n"))
-    contexts = texts.select("text_key", "copies", F.inline(let(F.transform(F.split(lines, "\n"), _terms), around_each)))
-    return join_salted(contexts, entities, ["entity"], "text_key", count="texts").select(
-        "text_key", "subject", "subject_docs", F.col("copies").alias("together"), F.explode("terms").alias("term")
-    )
-
-
-def _revealing_terms(
-    texts: DataFrame, neighbours: DataFrame, docs: DataFrame, max_disclosure: float, min_texts: int, scratch: Scratch
-) -> DataFrame:
+def _revealing_terms(texts: DataFrame, docs: DataFrame, max_disclosure: float, scratch: Scratch) -> DataFrame:
     """For each ``text_key``, each ``term`` that reveals one of its subjects, and its ``replacement``."""
     total = docs.count()
     vocabulary = scratch.keep(
-        docs.select(F.explode(_distinct_terms(text_or_empty())).alias("term"))
+        docs.select(F.explode(_distinct_terms(text_or_empty())).alias("term"), F.lit(1).alias("copies"))
+        .union(texts.select(F.explode("fragments"), "copies"))
         .groupBy("term")
-        .agg(F.count("*").alias("term_docs"))
+        .agg(F.sum("copies").alias("term_docs"))
     )
     stem = F.left("term", F.lit(STEM_CHARS)).alias("stem")
     stems = vocabulary.groupBy(stem).agg(F.max("term_docs").alias("stem_docs"))
@@ -140,25 +119,16 @@ def _revealing_terms(
 
     meetings = texts.select("text_key", "copies", "subjects", F.explode("terms").alias("term"))
     meetings = meetings.select("text_key", "copies", "term", F.inline("subjects"))
-    pairs = scratch.keep(
-        meetings.groupBy("subject", "subject_docs", "term")
-        .agg(F.count("*").alias("texts"), F.sum("copies").alias("together"))
-        .where(F.col("texts") >= min_texts)
-        .unionByName(neighbours, allowMissingColumns=True)
-    )
-    pair = F.struct("subject", "term", "text_key")
+    pairs = scratch.keep(meetings.groupBy("subject", "subject_docs", "term").agg(F.sum("copies").alias("together")))
+    pair = F.struct("subject", "term")
     risky = join_salted(pairs, vocabulary, ["term"], pair).where(discloses("together", "term_docs"))
     risky = join_salted(scratch.keep(risky.select("*", stem)), stems, ["stem"], pair)
     # A stem is in at least as many documents as its commonest term, and in at most all of the subject's.
     stem_reveals = discloses("subject_docs", "stem_docs").alias("stem_reveals")
-    risky = scratch.keep(risky.select("subject", "term", "text_key", stem_reveals))
-    # A pair that names no text holds in all texts of its subject.
-    general, local = risky.where(F.isnull("text_key")).drop("text_key"), risky.where(F.isnotnull("text_key"))
+    risky = scratch.keep(risky.select("subject", "term", stem_reveals))
     replacement = F.when(F.bool_or("stem_reveals"), REMOVED).otherwise(F.concat(stem, F.lit("*")))
     return (
-        join_salted(meetings, general, ["subject", "term"], "text_key")
-        .select(local.columns)
-        .union(local)
+        join_salted(meetings, risky, ["subject", "term"], "text_key")
         .groupBy("text_key", "term")
         .agg(replacement.alias("replacement"))
     )
@@ -177,12 +147,8 @@ def _outside_entities() -> Column:
     return blank(F.col("text"), F.col("entities"))
 
 
-def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
-
-
 def _distinct_terms(text: Column) -> Column:
-    return F.array_distinct(_terms(text))
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), 0))
 
 
 def _replacement(span: Column) -> Column:
