@@ -43,7 +43,29 @@ def test_the_whole_text_decides_and_odd_rows_get_a_defined_result(spark):
 
 def test_a_tie_goes_to_the_first_name():
     model = LanguageModel.from_samples({"b": "same text", "a": "same text"})
-    assert model.predict(pa.array(["text"])).to_pylist() == [{"lang_pred": "a", "score": 0.5, "phrase_length": 6.0}]
+    expected = {"lang_pred": "a", "score": 0.5, "phrase_length": 6.0, "min_phrase_length": 2.0}
+    assert model.predict(pa.array(["text"])).to_pylist() == [expected]
+
+
+def test_unlearned_languages_in_the_same_script_go_and_labelled_texts_stay(spark, medium_tables):
+    # Italian, Dutch, filler text and a hex dump, all made up for the test.
+    foreign = [
+        "La mattina presto il mercato della città si riempie di gente che cerca frutta fresca e pane appena "
+        "sfornato, mentre i venditori raccontano storie antiche ai bambini curiosi che corrono tra le bancarelle.",
+        "Gisteren zijn we met de trein naar het strand gereden, waar de kinderen de hele middag in het zand "
+        "speelden en hun ouders onder een grote parasol een boek lazen over de geschiedenis van het land.",
+        "Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor incididunt ut labore.",
+        bytes(range(256)).hex(" "),
+    ]
+    labelled = spark.read.parquet(f"{medium_tables}/documents.parquet")
+    docs = labelled.select("doc_id", "text").union(documents(spark, foreign))
+    dropped = identify_languages(docs, fit_languages(labelled)).where(~is_recognized()).collect()
+    assert sorted(row.text for row in dropped) == sorted(foreign)
+    assert all(row.phrase_length > 2 for row in dropped if row.text in foreign[:3])
+
+
+def test_copied_passages_in_a_sample_do_not_raise_its_floor():
+    assert LanguageModel.from_samples({"en": f"{SAMPLES['en']} " * 500}).floors == {"en": 2.0}
 
 
 def test_copies_and_unlabelled_rows_teach_nothing(spark):

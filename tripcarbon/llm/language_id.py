@@ -7,6 +7,7 @@ the language that needs the fewest bits wins. Scoring is one pass without a shuf
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,16 @@ _NON_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
 PIECE_BYTES = 256
 # Evidence is discounted by this factor, since few texts are as regular as a sample makes them seem.
 _BITS_PER_DOUBLING = 6
+# Shorter phrases than this only spell a text out, in any language.
+_SPELT_OUT = 2.0
+# Phrases this long on average come from a copied passage, and say nothing of its language.
+_COPIED = 16
+# A floor lies this far along from spelling out to a language's own phrases, which leaves room for names and code.
+_FLOOR_SHARE = 0.25
+# Any text may take this many phrases more, so that one odd word does not decide a very short one.
+_SPARE_PHRASES = 2
+
+_PREDICTION = "lang_pred string, score double, phrase_length double, min_phrase_length double"
 
 
 @dataclass(frozen=True)
@@ -67,14 +78,23 @@ class PhraseParser:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A parser for each language, in the order of their names."""
+    """Each language's normalised sample and the floor for its mean phrase length, in the order of their names."""
 
-    parsers: Mapping[str, PhraseParser]
+    samples: Mapping[str, bytes]
+    floors: Mapping[str, float]
 
     @classmethod
     def from_samples(cls, samples: Mapping[str, str]) -> "LanguageModel":
         texts = {language: _normalize(pa.array([samples[language]]))[0].tobytes() for language in sorted(samples)}
-        return cls({language: PhraseParser.of(text) for language, text in texts.items()})
+        return cls(texts, {language: _floor(text) for language, text in texts.items()})
+
+    @cached_property
+    def parsers(self) -> Mapping[str, PhraseParser]:
+        return {language: PhraseParser.of(sample) for language, sample in self.samples.items()}
+
+    def __getstate__(self) -> dict:
+        """Send the parsers along to the tasks, which would otherwise each build them again."""
+        return {**vars(self), "parsers": self.parsers}
 
     def phrases(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The phrases that each text (row) needs in each language (column), and each text's length in bytes."""
@@ -96,10 +116,12 @@ class LanguageModel:
         bits = phrases * [parser.bits_per_phrase for parser in self.parsers.values()]
         best = bits.argmin(axis=1)
         odds = np.exp2((bits.min(axis=1, keepdims=True) - bits) / _BITS_PER_DOUBLING)
+        floors = np.array([self.floors[language] for language in self.parsers])[best]
         fields = {
             "lang_pred": pa.array(list(self.parsers)).take(best),
             "score": 1 / odds.sum(axis=1),
             "phrase_length": lengths / phrases[np.arange(len(texts)), best],
+            "min_phrase_length": np.maximum(_SPELT_OUT, lengths / (lengths / floors + _SPARE_PHRASES)),
         }
         return pa.record_batch(fields).to_struct_array()
 
@@ -130,20 +152,35 @@ def fit_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, a ``score`` from 0 to 1 for how clearly it wins, and its mean ``phrase_length`` in bytes.
 
+    ``min_phrase_length`` is the least that a text of its size needs to count as that language.
     Only the text is read, all of it. A text that is null or has no letter gets ``und`` and zeros, as does
     every text if the model knows no language. A tie goes to the language whose name sorts first.
     """
-    zeros = (F.lit(0.0).alias(name) for name in ("score", "phrase_length"))
+    zeros = (F.lit(0.0).alias(name) for name in ("score", "phrase_length", "min_phrase_length"))
     undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), *zeros)
     if not model.parsers:
         return with_fields(docs, undetermined)
-    predict = text_function(model.predict, "lang_pred string, score double, phrase_length double")
+    predict = text_function(model.predict, _PREDICTION)
     return with_fields(docs, F.when(_has_letter(), predict(text_or_empty())).otherwise(undetermined))
 
 
-def is_recognized(min_phrase_length: float = 2.0) -> Column:
-    """Whether an identified text resembles its language at all, rather than being spelt out byte by byte."""
-    return (F.col("lang_pred") != UNDETERMINED) & (F.col("phrase_length") >= min_phrase_length)
+def is_recognized() -> Column:
+    """Whether an identified text resembles its language's labelled texts, rather than only sharing their letters."""
+    return (F.col("lang_pred") != UNDETERMINED) & (F.col("phrase_length") >= F.col("min_phrase_length"))
+
+
+def _floor(sample: bytes) -> float:
+    """The least mean phrase length of a long text, found by parsing the sample's last fifth against the rest.
+
+    It follows the lowest tenth of those pieces, so that formulaic texts do not raise it.
+    """
+    cut = len(sample) * 4 // 5
+    pieces = [sample[end - PIECE_BYTES : end] for end in range(cut + PIECE_BYTES, len(sample) + 1, PIECE_BYTES)]
+    if not pieces:
+        return _SPELT_OUT
+    phrases, lengths = LanguageModel({UNDETERMINED: sample[:cut]}, {}).phrases(pa.array(pieces))
+    own = [length for length in lengths / phrases[:, 0] if length < _COPIED] or [_SPELT_OUT]
+    return _SPELT_OUT + _FLOOR_SHARE * max(0.0, float(np.quantile(own, 0.1)) - _SPELT_OUT)
 
 
 def _has_letter() -> Column:
