@@ -1,3 +1,4 @@
+import math
 import re
 
 import pyarrow as pa
@@ -44,7 +45,7 @@ def test_the_whole_text_decides_and_odd_rows_get_a_defined_result(spark):
 def test_a_tie_goes_to_the_first_name():
     model = LanguageModel.from_samples({"b": "same text", "a": "same text"})
     expected = {"lang_pred": "a", "score": 0.5, "phrase_length": 6.0, "min_phrase_length": 2.0}
-    assert model.predict(pa.array(["text"])).to_pylist() == [expected]
+    assert model.predict(pa.array(["text"])).to_pylist() == [{**expected, "bits": pytest.approx(math.log2(11 + 256))}]
 
 
 def test_unlearned_languages_in_the_same_script_go_and_labelled_texts_stay(spark, medium_tables):
@@ -68,13 +69,28 @@ def test_copied_passages_in_a_sample_do_not_raise_its_floor():
     assert LanguageModel.from_samples({"en": f"{SAMPLES['en']} " * 500}).floors == {"en": 2.0}
 
 
+def test_many_languages_in_passes_give_the_result_of_comparing_all_at_once(spark):
+    # Made-up languages of one word each. The last ties with the first, which is in another pass.
+    words = [f"{first}{second}" * 4 for first in "bcdfghjk" for second in "aeiou"]
+    samples = {f"l{number:02}": word for number, word in enumerate([*words, words[0]])}
+    model = fit_languages(literal_rows(spark, list(samples.items()), "lang string, text string").coalesce(2))
+    texts = [*words, f"{words[3]} {words[38]}"]
+    *rows, empty = by_id(identify_languages(with_clashing_columns(documents(spark, [*texts, None])), model))
+    assert list(model.samples) == list(samples)
+    assert [row.lang_pred for row in rows[:40]] == list(samples)[:40]
+    for row, expected in zip(rows, model.predict(pa.array(texts)).to_pylist(), strict=True):
+        del expected["bits"]
+        assert row.lang_pred == expected.pop("lang_pred")
+        assert {name: row[name] for name in expected} == pytest.approx(expected, rel=1e-12)
+    assert (empty.lang_pred, empty.score) == ("und", 0.0)
+    assert clashing_columns_survive(rows)
+
+
 def test_copies_and_unlabelled_rows_teach_nothing(spark):
     rows = [*SAMPLES.items(), *[("en", SAMPLES["en"])] * 300, (None, "sans langue"), ("fr", None), ("es", "123")]
     labelled = literal_rows(spark, rows, "lang string, text string")
     fitted, expected = fit_languages(labelled).parsers, LanguageModel.from_samples(SAMPLES).parsers
     assert list(fitted) == ["de", "en"]
     assert all((fitted[language].table == expected[language].table).all() for language in SAMPLES)
-    with pytest.raises(ValueError, match="more than 1 languages"):
-        fit_languages(labelled, max_languages=1)
     untrained = fit_languages(labelled.where("lang IS NULL"))
     assert identify_languages(documents(spark, ["text"]), untrained).first().lang_pred == "und"

@@ -2,10 +2,11 @@
 
 A text is cut greedily into the longest phrases that occur in a language's sample text. Naming a phrase
 costs about log2(sample length) bits, so the count of phrases estimates the text's cross-entropy, and
-the language that needs the fewest bits wins. Scoring is one pass without a shuffle.
+the language that needs the fewest bits wins. Scoring is one pass for each group of languages, without a shuffle.
 """
 
-from collections.abc import Mapping
+import itertools
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,9 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripcarbon.llm.columns import text_or_empty, with_fields
+from tripcarbon.llm.columns import packed, text_or_empty, unpacked
 from tripcarbon.llm.suffix_automaton import ROOT, SuffixAutomaton
 from tripcarbon.llm.words import SPACE, fold_ascii, offsets_of, text_function
+from tripcarbon.sources.literals import literal_rows
+from tripcarbon.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -34,7 +37,7 @@ _FLOOR_SHARE = 0.25
 # Any text may take this many phrases more, so that one odd word does not decide a very short one.
 _SPARE_PHRASES = 2
 
-_PREDICTION = "lang_pred string, score double, phrase_length double, min_phrase_length double"
+_PREDICTION = "lang_pred string, score double, phrase_length double, min_phrase_length double, bits double"
 
 
 @dataclass(frozen=True)
@@ -96,6 +99,11 @@ class LanguageModel:
         """Send the parsers along to the tasks, which would otherwise each build them again."""
         return {**vars(self), "parsers": self.parsers}
 
+    def split(self, size: int) -> Iterator["LanguageModel"]:
+        """Models of at most ``size`` languages that together hold all, in order."""
+        for group in itertools.batched(self.samples.items(), size):
+            yield LanguageModel(dict(group), {language: self.floors[language] for language, _ in group})
+
     def phrases(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The phrases that each text (row) needs in each language (column), and each text's length in bytes."""
         data, offsets = _normalize(texts)
@@ -122,46 +130,50 @@ class LanguageModel:
             "score": 1 / odds.sum(axis=1),
             "phrase_length": lengths / phrases[np.arange(len(texts)), best],
             "min_phrase_length": np.maximum(_SPELT_OUT, lengths / (lengths / floors + _SPARE_PHRASES)),
+            "bits": bits.min(axis=1),
         }
         return pa.record_batch(fields).to_struct_array()
 
 
-def fit_languages(
-    labelled: DataFrame, *, excerpts: int = 250, excerpt_chars: int = 256, max_languages: int = 32
-) -> LanguageModel:
+def fit_languages(labelled: DataFrame, *, excerpts: int = 250, excerpt_chars: int = 256) -> LanguageModel:
     """Learn each ``lang`` from a bounded sample: ``excerpts`` distinct excerpts of ``excerpt_chars`` characters.
 
     They are drawn by hash from all parts of all its texts, so neither order nor copies matter. Rows
-    without a language or a letter teach nothing. A language takes about 20 MB in each task; more than
-    ``max_languages`` of them is an error.
+    without a language or a letter teach nothing. There may be any number of languages.
     """
     parts = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{excerpt_chars}}}"), 0)
     cut = labelled.where(F.isnotnull("lang")).select("lang", F.explode(parts).alias("text")).where(_has_letter())
-    sizes = cut.groupBy("lang").agg(F.approx_count_distinct("text")).limit(max_languages + 1).collect()
-    if len(sizes) > max_languages:
-        raise ValueError(f"The labels name more than {max_languages} languages")
+    sizes = cut.groupBy("lang").agg(F.approx_count_distinct("text")).collect()
     # A few times the wanted number pass the scan, so ranking them is as small a job for any size of corpus.
-    chance = F.coalesce(*(F.when(F.col("lang") == lang, 4 * (excerpts + 10) / size) for lang, size in sizes), F.lit(0))
+    chances = [(lang, 4 * (excerpts + 10) / size) for lang, size in sizes]
+    cut = cut.join(F.broadcast(literal_rows(labelled.sparkSession, chances, "lang string, chance double")), "lang")
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text"))
-    drawn = cut.where(draw < chance).distinct().withColumn("rank", rank).where(F.col("rank") <= excerpts)
+    drawn = cut.where(draw < F.col("chance")).distinct().withColumn("rank", rank).where(F.col("rank") <= excerpts)
     sample = F.array_join(F.sort_array(F.collect_list(F.struct("rank", "text")))["text"], " ")
     return LanguageModel.from_samples(dict(drawn.groupBy("lang").agg(sample).collect()))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, *, languages_per_pass: int = 32) -> DataFrame:
     """Add ``lang_pred``, a ``score`` from 0 to 1 for how clearly it wins, and its mean ``phrase_length`` in bytes.
 
     ``min_phrase_length`` is the least that a text of its size needs to count as that language.
     Only the text is read, all of it. A text that is null or has no letter gets ``und`` and zeros, as does
     every text if the model knows no language. A tie goes to the language whose name sorts first.
+
+    A language takes about 20 MB in each task, so more than ``languages_per_pass`` are compared in several passes.
     """
-    zeros = (F.lit(0.0).alias(name) for name in ("score", "phrase_length", "min_phrase_length"))
-    undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), *zeros)
-    if not model.parsers:
-        return with_fields(docs, undetermined)
-    predict = text_function(model.predict, _PREDICTION)
-    return with_fields(docs, F.when(_has_letter(), predict(text_or_empty())).otherwise(undetermined))
+    measures = ("score", "phrase_length", "min_phrase_length")
+    zeros = (F.lit(0.0).alias(name) for name in (*measures, "bits"))
+    rows = packed(docs, best=F.struct(F.lit(UNDETERMINED).alias("lang_pred"), *zeros), has_letter=_has_letter())
+    best, found = F.col("best"), F.col("found")
+    for number, part in enumerate(model.split(languages_per_pass)):
+        # Storing each pass keeps one group of parsers at a time in the executors' memory.
+        rows = materialize(rows) if number else rows
+        prediction = text_function(part.predict, _PREDICTION)(text_or_empty("row.text"))
+        winner = F.when(F.col("has_letter"), _better(best, found) if number else found).otherwise(best)
+        rows = rows.withColumn("found", F.explode(F.array(prediction))).withColumn("best", winner).drop("found")
+    return unpacked(rows, **{name: best[name] for name in ("lang_pred", *measures)})
 
 
 def is_recognized() -> Column:
@@ -169,6 +181,13 @@ def is_recognized() -> Column:
     return (F.col("lang_pred") != UNDETERMINED) & (F.col("phrase_length") >= F.col("min_phrase_length"))
 
 
+def _better(earlier: Column, later: Column) -> Column:
+    """The prediction that needs fewer bits, or the earlier of two equals, scored against the languages of both."""
+    fewest = F.least(earlier.bits, later.bits)
+    odds = sum(F.pow(2.0, (fewest - side.bits) / _BITS_PER_DOUBLING) / side.score for side in (earlier, later))
+    return F.when(later.bits < earlier.bits, later).otherwise(earlier).withField("score", 1 / odds)
+
+
 def _floor(sample: bytes) -> float:
     """The least mean phrase length of a long text, found by parsing the sample's last fifth against the rest.
 
