@@ -1,7 +1,7 @@
 """Running totals and ranks within groups that are too large for one task.
 
 A window over a fleet would sort all its trips in one task. Here the groups are cut into slices of
-about equal size by range partitioning. Slices are sorted side by side, and only their sums are
+bounded size by range partitioning. Slices are sorted side by side, and only their sums are
 accumulated per group.
 """
 
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcarbon.sources.scratch import materialize
+from tripcarbon.sources.task_size import bounded_tasks
 
 
 def running_totals(rows: DataFrame, groups: Sequence[str], order: str, amounts: Sequence[str]) -> DataFrame:
@@ -20,7 +21,9 @@ def running_totals(rows: DataFrame, groups: Sequence[str], order: str, amounts:
     must hold each ``order`` value once: aggregate equal values first, which also disarms hot ones.
     """
     # Slice borders come from a sample, so they are fixed on disk before two branches rely on them.
-    sliced = materialize(rows.repartitionByRange(*groups, order).withColumn("_slice", F.spark_partition_id()))
+    with bounded_tasks(rows):
+        sliced = materialize(rows.repartitionByRange(*groups, order).withColumn("_slice", F.spark_partition_id()))
+    slices = (sliced.agg(F.max("_slice")).first()[0] or 0) + 1
     slice_key = [*groups, "_slice"]
 
     def sum_before(amount: str, keys: Sequence[str], by: str) -> Column:
@@ -37,7 +40,9 @@ def running_totals(rows: DataFrame, groups: Sequence[str], order: str, amounts:
         )
     )
     exact = {f"{a}_before": F.col(f"{a}_before") + sum_before(a, slice_key, order) for a in amounts}
-    return sliced.join(offsets, slice_key).withColumns(exact).drop("_slice")
+    # A task for each slice: a hash would deal several to the same one.
+    apart = sliced.repartitionById(slices, "_slice")
+    return apart.join(F.broadcast(offsets), slice_key).withColumns(exact).drop("_slice")
 
 
 def ranked_values(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
