@@ -10,6 +10,7 @@ from tests.builders import FACTORS, of_fleet, trip, tuples, write_tables
 from tripcarbon.operators.ranks import ranked_values
 from tripcarbon.sources.inputs import InputTables
 from tripcarbon.sources.task_size import TASK_BYTES_SETTING, bounded_tasks
+from tripcarbon.streaming import runner
 
 TRIPS = 4_000
 ROWS_PER_TASK = TRIPS // 4
@@ -47,3 +48,13 @@ def test_running_totals_are_summed_in_small_slices(inputs):
     ranked = ranked_values(inputs.raw_trips(), ["fleet"], "pickup_ts")
     assert [before for _, before in tuples(ranked, "pickup_ts", "rows_before")] == list(range(TRIPS))
     assert_spread(ranked.where("rows_before >= 0"), by=F.spark_partition_id)
+
+
+def test_a_replay_writes_its_deliveries_in_small_tasks(inputs, warehouse):
+    table = warehouse.table("arrived")
+
+    def note_files(rows):
+        return [runner.start_appends(rows.select("_metadata.file_path"), table)]
+
+    runner.replay(inputs.raw_trips(), F.day("pickup_ts") % 2, note_files)
+    assert_spread(table.read(), by=lambda: F.col("file_path"))

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from tripcarbon.sources.filesystem import FileSystem
 from tripcarbon.sources.scratch import scratch_folder
 from tripcarbon.sources.table import StoredTable
+from tripcarbon.sources.task_size import bounded_tasks
 
 MAX_BATCH_BYTES = 256 * 2**30
 
@@ -78,7 +79,8 @@ def replay(history: DataFrame, delivery: Column, job: Callable[[DataFrame], list
     spark = history.sparkSession
     folder = scratch_folder(spark)
     waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    history.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+    with bounded_tasks(history):
+        history.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
     files = FileSystem(spark, folder)
     files.make_folder(inbox)
     for name in files.names(waiting) or [None]:
