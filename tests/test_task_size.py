@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import FACTORS, of_fleet, trip, tuples, write_tables
 from tripcarbon.operators.ranks import ranked_values
+from tripcarbon.plans import clean
 from tripcarbon.sources.inputs import InputTables
 from tripcarbon.sources.task_size import TASK_BYTES_SETTING, bounded_tasks
 from tripcarbon.streaming import runner
@@ -58,3 +59,9 @@ def test_a_replay_writes_its_deliveries_in_small_tasks(inputs, warehouse):
 
     runner.replay(inputs.raw_trips(), F.day("pickup_ts") % 2, note_files)
     assert_spread(table.read(), by=lambda: F.col("file_path"))
+
+
+def test_a_delivery_is_appended_in_small_tasks(inputs, warehouse):
+    clean.store_clean_trips(warehouse, inputs.raw_trips().where("day(pickup_ts) <= 10"))
+    clean.append_delivery(warehouse, inputs.raw_trips().where("day(pickup_ts) >= 10"))
+    assert_spread(warehouse.clean_trips.read())

@@ -17,6 +17,7 @@ import json
 import uuid
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripcarbon.sources.filesystem import FileSystem
+from tripcarbon.sources.task_size import bounded_tasks
 
 # Values for some of a table's partition columns, such as {"source_year": 2024}.
 Partition = Mapping[str, object]
@@ -43,7 +45,8 @@ class StoredTable:
     """A folder of Parquet files, optionally divided by ``partition_by``.
 
     Writing to a divided table shuffles the rows to even out file sizes. Pass ``clustered`` to skip
-    that where the tasks are even already and each holds only a few partitions.
+    that where the tasks are even already and each holds only a few partitions. Such rows are computed
+    and written in ``bounded_tasks``.
     A stream passes its ``batch_id`` when it writes, and asks ``holds_batch`` to recognise a replay.
     """
 
@@ -133,7 +136,8 @@ class StoredTable:
             rows = rows.withColumn("_writer", writer).hint("rebalance", *self.partition_by, "_writer").drop("_writer")
         change = _new_change()
         try:
-            rows.write.parquet(f"{self.path}/{change}/new", partitionBy=self.partition_by)
+            with bounded_tasks(rows) if clustered else nullcontext():
+                rows.write.parquet(f"{self.path}/{change}/new", partitionBy=self.partition_by)
             if outside := self._divide(f"{self.path}/{change}/new", within)[1]:
                 raise ValueError(f"Rows for {self.path} lie outside the partitions being replaced: {outside}")
         except Exception:
