@@ -65,3 +65,11 @@ def test_a_delivery_is_appended_in_small_tasks(inputs, warehouse):
     clean.store_clean_trips(warehouse, inputs.raw_trips().where("day(pickup_ts) <= 10"))
     clean.append_delivery(warehouse, inputs.raw_trips().where("day(pickup_ts) >= 10"))
     assert_spread(warehouse.clean_trips.read())
+
+
+def test_trips_are_cleaned_in_small_tasks_and_stay_in_pickup_order(inputs, warehouse):
+    clean.store_clean_trips(warehouse, inputs.raw_trips().union(inputs.raw_trips()))
+    assert_spread(warehouse.clean_trips.read())
+    for file in warehouse.clean_trips.read().inputFiles():
+        pickups = pq.ParquetFile(file.removeprefix("file://")).read()["pickup_ts"].to_pylist()
+        assert pickups == sorted(pickups)
