@@ -1,14 +1,16 @@
 """A table that is many times the size of a task is spread over many, however narrow the session is."""
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import FACTORS, of_fleet, trip, tuples, write_tables
+from tripcarbon.domain import LAST_YEAR
 from tripcarbon.operators.ranks import ranked_values
-from tripcarbon.plans import clean
+from tripcarbon.plans import clean, repair
 from tripcarbon.sources.inputs import InputTables
 from tripcarbon.sources.task_size import TASK_BYTES_SETTING, bounded_tasks
 from tripcarbon.streaming import runner
@@ -73,3 +75,11 @@ def test_trips_are_cleaned_in_small_tasks_and_stay_in_pickup_order(inputs, wareh
     for file in warehouse.clean_trips.read().inputFiles():
         pickups = pq.ParquetFile(file.removeprefix("file://")).read()["pickup_ts"].to_pylist()
         assert pickups == sorted(pickups)
+
+
+def test_a_damaged_year_is_rebuilt_in_small_tasks(inputs, warehouse):
+    clean.store_clean_trips(warehouse, inputs.raw_trips())
+    clean.store_factors(warehouse, inputs.factors())
+    Path(warehouse.clean_trips.read().inputFiles()[0].removeprefix("file://")).write_text("made-up damage")
+    repair.repair_tables(warehouse, inputs.raw_trips(), inputs.factors(), LAST_YEAR)
+    assert_spread(warehouse.clean_trips.read())
