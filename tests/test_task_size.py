@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import FACTORS, of_fleet, trip, tuples, write_tables
 from tripcarbon.domain import LAST_YEAR
+from tripcarbon.operators import quality
 from tripcarbon.operators.ranks import ranked_values
 from tripcarbon.plans import clean, repair
 from tripcarbon.sources.inputs import InputTables
@@ -83,3 +84,11 @@ def test_a_damaged_year_is_rebuilt_in_small_tasks(inputs, warehouse):
     Path(warehouse.clean_trips.read().inputFiles()[0].removeprefix("file://")).write_text("made-up damage")
     repair.repair_tables(warehouse, inputs.raw_trips(), inputs.factors(), LAST_YEAR)
     assert_spread(warehouse.clean_trips.read())
+
+
+def test_stored_trips_are_checked_for_copies_in_small_tasks(inputs, warehouse, monkeypatch):
+    count_copies, row_in_task = quality.count_copies, F.monotonically_increasing_id() % 2**33
+    is_small = F.assert_true(row_in_task < ROWS_PER_TASK).isNull()
+    monkeypatch.setattr(quality, "count_copies", lambda trips: count_copies(trips.where(is_small)).where(is_small))
+    report = clean.clean_tables(warehouse, inputs.raw_trips(), inputs.factors(), LAST_YEAR)
+    assert tuples(report.where("table_name = 'yellow_2024'"), "violations") == [(0,)] * 7

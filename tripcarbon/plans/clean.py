@@ -14,6 +14,7 @@ from tripcarbon.operators.cleaning import clean, clean_in_pickup_order, in_picku
 from tripcarbon.operators.factors import distinct_factors
 from tripcarbon.sources.literals import literal_rows
 from tripcarbon.sources.table import Partition, partitions_of
+from tripcarbon.sources.task_size import bounded_tasks
 from tripcarbon.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -82,7 +83,9 @@ def verify_tables(warehouse: Warehouse, years: Years = REPORT_YEARS, limits: Lim
     """
     tables = warehouse.clean_trips.read_surviving(), warehouse.factors.read_surviving()
     written = warehouse.cleaned_years.read(), warehouse.table("factor_count").read().first().row_count
-    report = warehouse.publish("check_report", quality.verify(*tables, *written, years, limits))
+    checks = quality.verify(*tables, *written, years, limits)
+    with bounded_tasks(checks):
+        report = warehouse.publish("check_report", checks)
     verdict = warehouse.publish("check_verdict", quality.verdict(report)).first()
     if verdict.passed:
         log.info("The clean tables pass all checks, with %d warnings", verdict.warnings)
