@@ -11,7 +11,7 @@ from tests.builders import FACTORS, of_fleet, trip, tuples, write_tables
 from tripcarbon.domain import LAST_YEAR
 from tripcarbon.operators import quality
 from tripcarbon.operators.ranks import ranked_values
-from tripcarbon.plans import clean, repair
+from tripcarbon.plans import clean, enrich, repair
 from tripcarbon.sources.inputs import InputTables
 from tripcarbon.sources.task_size import TASK_BYTES_SETTING, bounded_tasks
 from tripcarbon.streaming import runner
@@ -92,3 +92,8 @@ def test_stored_trips_are_checked_for_copies_in_small_tasks(inputs, warehouse, m
     monkeypatch.setattr(quality, "count_copies", lambda trips: count_copies(trips.where(is_small)).where(is_small))
     report = clean.clean_tables(warehouse, inputs.raw_trips(), inputs.factors(), LAST_YEAR)
     assert tuples(report.where("table_name = 'yellow_2024'"), "violations") == [(0,)] * 7
+
+
+def test_trips_are_enriched_in_small_tasks(inputs, warehouse):
+    enrich.build_from_raw(warehouse, inputs.raw_trips(), inputs.factors())
+    assert_spread(warehouse.enriched_trips.read())
