@@ -11,7 +11,7 @@ from tests.builders import FACTORS, of_fleet, trip, tuples, write_tables
 from tripcarbon.domain import LAST_YEAR
 from tripcarbon.operators import quality
 from tripcarbon.operators.ranks import ranked_values
-from tripcarbon.plans import clean, enrich, repair
+from tripcarbon.plans import clean, enrich, repair, stages
 from tripcarbon.sources.inputs import InputTables
 from tripcarbon.sources.task_size import TASK_BYTES_SETTING, bounded_tasks
 from tripcarbon.streaming import runner
@@ -97,3 +97,10 @@ def test_stored_trips_are_checked_for_copies_in_small_tasks(inputs, warehouse, m
 def test_trips_are_enriched_in_small_tasks(inputs, warehouse):
     enrich.build_from_raw(warehouse, inputs.raw_trips(), inputs.factors())
     assert_spread(warehouse.enriched_trips.read())
+
+
+def test_the_stages_hand_on_their_trips_in_small_tasks(inputs, warehouse):
+    for stage in ("load", "clean", "enrich"):
+        stages.run_stage(warehouse, stages.RunSettings(inputs.folder, years=LAST_YEAR), stage)
+    assert_spread(warehouse.clean_trips.read())
+    assert_spread(warehouse.enriched_trips.read())
