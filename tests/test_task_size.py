@@ -104,3 +104,9 @@ def test_the_stages_hand_on_their_trips_in_small_tasks(inputs, warehouse):
         stages.run_stage(warehouse, stages.RunSettings(inputs.folder, years=LAST_YEAR), stage)
     assert_spread(warehouse.clean_trips.read())
     assert_spread(warehouse.enriched_trips.read())
+
+
+def test_co2_is_restated_in_small_tasks(inputs, warehouse):
+    enrich.build_from_raw(warehouse, inputs.raw_trips(), inputs.factors())
+    enrich.restate(warehouse, inputs.revisions(), date(2024, 12, 31), LAST_YEAR)
+    assert_spread(warehouse.enriched_trips.read().where("trip_co2_kgs = trip_distance_mi"))
