@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from tests.builders import raw_trips, trip, tuples
+from tripcarbon.operators import near_duplicates
 from tripcarbon.operators.cleaning import valid_trips
 from tripcarbon.operators.components import component_roots
 from tripcarbon.operators.near_duplicates import near_duplicate_clusters
@@ -62,3 +63,21 @@ def test_a_diagonal_link_can_hang_on_a_fraction_of_a_second(spark):
 )
 def test_trips_that_are_not_alike_form_no_cluster(spark, trips):
     assert clusters(spark, trips) == []
+
+
+def test_only_crowds_and_the_ends_of_a_batch_are_shuffled_again(spark, monkeypatch):
+    at_borders, on_grid = near_duplicates._at_borders, []
+
+    def count_and_place(points, tolerance_seconds):
+        on_grid.append(points.count())
+        return at_borders(points, tolerance_seconds)
+
+    monkeypatch.setattr(near_duplicates, "_at_borders", count_and_place)
+    minute, starts = timedelta(minutes=1), [START + timedelta(hours=n) for n in range(100)]
+    pairs = [trip(start + delay) for start in starts for delay in (0 * minute, minute)]
+    # Only the first and the last trip of the crowd end close together.
+    pickups = [START + timedelta(minutes=30, seconds=n) for n in range(50)]
+    crowd = [trip(pickup, seconds=600 + n % 49 * 200) for n, pickup in enumerate(pickups)]
+    spans = [*((start, start + minute) for start in starts), (pickups[0], pickups[-1])]
+    assert clusters(spark, pairs + crowd) == sorted((first, first + 10 * minute, last, 2) for first, last in spans)
+    assert on_grid == [len(crowd) + 4]

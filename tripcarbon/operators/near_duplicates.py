@@ -1,23 +1,36 @@
-"""Re-sent trips whose clocks drifted, found without comparing trips pairwise.
+"""Re-sent trips whose clocks drifted, found without comparing all pairs of trips.
 
-A trip is a point whose coordinates are its pickup and its dropoff. On a grid of squares as wide as
-the tolerance, all trips in one square are linked, and only those in touching squares can be. So the
+In order of pickup, like trips form runs without a pause above the tolerance, and no link leaves a run.
+Nearly all runs are short and are settled where they are sorted, so their trips are not shuffled again.
+
+In the others, a trip is a point whose coordinates are its pickup and its dropoff. On a grid of squares as
+wide as the tolerance, all trips in one square are linked, and only those in touching squares can be. So the
 clusters are the components of a graph of squares, however many trips crowd into each.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcarbon.domain import TRIP_KEY
 from tripcarbon.functions.clock import epoch_seconds, from_epoch_seconds, has_both_times
 from tripcarbon.operators.cleaning import distinct_trips
-from tripcarbon.operators.components import component_roots, replace_by_root
-from tripcarbon.operators.lookup import join_lookup
+from tripcarbon.operators.components import component_roots, replace_by_root, smallest_connected
 from tripcarbon.operators.salting import join_salted
-from tripcarbon.sources.scratch import Scratch, materialize
+from tripcarbon.sources.scratch import materialize
+from tripcarbon.sources.task_size import bounded_tasks
+from tripcarbon.tasks import runs_in_tasks
 
 _ALIKE = ["trip_distance", "passenger_count", "fleet"]
 
+# A run goes to the grid if more trips than this follow one of its pickups within the tolerance.
+_CROWD = 32
+
 # Steps to the touching squares, in columns (pickup) and rows (dropoff); the other four mirror these.
 _NEIGHBOURS = [(0, 1), (1, 0), (1, 1), (1, -1)]
 
@@ -32,10 +45,52 @@ def near_duplicate_clusters(trips: DataFrame, tolerance_seconds: int = 60) -> Da
     tolerance. A cluster is everything that chains of such links connect. ``trips`` must be valid but
     may still hold exact copies, which are merged before any join.
     """
+    ordered = distinct_trips(trips.where(has_both_times())).orderBy(*_ALIKE, "pickup_ts", "dropoff_ts")
+    settle = partial(_settle_runs, tolerance_seconds=tolerance_seconds)
+    schema = f"{ordered.schema.toDDL()}, last_pickup_ts timestamp_ntz, trip_count long"
+    with bounded_tasks(ordered):
+        found = materialize(ordered.mapInArrow(settle, schema))
+    count = F.col("trip_count")
+    on_grid = _clusters_on_grid(found.where(count == 1).select(TRIP_KEY), tolerance_seconds)
+    clusters = on_grid.unionByName(found.drop("source_year")).where(count > 1)
+    return clusters.withColumn("excess_miles", F.col("trip_distance") * (count - 1))
+
+
+@runs_in_tasks
+def _settle_runs(batches: Iterator[pa.RecordBatch], tolerance_seconds: int) -> Iterator[pa.RecordBatch]:
+    """Reduce sorted trips to the first of each cluster, with its ``last_pickup_ts`` and ``trip_count``.
+
+    Runs that are crowded, or may go on in another batch, are handed on whole, each trip with a count of one.
+    """
+    tolerance = tolerance_seconds * 1_000_000
+    for batch in filter(len, batches):
+        pickup, dropoff = (batch[name].cast(pa.int64()).to_numpy() for name in ("pickup_ts", "dropoff_ts"))
+        is_break = np.diff(pickup) > tolerance
+        for name in _ALIKE:
+            is_break |= pc.not_equal(batch[name][1:], batch[name][:-1]).to_numpy(zero_copy_only=False)
+        run = np.concatenate([[0], np.cumsum(is_break)])
+
+        earlier, links = np.arange(len(batch)), []
+        for step in range(1, _CROWD + 2):
+            earlier = earlier[earlier + step < len(batch)]
+            later = earlier + step
+            earlier = earlier[(run[later] == run[earlier]) & (pickup[later] - pickup[earlier] <= tolerance)]
+            linked = earlier[np.abs(dropoff[earlier + step] - dropoff[earlier]) <= tolerance]
+            links.append([linked, linked + step])
+        is_open = np.isin(run, np.append(run[earlier], [0, run[-1]]))
+        ends = np.concatenate(links, axis=1)
+
+        first = smallest_connected(ends[:, ~is_open[ends[0]]], len(batch))
+        count, last_pickup = np.bincount(first, minlength=len(batch)), pickup.copy()
+        np.maximum.at(last_pickup, first, pickup)
+        totals = batch.append_column("last_pickup_ts", pa.array(last_pickup, pa.timestamp("us")))
+        yield totals.append_column("trip_count", pa.array(count)).filter(is_open | (count > 1))
+
+
+def _clusters_on_grid(trips: DataFrame, tolerance_seconds: int) -> DataFrame:
+    """The clusters of distinct trips, those of a single trip included, however long or crowded they are."""
     x, y = (F.floor(epoch_seconds(name) / tolerance_seconds) for name in ("pickup_ts", "dropoff_ts"))
-    with Scratch(trips.sparkSession) as scratch:
-        points = scratch.keep(distinct_trips(trips.where(has_both_times()))).withColumns({"x": x, "y": y})
-        suspects = materialize(_with_company(points))
+    suspects = trips.withColumns({"x": x, "y": y})
     roots = component_roots(_linked_squares(_at_borders(suspects, tolerance_seconds)))
     singles = suspects.select(
         _square(F.col("x"), F.col("y")).alias("square"),
@@ -45,14 +100,13 @@ def near_duplicate_clusters(trips: DataFrame, tolerance_seconds: int = 60) -> Da
     )
     # Squares are totalled before they look up their cluster, so a crowded one is no hot join key.
     clusters = _total_by_square(replace_by_root(_total_by_square(singles), "square", roots))
-    return clusters.where(F.col("trip_count") > 1).select(
+    return clusters.select(
         "square.fleet",
         "first.*",
         "square.passenger_count",
         "square.trip_distance",
         "last_pickup_ts",
         "trip_count",
-        (F.col("square.trip_distance") * (F.col("trip_count") - 1)).alias("excess_miles"),
     )
 
 
@@ -69,23 +123,6 @@ def _total_by_square(parts: DataFrame) -> DataFrame:
     )
 
 
-def _with_company(points: DataFrame) -> DataFrame:
-    """The points with a like one in the same or the next column. Most trips have none and drop out.
-
-    A column is named by one number, of which a hash is part. A collision only keeps a point too many.
-    """
-    column, border = F.col("column"), F.col("border")
-    numbered = points.withColumn("column", F.shiftright(F.xxhash64(*_ALIKE), 1) + F.col("x"))
-    crowded = (
-        numbered.select(F.explode(F.array(column, column + 1)).alias("border"))
-        .groupBy(border)
-        .count()
-        .where(F.col("count") > 1)
-        .select(F.explode(F.array(border - 1, border)).alias("column"))
-    )
-    return join_lookup(numbered, crowded, ["column"], "left_semi").drop("column")
-
-
 def _at_borders(points: DataFrame, tolerance_seconds: int) -> DataFrame:
     """Each point at the borders of its square, with its side and how deep in the square it lies.
 
