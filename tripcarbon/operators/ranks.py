@@ -41,7 +41,8 @@ def running_totals(rows: DataFrame, groups: Sequence[str], order: str, amounts:
     )
     exact = {f"{a}_before": F.col(f"{a}_before") + sum_before(a, slice_key, order) for a in amounts}
     # A task for each slice: a hash would deal several to the same one.
-    apart = sliced.repartitionById(slices, "_slice")
+    tasks = max(slices, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    apart = sliced.repartitionById(tasks, "_slice")
     return apart.join(F.broadcast(offsets), slice_key).withColumns(exact).drop("_slice")
 
 
