@@ -81,13 +81,24 @@ def clean_in_pickup_order(raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Da
 
     Ranges of the trip key bring copies together as well as its hash does. But nothing merges before such a
     shuffle, so the most repeated trips of a sample are taken out at the scan, and each is put back once.
+    The sort that orders a task's trips also puts copies side by side, so the task holds each row only once.
     """
     trips = valid_trips(raw, limits).withColumn("fleet", fleet_number(F.col("fleet")))
     drawn = trips.sample(_SAMPLED_SHARE, seed=0).groupBy(TRIP_KEY).count().where(F.col("count") > 1)
     hottest = drawn.orderBy(F.desc("count")).limit(HOT_KEYS).select(TRIP_KEY)
     hot = raw.sparkSession.createDataFrame(hottest.toArrow(), hottest.schema)
-    merged = _without(trips, F.broadcast(hot)).unionByName(hot).repartitionByRange(*TRIP_KEY).distinct()
-    return merged.withColumn("fleet", fleet_name(F.col("fleet"))).sortWithinPartitions(*FLEET_YEAR, "pickup_ts")
+    # A window normalises floating-point keys, so ranges of the distance itself would not spare it a second shuffle.
+    tiebreak = F.xxhash64(*TRIP_VALUES)
+    return (
+        _without(trips, F.broadcast(hot))
+        .unionByName(hot)
+        .repartitionByRange(*FLEET_YEAR, "pickup_ts", tiebreak)
+        .withColumn("copy", F.row_number().over(Window.partitionBy(*_GROUPING_KEY, tiebreak).orderBy("pickup_ts")))
+        .where(F.col("copy") == 1)
+        .drop("copy")
+        .withColumn("fleet", fleet_name(F.col("fleet")))
+        .sortWithinPartitions("pickup_ts")
+    )
 
 
 def on_days_of(trips: DataFrame) -> Column:
