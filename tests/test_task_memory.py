@@ -5,8 +5,9 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.builders import FACTORS, trip, values, write_tables
-from tripcarbon.plans import clean
+from tests.builders import FACTORS, trip, tuples, values, write_tables
+from tripcarbon.domain import LAST_YEAR
+from tripcarbon.plans import clean, repair
 from tripcarbon.sources.inputs import InputTables
 
 
@@ -36,3 +37,13 @@ def test_cleaning_merges_copies_in_the_sort_that_orders_them(inputs, warehouse,
     clean.store_clean_trips(warehouse, inputs.raw_trips())
     assert values(warehouse.clean_trips.read(), "trip_distance") == [1, 2, 3, 4]
     assert buffers == [1]
+
+
+def test_a_repair_holds_the_rebuilt_trips_once(inputs, warehouse, buffers):
+    clean.store_clean_trips(warehouse, inputs.raw_trips())
+    clean.store_factors(warehouse, inputs.factors())
+    warehouse.clean_trips.overwrite(warehouse.clean_trips.read().where("trip_distance > 1"))
+    buffers.clear()
+    repaired = repair.repair_tables(warehouse, inputs.raw_trips(), inputs.factors(), LAST_YEAR)
+    assert ("yellow_2024", "unreadable", None, 4) in tuples(repaired)
+    assert buffers == [1]
