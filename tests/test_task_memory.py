@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.builders import FACTORS, trip, tuples, values, write_tables
 from tripcarbon.domain import LAST_YEAR
-from tripcarbon.plans import clean, repair
+from tripcarbon.plans import clean, enrich, repair
 from tripcarbon.sources.inputs import InputTables
 
 
@@ -47,3 +47,9 @@ def test_a_repair_holds_the_rebuilt_trips_once(inputs, warehouse, buffers):
     repaired = repair.repair_tables(warehouse, inputs.raw_trips(), inputs.factors(), LAST_YEAR)
     assert ("yellow_2024", "unreadable", None, 4) in tuples(repaired)
     assert buffers == [1]
+
+
+def test_an_enriched_build_holds_trips_only_to_clean_them(inputs, warehouse, buffers):
+    enrich.build_from_raw(warehouse, inputs.raw_trips(), inputs.factors())
+    assert values(warehouse.enriched_trips.read(), "trip_distance_mi") == [1, 2, 3, 4]
+    assert buffers == [1, 0]
