@@ -110,3 +110,8 @@ def test_co2_is_restated_in_small_tasks(inputs, warehouse):
     enrich.build_from_raw(warehouse, inputs.raw_trips(), inputs.factors())
     enrich.restate(warehouse, inputs.revisions(), date(2024, 12, 31), LAST_YEAR)
     assert_spread(warehouse.enriched_trips.read().where("trip_co2_kgs = trip_distance_mi"))
+
+
+def test_a_crowded_month_is_loaded_in_small_tasks(inputs, warehouse):
+    stages.run_stage(warehouse, stages.RunSettings(inputs.folder, years=LAST_YEAR), "load")
+    assert_spread(warehouse.raw_trips.read())

@@ -18,6 +18,7 @@ from tripcarbon.sources import monthly_files
 from tripcarbon.sources.factor_file import read_factor_file
 from tripcarbon.sources.inputs import InputTables
 from tripcarbon.sources.literals import literal_rows
+from tripcarbon.sources.task_size import bounded_tasks
 from tripcarbon.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -100,7 +101,9 @@ def load_tables(warehouse: Warehouse, inputs: InputTables, years: Years = REPORT
     """Replace the raw tables with all rows of the input tables, and summarise ``years``."""
     warehouse.raw_factors.overwrite(inputs.factors())
     forget_editions(warehouse, F.lit(True))
-    warehouse.raw_trips.overwrite(inputs.raw_trips())
+    raw = inputs.raw_trips()
+    with bounded_tasks(raw):
+        warehouse.raw_trips.overwrite(raw)
     write_summaries(warehouse, years)
 
 
