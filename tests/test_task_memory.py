@@ -53,3 +53,10 @@ def test_an_enriched_build_holds_trips_only_to_clean_them(inputs, warehouse, buf
     enrich.build_from_raw(warehouse, inputs.raw_trips(), inputs.factors())
     assert values(warehouse.enriched_trips.read(), "trip_distance_mi") == [1, 2, 3, 4]
     assert buffers == [1, 0]
+
+
+def test_a_restatement_holds_trips_only_to_clean_them(inputs, warehouse, buffers):
+    enrich.build_from_raw(warehouse, inputs.raw_trips(), inputs.factors())
+    enrich.restate(warehouse, inputs.revisions(), date(2024, 12, 31), LAST_YEAR)
+    assert values(warehouse.enriched_trips.read(), "trip_co2_kgs") == [1, 2, 3, 4]
+    assert buffers == [1, 0, 0]
