@@ -155,3 +155,28 @@ def test_the_quarantine_keeps_every_raw_column_as_it_came(spark, warehouse):
     stored = clean_job.quarantine(warehouse, raw)
     assert stored.columns == [*raw.columns, "reason", "rules_broken"]
     assert tuples(stored, "passenger_count", "fare_amount", "rules_broken") == [(0.4, 7.5, 2)]
+
+
+def test_ordinary_repeats_are_cleaned_without_a_join(spark):
+    raw = spark.range(1_000_000, numPartitions=4).crossJoin(F.broadcast(raw_trips(spark, [trip()])))
+    ordered = cleaning.clean_in_pickup_order(raw.withColumn("trip_distance", 1 + F.col("id") % 50_000 / 1000))
+    assert ordered.count() == 50_000
+    assert "LeftAnti" not in ordered._jdf.queryExecution().executedPlan().toString()
+
+
+def test_listed_fleet_years_are_cleaned_again_and_the_others_keep_their_files(spark, warehouse):
+    old, older = "2022-05-01 08:00:00", "2020-05-01 08:00:00"
+    before = [trip(miles=1), trip(fleet="green", miles=2), trip(old, miles=3), trip(older, miles=4)]
+    clean_job.store_clean_trips(warehouse, raw_trips(spark, before))
+    files = set(warehouse.clean_trips.read().inputFiles())
+
+    raw = raw_trips(spark, [trip(miles=5), trip(miles=5), trip(miles=6), trip(fleet="green", miles=7)])
+    clean_job.store_clean_trips(warehouse, raw, [{"fleet": "yellow", "source_year": year} for year in (2020, 2024)])
+    clean_job.store_clean_trips(warehouse, raw, [])
+    assert tuples(warehouse.clean_trips.read(), "trip_distance") == [(2,), (3,), (5,), (6,)]
+    assert len(files & set(warehouse.clean_trips.read().inputFiles())) == 2
+    assert tuples(warehouse.cleaned_years.read(), "fleet", "source_year", "row_count") == [
+        ("green", 2024, 1),
+        ("yellow", 2022, 1),
+        ("yellow", 2024, 2),
+    ]

@@ -24,8 +24,10 @@ log = logging.getLogger(__name__)
 # The pickup leads because Spark's sorts, spills included, compare the first key without decoding rows.
 _GROUPING_KEY = [*TRIP_VALUES, *FLEET_YEAR]
 _DAY_RANGES = 32
-# A trip with 20,000 copies is all but certain to be drawn twice.
+# A trip with 20,000 copies is all but certain to be drawn four times. Two draws prove nothing: in a large
+# table they befall some ordinary repeat, and every row would then pass through a join for its sake.
 _SAMPLED_SHARE = 0.001
+_HOT_DRAWS = 4
 
 
 def valid_trips(raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -84,7 +86,7 @@ def clean_in_pickup_order(raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Da
     The sort that orders a task's trips also puts copies side by side, so the task holds each row only once.
     """
     trips = valid_trips(raw, limits).withColumn("fleet", fleet_number(F.col("fleet")))
-    drawn = trips.sample(_SAMPLED_SHARE, seed=0).groupBy(TRIP_KEY).count().where(F.col("count") > 1)
+    drawn = trips.sample(_SAMPLED_SHARE, seed=0).groupBy(TRIP_KEY).count().where(F.col("count") >= _HOT_DRAWS)
     hottest = drawn.orderBy(F.desc("count")).limit(HOT_KEYS).select(TRIP_KEY)
     hot = raw.sparkSession.createDataFrame(hottest.toArrow(), hottest.schema)
     # A window normalises floating-point keys, so ranges of the distance itself would not spare it a second shuffle.

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcarbon.domain import DEFAULT_LIMITS, FLEET_YEAR, REPORT_YEARS, Limits, Years
@@ -13,7 +13,7 @@ from tripcarbon.operators import quality
 from tripcarbon.operators.cleaning import clean, clean_in_pickup_order, in_pickup_order, only_new, rejected_trips
 from tripcarbon.operators.factors import distinct_factors
 from tripcarbon.sources.literals import literal_rows
-from tripcarbon.sources.table import Partition, partitions_of
+from tripcarbon.sources.table import Partition, is_in, partitions_of
 from tripcarbon.sources.task_size import bounded_tasks
 from tripcarbon.sources.warehouse import Warehouse
 
@@ -43,18 +43,30 @@ def clean_years(
 
 
 def store_clean_trips(
-    warehouse: Warehouse, raw: DataFrame, years: Years | None = None, limits: Limits = DEFAULT_LIMITS
+    warehouse: Warehouse,
+    raw: DataFrame,
+    years: Years | Sequence[Partition] | None = None,
+    limits: Limits = DEFAULT_LIMITS,
 ) -> None:
-    """Replace the clean trips of ``years``, or all, and record each fleet-year that had raw rows."""
-    raw = raw if years is None else raw.where(filed_in(years))
+    """Replace the clean trips of ``years``, or all, and record each fleet-year that had raw rows.
+
+    Source years or fleet-years that form no range can be listed as partitions. They then share one shuffle.
+    """
+    partitions = years.as_partitions() if isinstance(years, Years) else years
+
+    def is_replaced(rows: DataFrame) -> Column:
+        return filed_in(years) if isinstance(years, Years) else is_in(partitions, rows.schema)
+
+    raw = raw if years is None else raw.where(is_replaced(raw))
     trips = clean_in_pickup_order(raw, limits)
     if years is None:
         warehouse.clean_trips.overwrite(trips, clustered=True)
     else:
-        warehouse.clean_trips.replace(trips, years.as_partitions(), clustered=True)
+        warehouse.clean_trips.replace(trips, partitions, clustered=True)
     record = _record_of(warehouse, partitions_of(raw, FLEET_YEAR), limits)
     if years is not None and warehouse.cleaned_years.exists():
-        record = record.unionByName(warehouse.cleaned_years.read().where(~filed_in(years)), allowMissingColumns=True)
+        earlier = warehouse.cleaned_years.read()
+        record = record.unionByName(earlier.where(~is_replaced(earlier)), allowMissingColumns=True)
     warehouse.cleaned_years.overwrite(record)
 
 

@@ -43,14 +43,16 @@ def refresh(
         log.info("Nothing that can be read has changed since the last refresh")
         return []
 
-    for span in stale:
-        log.info("Refreshing %s", span)
-        clean.store_clean_trips(warehouse, warehouse.raw_trips.read(span.as_partitions()), span, limits)
-        if not factors_changed:
-            enrich.build_enriched(warehouse, span)
+    if stale:
+        log.info("Refreshing %s", ", ".join(map(str, stale)))
+        partitions = [partition for span in stale for partition in span.as_partitions()]
+        clean.store_clean_trips(warehouse, warehouse.raw_trips.read(), partitions, limits)
     if factors_changed:
         clean.store_factors(warehouse, load.load_factor_file(warehouse, factor_file))
         enrich.build_enriched(warehouse)
+    else:
+        for span in stale:
+            enrich.build_enriched(warehouse, span)
     if stale:
         clean.verify_tables(warehouse, Years(stale[0].first, stale[-1].last), limits)
     load.write_summaries(warehouse, years)

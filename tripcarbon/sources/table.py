@@ -75,7 +75,7 @@ class StoredTable:
             raise FileNotFoundError(f"No table has been published at {self.path}")
         schema = StructType.fromJson(note["schema"])
         rows = self.spark.read.load(self.path, "parquet", schema, **options).select(schema.names)
-        return rows if {} in partitions else rows.where(_is_in(partitions, schema))
+        return rows if {} in partitions else rows.where(is_in(partitions, schema))
 
     def read_surviving(self) -> DataFrame:
         """The rows that can still be read, passing over damaged and lost files. Meant for checks."""
@@ -198,7 +198,7 @@ def _new_change() -> str:
     return f"_changes/{uuid.uuid4().hex}"
 
 
-def _is_in(partitions: Sequence[Partition], schema: StructType) -> Column:
+def is_in(partitions: Sequence[Partition], schema: StructType) -> Column:
     """A filter on partition columns alone, by which Spark skips all other folders. Nulls in structs are equal."""
     by_columns, wanted = defaultdict(list), F.lit(False)
     for partition in partitions:
